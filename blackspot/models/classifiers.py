@@ -1,16 +1,16 @@
 """MLlib classifiers for severity and high risk, each kept together with its encoding."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as mllib
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackspot.models.encoding import PREDICTORS, FeatureEncoder
+from blackspot.models.encoding import PREDICTORS, FeatureEncoder, summarize
 from blackspot.operators.cleaning import each_once
 from blackspot.operators.sampling import uniform_draw
 from blackspot.sources import files
@@ -85,53 +85,70 @@ def examples_for(examples: DataFrame, task: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted encoding and classifier. Fitted on no rows, it has no classifier and finds all classes equally likely."""
+    """A fitted encoding and classifier.
+
+    Rows of fewer than two classes leave nothing to learn. Such a model has no classifier, and gives every
+    accident the class shares of those rows, or equal chances if there were none.
+    """
 
     task: str
     algorithm: str
+    class_sizes: list[int]
     encoder: FeatureEncoder
-    classifier: Model | None
+    classifier: Model | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, task: str, algorithm: str, **settings: Any) -> "RiskModel":
         """Fit encoding and classifier on exactly these rows. The settings are MLlib's, such as ``weightCol``."""
-        rows, classes, method = examples_for(rows, task), TASKS[task].classes, ALGORITHMS[algorithm]
-        encoder = FeatureEncoder.fit(rows)
-        if not encoder.n_rows:
-            return cls(task, algorithm, encoder, None)
+        rows, target, method = examples_for(rows, task), TASKS[task], ALGORITHMS[algorithm]
+        groups = summarize(rows, target.label)
+        sizes = [sum(group.n_rows for group in groups if group[target.label] == label) for label in target.classes]
+        model = cls(task, algorithm, sizes, FeatureEncoder.from_summary(groups))
+        if not model._has_contrast:
+            return model
         if method.is_tree:
-            settings.setdefault("maxBins", max(32, *map(len, encoder.categories.values())))
-        label = (F.col(TASKS[task].label) - float(classes[0])).alias(
-            "label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-        )
-        vector = encoder.indexed_vector() if method.is_tree else encoder.one_hot_vector()
-        classifier = method.estimator(**(method.settings | settings)).fit(rows.select("*", vector, label))
-        return cls(task, algorithm, encoder, _without_summary(classifier, rows.sparkSession))
+            settings.setdefault("maxBins", max(32, *map(len, model.encoder.categories.values())))
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(target.classes)}}
+        label = (F.col(target.label) - float(target.classes[0])).alias("label", metadata=classes)
+        classifier = method.estimator(**(method.settings | settings)).fit(rows.select("*", model._vector(), label))
+        return replace(model, classifier=_without_summary(classifier, rows.sparkSession))
+
+    @property
+    def n_train(self) -> int:
+        return sum(self.class_sizes)
 
     def predict(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The kept columns and the task's outputs for every row of a table or a stream."""
-        task = TASKS[self.task]
         if self.classifier is None:
-            scored = rows.withColumn("chances", F.array_repeat(F.lit(1 / len(task.classes)), len(task.classes)))
+            weights = self.class_sizes if self.n_train else [1] * len(self.class_sizes)
+            scored = rows.withColumn("chances", F.lit([weight / sum(weights) for weight in weights]))
         else:
-            vector = self.encoder.indexed_vector() if ALGORITHMS[self.algorithm].is_tree else self.encoder.one_hot_vector()
-            scored = self.classifier.transform(rows.select(*keep, vector))
+            scored = self.classifier.transform(rows.select(*keep, self._vector()))
             scored = scored.withColumn("chances", vector_to_array(F.col("probability")))
-        return scored.selectExpr(*keep, *task.outputs)
+        return scored.selectExpr(*keep, *TASKS[self.task].outputs)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder, replacing any earlier one."""
         if self.classifier is not None:
             self.classifier.write().overwrite().save(f"{path}/classifier")
         self.encoder.save(spark, f"{path}/encoding.json")
-        files.write_text(spark, f"{path}/model.json", json.dumps({"task": self.task, "algorithm": self.algorithm}))
+        description = {"task": self.task, "algorithm": self.algorithm, "class_sizes": self.class_sizes}
+        files.write_text(spark, f"{path}/model.json", json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        kind = json.loads(files.read_text(spark, f"{path}/model.json"))
-        encoder = FeatureEncoder.load(spark, f"{path}/encoding.json")
-        classifier = ALGORITHMS[kind["algorithm"]].model.load(f"{path}/classifier") if encoder.n_rows else None
-        return cls(kind["task"], kind["algorithm"], encoder, classifier)
+        description = json.loads(files.read_text(spark, f"{path}/model.json"))
+        model = cls(**description, encoder=FeatureEncoder.load(spark, f"{path}/encoding.json"))
+        if not model._has_contrast:
+            return model
+        return replace(model, classifier=ALGORITHMS[model.algorithm].model.load(f"{path}/classifier"))
+
+    @property
+    def _has_contrast(self) -> bool:
+        return max(self.class_sizes) < self.n_train
+
+    def _vector(self) -> Column:
+        return self.encoder.indexed_vector() if ALGORITHMS[self.algorithm].is_tree else self.encoder.one_hot_vector()
 
 
 def _without_summary(classifier: Model, spark: SparkSession) -> Model:

@@ -1,13 +1,15 @@
 """Feature rows as numbers. Neither the id nor a label is ever a predictor."""
 
 import json
+import math
+from collections import Counter
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from blackspot.schema import FEATURE_COLUMNS
+from blackspot.schema import FEATURE_COLUMNS, MEASURE_COLUMNS
 from blackspot.sources import files
 
 CATEGORICAL_PREDICTORS = ("weather_group", "state")
@@ -16,39 +18,54 @@ NUMERIC_PREDICTORS = tuple(
 )
 PREDICTORS = (*NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS)
 
-# Categories become part of the model. More than this many means that a column holds free text by mistake.
-MAX_CATEGORIES = 10_000
+# Categories become part of the model. More combinations than this mean that a column holds free text by mistake.
+MAX_COMBINATIONS = 50_000
 
 
 def _finite(name: str) -> str:
-    return f"if(abs(double({name})) < double('inf'), {name}, NULL)"
+    return f"if(abs(double({name})) < double('inf'), {name}, NULL)" if name in MEASURE_COLUMNS else name
+
+
+def summarize(rows: DataFrame, *by: str) -> list[Row]:
+    """All that an encoder is fitted from, in one scan: counts and sums per combination of categories."""
+    sums = ", ".join(f"coalesce(sum({_finite(name)}), 0D)" for name in NUMERIC_PREDICTORS)
+    counts = ", ".join(f"count({_finite(name)})" for name in NUMERIC_PREDICTORS)
+    groups = (
+        rows.groupBy(*by, *CATEGORICAL_PREDICTORS)
+        .agg(F.count("*").alias("n_rows"), F.expr(f"array({sums}) AS sums"), F.expr(f"array({counts}) AS counts"))
+        .take(MAX_COMBINATIONS + 1)
+    )
+    if len(groups) > MAX_COMBINATIONS:
+        raise ValueError(f"{' and '.join(CATEGORICAL_PREDICTORS)} have too many distinct values to be categories")
+    return groups
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """What is learned from training rows so that any other rows can be encoded alike."""
+    """Each number's mean over its finite values, and each category's values from most to least common."""
 
-    n_rows: int
     means: dict[str, float]
     categories: dict[str, list[str]]
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "FeatureEncoder":
-        """Learn each number's mean over its finite values, and each category's values from most to least common."""
-        averages = (f"coalesce(avg({_finite(name)}), 0)" for name in NUMERIC_PREDICTORS)
-        n_rows, *means = rows.selectExpr("count(*)", *averages).first()
-        values = (
-            rows.unpivot([], list(CATEGORICAL_PREDICTORS), "predictor", "value")
-            .dropna()
-            .groupBy("predictor", "value")
-            .count()
-            .orderBy(F.desc("count"), "value")
-            .take(MAX_CATEGORIES + 1)
+        return cls.from_summary(summarize(rows))
+
+    @classmethod
+    def from_summary(cls, groups: list[Row]) -> "FeatureEncoder":
+        def mean(slot: int) -> float:
+            return math.fsum(group.sums[slot] for group in groups) / max(sum(group.counts[slot] for group in groups), 1)
+
+        def by_frequency(name: str) -> list[str]:
+            sizes = Counter()
+            for group in groups:
+                sizes[group[name]] += group.n_rows
+            return sorted(sizes.keys() - {None}, key=lambda value: (-sizes[value], value))
+
+        return cls(
+            {name: mean(slot) for slot, name in enumerate(NUMERIC_PREDICTORS)},
+            {name: by_frequency(name) for name in CATEGORICAL_PREDICTORS},
         )
-        if len(values) > MAX_CATEGORIES:
-            raise ValueError(f"{' and '.join(CATEGORICAL_PREDICTORS)} have over {MAX_CATEGORIES} distinct values")
-        categories = {name: [row.value for row in values if row.predictor == name] for name in CATEGORICAL_PREDICTORS}
-        return cls(n_rows, dict(zip(NUMERIC_PREDICTORS, means)), categories)
 
     @property
     def slot_names(self) -> list[str]:
@@ -89,7 +106,7 @@ class FeatureEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
         saved = json.loads(files.read_text(spark, path))
-        return cls(saved["n_rows"], saved["means"], saved["categories"])
+        return cls(saved["means"], saved["categories"])
 
     def _numbers(self) -> Column:
         return F.expr(f"array({', '.join(f'coalesce({_finite(name)}, {mean}D)' for name, mean in self.means.items())})")

@@ -58,8 +58,11 @@ def _duration() -> Column:
 
 
 def fill_with_indicator(frame: DataFrame, column: str, indicator: str, fill: float = 0.0) -> DataFrame:
-    """Fill the nulls of a column, and record in a 0/1 indicator where that happened. NaN isn't filled."""
-    return frame.withColumns({indicator: F.isnull(column).cast("int"), column: F.coalesce(column, F.lit(fill))})
+    """Fill a column's nulls, and mark in a 0/1 indicator where that happened, now or earlier. NaN isn't filled."""
+    missing = F.isnull(column).cast("int")
+    if indicator in frame.columns:
+        missing = F.greatest(missing, indicator)
+    return frame.withColumns({indicator: missing, column: F.coalesce(column, F.lit(fill))})
 
 
 def valid_accidents(accidents: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -14,20 +14,24 @@ A cell deep inside a shape has no edges and an odd ``beyond``. A cell with many
 horizontal strips, so that a point meets only a few however detailed the border is.
 """
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blackspot.functions.geometry import EDGE_COLUMNS
 from blackspot.functions.reshape import computed_once
 from blackspot.operators.edges import edge_cells, outline_edges
+from blackspot.sources import files
 from blackspot.workspace import lookup_side
 
 CELLS_PER_DEGREE = 8
 EDGES_PER_STRIP = 16
 MAX_STRIPS_PER_CELL = 256
 
+_DESCRIPTION_FILE = "_index.json"
+
 # Positive if the point (_x, _y) is west of the northward edge e, and 0 if it is on the edge's line.
 _SIDE = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
 
@@ -73,6 +77,22 @@ class RegionIndex:
         strips = lookup_side(_cut_into_strips(cells, cells_per_degree), F.expr(_STRIP_BYTES))
         return cls(strips, keys, cells_per_degree)
 
+    def save(self, path: str) -> None:
+        """Store the index, so that later jobs on the same boundaries needn't build it."""
+        self.strips.write.mode("overwrite").parquet(path)
+        description = {"keys": self.keys, "cells_per_degree": self.cells_per_degree}
+        files.write_text(self.strips.sparkSession, f"{path}/{_DESCRIPTION_FILE}", json.dumps(description))
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return bool(files.read_text_if_any(spark, f"{path}/{_DESCRIPTION_FILE}"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RegionIndex":
+        description = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION_FILE}"))
+        strips = lookup_side(spark.read.parquet(path), F.expr(_STRIP_BYTES))
+        return cls(strips, tuple(description["keys"]), description["cells_per_degree"])
+
     def locate(self, points: DataFrame, x: str = "start_lng", y: str = "start_lat", into: str = "regions") -> DataFrame:
         """Add to every row the array of the shapes that strictly contain its point, each as a struct of keys."""
         # Null, NaN and absurd coordinates get no cell and so match nothing.

@@ -73,6 +73,8 @@ def frequent_streets(cleaned: DataFrame, min_share: float = 0.001) -> DataFrame:
     sketch = (
         roads.groupBy("merge_group")
         .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(road, {n_tracked}) AS sketch"))
+        # Combining no sketches at all fails; under a key, no sketches give no row.
+        .groupBy(F.lit(True).alias("everything"))
         .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"))
     )
     return (

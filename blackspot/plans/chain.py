@@ -32,7 +32,7 @@ def csv_to_map(spark: SparkSession, csv_path: str, boundary_dir: str, output_dir
 
     figures = {}
     for name, stage in stages.items():
-        if figures or _read_mark(spark, f"{progress}/{name}") != run:
+        if figures or files.read_text_if_any(spark, f"{progress}/{name}") != run:
             files.write_text(spark, f"{progress}/{name}", "")
             figures[name] = stage().figures
             files.write_text(spark, f"{progress}/{name}", run)
@@ -47,12 +47,8 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 def _current_run(spark: SparkSession, path: str, fingerprint: str) -> str:
     """The name of the run that began with these inputs, or of a new one."""
-    run = _read_mark(spark, path)
+    run = files.read_text_if_any(spark, path)
     if not run.startswith(f"{fingerprint}-"):
         run = f"{fingerprint}-{uuid.uuid4().hex}"
         files.write_text(spark, path, run)
     return run
-
-
-def _read_mark(spark: SparkSession, path: str) -> str:
-    return files.read_text(spark, path) if files.exists(spark, path) else ""

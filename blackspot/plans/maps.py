@@ -9,13 +9,28 @@ from blackspot.operators.boundaries import county_directory, county_shapes
 from blackspot.operators.releases import parse_features, usable_boundaries
 from blackspot.plans.reports import read_county_report
 from blackspot.plans.result import JobResult, finished
+from blackspot.sources.geojson import read_geojson
 from blackspot.sources.reports import write_csv_report, write_lines, write_table
+from blackspot.sources.shapefiles import read_shapefiles
 from blackspot.sources.tables import read_counties, read_states, table_path
 from blackspot.workspace import materialize
 
 _CODE_COLUMNS = {"state": "stusps", "county": "countyfp"}
 
 
+def load_boundaries(spark: SparkSession, release_path: str, boundary_dir: str, kind: str = "shapefile") -> JobResult:
+    """Load a boundary release of the kind shapefile, geojson, geojson-lines or table."""
+    readers = {
+        "shapefile": lambda: read_shapefiles(spark, release_path),
+        "geojson": lambda: read_geojson(spark, release_path, one_per_line=False),
+        "geojson-lines": lambda: read_geojson(spark, release_path),
+        "table": lambda: spark.read.parquet(release_path),
+    }
+    if kind not in readers:
+        raise ValueError(f"kind must be one of {', '.join(readers)}")
+    return ingest_boundaries(readers[kind](), boundary_dir)
+
+
 def ingest_boundaries(features: DataFrame, boundary_dir: str) -> JobResult:
     """Turn a raw boundary release into the state and county tables that the spatial jobs read."""
     parsed = parse_features(features)

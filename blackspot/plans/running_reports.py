@@ -115,7 +115,13 @@ class CountyRisk(RunningReport):
 
     @cached_property
     def index(self) -> RegionIndex:
-        return regions.county_index(self.counties)
+        """Stored with the report, so that all its accidents are located by the same borders, run after run."""
+        path = f"{self.folder}/county_index"
+        if RegionIndex.is_saved(self.spark, path):
+            return RegionIndex.load(self.spark, path)
+        index = regions.county_index(self.counties)
+        index.save(path)
+        return index
 
     def with_entries(self, accidents: DataFrame) -> DataFrame:
         tallies = [*_risk_entry(), F.col("severity").cast("bigint").alias("severity_sum")]
@@ -129,18 +135,22 @@ class CountyRisk(RunningReport):
         super().apply(updates)
         write_county_report(self.read(), self.folder)
 
-    def load(self, typed_path: str) -> None:
-        """Start the report from stored accidents, which every update supersedes."""
-        self.apply(unversioned(read_layer(self.spark, typed_path)))
 
-    def refresh(self, updates_path: str) -> JobResult:
-        """Apply a table of updates, and show each county before and after."""
-        names = ["geoid", "poly_state", "county_name"]
-        before = self.read().selectExpr(*names, "n_accidents AS n_before", "high_risk_rate AS rate_before")
-        self.apply(self.spark.read.parquet(updates_path))
-        changes = (
-            before.join(self.read(), names, "full")
-            .fillna(0, ["n_before", "n_accidents"])
-            .select(*names, "n_before", "n_accidents", "rate_before", "high_risk_rate", "avg_severity")
-        )
-        return finished("refresh-county-report", changes, batch_no=self.ledger.last_batch())
+def start_county_report(spark: SparkSession, typed_path: str, boundary_dir: str, report_dir: str) -> JobResult:
+    """Start a running county report from stored accidents, which every later update supersedes."""
+    report = CountyRisk(spark, report_dir, boundary_dir)
+    report.apply(unversioned(read_layer(spark, typed_path)))
+    return finished("start-county-report", report.read(), batch_no=report.ledger.last_batch())
+
+
+def refresh_county_report(spark: SparkSession, updates_path: str, boundary_dir: str, report_dir: str) -> JobResult:
+    """Apply a table of updates to a running county report. Returns each county before and after."""
+    report, names = CountyRisk(spark, report_dir, boundary_dir), ["geoid", "poly_state", "county_name"]
+    before = report.read().selectExpr(*names, "n_accidents AS n_before", "high_risk_rate AS rate_before")
+    report.apply(spark.read.parquet(updates_path))
+    changes = (
+        before.join(report.read(), names, "full")
+        .fillna(0, ["n_before", "n_accidents"])
+        .select(*names, "n_before", "n_accidents", "rate_before", "high_risk_rate", "avg_severity")
+    )
+    return finished("refresh-county-report", changes, batch_no=report.ledger.last_batch())

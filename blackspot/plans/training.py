@@ -41,7 +41,7 @@ def encode(features: DataFrame, encoding_path: str) -> JobResult:
     encoder = FeatureEncoder.fit(examples)
     encoder.save(features.sparkSession, encoding_path)
     vectors = examples.select("id", "severity", "high_risk", encoder.one_hot_array().alias("features"))
-    return finished("encode", vectors, n_rows=encoder.n_rows, n_slots=len(encoder.slot_names))
+    return finished("encode", vectors, n_slots=len(encoder.slot_names))
 
 
 def train(features: DataFrame, model_path: str, task: str = "high_risk", algorithm: str = "logistic") -> JobResult:
@@ -49,7 +49,7 @@ def train(features: DataFrame, model_path: str, task: str = "high_risk", algorit
     examples = examples_for(split_examples(features), task)
     model = RiskModel.fit(examples.where("split = 'train'"), task, algorithm)
     model.save(features.sparkSession, model_path)
-    return finished("train", model.predict(examples, "id", "split", TASKS[task].label), n_train=model.encoder.n_rows)
+    return finished("train", model.predict(examples, "id", "split", TASKS[task].label), n_train=model.n_train)
 
 
 def release_model(features: DataFrame, model_path: str, algorithm: str = "logistic") -> JobResult:
@@ -57,14 +57,14 @@ def release_model(features: DataFrame, model_path: str, algorithm: str = "logist
     examples = split_examples(features)
     model = RiskModel.fit(examples, "high_risk", algorithm)
     model.save(features.sparkSession, model_path)
-    return finished("release-model", model.predict(examples, "id", "high_risk"), n_train=model.encoder.n_rows)
+    return finished("release-model", model.predict(examples, "id", "high_risk"), n_train=model.n_train)
 
 
 def tune(features: DataFrame, model_path: str) -> JobResult:
     """Choose the high-risk forest's depth by cross-validation, and save the chosen model."""
     outcome, chosen = tune_forest_depth(split_examples(features))
     chosen.save(features.sparkSession, model_path)
-    return finished("tune", outcome, n_train=chosen.encoder.n_rows)
+    return finished("tune", outcome, n_train=chosen.n_train)
 
 
 def compare_models(features: DataFrame, output_dir: str) -> JobResult:

@@ -8,7 +8,7 @@ from blackspot.operators.boundaries import county_directory, county_shapes
 from blackspot.operators.containment import RegionIndex
 from blackspot.plans import reports
 from blackspot.plans.reports import DEFAULT_STATE
-from blackspot.plans.running_reports import CountyRisk
+from blackspot.plans.running_reports import refresh_county_report, start_county_report
 from blackspot.queries import sql_parts as sql
 from blackspot.queries.inputs import accident_rows, feature_rows, stored_layer, valid_rows
 from blackspot.queries.layers import ACCIDENT_UPSERT_SQL
@@ -49,9 +49,9 @@ COUNTY_RISK_JOB_SQL = COUNTY_RISK_SQL
 
 def county_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored county report before and after the feed's updates are applied to it."""
-    report = CountyRisk(spark, new_folder(spark, "county-risk"), data_dir)
-    report.load(table_path(data_dir, "accidents"))
-    return report.refresh(table_path(data_dir, "accident_updates")).table
+    report_dir = new_folder(spark, "county-risk")
+    start_county_report(spark, table_path(data_dir, "accidents"), data_dir, report_dir)
+    return refresh_county_report(spark, table_path(data_dir, "accident_updates"), data_dir, report_dir).table
 
 
 COUNTY_RISK_REFRESH_SQL = f"""

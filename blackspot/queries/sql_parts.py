@@ -18,7 +18,8 @@ HAS_REQUIRED = (
     "severity IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL "
     "AND NOT isnan(start_lat) AND NOT isnan(start_lng)"
 )
-IN_BOX = "start_lat BETWEEN 17.5 AND 72 AND start_lng BETWEEN -180 AND -65"
+# DuckDB drops a comparison that a file's statistics seem to settle, and those statistics leave NaN out.
+IN_BOX = "start_lat BETWEEN 17.5 AND 72 AND start_lng BETWEEN -180 AND -65 AND NOT isnan(start_lat + start_lng)"
 PLAUSIBLE_DURATION = f"{SECONDS} BETWEEN 0 AND 86400"
 
 # The patterns of the weather groups, in the order in which they are tried.

@@ -2,25 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blackspot.plans.running_reports import CountyRisk, HourlyRisk
 from blackspot.plans.training import release_model
 from blackspot.queries import sql_parts as sql
 from blackspot.queries.inputs import export_folder, feature_rows
-from blackspot.sources.exports import stream_exports
 from blackspot.sources.tables import table_path
-from blackspot.streaming import jobs
-from blackspot.streaming.feed import stream_updates
+from blackspot.streaming import commands
 from blackspot.workspace import new_folder
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_updates(spark, table_path(data_dir, "accident_updates"))
+def _feed(data_dir: str) -> str:
+    return table_path(data_dir, "accident_updates")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed layer of CSV files that are loaded as they arrive."""
-    arriving = stream_exports(spark, export_folder(spark, data_dir))
-    return jobs.IngestStream(spark, new_folder(spark, "stream-ingest")).catch_up(arriving)
+    return commands.ingest(spark, export_folder(spark, data_dir), new_folder(spark, "stream-ingest")).table
 
 
 STREAM_INGEST_SQL = f"SELECT {sql.TYPED_COLUMNS}, file_name FROM {sql.CSV_FIELDS}"
@@ -28,7 +24,7 @@ STREAM_INGEST_SQL = f"SELECT {sql.TYPED_COLUMNS}, file_name FROM {sql.CSV_FIELDS
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature row for each distinct clean update."""
-    return jobs.FeatureStream(spark, new_folder(spark, "stream-features")).catch_up(_feed(spark, data_dir))
+    return commands.features(spark, _feed(data_dir), new_folder(spark, "stream-features")).table
 
 
 STREAM_FEATURES_SQL = f"FROM {sql.features('(SELECT DISTINCT * FROM accident_updates)', 'update_id, id')}"
@@ -36,7 +32,7 @@ STREAM_FEATURES_SQL = f"FROM {sql.features('(SELECT DISTINCT * FROM accident_upd
 
 def stream_latest_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accident's current version in the feed."""
-    return jobs.LatestAccidentStream(spark, new_folder(spark, "stream-latest")).catch_up(_feed(spark, data_dir))
+    return commands.latest_accidents(spark, _feed(data_dir), new_folder(spark, "stream-latest")).table
 
 
 STREAM_LATEST_ACCIDENTS_SQL = f"""
@@ -49,8 +45,7 @@ STREAM_LATEST_ACCIDENTS_SQL = f"""
 
 def stream_hourly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly risk per state, counting each accident in its current version."""
-    report = HourlyRisk(spark, new_folder(spark, "stream-hourly-risk"))
-    return jobs.ReportStream(report).catch_up(_feed(spark, data_dir))
+    return commands.hourly_risk(spark, _feed(data_dir), new_folder(spark, "stream-hourly-risk")).table
 
 
 STREAM_HOURLY_RISK_SQL = f"""
@@ -61,8 +56,7 @@ STREAM_HOURLY_RISK_SQL = f"""
 
 def stream_county_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county report of the feed, counting each accident in its current version."""
-    report = CountyRisk(spark, new_folder(spark, "stream-county-risk"), data_dir)
-    return jobs.ReportStream(report).catch_up(_feed(spark, data_dir))
+    return commands.county_risk(spark, _feed(data_dir), data_dir, new_folder(spark, "stream-county-risk")).table
 
 
 STREAM_COUNTY_RISK_SQL = f"FROM {sql.county_risk(sql.LATEST_UPDATES)}"
@@ -70,7 +64,7 @@ STREAM_COUNTY_RISK_SQL = f"FROM {sql.county_risk(sql.LATEST_UPDATES)}"
 
 def stream_accident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's runs of accidents with at most half an hour between them."""
-    return jobs.BurstStream(spark, new_folder(spark, "stream-bursts")).catch_up(_feed(spark, data_dir))
+    return commands.bursts(spark, _feed(data_dir), new_folder(spark, "stream-bursts")).table
 
 
 STREAM_ACCIDENT_BURSTS_SQL = """
@@ -89,4 +83,4 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk score of each distinct clean update, from a saved model of the stored accidents."""
     folder = new_folder(spark, "stream-scoring")
     release_model(feature_rows(spark, data_dir), f"{folder}/model")
-    return jobs.ScoringStream(spark, folder, f"{folder}/model").catch_up(_feed(spark, data_dir))
+    return commands.scoring(spark, _feed(data_dir), f"{folder}/model", folder).table

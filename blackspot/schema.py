@@ -49,8 +49,7 @@ FEATURE_COLUMNS = (
 )
 
 
-def column_type(name: str) -> DataType:
-    """The stored type of an accident column; anything unknown is text."""
+def _column_type(name: str) -> DataType:
     if name == "severity":
         return IntegerType()
     if name in TIME_COLUMNS:
@@ -58,9 +57,35 @@ def column_type(name: str) -> DataType:
     return DoubleType() if name in MEASURE_COLUMNS else StringType()
 
 
-ACCIDENT_SCHEMA = StructType([StructField(name, column_type(name)) for name in ACCIDENT_COLUMNS])
+def _schema(**types: DataType) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in types.items()])
+
+
+_TEXT = StringType()
+_ACCIDENT_TYPES = {name: _column_type(name) for name in ACCIDENT_COLUMNS}
+
+ACCIDENT_SCHEMA = _schema(**_ACCIDENT_TYPES)
 
 # The live feed: a whole accident record under a version number that grows with every revision.
-UPDATE_SCHEMA = StructType(
-    [StructField("update_id", LongType()), StructField("received_at", TimestampNTZType()), *ACCIDENT_SCHEMA]
+UPDATE_SCHEMA = _schema(update_id=LongType(), received_at=TimestampNTZType(), **_ACCIDENT_TYPES)
+
+# Raw CSV exports archived line by line; line 1 of each file is its header.
+CSV_LINE_SCHEMA = _schema(file_name=_TEXT, line_no=LongType(), line_text=_TEXT)
+
+# What a model said about an accident, and the severity that it turned out to have.
+SCORING_LOG_SCHEMA = _schema(
+    accident_id=_TEXT,
+    model_name=_TEXT,
+    state=_TEXT,
+    start_time=TimestampNTZType(),
+    severity=IntegerType(),
+    risk_score=DoubleType(),
+    predicted_severity=IntegerType(),
 )
+
+# Boundaries under their numeric codes, whose leading zeros matter; stusps is a state's postal code.
+STATE_SCHEMA = _schema(statefp=_TEXT, stusps=_TEXT, name=_TEXT, wkt=_TEXT)
+COUNTY_SCHEMA = _schema(statefp=_TEXT, countyfp=_TEXT, name=_TEXT, wkt=_TEXT)
+
+# A raw boundary release: one GeoJSON Feature per row, of the layer "state" or "county".
+RELEASE_SCHEMA = _schema(feature_id=LongType(), layer=_TEXT, feature_json=_TEXT)

@@ -32,6 +32,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_text_if_any(spark: SparkSession, path: str) -> str:
+    """A file's text. A missing file reads as empty, just like one whose writer was stopped before it wrote."""
+    return read_text(spark, path) if exists(spark, path) else ""
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)

@@ -60,8 +60,8 @@ def declare_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     """Read a layer, or any Parquet table of accidents. The state is text even where it looks like a number."""
-    if files.exists(spark, f"{path}/{_SCHEMA_FILE}"):
-        schema = StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}")))
+    if declared := files.read_text_if_any(spark, f"{path}/{_SCHEMA_FILE}"):
+        schema = StructType.fromJson(json.loads(declared))
     else:
         state = StructField(PARTITION_COLUMN, StringType())
         schema = StructType([state if field.name == state.name else field for field in spark.read.parquet(path).schema])

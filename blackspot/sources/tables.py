@@ -2,19 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blackspot.schema import ACCIDENT_SCHEMA, UPDATE_SCHEMA
+from blackspot import schema
 
 TABLE_SCHEMAS = {
-    "accidents": ACCIDENT_SCHEMA,
-    "accident_updates": UPDATE_SCHEMA,
-    "accident_csv": "file_name string, line_no bigint, line_text string",
-    "scoring_log": (
-        "accident_id string, model_name string, state string, start_time timestamp_ntz, "
-        "severity int, risk_score double, predicted_severity int"
-    ),
-    "state_boundaries": "statefp string, stusps string, name string, wkt string",
-    "county_boundaries": "statefp string, countyfp string, name string, wkt string",
-    "boundary_features": "feature_id bigint, layer string, feature_json string",
+    "accidents": schema.ACCIDENT_SCHEMA,
+    "accident_updates": schema.UPDATE_SCHEMA,
+    "accident_csv": schema.CSV_LINE_SCHEMA,
+    "scoring_log": schema.SCORING_LOG_SCHEMA,
+    "state_boundaries": schema.STATE_SCHEMA,
+    "county_boundaries": schema.COUNTY_SCHEMA,
+    "boundary_features": schema.RELEASE_SCHEMA,
 }
 
 

@@ -35,15 +35,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def figures(self) -> dict[str, Any]:
+        """What the job has to report besides its result."""
+        return {}
+
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job under a trigger such as ``processingTime="1 minute"``."""
         return self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
-        return self.result()
-
     def _staged(self, batch: DataFrame) -> DataFrame:
         """A batch stored for several uses, so that the stream's stateful steps run only once."""
         return write_table(batch, f"{self.folder}/incoming", self.spark)
@@ -76,9 +75,8 @@ class FeatureStream(StreamJob):
     def result(self) -> DataFrame:
         return read_layer(self.spark, f"{self.folder}/layer")
 
-    def dropped(self) -> DataFrame:
-        """The number of distinct updates that each cleaning rule has dropped so far."""
-        return self.audit.read()
+    def figures(self) -> dict[str, Any]:
+        return {"dropped": dict.fromkeys(self.rules.checks(), 0) | dict(self.audit.read().collect())}
 
     def _features(self, updates: DataFrame) -> DataFrame:
         return derive_features(clean(updates, self.rules), keep=("update_id",))
@@ -88,7 +86,7 @@ class FeatureStream(StreamJob):
         features = self._features(updates).withColumn("batch_no", F.lit(batch_no))
         replace_partitions(features, f"{self.folder}/layer", "batch_no")
         broken = updates.select(self.rules.first_broken().alias("rule"), F.lit(1).alias("n_updates")).dropna()
-        self.audit.upsert(batch_no, broken.union(self.dropped()).groupBy("rule").agg(F.sum("n_updates").alias("n_updates")))
+        self.audit.upsert(batch_no, broken.union(self.audit.read()).groupBy("rule").agg(F.sum("n_updates").alias("n_updates")))
 
 
 class LatestAccidentStream(StreamJob):
@@ -122,11 +120,17 @@ class LatestAccidentStream(StreamJob):
             )
             .select("id", "version.*", "n_versions", "first_received_at")
         )
-        return accidents.writeStream.outputMode("update").foreachBatch(lambda rows, no: self.table.upsert(no, rows))
+        return accidents.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _upsert(self, changed: DataFrame, batch_no: int) -> None:
+        if self.table.has(batch_no):
+            # A repeated batch must still be read to its end, or the stream's state wouldn't advance.
+            changed.write.format("noop").mode("overwrite").save()
+        self.table.upsert(batch_no, changed)
+
 
 class ReportStream(StreamJob):
     """Keeps a running report current."""

@@ -1,10 +1,13 @@
-"""Comparing tables regardless of row order."""
+"""Helpers for checking results: tables in any row order, written files, plans and brute-force answers."""
 
+import csv
+import json
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -60,3 +63,44 @@ def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
     return False
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text. After the frame has been collected, it shows what adaptive execution chose."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def roc_auc(outcomes: pd.Series, scores: pd.Series) -> float:
+    """The chance that a positive scores above a negative, from ranks."""
+    positive = outcomes.astype(bool)
+    n_positive, n_negative = positive.sum(), (~positive).sum()
+    return (scores.rank()[positive].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
+
+
+def only_file(folder: Path) -> str:
+    """The text of the single data file that a sink wrote."""
+    (path,) = folder.glob("part-*")
+    return path.read_text()
+
+
+def csv_rows(folder: Path) -> list[list[str]]:
+    return list(csv.reader(only_file(folder).splitlines()))
+
+
+def json_lines(folder: Path) -> list[dict]:
+    return [json.loads(line) for path in folder.glob("part-*") for line in path.read_text().splitlines()]
+
+
+def smallest_connected(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """Each node's smallest connected node, by plain union-find."""
+    parent = {node: node for node in nodes}
+
+    def root(node):
+        while parent[node] != node:
+            parent[node] = node = parent[parent[node]]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parent[high] = low
+    return {node: root(node) for node in parent}
