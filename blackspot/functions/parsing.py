@@ -7,7 +7,7 @@ Each checks the form of the text first, because Spark's casts alone take ``3d``
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN)\s*$"
+_DECIMAL = r"^(?:[-+.0-9eE\s]++|\s*NaN\s*)$"
 _WALL_CLOCK = r"^\s*\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\s*$"
 
 

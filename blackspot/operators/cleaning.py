@@ -33,9 +33,10 @@ class CleaningRules:
         return F.col("start_lat").between(*self.lat_range) & F.col("start_lng").between(*self.lng_range)
 
     def has_plausible_duration(self) -> Column:
-        # One comparison instead of two, because a filter computes the duration anew for each.
-        middle = self.max_duration_min / 2
-        return F.abs(_duration() - middle) <= middle
+        # Time arithmetic is costly, and one subtraction settles all rows but those within a second of a limit.
+        longest = f"INTERVAL '{int(self.max_duration_min * 60)}' SECOND"
+        clearly = F.expr(f"end_time >= start_time AND end_time - start_time <= {longest}")
+        return clearly | _duration().between(0, self.max_duration_min)
 
     def checks(self) -> dict[str, Column]:
         """The rules under their names in the audit, in the order in which they apply."""

@@ -10,7 +10,7 @@ own cell. For each cell and shape it holds
   edges (``exits`` lists these latitudes). A chain crosses the ray an odd number of times exactly if one
   of its ends is north of the point, so counting such ends gives the parity.
 
-A cell deep inside a shape has no edges and an odd ``beyond``. A cell with many edges is cut into
+A cell without edges just lists the shapes that cover it. A cell with many edges is cut into
 horizontal strips, so that a point meets only a few however detailed the border is.
 """
 
@@ -20,37 +20,38 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blackspot.functions.geometry import EDGE_COLUMNS
 from blackspot.functions.reshape import computed_once
 from blackspot.operators.edges import edge_cells, outline_edges
 from blackspot.sources import files
 from blackspot.workspace import lookup_side
 
-CELLS_PER_DEGREE = 8
+GRID_SETTING = "spark.blackspot.cellsPerDegree"
+DEFAULT_CELLS_PER_DEGREE = 8
 EDGES_PER_STRIP = 16
 MAX_STRIPS_PER_CELL = 256
 
 _DESCRIPTION_FILE = "_index.json"
 
-# Positive if the point (_x, _y) is west of the northward edge e, and 0 if it is on the edge's line.
-_SIDE = "((e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1))"
-
-# A point on an edge makes the count null, which leaves the shape out.
-_CONTAINING_REGIONS = f"""
+# An edge's bounding box settles most points; within it, a cross product tells east from west. A point on
+# the edge is neither, which makes the count null and so leaves the shape out.
+_CONTAINING_REGIONS = """
     filter(_outlines, outline -> aggregate(
         outline.edges,
         outline.beyond + size(filter(outline.exits, latitude -> latitude > _y)),
         (crossings, e) -> CASE
-            WHEN _y < e.y1 OR _y > e.y2 THEN crossings
-            WHEN {_SIDE} > 0 THEN crossings + int(_y < e.y2)
-            WHEN {_SIDE} < 0 OR _x < least(e.x1, e.x2) OR _x > greatest(e.x1, e.x2) THEN crossings
+            WHEN _y < e.y1 OR _y > e.y2 OR (_x > e.x1 AND _x > e.x2) THEN crossings
+            WHEN _x < e.x1 AND _x < e.x2 THEN if(_y < e.y2, crossings + 1, crossings)
+            WHEN (e.x2 - e.x1) * (_y - e.y1) < (e.y2 - e.y1) * (_x - e.x1) THEN crossings
+            WHEN (e.x2 - e.x1) * (_y - e.y1) > (e.y2 - e.y1) * (_x - e.x1) THEN if(_y < e.y2, crossings + 1, crossings)
         END
     ) % 2 = 1).region
 """
 
 _STRIP_BYTES = """
-    aggregate(_outlines, 64L, (total, outline) ->
-        total + 96 + octet_length(string(outline.region)) + 48 * size(outline.edges) + 8 * size(outline.exits))
+    64 + coalesce(
+        48 * size(_covering) + octet_length(string(_covering)),
+        aggregate(_outlines, 0L, (total, outline) ->
+            total + 96 + octet_length(string(outline.region)) + 48 * size(outline.edges) + 8 * size(outline.exits)))
 """
 
 
@@ -63,17 +64,21 @@ class RegionIndex:
     cells_per_degree: int
 
     @classmethod
-    def build(cls, shapes: DataFrame, *keys: str, cells_per_degree: int = CELLS_PER_DEGREE) -> "RegionIndex":
+    def build(cls, shapes: DataFrame, *keys: str, cells_per_degree: int | None = None) -> "RegionIndex":
         """Index the ``coordinates`` of shapes. The keys identify a shape and are handed to its points.
 
-        A finer grid sends fewer points to the crossing test, at the price of a larger index.
+        A finer grid sends fewer points to the crossing test, at the price of a larger index. By default
+        the session's setting decides.
         """
+        if cells_per_degree is None:
+            cells_per_degree = int(shapes.sparkSession.conf.get(GRID_SETTING, str(DEFAULT_CELLS_PER_DEGREE)))
         if cells_per_degree < 1 or cells_per_degree.bit_count() != 1:
             raise ValueError("cells_per_degree must be a power of two, so that cell borders are exact")
-        touched = edge_cells(outline_edges(shapes, *keys), F.lit(float(cells_per_degree)))
-        # Every later step works within one row of the grid, so this is the only shuffle.
-        outlines = _cell_outlines(touched.repartition("cell_y"), keys, cells_per_degree)
-        cells = outlines.groupBy("cell_y", "cell_x").agg(F.collect_list("outline").alias("outlines"))
+        touched = edge_cells(outline_edges(shapes, *keys), f"{cells_per_degree}D")
+        outlines = _cell_outlines(touched, keys, cells_per_degree)
+        cells = outlines.groupBy("cell_y", "cell_x").agg(
+            F.collect_list("outline").alias("outlines"), F.sum(F.size("outline.edges")).alias("n_edges")
+        )
         strips = lookup_side(_cut_into_strips(cells, cells_per_degree), F.expr(_STRIP_BYTES))
         return cls(strips, keys, cells_per_degree)
 
@@ -99,7 +104,7 @@ class RegionIndex:
         placed = points.withColumns({"_x": _plausible(F.col(x)), "_y": _plausible(F.col(y))})
         cell = _cell_key(F.floor(F.col("_x") * self.cells_per_degree), F.floor(F.col("_y") * self.cells_per_degree))
         in_strip = (cell == F.col("_cell")) & F.expr("floor(_y * _strips_per_degree) = _strip")
-        regions = computed_once(F.coalesce(F.expr(_CONTAINING_REGIONS), F.array()))
+        regions = computed_once(F.expr(f"coalesce(_covering, {_CONTAINING_REGIONS}, array())"))
         return placed.join(self.strips, in_strip, "left").select(*points.columns, regions.alias(into))
 
     def join(self, points: DataFrame, how: str = "inner", x: str = "start_lng", y: str = "start_lat") -> DataFrame:
@@ -126,14 +131,22 @@ def _cell_key(cell_x: Column, cell_y: Column) -> Column:
 def _cell_outlines(touched: DataFrame, keys: tuple[str, ...], cells_per_degree: int) -> DataFrame:
     """What each shape leaves in each cell that it borders on or covers."""
 
-    def exit_at(x: str, y: str) -> Column:
-        east_in_row = f"floor({y} * {cells_per_degree}) = cell_y AND floor({x} * {cells_per_degree}) > cell_x"
-        return F.when(F.expr(east_in_row), F.col(y))
-
-    border_cells = touched.groupBy("cell_y", *keys, "cell_x").agg(
-        F.collect_list(F.struct(*EDGE_COLUMNS)).alias("edges"),
-        F.collect_list(F.coalesce(exit_at("x1", "y1"), exit_at("x2", "y2"))).alias("exits"),
-        F.expr(f"count_if(cell_x = first_cell_x AND floor(y2 * {cells_per_degree}) > cell_y)").alias("northward"),
+    def is_exit(x: str, y: str) -> str:
+        return f"floor({y} * {cells_per_degree}) = cell_y AND floor({x} * {cells_per_degree}) > cell_x"
+
+    border_cells = (
+        touched.selectExpr(
+            "cell_y",
+            *keys,
+            "cell_x",
+            "struct(x1, y1, x2, y2) AS edge",
+            f"CASE WHEN {is_exit('x1', 'y1')} THEN y1 WHEN {is_exit('x2', 'y2')} THEN y2 END AS exit",
+            f"int(cell_x = first_cell_x AND floor(y2 * {cells_per_degree}) > cell_y) AS northward",
+        )
+        # Every later step works within one row of the grid, so this is the only shuffle.
+        .repartition("cell_y")
+        .groupBy("cell_y", *keys, "cell_x")
+        .agg(F.expr("collect_list(edge) AS edges"), F.expr("collect_list(exit) AS exits"), F.expr("sum(northward) AS northward"))
     )
     westward = Window.partitionBy("cell_y", *keys).orderBy(F.desc("cell_x"))
     swept = border_cells.withColumns(
@@ -157,8 +170,7 @@ def _cell_outlines(touched: DataFrame, keys: tuple[str, ...], cells_per_degree:
 
 def _cut_into_strips(cells: DataFrame, cells_per_degree: int) -> DataFrame:
     """Cut each cell into a power of two of strips, each keeping the edges that reach its latitudes."""
-    n_edges = F.expr("aggregate(outlines, 0, (total, outline) -> total + size(outline.edges))")
-    wanted = F.least(F.greatest(n_edges / EDGES_PER_STRIP, F.lit(1)), F.lit(MAX_STRIPS_PER_CELL))
+    wanted = F.least(F.greatest(F.col("n_edges") / EDGES_PER_STRIP, F.lit(1)), F.lit(MAX_STRIPS_PER_CELL))
     within_strip = """
         if(n_strips = 1, outlines, transform(outlines, outline -> struct(
             outline.region AS region, outline.beyond AS beyond, outline.exits AS exits,
@@ -173,6 +185,7 @@ def _cut_into_strips(cells: DataFrame, cells_per_degree: int) -> DataFrame:
             _cell_key(F.col("cell_x"), F.col("cell_y")).alias("_cell"),
             "_strips_per_degree",
             "_strip",
-            F.expr(within_strip).alias("_outlines"),
+            F.expr("if(n_edges = 0, outlines.region, NULL) AS _covering"),
+            F.expr(f"if(n_edges > 0, {within_strip}, NULL) AS _outlines"),
         )
     )

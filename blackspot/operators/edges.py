@@ -1,6 +1,6 @@
 """Outlines as tables of edges, and the grid cells that the edges pass through."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blackspot.functions.geometry import ring_sides
@@ -32,31 +32,25 @@ def outline_edges(shapes: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def edge_cells(edges: DataFrame, cells_per_degree: Column) -> DataFrame:
-    """One row per edge and grid cell that it passes through.
+def edge_cells(edges: DataFrame, cells_per_degree: str) -> DataFrame:
+    """One row per edge and cell that it passes through, on a grid whose fineness is a SQL expression.
 
     Adds ``cell_x``, ``cell_y`` and ``first_cell_x``, the edge's westernmost cell in that row of the grid.
     Each edge is clipped to each row, so a long diagonal costs its length and not its bounding box.
     """
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
 
-    def cell(value: Column) -> Column:
-        return F.floor(value * cells_per_degree)
+    def cell(degrees: str) -> str:
+        return f"floor({degrees} * {cells_per_degree})"
 
-    def x_at(y: Column) -> Column:
-        return x1 + (x2 - x1) * ((y - y1) / (y2 - y1))
+    def x_at(row: str) -> str:
+        return f"x1 + (x2 - x1) * (({row}) / {cells_per_degree} - y1) / (y2 - y1)"
 
-    south, north = F.col("cell_y") / cells_per_degree, (F.col("cell_y") + 1) / cells_per_degree
-    clipped = edges.withColumn("cell_y", F.explode(F.sequence(cell(y1), cell(y2)))).withColumns(
-        {
-            "x_in": F.when(cell(y1) < F.col("cell_y"), x_at(south)).otherwise(x1),
-            "x_out": F.when(cell(y2) > F.col("cell_y"), x_at(north)).otherwise(x2),
-        }
-    )
-    west = F.greatest(F.least("x_in", "x_out") - ROUNDING_MARGIN, F.least(x1, x2))
-    east = F.least(F.greatest("x_in", "x_out") + ROUNDING_MARGIN, F.greatest(x1, x2))
+    entering = f"if({cell('y1')} < cell_y, {x_at('cell_y')}, x1)"
+    leaving = f"if({cell('y2')} > cell_y, {x_at('cell_y + 1')}, x2)"
+    west = f"greatest(least({entering}, {leaving}) - {ROUNDING_MARGIN}, least(x1, x2))"
+    east = f"least(greatest({entering}, {leaving}) + {ROUNDING_MARGIN}, greatest(x1, x2))"
     return (
-        clipped.withColumn("first_cell_x", cell(west))
-        .withColumn("cell_x", F.explode(F.sequence("first_cell_x", cell(east))))
-        .drop("x_in", "x_out")
+        edges.selectExpr("*", f"explode(sequence({cell('y1')}, {cell('y2')})) AS cell_y")
+        .selectExpr("*", f"{cell(west)} AS first_cell_x")
+        .selectExpr("*", f"explode(sequence(first_cell_x, {cell(east)})) AS cell_x")
     )

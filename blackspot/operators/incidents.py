@@ -5,7 +5,7 @@ cells so small that all reports in a cell are linked. What remains is to find, f
 cells, whether any one link joins them:
 
 1. cells whose bounding boxes are too far apart aren't linked;
-2. cells whose first reports are linked are;
+2. cells are linked if one report picked from each happens to be;
 3. if either cell has few reports, those are compared with the other's;
 4. two crowded cells are halved along every axis, and their parts go through the same steps.
 
@@ -29,10 +29,12 @@ from blackspot.workspace import materialize, materialize_measuring
 FEW_REPORTS = 16
 
 _RADIUS_M = EARTH_RADIUS_KM * 1000
-# After this many halvings a cell is smaller than a micrometre, and is not halved again.
-_MAX_HALVINGS = 30
-# Per axis: how many cells a link can span, and the bits dropped from a cell's number to get its block.
-_BLOCKING = {"t": (1, 2), "x": (2, 4), "y": (2, 4), "z": (2, 4)}
+# A cell is a slot of time and a cube of space. Each halving appends four bits to its part, which starts at 0.
+_CELL = ("slot", "cube", "part")
+# Parts are a few millimetres wide by then, and their distinct points are simply compared.
+_MAX_HALVINGS = 15
+# The sides of the blocks in which cells meet, in links' reaches. They bound the number of cells in a block.
+_BLOCK_REACHES, _BLOCK_SLOTS = 12, 4
 
 
 @dataclass(frozen=True)
@@ -42,131 +44,144 @@ class LinkRule:
     metres: float = 200.0
     minutes: float = 10.0
 
+    def __post_init__(self):
+        if self.metres < 11 or self.minutes <= 0:
+            raise ValueError("a link must reach some time and at least 11 metres, so that a cube's number fits 64 bits")
+
     @property
-    def _chord(self) -> float:
+    def chord(self) -> float:
         return 2 * _RADIUS_M * math.sin(self.metres / (2 * _RADIUS_M))
 
     @property
-    def _micros(self) -> int:
+    def micros(self) -> int:
         return round(self.minutes * MICROS_PER_MINUTE)
 
-    def cell(self, halvings: int) -> Column:
-        """The cell of ``point``. Its diagonal is just short of a link's reach."""
-        side, parts = self._chord / 1.74, 2**halvings
-        slot = f"(point.t div {self._micros}) * {parts} + floor(point.t % {self._micros} / {self._micros} * {parts}) AS t"
-        return F.struct(F.expr(slot), *(F.expr(f"floor(point.{axis} / {side}D * {parts}) AS {axis}") for axis in "xyz"))
+    @property
+    def cube_side(self) -> float:
+        """Just short of making a cube's diagonal as long as a link's reach."""
+        return self.chord / 1.74
 
-    def links(self, a: str, b: str) -> Column:
-        """Whether two points are linked."""
-        return self._within({axis: f"abs({a}.{axis} - {b}.{axis})" for axis in "txyz"})
+    def allows(self, gap: str) -> Column:
+        """Whether a separation is within reach, given as SQL in which ``{0}`` stands for the axis."""
+        squares = " + ".join(f"{gap.format(axis)} * {gap.format(axis)}" for axis in "xyz")
+        return F.expr(f"{gap.format('t')} <= {self.micros} AND {squares} <= {self.chord**2}D")
 
-    def may_link(self, a: str, b: str) -> Column:
-        """Whether the bounding boxes of two cells are close enough for a link."""
-        return self._within(
-            {axis: f"greatest({a}.low.{axis} - {b}.high.{axis}, {b}.low.{axis} - {a}.high.{axis}, 0)" for axis in "txyz"}
-        )
 
-    def _within(self, gaps: dict[str, str]) -> Column:
-        squares = " + ".join(f"{gaps[axis]} * {gaps[axis]}" for axis in "xyz")
-        return F.expr(f"{gaps['t']} <= {self._micros} AND {squares} <= {self._chord**2}D")
+DEFAULT_LINK_RULE = LinkRule()
 
 
-def incident_groups(cleaned: DataFrame, rule: LinkRule = LinkRule()) -> DataFrame:
+def incident_groups(cleaned: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
     """Each accident with ``incident_id``, the smallest id of its incident, and ``n_reports``."""
-    lat, lng = F.radians("start_lat"), F.radians("start_lng")
-    point = F.struct(
-        clock_micros(F.col("start_time")).alias("t"),
-        (_RADIUS_M * F.cos(lat) * F.cos(lng)).alias("x"),
-        (_RADIUS_M * F.cos(lat) * F.sin(lng)).alias("y"),
-        (_RADIUS_M * F.sin(lat)).alias("z"),
-    )
-    reports = materialize(
-        each_once(cleaned, "start_time", "start_lat", "start_lng")
-        .select("id", point.alias("point"))
-        .withColumn("cell", rule.cell(0))
+    reports = materialize(_place_in_cells(each_once(cleaned, "start_time", "start_lat", "start_lng"), rule))
+    cells = materialize(
+        reports.groupBy(*_CELL)
+        .agg(F.min("id").alias("first_id"), *_extent())
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    cells = materialize(reports.groupBy("cell").agg(_cell_summary()).select("summary.*"))
-
-    components = connected_components(_linked_cells(reports, cells, rule))
     shared = (
-        cells.selectExpr("cell", "n", "first.id AS node")
-        .join(components, "node", "left")
+        cells.select("slot", "cube", "node", "first_id", "n")
+        .join(connected_components(_linked_cells(reports.drop("id"), cells, rule)), "node", "left")
         .where("n > 1 OR component IS NOT NULL")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    incidents = shared.groupBy("component").agg(F.min("node").alias("incident_id"), F.sum("n").alias("n_reports"))
-    return reports.join(shared.join(incidents, "component"), "cell", "left").selectExpr(
+    incidents = shared.groupBy("component").agg(F.min("first_id").alias("incident_id"), F.sum("n").alias("n_reports"))
+    return reports.join(shared.join(incidents, "component"), ["slot", "cube"], "left").selectExpr(
         "id", "coalesce(incident_id, id) AS incident_id", "coalesce(n_reports, 1) AS n_reports"
     )
 
 
-def _cell_summary() -> Column:
-    return F.struct(
-        "cell",
-        F.count("*").alias("n"),
-        F.min(F.struct("id", "point")).alias("first"),
-        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in "txyz")).alias("low"),
-        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in "txyz")).alias("high"),
-    ).alias("summary")
+def _place_in_cells(accidents: DataFrame, rule: LinkRule) -> DataFrame:
+    lat, lng = F.radians("start_lat"), F.radians("start_lng")
+    cube = " + ".join(f"shiftleft(floor({axis} / {rule.cube_side}D), {bits})" for axis, bits in zip("xyz", (42, 21, 0)))
+    return accidents.select(
+        "id",
+        clock_micros(F.col("start_time")).alias("t"),
+        (_RADIUS_M * F.cos(lat) * F.cos(lng)).alias("x"),
+        (_RADIUS_M * F.cos(lat) * F.sin(lng)).alias("y"),
+        (_RADIUS_M * F.sin(lat)).alias("z"),
+    ).selectExpr("*", f"t div {rule.micros} AS slot", f"{cube} AS cube", "0L AS part")
+
 
+def _extent() -> list[Column]:
+    """Aggregates of a cell: its size, its bounding box, and the point of one of its reports."""
+    forms = ("min({0}) AS {0}_low", "max({0}) AS {0}_high", "first({0}) AS {0}")
+    return [F.count("*").alias("n"), *(F.expr(form.format(axis)) for form in forms for axis in "txyz")]
 
-def _linked_cells(reports: DataFrame, cells: DataFrame, rule: LinkRule) -> DataFrame:
-    """Links ``a``, ``b`` between cells, each named by its first id. The parts under test are ``p`` and ``q``."""
+
+def _linked_cells(points: DataFrame, cells: DataFrame, rule: LinkRule) -> DataFrame:
+    """Links between the cells' nodes ``a`` and ``b``. The parts of the two under test are ``p`` and ``q``."""
     pairs, found = _neighbouring_cells(cells, rule), []
     for halvings in range(_MAX_HALVINGS + 1):
-        witnessed = rule.links("p.first.point", "q.first.point")
-        crowded = F.expr(f"least(p.n, q.n) > {FEW_REPORTS} AND {halvings} < {_MAX_HALVINGS}")
-        pairs, n_crowded = materialize_measuring(pairs, F.count_if(crowded & ~witnessed))
-        settled, undecided = pairs.where(witnessed).select("a", "b"), pairs.where(~witnessed)
+        crowded = F.expr(f"least(n_p, n_q) > {FEW_REPORTS} AND {halvings} < {_MAX_HALVINGS}")
+        pairs, n_crowded = materialize_measuring(pairs, F.count_if(crowded & ~F.col("linked")))
+        settled, undecided = pairs.where("linked").select("a", "b"), pairs.where("NOT linked")
         if halvings:
-            undecided = undecided.join(settled.distinct(), ["a", "b"], "anti")
-        found += [settled, _compare_reports(undecided.where(~crowded), reports, rule)]
+            settled = settled.distinct()
+            undecided = undecided.join(settled, ["a", "b"], "anti")
+        involved = undecided.selectExpr("inline(array(p, q))")
+        points = materialize(points.join(involved, list(_CELL), "semi").distinct())
+        found += [settled, _compare_points(undecided.where(~crowded), points, rule)]
         if not n_crowded:
             break
-        pairs, reports = _halve(undecided.where(crowded), reports, rule, halvings + 1)
-    return reduce(DataFrame.union, found).distinct()
+        points = _halved(points, rule, halvings + 1)
+        pairs = _pairs_of_parts(undecided.where(crowded), points, rule)
+    return reduce(DataFrame.union, found)
+
+
+def _close_pairs(candidates: DataFrame, rule: LinkRule, a: str, b: str) -> DataFrame:
+    """The pairs of extents ``p`` and ``q`` whose boxes are within reach, and whether their own points are linked."""
+    return candidates.where(rule.allows("greatest(p.{0}_low - q.{0}_high, q.{0}_low - p.{0}_high, 0)")).select(
+        F.col(a).alias("a"),
+        F.col(b).alias("b"),
+        rule.allows("abs(p.{0} - q.{0})").alias("linked"),
+        *(F.struct(*(f"{side}.{name}" for name in _CELL)).alias(side) for side in "pq"),
+        *(F.col(f"{side}.n").alias(f"n_{side}") for side in "pq"),
+    )
 
 
 def _neighbouring_cells(cells: DataFrame, rule: LinkRule) -> DataFrame:
-    """Cells meet in blocks of a bounded number of cells; those near a block's side also visit the next block."""
-    at_home = cells.select(
-        F.struct("*").alias("p"), *(F.expr(f"cell.{axis} >> {bits} AS block_{axis}") for axis, (_, bits) in _BLOCKING.items())
-    )
-    visiting = cells.select(F.struct("*").alias("q"))
-    for axis, (span, bits) in _BLOCKING.items():
-        # Cells are ordered by time first, so the later cell of a pair never has to look ahead.
-        ahead = 0 if axis == "t" else span
-        blocks = f"sequence((q.cell.{axis} - {span}) >> {bits}, (q.cell.{axis} + {ahead}) >> {bits})"
-        visiting = visiting.withColumn(f"block_{axis}", F.explode(F.expr(blocks)))
+    """A cell is at home in the block of its lowest corner, and visits each block where an earlier neighbour could be."""
+    side = _BLOCK_REACHES * rule.chord
+    home = [f"slot div {_BLOCK_SLOTS}", *(f"floor({axis}_low / {side}D)" for axis in "xyz")]
+    first = [f"(slot - 1) div {_BLOCK_SLOTS}", *(f"floor(({axis}_low - {1.6 * rule.chord}D) / {side}D)" for axis in "xyz")]
+    last = [home[0], *(f"floor(({axis}_high + {1.01 * rule.chord}D) / {side}D)" for axis in "xyz")]
+    blocks = [f"block_{axis}" for axis in "txyz"]
+
+    visitors = cells
+    for block, low, high in zip(blocks, first, last):
+        visitors = visitors.withColumn(block, F.expr(f"explode(sequence({low}, {high}))"))
+    # A hash sorts faster than four numbers, and a collision merely offers more candidates.
+    visitors = visitors.withColumn("block", F.xxhash64(*blocks))
+    hosts = cells.withColumn("block", F.xxhash64(*map(F.expr, home)))
+    met = hosts.alias("p").join(visitors.alias("q"), "block")
+    return _close_pairs(met.where("p.slot < q.slot OR (p.slot = q.slot AND p.cube < q.cube)"), rule, "p.node", "q.node")
+
+
+def _compare_points(pairs: DataFrame, points: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs in which one of the smaller side's few points is linked to one of the larger side's."""
+    located = points.select(F.struct(*_CELL), F.struct(*"txyz"))
     return (
-        at_home.join(visiting, [f"block_{axis}" for axis in _BLOCKING])
-        .where(F.expr("p.cell < q.cell") & rule.may_link("p", "q"))
-        .selectExpr("p.first.id AS a", "q.first.id AS b", "p", "q")
+        pairs.selectExpr("a", "b", "if(n_p <= n_q, p, q) AS smaller", "if(n_p <= n_q, q, p) AS larger")
+        .join(located.toDF("smaller", "here"), "smaller")
+        .join(located.toDF("larger", "there"), "larger")
+        .where(rule.allows("abs(here.{0} - there.{0})"))
+        .select("a", "b")
+        .distinct()
     )
 
 
-def _compare_reports(pairs: DataFrame, reports: DataFrame, rule: LinkRule) -> DataFrame:
-    """The pairs in which one of the smaller side's few reports is linked to one of the larger side's."""
-    sides = pairs.selectExpr("a", "b", "if(p.n <= q.n, p.cell, q.cell) AS smaller", "if(p.n <= q.n, q.cell, p.cell) AS larger")
-    return (
-        sides.join(reports.selectExpr("cell AS smaller", "point AS here"), "smaller")
-        .join(reports.selectExpr("cell AS larger", "point AS there"), "larger")
-        .where(rule.links("here", "there"))
-        .select("a", "b")
-    )
+def _halved(points: DataFrame, rule: LinkRule, halvings: int) -> DataFrame:
+    places = [f"t % {rule.micros} / {rule.micros}", *(f"{axis} / {rule.cube_side}D" for axis in "xyz")]
+    bits = " + ".join(f"{2**bit} * pmod(floor({place} * {2**halvings}), 2)" for bit, place in enumerate(places))
+    return points.withColumn("part", F.expr(f"part * 16 + {bits}"))
 
 
-def _halve(pairs: DataFrame, reports: DataFrame, rule: LinkRule, halvings: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs of the cells' parts that may still be linked, and the reports in those parts."""
-    involved = pairs.selectExpr("explode(array(p.cell, q.cell)) AS cell").distinct()
-    reports = materialize(
-        reports.join(involved, "cell").select("id", "point", F.col("cell").alias("whole"), rule.cell(halvings).alias("cell"))
-    )
-    parts = reports.groupBy("whole", "cell").agg(_cell_summary()).drop("cell")
-    finer = (
-        pairs.selectExpr("a", "b", "p.cell AS whole_p", "q.cell AS whole_q")
+def _pairs_of_parts(pairs: DataFrame, halved_points: DataFrame, rule: LinkRule) -> DataFrame:
+    parts = materialize(halved_points.groupBy(*_CELL).agg(*_extent()))
+    parts = parts.selectExpr("struct(slot, cube, part div 16 AS part)", "struct(*)")
+    candidates = (
+        pairs.selectExpr("a", "b", "p AS whole_p", "q AS whole_q")
         .join(parts.toDF("whole_p", "p"), "whole_p")
         .join(parts.toDF("whole_q", "q"), "whole_q")
-        .where(rule.may_link("p", "q"))
     )
-    return finer.select("a", "b", "p", "q"), reports
+    return _close_pairs(candidates, rule, "a", "b")

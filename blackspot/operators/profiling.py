@@ -10,7 +10,7 @@ from blackspot.functions.conditions import weather_group, weather_groups_matched
 from blackspot.functions.documents import item_value, section_map
 from blackspot.functions.measures import finite, rounded_ratio, summed
 from blackspot.functions.reshape import one_row_each
-from blackspot.operators.cleaning import each_once
+from blackspot.operators.joins import join_groups
 from blackspot.operators.running import with_running_sums
 from blackspot.schema import MEASURE_COLUMNS
 from blackspot.workspace import materialize
@@ -118,27 +118,29 @@ def weather_group_audit(accidents: DataFrame) -> DataFrame:
 
 def weather_outliers(cleaned: DataFrame, measures: Sequence[str] = OUTLIER_MEASURES, reach: float = 3.0) -> DataFrame:
     """Readings more than ``reach`` interquartile ranges outside the exact quartiles of their state and month."""
-    accidents = materialize(each_once(cleaned, "state", F.month("start_time").alias("month"), *measures))
+    accidents = cleaned.select("id", "state", F.month("start_time").alias("month"), *measures)
     group = ("measure", "state", "month")
-    readings = accidents.select(
-        "id", "state", "month", one_row_each("measure", measures, reading=lambda name: finite(F.col(name)))
-    ).where("reading IS NOT NULL")
 
-    ranked = with_running_sums(
-        readings.groupBy(*group, "reading").agg(F.count("*").alias("n")), group, F.col("reading"), ["n"]
-    )
-    # Structs compare null states as equal, which a join on the columns wouldn't.
-    season = F.struct(*group).alias("season")
-    quartiles = ranked.groupBy(season).agg(
-        F.expr("min(reading) FILTER (WHERE 4 * n_so_far >= n_total) AS q1"),
-        F.expr("min(reading) FILTER (WHERE 4 * n_so_far >= 3 * n_total) AS q3"),
+    def readings(rows: DataFrame) -> DataFrame:
+        per_measure = one_row_each("measure", measures, reading=lambda name: finite(F.col(name)))
+        return rows.select("id", "state", "month", per_measure).where("reading IS NOT NULL")
+
+    histogram = readings(accidents.distinct()).groupBy(*group, "reading").agg(F.count("*").alias("n"))
+    quartiles = materialize(
+        with_running_sums(histogram, group, F.col("reading"), ["n"])
+        .groupBy(*group)
+        .agg(
+            F.expr("min(reading) FILTER (WHERE 4 * n_so_far >= n_total) AS q1"),
+            F.expr("min(reading) FILTER (WHERE 4 * n_so_far >= 3 * n_total) AS q3"),
+        )
+        .where("q1 < q3")
     )
     reading, q1, q3 = F.col("reading"), F.col("q1"), F.col("q3")
     return (
-        readings.select("id", "measure", "reading", season)
-        .join(quartiles.where(q1 < q3), "season")
+        join_groups(readings(accidents), quartiles, group)
         .where(F.greatest(q1 - reading, reading - q3) > reach * (q3 - q1) + _FENCE_MARGIN)
         .select("id", "measure", "reading", "q1", "q3")
+        .distinct()
     )
 
 

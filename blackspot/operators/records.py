@@ -18,7 +18,7 @@ PARSERS: dict[str, Callable[[Column], Column]] = {
 }
 
 # A quote opens a quoted field only at the start of a field.
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
+_QUOTED_FIELD = r'"(?<![^,]")(?:[^"]++|"")*+"?'
 
 
 def type_records(raw: DataFrame) -> DataFrame:
@@ -32,9 +32,10 @@ def type_records(raw: DataFrame) -> DataFrame:
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The archived CSV lines with the wrong number of fields, or with a value that typing turns into null."""
     text = F.col("line_text")
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
     records = lines.where((F.col("line_no") > 1) & text.rlike(r"[^\x00-\x20]")).withColumns(
         {
-            "n_fields": F.regexp_count(F.regexp_replace(text, _QUOTED_FIELD, ""), F.lit(",")) + 1,
+            "n_fields": F.size(F.split(unquoted, ",")),
             "fields": F.from_csv(text, RAW_SCHEMA, CSV_DIALECT),
         }
     )

@@ -85,7 +85,7 @@ def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
     """
     edges = outline_edges(shapes, key)
     grids = edges.groupBy(key).agg(F.expr("1 / greatest(avg(abs(x2 - x1) + y2 - y1), 1e-7) AS cells_per_degree"))
-    cells = edge_cells(edges.join(grids, key), F.col("cells_per_degree")).select(
+    cells = edge_cells(edges.join(grids, key), "cells_per_degree").select(
         key, "cell_x", "cell_y", F.struct("ring_no", "edge_no").alias("place"), *EDGE_COLUMNS
     )
     return (

@@ -34,12 +34,14 @@ def accident_zones(cleaned: DataFrame, n_zones: int = 50, cells_per_degree: int
 
 def assign_zones(accidents: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add ``zone_no``, ``centre_lat`` and ``centre_lng`` of the nearest of the (latitude, longitude) centres."""
-    squares = ", ".join(f"pow(start_lat - ({lat}D), 2) + pow(start_lng - ({lng}D), 2)" for lat, lng in centres)
+    squares = ", ".join(f"pow(_lat - ({lat}D), 2) + pow(_lng - ({lng}D), 2)" for lat, lng in centres)
     lats, lngs = (", ".join(f"{value}D" for value in values) for values in zip(*centres))
     return (
-        accidents.withColumn("_squares", F.expr(f"array({squares})"))
+        # Columns that can't be null keep the generated code small enough for the JVM to compile it.
+        accidents.selectExpr("*", "coalesce(start_lat, 0) AS _lat", "coalesce(start_lng, 0) AS _lng")
+        .withColumn("_squares", F.expr(f"array({squares})"))
         .withColumn("zone_no", F.expr("int(array_position(_squares, array_min(_squares)))"))
-        .drop("_squares")
+        .drop("_lat", "_lng", "_squares")
         .selectExpr("*", f"array({lats})[zone_no - 1] AS centre_lat", f"array({lngs})[zone_no - 1] AS centre_lng")
     )
 
