@@ -3,15 +3,25 @@
 import argparse
 import inspect
 import json
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blackspot.plans import chain, layers, maps, reports, running_reports, training, upsert
-from blackspot.plans.result import JobResult
+from blackspot.plans.result import JobResult, finished
 from blackspot.sources.layers import read_layer
+from blackspot.sources.reports import write_table
 from blackspot.streaming import commands as streams
 
+
+def run_query(spark: SparkSession, name: str, data_dir: str, result_path: str) -> JobResult:
+    """Write the result of a ready-made query, such as patterns.county_hot_spots, as Parquet."""
+    query = pkgutil.resolve_name(f"blackspot.queries.{name}")
+    result = write_table(query(spark, data_dir), result_path)
+    return finished(name, result, n_rows=result.count())
+
+
 COMMANDS: dict[str, Callable[..., JobResult]] = {
     "csv-to-map": chain.csv_to_map,
     "ingest": layers.ingest,
@@ -43,6 +53,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "stream-county-risk": streams.county_risk,
     "stream-bursts": streams.bursts,
     "stream-scoring": streams.scoring,
+    "query": run_query,
 }
 
 
@@ -59,7 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
             elif kind in (str, int, float) and default is parameter.empty:
                 command.add_argument(parameter.name, type=kind)
             elif kind in (str, int, float):
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=default, help=f"default: {default!r}")
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, type=kind, default=default, help=f"default: {default!r}")
     return parser
 
 

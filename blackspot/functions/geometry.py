@@ -107,9 +107,9 @@ def length(dx: Column, dy: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
-def gap(low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column:
-    """The distance between two intervals; 0 where they meet."""
-    return F.greatest(low_a - high_b, low_b - high_a, F.lit(0))
+def gap(value: Column, low: Column, high: Column) -> Column:
+    """How far a value lies outside an interval."""
+    return F.greatest(low - value, value - high, F.lit(0))
 
 
 def distance_to_edge(x: Column, y: Column, x1: Column, y1: Column, x2: Column, y2: Column) -> Column:

@@ -47,14 +47,16 @@ TASKS = {
             *(f"chances[{level - 1}] AS p{level}" for level in range(1, 5)),
         ),
     ),
-    "high_risk": Task("high_risk", range(2), ("chances[1] AS score", f"int(chances[1] > {ALERT_CUTOFF}) AS prediction")),
+    "high_risk": Task(
+        "high_risk", range(2), ("chances[1] AS score", f"int(chances[1] > {ALERT_CUTOFF}) AS prediction")
+    ),
 }
 
 ALGORITHMS = {
     "logistic": Algorithm(
         mllib.LogisticRegression,
         mllib.LogisticRegressionModel,
-        {"regParam": 0.005, "maxIter": 50, "tol": 1e-4},
+        {"regParam": 0.005, "maxIter": 30, "tol": 1e-3},
         is_tree=False,
     ),
     "forest": Algorithm(

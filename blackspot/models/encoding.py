@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -17,22 +18,31 @@ NUMERIC_PREDICTORS = tuple(
     name for name in FEATURE_COLUMNS if name not in ("id", "severity", "high_risk", "county", *CATEGORICAL_PREDICTORS)
 )
 PREDICTORS = (*NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS)
+_READINGS = tuple(name for name in NUMERIC_PREDICTORS if name in (*MEASURE_COLUMNS, "duration_min"))
 
 # Categories become part of the model. More combinations than this mean that a column holds free text by mistake.
 MAX_COMBINATIONS = 50_000
 
 
 def _finite(name: str) -> str:
-    return f"if(abs(double({name})) < double('inf'), {name}, NULL)" if name in MEASURE_COLUMNS else name
+    return f"if(abs({name}) < double('inf'), {name}, NULL)" if name in _READINGS else name
 
 
 def summarize(rows: DataFrame, *by: str) -> list[Row]:
-    """All that an encoder is fitted from, in one scan: counts and sums per combination of categories."""
-    sums = ", ".join(f"coalesce(sum({_finite(name)}), 0D)" for name in NUMERIC_PREDICTORS)
-    counts = ", ".join(f"count({_finite(name)})" for name in NUMERIC_PREDICTORS)
+    """All that an encoder is fitted from, in one scan: counts, sums and extremes per combination of categories."""
+
+    def per_column(aggregate: str, names: Sequence[str]) -> Column:
+        return F.expr(f"struct({', '.join(f'{aggregate}({_finite(name)}) AS {name}' for name in names)})")
+
     groups = (
         rows.groupBy(*by, *CATEGORICAL_PREDICTORS)
-        .agg(F.count("*").alias("n_rows"), F.expr(f"array({sums}) AS sums"), F.expr(f"array({counts}) AS counts"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            per_column("count", NUMERIC_PREDICTORS).alias("counts"),
+            per_column("sum", NUMERIC_PREDICTORS).alias("sums"),
+            per_column("min", _READINGS).alias("lows"),
+            per_column("max", _READINGS).alias("highs"),
+        )
         .take(MAX_COMBINATIONS + 1)
     )
     if len(groups) > MAX_COMBINATIONS:
@@ -53,8 +63,13 @@ class FeatureEncoder:
 
     @classmethod
     def from_summary(cls, groups: list[Row]) -> "FeatureEncoder":
-        def mean(slot: int) -> float:
-            return math.fsum(group.sums[slot] for group in groups) / max(sum(group.counts[slot] for group in groups), 1)
+        def mean(name: str) -> float:
+            filled = [group for group in groups if group.counts[name]]
+            extremes = {side[name] for group in filled for side in (group.lows, group.highs) if name in _READINGS}
+            # The rounding error of a sum would make a constant reading vary once its gaps are filled.
+            if len(extremes) == 1:
+                return extremes.pop()
+            return math.fsum(group.sums[name] for group in filled) / max(sum(group.counts[name] for group in filled), 1)
 
         def by_frequency(name: str) -> list[str]:
             sizes = Counter()
@@ -63,7 +78,7 @@ class FeatureEncoder:
             return sorted(sizes.keys() - {None}, key=lambda value: (-sizes[value], value))
 
         return cls(
-            {name: mean(slot) for slot, name in enumerate(NUMERIC_PREDICTORS)},
+            {name: mean(name) for name in NUMERIC_PREDICTORS},
             {name: by_frequency(name) for name in CATEGORICAL_PREDICTORS},
         )
 
@@ -72,7 +87,7 @@ class FeatureEncoder:
         """The meaning of each slot of :meth:`one_hot_array`."""
         return [*self.means, *(f"{name}={value}" for name, values in self.categories.items() for value in values)]
 
-    def one_hot_array(self) -> Column:
+    def one_hot_array(self, centred: bool = False) -> Column:
         """The numbers with gaps filled, then one slot per category. A null or unseen value sets no slot."""
 
         def slots(name: str) -> Column:
@@ -80,12 +95,12 @@ class FeatureEncoder:
             lone_one = F.expr(f"concat(array_repeat(0D, {size}), array(1D), array_repeat(0D, {size}))")
             return F.slice(lone_one, size + 2 - self._place(name), size)
 
-        return F.concat(self._numbers(), *map(slots, self.categories))
+        return F.concat(self._numbers(centred), *map(slots, self.categories))
 
     def one_hot_vector(self) -> Column:
-        """The input of linear models."""
+        """The input of linear models. Readings are centred, so that a constant one is exactly 0."""
         metadata = {"ml_attr": {"num_attrs": len(self.slot_names)}}
-        return array_to_vector(self.one_hot_array()).alias("features", metadata=metadata)
+        return array_to_vector(self.one_hot_array(centred=True)).alias("features", metadata=metadata)
 
     def indexed_vector(self) -> Column:
         """The input of trees, which split on sets of categories. A null or unseen value counts as the most common."""
@@ -108,8 +123,12 @@ class FeatureEncoder:
         saved = json.loads(files.read_text(spark, path))
         return cls(saved["means"], saved["categories"])
 
-    def _numbers(self) -> Column:
-        return F.expr(f"array({', '.join(f'coalesce({_finite(name)}, {mean}D)' for name, mean in self.means.items())})")
+    def _numbers(self, centred: bool = False) -> Column:
+        def filled(name: str, mean: float) -> str:
+            value = f"coalesce({_finite(name)}, {mean}D)"
+            return f"{value} - ({mean}D)" if centred and name in _READINGS else value
+
+        return F.expr(f"array({', '.join(filled(name, mean) for name, mean in self.means.items())})")
 
     def _place(self, name: str) -> Column:
         """A value's place among the known ones, from 1; 0 if it has none."""

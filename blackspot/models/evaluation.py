@@ -13,18 +13,20 @@ from blackspot.functions.measures import is_high_risk, ratio_or_zero, summed, su
 from blackspot.models.classifiers import ALERT_CUTOFF
 from blackspot.operators.running import with_running_sums
 
+_ENTRY = ("accident_id", "model_name")
+
 
 def logged_scores(log: DataFrame, *columns: Column | str) -> DataFrame:
     """The entries of a scoring log that have a score and a known outcome, each once, as scored rows."""
     high_risk = is_high_risk(F.col("severity")).cast("int").alias("high_risk")
     usable = log.where("severity IS NOT NULL AND risk_score IS NOT NULL AND NOT isnan(risk_score)")
-    return usable.select("accident_id", "model_name", *columns, high_risk, F.col("risk_score").alias("score")).distinct()
+    return usable.select(*_ENTRY, *columns, high_risk, F.col("risk_score").alias("score")).distinct()
 
 
 def logged_severities(log: DataFrame) -> DataFrame:
     """The entries of a scoring log with a valid true and predicted severity, each once, as classified rows."""
     usable = log.where("severity BETWEEN 1 AND 4 AND predicted_severity BETWEEN 1 AND 4")
-    return usable.selectExpr("accident_id", "model_name", "severity AS actual", "predicted_severity AS predicted").distinct()
+    return usable.selectExpr(*_ENTRY, "severity AS actual", "predicted_severity AS predicted").distinct()
 
 
 def _precision_recall_f1() -> dict[str, Column]:

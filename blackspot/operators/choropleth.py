@@ -7,8 +7,6 @@ from blackspot.functions.geometry import positions, to_geojson_feature, to_geojs
 from blackspot.functions.measures import MIN_ACCIDENTS_FOR_RATE, suppress_small
 from blackspot.functions.simplify import DISPLAY_TOLERANCE, simplified
 
-LAYERS = ("count", "rate")
-
 # A single-hue ramp from the lowest class to the highest, and the grey of counties without data.
 CLASS_COLORS = ("#cde2fb", "#9ec5f4", "#6da7ec", "#3987e5", "#256abf", "#184f95", "#0d366b")
 NO_DATA_COLOR = "#e1e0d9"

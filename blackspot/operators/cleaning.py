@@ -74,7 +74,8 @@ def valid_accidents(accidents: DataFrame, rules: CleaningRules = DEFAULT_RULES)
 def clean(accidents: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The valid rows, with ``duration_min``, ``weather_group`` and filled precipitation."""
     derived = {"duration_min": _duration(), "weather_group": weather_group(F.col("weather_condition"))}
-    return fill_with_indicator(valid_accidents(accidents, rules).withColumns(derived), "precipitation_in", "precip_missing")
+    valid = valid_accidents(accidents, rules)
+    return fill_with_indicator(valid.withColumns(derived), "precipitation_in", "precip_missing")
 
 
 def each_once(accidents: DataFrame, *columns: Column | str) -> DataFrame:
@@ -86,7 +87,7 @@ def cleaning_summary(accidents: DataFrame, rules: CleaningRules = DEFAULT_RULES)
     """Rows left after each rule and the weather groups of those kept, from one scan and one aggregate."""
     checks = rules.checks()
     survives = dict(zip(checks, accumulate(checks.values(), operator.and_)))
-    judged = accidents.select(
+    checked = accidents.select(
         *(passed.alias(name) for name, passed in survives.items()),
         weather_group(F.col("weather_condition")).alias("weather_group"),
     )
@@ -103,15 +104,16 @@ def cleaning_summary(accidents: DataFrame, rules: CleaningRules = DEFAULT_RULES)
         for section, counts in (("row_counts", row_counts), ("weather_group", weather_counts))
         for item, count in counts.items()
     ]
-    summary = judged.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    summary = checked.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
     return summary.where("section = 'row_counts' OR n_rows > 0")
 
 
 def cleaning_document(summary: DataFrame) -> DataFrame:
     """A cleaning summary as one nested row."""
     n_rows = F.col("n_rows")
+    row_counts = section_map("row_counts", n_rows, -n_rows)
     return summary.agg(
-        F.map_filter(section_map("row_counts", n_rows, -n_rows), lambda item, _: item != "dropped_total").alias("row_counts"),
+        F.map_filter(row_counts, lambda item, _: item != "dropped_total").alias("row_counts"),
         item_value("row_counts", "dropped_total", n_rows),
         section_map("weather_group", n_rows, -n_rows).alias("weather_group_distribution"),
     )

@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     node_type = links.schema["a"].dataType.simpleString()
     # Rebalancing brings a node's links together, yet splits those of a hub over several tasks.
-    ranked = links.hint("rebalance", "a").selectExpr("a", "b", f"xxhash64({seed}, a) rank_a", f"xxhash64({seed}, b) rank_b")
+    ranked = links.hint("rebalance", "a").withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
     proposals = ranked.mapInPandas(_propose_parents, f"node {node_type}, parent {node_type}, rank bigint")
     return proposals.groupBy("node").agg(F.min_by("parent", "rank").alias("parent"))
 

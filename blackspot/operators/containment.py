@@ -30,6 +30,8 @@ DEFAULT_CELLS_PER_DEGREE = 8
 EDGES_PER_STRIP = 16
 MAX_STRIPS_PER_CELL = 256
 
+# No coordinate in degrees is this large; a shape in metres would cover billions of cells.
+_MAX_DEGREES = 720
 _DESCRIPTION_FILE = "_index.json"
 
 # An edge's bounding box settles most points; within it, a cross product tells east from west. A point on
@@ -74,7 +76,9 @@ class RegionIndex:
             cells_per_degree = int(shapes.sparkSession.conf.get(GRID_SETTING, str(DEFAULT_CELLS_PER_DEGREE)))
         if cells_per_degree < 1 or cells_per_degree.bit_count() != 1:
             raise ValueError("cells_per_degree must be a power of two, so that cell borders are exact")
-        touched = edge_cells(outline_edges(shapes, *keys), f"{cells_per_degree}D")
+        in_degrees = F.expr(f"greatest(abs(x1), abs(y1), abs(x2), abs(y2)) <= {_MAX_DEGREES}")
+        edges = outline_edges(shapes, *keys).where(F.assert_true(in_degrees, "coordinates must be degrees").isNull())
+        touched = edge_cells(edges, f"{cells_per_degree}D")
         outlines = _cell_outlines(touched, keys, cells_per_degree)
         cells = outlines.groupBy("cell_y", "cell_x").agg(
             F.collect_list("outline").alias("outlines"), F.sum(F.size("outline.edges")).alias("n_edges")
@@ -121,7 +125,7 @@ class RegionIndex:
 
 
 def _plausible(degrees: Column) -> Column:
-    return F.when(F.abs(degrees) <= 720, degrees)
+    return F.when(F.abs(degrees) <= _MAX_DEGREES, degrees)
 
 
 def _cell_key(cell_x: Column, cell_y: Column) -> Column:
@@ -146,7 +150,11 @@ def _cell_outlines(touched: DataFrame, keys: tuple[str, ...], cells_per_degree:
         # Every later step works within one row of the grid, so this is the only shuffle.
         .repartition("cell_y")
         .groupBy("cell_y", *keys, "cell_x")
-        .agg(F.expr("collect_list(edge) AS edges"), F.expr("collect_list(exit) AS exits"), F.expr("sum(northward) AS northward"))
+        .agg(
+            F.expr("collect_list(edge) AS edges"),
+            F.expr("collect_list(exit) AS exits"),
+            F.expr("sum(northward) AS northward"),
+        )
     )
     westward = Window.partitionBy("cell_y", *keys).orderBy(F.desc("cell_x"))
     swept = border_cells.withColumns(

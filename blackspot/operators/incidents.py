@@ -140,11 +140,13 @@ def _close_pairs(candidates: DataFrame, rule: LinkRule, a: str, b: str) -> DataF
 
 
 def _neighbouring_cells(cells: DataFrame, rule: LinkRule) -> DataFrame:
-    """A cell is at home in the block of its lowest corner, and visits each block where an earlier neighbour could be."""
+    """A cell is at home in the block of its lowest corner, and visits all that may hold an earlier neighbour."""
     side = _BLOCK_REACHES * rule.chord
+    # How far a neighbour's lowest corner can be from a cell's box, with a metre to spare for rounding.
+    behind, ahead = rule.chord + rule.cube_side + 1, rule.chord + 1
     home = [f"slot div {_BLOCK_SLOTS}", *(f"floor({axis}_low / {side}D)" for axis in "xyz")]
-    first = [f"(slot - 1) div {_BLOCK_SLOTS}", *(f"floor(({axis}_low - {1.6 * rule.chord}D) / {side}D)" for axis in "xyz")]
-    last = [home[0], *(f"floor(({axis}_high + {1.01 * rule.chord}D) / {side}D)" for axis in "xyz")]
+    first = [f"(slot - 1) div {_BLOCK_SLOTS}", *(f"floor(({axis}_low - {behind}D) / {side}D)" for axis in "xyz")]
+    last = [home[0], *(f"floor(({axis}_high + {ahead}D) / {side}D)" for axis in "xyz")]
     blocks = [f"block_{axis}" for axis in "txyz"]
 
     visitors = cells

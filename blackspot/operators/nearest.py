@@ -12,7 +12,7 @@ from blackspot.operators.boundaries import county_shapes, state_shapes
 from blackspot.operators.cleaning import each_once
 from blackspot.operators.edges import outline_edges
 from blackspot.operators.regions import POINT_COLUMNS, county_index, county_state_index, with_true_state
-from blackspot.workspace import lookup_side
+from blackspot.workspace import lookup_side, materialize
 
 EDGES_PER_STRETCH = 48
 # Distances that differ by less than this are equal.
@@ -24,43 +24,64 @@ _STRETCH_BYTES = "128 + 48 * size(edges)"
 def _stretches(shapes: DataFrame, key: str) -> DataFrame:
     return (
         outline_edges(shapes, key)
-        .groupBy(key, "ring_no", F.expr(f"edge_no div {EDGES_PER_STRETCH}").alias("stretch_no"))
+        .groupBy(key, "ring_no", F.expr(f"edge_no div {EDGES_PER_STRETCH} AS stretch_no"))
         .agg(
-            F.min(F.least("x1", "x2")).alias("west"),
-            F.max(F.greatest("x1", "x2")).alias("east"),
-            F.min("y1").alias("south"),
-            F.max("y2").alias("north"),
+            F.expr("min(least(x1, x2)) AS west"),
+            F.expr("max(greatest(x1, x2)) AS east"),
+            F.expr("min(y1) AS south"),
+            F.expr("max(y2) AS north"),
             F.collect_list(F.struct(*EDGE_COLUMNS)).alias("edges"),
         )
-        .drop("ring_no", "stretch_no")
     )
 
 
-def _box_distance() -> Column:
-    x, y = map(F.col, POINT_COLUMNS)
-    return length(gap(x, x, F.col("west"), F.col("east")), gap(y, y, F.col("south"), F.col("north")))
+def _start_point() -> list[Column]:
+    return [F.col(name) for name in POINT_COLUMNS]
+
+
+def _box_distance(x: Column, y: Column) -> Column:
+    return length(gap(x, F.col("west"), F.col("east")), gap(y, F.col("south"), F.col("north")))
 
 
 def _edge_distance() -> Column:
-    return distance_to_edge(*map(F.col, (*POINT_COLUMNS, *EDGE_COLUMNS)))
+    return distance_to_edge(*_start_point(), *map(F.col, EDGE_COLUMNS))
 
 
-def distance_to_named_shape(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+def distance_to_named_shape(points: DataFrame, shapes: DataFrame, key: str, cell_size: float = 1 / 16) -> DataFrame:
     """Add to distinct points ``distance_deg`` to the border of the shape that their key names, however far.
 
-    The nearest of one vertex per stretch bounds the distance from above; only stretches whose box is
-    within that bound can hold the nearest edge. The distance is null if no shape has the key.
+    A whole border is searched once per occupied map cell, not per point. That finds a vertex close to the
+    cell, and the few stretches that could be nearer than this vertex to any point in the cell. The
+    distance is null if no shape has the key.
     """
-    stretches = lookup_side(_stretches(shapes, key).withColumnRenamed(key, "_shape"), F.expr(_STRETCH_BYTES))
-    named = F.col(key) == F.col("_shape")
-    vertex_distance = length(F.expr("start_lng - edges[0].x1"), F.expr("start_lat - edges[0].y1"))
-    bounded = points.join(stretches, named, "left").groupBy(*points.columns).agg(F.min(vertex_distance).alias("_bound"))
-    return (
-        bounded.join(stretches, named & (_box_distance() <= F.col("_bound")), "left")
+    stretches = lookup_side(_stretches(shapes, key), F.expr(_STRETCH_BYTES))
+    cell, stretch = [key, "cell_x", "cell_y"], [key, "ring_no", "stretch_no"]
+    placed = materialize(
+        points.withColumns({name: F.floor(degrees / cell_size) for name, degrees in zip(cell[1:], _start_point())})
+    )
+    centre = [(F.col(name) + 0.5) * cell_size for name in cell[1:]]
+
+    def vertex_distance(x: Column, y: Column) -> Column:
+        return length(x - F.col("vertex_x"), y - F.col("vertex_y"))
+
+    vertices = stretches.selectExpr(key, "edges[0].x1 AS vertex_x", "edges[0].y1 AS vertex_y")
+    shortlists = (
+        placed.select(*cell)
+        .distinct()
+        .join(vertices, key)
+        .groupBy(*cell)
+        .agg(*(F.min_by(name, vertex_distance(*centre)).alias(name) for name in ("vertex_x", "vertex_y")))
+        .join(stretches.drop("edges"), key)
+        # Either distance may differ by half the cell's diagonal for a point that isn't at the centre.
+        .where(_box_distance(*centre) <= vertex_distance(*centre) + 1.5 * cell_size)
+    )
+    distances = (
+        placed.join(shortlists, cell, "left")
+        .where(F.isnull("ring_no") | (_box_distance(*_start_point()) <= vertex_distance(*_start_point())))
+        .join(stretches.select(*stretch, "edges"), stretch, "left")
         .select(*points.columns, F.inline_outer("edges"))
-        .groupBy(*points.columns)
-        .agg(F.min(_edge_distance()).alias("distance_deg"))
     )
+    return distances.groupBy(*points.columns).agg(F.min(_edge_distance()).alias("distance_deg"))
 
 
 def nearest_shape(points: DataFrame, shapes: DataFrame, key: str, reach: float) -> DataFrame:
@@ -83,8 +104,8 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, key: str, reach: float)
         .withColumn("_cell_y", cells_around("south", "north")),
         F.expr(_STRETCH_BYTES),
     )
-    x, y = map(F.col, POINT_COLUMNS)
-    nearby = (cell(x) == F.col("_cell_x")) & (cell(y) == F.col("_cell_y")) & (_box_distance() <= padding)
+    x, y = _start_point()
+    nearby = (cell(x) == F.col("_cell_x")) & (cell(y) == F.col("_cell_y")) & (_box_distance(x, y) <= padding)
     distance = F.min(_edge_distance())
     candidates = (
         points.join(stretches, nearby, "left")
@@ -97,7 +118,9 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, key: str, reach: float)
     smallest = F.col("distance_deg")
     winner = F.array_min(F.filter("shapes", lambda shape: shape["distance"] <= smallest + TIE_DISTANCE)[key])
     return candidates.select(
-        *points.columns, F.when(smallest <= reach, winner).alias(key), F.when(smallest <= reach, smallest).alias("distance_deg")
+        *points.columns,
+        F.when(smallest <= reach, winner).alias(key),
+        F.when(smallest <= reach, smallest).alias("distance_deg"),
     )
 
 
@@ -114,4 +137,5 @@ def mismatch_border_distance(cleaned: DataFrame, counties: DataFrame, states: Da
 def unmatched_nearest_county(cleaned: DataFrame, counties: DataFrame, reach: float = 0.1) -> DataFrame:
     """The nearest county of each accident that lies on a border, in a lake or off the coast."""
     unmatched = county_index(counties).join(cleaned.select("id", *POINT_COLUMNS), "anti")
-    return nearest_shape(each_once(unmatched, *POINT_COLUMNS), county_shapes(counties), "geoid", reach).drop(*POINT_COLUMNS)
+    recovered = nearest_shape(each_once(unmatched, *POINT_COLUMNS), county_shapes(counties), "geoid", reach)
+    return recovered.drop(*POINT_COLUMNS)

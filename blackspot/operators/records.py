@@ -46,8 +46,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
     unreadable = F.concat_ws(",", *(name_if_unreadable(name) for name in ACCIDENT_COLUMNS if name in PARSERS))
     whole = F.col("n_fields") == len(ACCIDENT_COLUMNS)
-    judged = records.withColumn("bad_columns", computed_once(F.when(whole, unreadable)))
-    return judged.where(~whole | (F.col("bad_columns") != "")).select(
+    checked = records.withColumn("bad_columns", computed_once(F.when(whole, unreadable)))
+    return checked.where(~whole | (F.col("bad_columns") != "")).select(
         "file_name",
         "line_no",
         F.when(whole, "bad_value").otherwise("field_count").alias("reason"),

@@ -7,6 +7,8 @@ from blackspot.functions.geometry import COORDINATES_TYPE, EDGE_COLUMNS, to_wkt
 from blackspot.operators.edges import edge_cells, outline_edges
 from blackspot.workspace import materialize, spread
 
+_PROPERTIES = ("statefp", "countyfp", "stusps", "name")
+
 # Polygon and MultiPolygon nest to different depths, so the coordinates are first read as text.
 _FEATURE_TYPE = """struct<
     properties: struct<STATEFP: string, COUNTYFP: string, STUSPS: string, NAME: string>,
@@ -50,7 +52,7 @@ def parse_features(features: DataFrame) -> DataFrame:
         "feature_id",
         "layer",
         "well_formed",
-        *(F.col(f"feature.properties.{name.upper()}").alias(name) for name in ("statefp", "countyfp", "stusps", "name")),
+        *(F.col(f"feature.properties.{name.upper()}").alias(name) for name in _PROPERTIES),
         (kind == "MultiPolygon").alias("is_multi"),
         F.from_json(as_multi, COORDINATES_TYPE, _STRICT_JSON).alias("coordinates"),
     )
@@ -60,7 +62,7 @@ def parse_features(features: DataFrame) -> DataFrame:
 def usable_boundaries(parsed: DataFrame) -> DataFrame:
     """The features without a defect, with their geometry as WKT."""
     wkt = to_wkt(F.col("coordinates"), F.col("is_multi")).alias("wkt")
-    return parsed.where("defect IS NULL").select("feature_id", "layer", "statefp", "countyfp", "stusps", "name", wkt)
+    return parsed.where("defect IS NULL").select("feature_id", "layer", *_PROPERTIES, wkt)
 
 
 def validity(parsed: DataFrame) -> DataFrame:
@@ -69,13 +71,9 @@ def validity(parsed: DataFrame) -> DataFrame:
     usable = coded.where("defect IS NULL")
     first_use = usable.groupBy("code").agg(F.min("feature_id").alias("first_id"))
     crossing = self_crossing(usable, "feature_id").withColumn("crossing", F.lit("self_crossing"))
-    return (
-        coded.join(first_use, "code", "left")
-        .join(crossing, "feature_id", "left")
-        .selectExpr(
-            "feature_id", "layer", "coalesce(defect, crossing, if(first_id < feature_id, 'repeated_code', 'ok')) AS status"
-        )
-    )
+    status = F.expr("coalesce(defect, crossing, if(first_id < feature_id, 'repeated_code', 'ok')) AS status")
+    checked = coded.join(first_use, "code", "left").join(crossing, "feature_id", "left")
+    return checked.select("feature_id", "layer", status)
 
 
 def self_crossing(shapes: DataFrame, key: str) -> DataFrame:

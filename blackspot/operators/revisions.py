@@ -37,7 +37,11 @@ def events_as_bursts(events: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) ->
     slot = F.call_function("div", clock_micros(F.col("start_time")), F.lit(gap_minutes * MICROS_PER_MINUTE))
     return (
         events.groupBy(*BURST_PLACE, slot.alias("slot"))
-        .agg(F.min("start_time").alias("first_start"), F.max("start_time").alias("last_start"), F.count("*").alias("n_events"))
+        .agg(
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("last_start"),
+            F.count("*").alias("n_events"),
+        )
         .drop("slot")
     )
 
@@ -54,6 +58,10 @@ def merge_bursts(bursts: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> Dat
         bursts.withColumn("after_gap", after_gap)
         .withColumn("burst_no", F.count_if("after_gap").over(in_order))
         .groupBy(*BURST_PLACE, "burst_no")
-        .agg(F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"), F.sum("n_events").alias("n_events"))
+        .agg(
+            F.min("first_start").alias("first_start"),
+            F.max("last_start").alias("last_start"),
+            F.sum("n_events").alias("n_events"),
+        )
         .drop("burst_no")
     )

@@ -52,7 +52,8 @@ def stratified_sample(accidents: DataFrame, strata: Sequence[str], one_in: int =
 
 def _class_sizes(accidents: DataFrame, label: Column) -> DataFrame:
     """Each occurring class with its size and the figures of all classes together."""
-    sizes = materialize(accidents.where(label.isNotNull()).groupBy(label.alias("_class")).agg(F.count("*").alias("_size")))
+    labelled = accidents.where(label.isNotNull())
+    sizes = materialize(labelled.groupBy(label.alias("_class")).agg(F.count("*").alias("_size")))
     overall = sizes.agg(F.expr("struct(sum(_size) AS n_rows, count(*) AS n_classes, min(_size) AS smallest)"))
     return sizes.withColumn("_all", overall.scalar())
 

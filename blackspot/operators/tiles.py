@@ -31,11 +31,12 @@ def density_tiles(cleaned: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> Da
     if any(finest % level for level in levels):
         raise ValueError("every level must divide the finest one")
     level = F.col("cells_per_degree")
+    coarser = [F.floor(F.col(name) / (finest / level)).cast("int").alias(name) for name in ("cell_x", "cell_y")]
     return (
         cleaned.groupBy(*cell_columns(finest))
         .agg(*risk_tallies())
         .withColumn("cells_per_degree", F.explode(F.lit(list(levels))))
-        .groupBy(level, *(F.floor(F.col(name) / (finest / level)).cast("int").alias(name) for name in ("cell_x", "cell_y")))
+        .groupBy(level, *coarser)
         .agg(*summed("n_accidents", "n_high_risk"))
         .withColumn("high_risk_rate", suppress_small(F.expr("n_high_risk / n_accidents"), F.col("n_accidents")))
     )

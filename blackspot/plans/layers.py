@@ -17,7 +17,7 @@ from blackspot.sources.exports import column_name, read_exports
 from blackspot.sources.layers import read_layer, write_layer
 from blackspot.sources.reports import write_json_document, write_table
 from blackspot.sources.tables import read_counties, read_states
-from blackspot.workspace import materialize
+from blackspot.workspace import materialize, run_together
 
 
 def ingest(spark: SparkSession, csv_path: str, typed_path: str) -> JobResult:
@@ -57,8 +57,11 @@ def clean(
     spark: SparkSession, typed_path: str, clean_path: str, document_path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> JobResult:
     """Write the clean layer, and the audit of what was dropped."""
-    layer = write_layer(cleaning.clean(read_layer(spark, typed_path), rules), clean_path)
-    audit_cleaning(spark, typed_path, document_path, rules)
+    layer, _ = run_together(
+        spark,
+        lambda: write_layer(cleaning.clean(read_layer(spark, typed_path), rules), clean_path),
+        lambda: audit_cleaning(spark, typed_path, document_path, rules),
+    )
     return finished("clean", layer.rows, n_rows=layer.n_rows)
 
 

@@ -13,7 +13,7 @@ from blackspot.sources.geojson import read_geojson
 from blackspot.sources.reports import write_csv_report, write_lines, write_table
 from blackspot.sources.shapefiles import read_shapefiles
 from blackspot.sources.tables import read_counties, read_states, table_path
-from blackspot.workspace import materialize
+from blackspot.workspace import materialize, run_together
 
 _CODE_COLUMNS = {"state": "stusps", "county": "countyfp"}
 
@@ -52,18 +52,24 @@ def map_layers(
     directory = county_directory(counties, read_states(spark, boundary_dir))
     figures = materialize(choropleth.county_figures(directory, read_county_report(spark, report_dir)))
 
-    classes = write_table(choropleth.classify(figures), f"{map_dir}/classes")
-    features = choropleth.with_geojson(classes, county_shapes(counties), tolerance)
-    write_lines(features, "feature_json", f"{map_dir}/features", "layer")
-    write_csv_report(choropleth.quantile_breaks(figures), f"{map_dir}/legend", "layer", "break_no")
-    return finished("map-layers", read_map_classes(spark, map_dir), **choropleth.rated_summary(figures).first().asDict())
+    def publish_layers() -> None:
+        classes = write_table(choropleth.classify(figures), f"{map_dir}/classes")
+        features = choropleth.with_geojson(classes, county_shapes(counties), tolerance)
+        write_lines(features, "feature_json", f"{map_dir}/features", "layer")
+
+    rated, *_ = run_together(
+        spark,
+        choropleth.rated_summary(figures).first,
+        publish_layers,
+        lambda: write_csv_report(choropleth.quantile_breaks(figures), f"{map_dir}/legend", "layer", "break_no"),
+    )
+    return finished("map-layers", read_map_classes(spark, map_dir), **rated.asDict())
 
 
 def read_map_classes(spark: SparkSession, map_dir: str) -> DataFrame:
     """Each county's value, class and colour on each published layer."""
-    return spark.read.parquet(f"{map_dir}/classes").select(
-        "layer", "geoid", "county_name", "poly_state", "n_accidents", "avg_severity", "map_value", "class_no", "fill_color"
-    )
+    county = ("geoid", "county_name", "poly_state", "n_accidents", "avg_severity")
+    return spark.read.parquet(f"{map_dir}/classes").select("layer", *county, "map_value", "class_no", "fill_color")
 
 
 def export_geojson(spark: SparkSession, report_dir: str, boundary_dir: str, export_path: str) -> JobResult:

@@ -1,5 +1,7 @@
 """Jobs that write CSV reports. Each scans the accidents once per kind of tally and derives its files from that."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from blackspot.workspace import materialize, run_together
 DEFAULT_STATE = "SC"
 
 _COUNTY_REPORT_SCHEMA = (
-    "geoid string, poly_state string, county_name string, n_accidents bigint, high_risk_rate double, avg_severity double"
+    "geoid string, poly_state string, county_name string, "
+    "n_accidents bigint, high_risk_rate double, avg_severity double"
 )
 
 
@@ -27,17 +30,20 @@ def _busiest_first() -> Column:
 def risk_reports(spark: SparkSession, features_path: str, report_dir: str) -> JobResult:
     """Report risk by hour, weekday, month, year, weather group and road feature."""
     features = read_layer(spark, features_path)
-    risks = materialize(risk_by_each(features))
-
-    def write(name: str) -> None:
-        if name == "road_flag":
-            report, order = flag_contrast(features), [F.desc("n_with_flag"), "flag"]
-        else:
-            report = risks.where(F.col("dimension") == name).drop("dimension").withColumnRenamed("group_value", name)
-            order = [_busiest_first(), name] if name == "weather_group" else [F.col(name).cast("int")]
-        write_csv_report(report, f"{report_dir}/risk_by_{name}", *order)
-
-    run_together(spark, write, [*REPORT_DIMENSIONS, "road_flag"])
+    risks, flags = run_together(
+        spark, lambda: materialize(risk_by_each(features)), lambda: materialize(flag_contrast(features))
+    )
+
+    def write(dimension: str) -> None:
+        report = risks.where(F.col("dimension") == dimension).withColumnRenamed("group_value", dimension)
+        order = [_busiest_first(), dimension] if dimension == "weather_group" else [F.col(dimension).cast("int")]
+        write_csv_report(report.drop("dimension"), f"{report_dir}/risk_by_{dimension}", *order)
+
+    run_together(
+        spark,
+        *(partial(write, dimension) for dimension in REPORT_DIMENSIONS),
+        lambda: write_csv_report(flags, f"{report_dir}/risk_by_road_flag", F.desc("n_with_flag"), "flag"),
+    )
     overall = risks.where("dimension = 'overall'").select("n_accidents", "high_risk_rate").first()
     return finished("risk-reports", risks, **overall.asDict())
 
@@ -56,10 +62,13 @@ def county_report(spark: SparkSession, features_path: str, boundary_dir: str, re
     index = regions.county_state_index(counties, states)
     tallies = materialize(regions.tally_by_region(read_layer(spark, features_path), index, "state"))
 
-    write_county_report(regions.county_risk(tallies, county_directory(counties, states)), report_dir)
     mismatch_order = (F.desc("count"), "labeled_state", "poly_state")
-    write_csv_report(regions.state_mismatch(tallies), f"{report_dir}/state_mismatch", *mismatch_order)
-    coverage = regions.join_coverage(tallies).first()
+    coverage, *_ = run_together(
+        spark,
+        regions.join_coverage(tallies).first,
+        lambda: write_county_report(regions.county_risk(tallies, county_directory(counties, states)), report_dir),
+        lambda: write_csv_report(regions.state_mismatch(tallies), f"{report_dir}/state_mismatch", *mismatch_order),
+    )
     return finished("county-report", read_county_report(spark, report_dir), **coverage.asDict())
 
 
@@ -72,7 +81,10 @@ def state_report(
     tallies = materialize(regions.labelled_county_tallies(accidents, read_counties(spark, boundary_dir), chosen))
 
     report = regions.own_county_risk(tallies).drop("state")
-    write_csv_report(report, report_path, _busiest_first(), "county")
-    busiest = regions.top_counties(tallies).orderBy("rank_no").select("county", "n_accidents")
-    elsewhere = regions.out_of_state_summary(tallies, chosen).first()
-    return finished("state-report", report, busiest=dict(busiest.collect()), **(elsewhere.asDict() if elsewhere else {}))
+    busiest, elsewhere, _ = run_together(
+        spark,
+        regions.top_counties(tallies).orderBy("rank_no").select("county", "n_accidents").collect,
+        regions.out_of_state_summary(tallies, chosen).first,
+        lambda: write_csv_report(report, report_path, _busiest_first(), "county"),
+    )
+    return finished("state-report", report, busiest=dict(busiest), **(elsewhere.asDict() if elsewhere else {}))

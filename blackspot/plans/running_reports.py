@@ -34,7 +34,8 @@ class RunningReport(ABC):
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
         self.spark, self.folder, self.rules = spark, folder, rules
-        entry = ", ".join(f"{name} {kind}" for name, kind in (self.keys | dict.fromkeys(self.tallies, "bigint")).items())
+        types = self.keys | dict.fromkeys(self.tallies, "bigint")
+        entry = ", ".join(f"{name} {kind}" for name, kind in types.items())
         entries = f"array<struct<{entry}>>"
         ledger_schema = f"id string, update_id bigint, entries {entries}, withdrawn {entries}"
         self.ledger = KeyedTable(spark, f"{folder}/ledger", ledger_schema, ["id"])
@@ -61,7 +62,8 @@ class RunningReport(ABC):
 
     def _ledger_changes(self, updates: DataFrame) -> DataFrame:
         latest = write_table(latest_versions(updates.select(self.columns_read)), f"{self.folder}/incoming", self.spark)
-        known = self.ledger.lookup(latest.select("id")).selectExpr("id", "update_id AS known_id", "entries AS withdrawn")
+        stored = self.ledger.lookup(latest.select("id"))
+        known = stored.selectExpr("id", "update_id AS known_id", "entries AS withdrawn")
         news = latest.join(known, "id", "left").where(supersedes(F.col("known_id"), F.isnotnull("withdrawn")))
         entries = F.when(self.rules.first_broken().isNull(), F.col("entries")).otherwise(F.array())
         return self.with_entries(news).select("id", "update_id", entries.alias("entries"), "withdrawn")
@@ -84,7 +86,10 @@ class RunningReport(ABC):
 
 
 def _risk_entry() -> list[Column]:
-    return [F.lit(1).cast("bigint").alias("n_accidents"), is_high_risk(F.col("severity")).cast("bigint").alias("n_high_risk")]
+    return [
+        F.lit(1).cast("bigint").alias("n_accidents"),
+        is_high_risk(F.col("severity")).cast("bigint").alias("n_high_risk"),
+    ]
 
 
 class HourlyRisk(RunningReport):

@@ -1,6 +1,6 @@
 """Jobs that fit, save, compare and apply models. Each takes feature rows, such as the stored feature layer."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +71,7 @@ def compare_models(features: DataFrame, output_dir: str) -> JobResult:
     """Train every model on one split, and write their test predictions, confusion matrices and metrics."""
     examples, keys = split_examples(features), ["task", "model"]
 
-    def assess(kind: tuple[str, str]) -> DataFrame:
-        task, algorithm = kind
+    def assess(task: str, algorithm: str) -> DataFrame:
         rows, label, folder = examples_for(examples, task), TASKS[task].label, f"{output_dir}/{task}_{algorithm}"
         model = RiskModel.fit(rows.where("split = 'train'"), task, algorithm)
         predictions = write_table(model.predict(rows.where("split = 'test'"), "id", label), f"{folder}/predictions")
@@ -81,7 +80,7 @@ def compare_models(features: DataFrame, output_dir: str) -> JobResult:
         write_csv_report(matrix, f"{folder}/confusion_matrix", "actual", "predicted")
         return classified.withColumns({"task": F.lit(task), "model": F.lit(algorithm), "n_input": F.lit(rows.count())})
 
-    assessed = run_together(features.sparkSession, assess, COMPARED_MODELS)
+    assessed = run_together(features.sparkSession, *(partial(assess, *kind) for kind in COMPARED_MODELS))
     tested = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), assessed)
     ranking = evaluation.binary_metrics(tested.where("task = 'high_risk'"), *keys).drop("n_rows")
     comparison = materialize(
@@ -119,8 +118,10 @@ def prediction_map(
     scores = model.predict(fresh, "id", "high_risk", *POINT_COLUMNS)
     scored = write_table(county_index(counties).join(scores, "left"), f"{output_dir}/scored")
 
-    rates = {"observed_rate": F.avg("high_risk"), "predicted_rate": F.avg("score")}
-    per_county = scored.groupBy("geoid").agg(F.count("*").alias("n_accidents"), *(r.alias(name) for name, r in rates.items()))
+    rates = {"observed_rate": "high_risk", "predicted_rate": "score"}
+    per_county = scored.groupBy("geoid").agg(
+        F.count("*").alias("n_accidents"), *(F.avg(source).alias(name) for name, source in rates.items())
+    )
     table = materialize(
         counties.select(geoid(), F.col("name").alias("county_name"))
         .join(per_county, "geoid", "left")

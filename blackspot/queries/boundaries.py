@@ -13,11 +13,13 @@ from blackspot.workspace import new_folder
 
 def boundary_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable features of the raw boundary release, with their geometry as WKT."""
-    return maps.ingest_boundaries(read_table(spark, data_dir, "boundary_features"), new_folder(spark, "boundaries")).table
+    release = read_table(spark, data_dir, "boundary_features")
+    return maps.ingest_boundaries(release, new_folder(spark, "boundaries")).table
 
 
 _PARSED_FEATURES = """(
-    WITH decoded AS (SELECT feature_id, layer, if(json_valid(feature_json), feature_json, NULL) AS doc FROM boundary_features),
+    WITH decoded AS (
+        SELECT feature_id, layer, if(json_valid(feature_json), feature_json, NULL) AS doc FROM boundary_features),
     parsed AS (
         SELECT *, doc ->> '$.properties.STATEFP' AS statefp, doc ->> '$.properties.COUNTYFP' AS countyfp,
                doc ->> '$.properties.STUSPS' AS stusps, doc ->> '$.properties.NAME' AS name,
@@ -42,7 +44,8 @@ BOUNDARY_INGEST_JOB_SQL = f"""
            upper(kind) || ' ' || if(kind = 'Polygon', polygons, '(' || polygons || ')') AS wkt
     FROM (SELECT *, array_to_string(['(' || array_to_string(['(' || array_to_string([
                         array_to_string([{_PLAIN} FOR number IN pair[1:2]], ' ')
-                    FOR pair IN ring], ', ') || ')' FOR ring IN polygon], ', ') || ')' FOR polygon IN nested], ', ') AS polygons
+                    FOR pair IN ring], ', ') || ')' FOR ring IN polygon], ', ') || ')' FOR polygon IN nested], ', ')
+                        AS polygons
           FROM {_PARSED_FEATURES} WHERE defect IS NULL)
 """
 
@@ -84,7 +87,8 @@ def boundary_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOUNDARY_RELEASE_IMPACT_SQL = f"""
-    WITH proposal AS MATERIALIZED (SELECT statefp || countyfp AS geoid, * FROM ({BOUNDARY_INGEST_JOB_SQL}) WHERE layer = 'county'),
+    WITH proposal AS MATERIALIZED (
+        SELECT statefp || countyfp AS geoid, * FROM ({BOUNDARY_INGEST_JOB_SQL}) WHERE layer = 'county'),
     current AS (SELECT start_lng, start_lat, min(geoid) AS old_geoid FROM {sql.containing(sql.CLEAN)} GROUP BY ALL),
     proposed AS (
         SELECT start_lng, start_lat, min(geoid) AS new_geoid

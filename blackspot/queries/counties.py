@@ -55,7 +55,8 @@ def county_risk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTY_RISK_REFRESH_SQL = f"""
-    SELECT geoid, poly_state, county_name, coalesce(b.n_accidents, 0) AS n_before, coalesce(a.n_accidents, 0) AS n_accidents,
+    SELECT geoid, poly_state, county_name, coalesce(b.n_accidents, 0) AS n_before,
+           coalesce(a.n_accidents, 0) AS n_accidents,
            b.high_risk_rate AS rate_before, a.high_risk_rate, a.avg_severity
     FROM {sql.county_risk("(SELECT DISTINCT * FROM accidents)")} b
     FULL JOIN {sql.county_risk(f"({ACCIDENT_UPSERT_SQL})")} a USING (geoid, poly_state, county_name)
@@ -129,7 +130,9 @@ def state_report_job(spark: SparkSession, data_dir: str, state: str = DEFAULT_ST
     return reports.state_report(spark, typed_path, data_dir, new_folder(spark, "state-report"), state).table
 
 
-STATE_REPORT_JOB_SQL = f"SELECT county, n_accidents, high_risk_rate FROM {_LABELLED_COUNTIES} WHERE state = 'SC' AND is_own"
+STATE_REPORT_JOB_SQL = f"""
+    SELECT county, n_accidents, high_risk_rate FROM {_LABELLED_COUNTIES} WHERE state = 'SC' AND is_own
+"""
 
 
 def out_of_state_summary(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
@@ -164,7 +167,8 @@ def mismatch_border_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.mismatch_border_distance(valid_rows(spark, data_dir), counties, states)
 
 
-_ALONG = "least(1, greatest(0, ((start_lng - x1) * (x2 - x1) + (start_lat - y1) * (y2 - y1)) / ((x2 - x1) ^ 2 + (y2 - y1) ^ 2)))"
+_PROJECTED = "((start_lng - x1) * (x2 - x1) + (start_lat - y1) * (y2 - y1)) / ((x2 - x1) ^ 2 + (y2 - y1) ^ 2)"
+_ALONG = f"least(1, greatest(0, {_PROJECTED}))"
 _EDGE_DISTANCE = f"sqrt((start_lng - x1 - {_ALONG} * (x2 - x1)) ^ 2 + (start_lat - y1 - {_ALONG} * (y2 - y1)) ^ 2)"
 
 MISMATCH_BORDER_DISTANCE_SQL = f"""
@@ -181,12 +185,14 @@ def unmatched_nearest_county(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UNMATCHED_NEAREST_COUNTY_SQL = f"""
-    WITH lost AS MATERIALIZED (SELECT id, start_lng, start_lat FROM {sql.located(sql.CLEAN_ONCE, "LEFT JOIN")} WHERE geoid IS NULL),
+    WITH lost AS MATERIALIZED (
+        SELECT id, start_lng, start_lat FROM {sql.located(sql.CLEAN_ONCE, "LEFT JOIN")} WHERE geoid IS NULL),
     near AS (
         SELECT id, geoid, min({_EDGE_DISTANCE}) AS exact, if(exact < 1e-9, 0, exact) AS distance
         FROM lost JOIN {sql.edges(sql.COUNTIES, "geoid")}
           ON start_lat BETWEEN least(y1, y2) - 0.2 AND greatest(y1, y2) + 0.2
         GROUP BY id, geoid QUALIFY distance <= min(distance) OVER (PARTITION BY id) + 1e-9),
-    nearest AS (SELECT id, min(geoid) AS geoid, min(distance) AS distance_deg FROM near GROUP BY id HAVING distance_deg <= 0.1)
+    nearest AS (
+        SELECT id, min(geoid) AS geoid, min(distance) AS distance_deg FROM near GROUP BY id HAVING distance_deg <= 0.1)
     SELECT id, geoid, distance_deg FROM lost LEFT JOIN nearest USING (id)
 """

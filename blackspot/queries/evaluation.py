@@ -9,8 +9,10 @@ from blackspot.models.evaluation import logged_scores, logged_severities
 from blackspot.sources.tables import read_table
 
 _SCORED = """(
-    SELECT DISTINCT *, severity >= 3 AS positive FROM scoring_log WHERE severity IS NOT NULL AND NOT isnan(risk_score))"""
-_CLASSIFIED = "(SELECT DISTINCT * FROM scoring_log WHERE severity BETWEEN 1 AND 4 AND predicted_severity BETWEEN 1 AND 4)"
+    SELECT DISTINCT *, severity >= 3 AS positive
+    FROM scoring_log WHERE severity IS NOT NULL AND NOT isnan(risk_score))"""
+_CLASSIFIED = """(
+    SELECT DISTINCT * FROM scoring_log WHERE severity BETWEEN 1 AND 4 AND predicted_severity BETWEEN 1 AND 4)"""
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,8 @@ THRESHOLD_SWEEP_SQL = f"""
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted severity for each model."""
-    matrix = evaluation.confusion_matrix(logged_severities(_log(spark, data_dir)), TASKS["severity"].classes, "model_name")
+    classified = logged_severities(_log(spark, data_dir))
+    matrix = evaluation.confusion_matrix(classified, TASKS["severity"].classes, "model_name")
     return matrix.withColumnsRenamed({"actual": "severity", "predicted": "predicted_severity"})
 
 
@@ -127,7 +130,8 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCORE_CALIBRATION_SQL = f"""
-    SELECT model_name, year(start_time)::INT AS year, len([i FOR i IN range(1, 10) IF i / 10 <= risk_score])::INT AS score_bin,
+    SELECT model_name, year(start_time)::INT AS year,
+           len([i FOR i IN range(1, 10) IF i / 10 <= risk_score])::INT AS score_bin,
            count(*) AS n_rows, avg(risk_score) AS mean_score, avg(positive::INT) AS observed_rate,
            avg((risk_score - positive::INT) ^ 2) AS brier
     FROM {_SCORED} GROUP BY 1, 2, 3

@@ -56,7 +56,8 @@ CLEANING_SUMMARY_SQL = f"""
         SELECT count(*) AS input,
                count(*) FILTER ({sql.HAS_REQUIRED}) AS after_required_notnull,
                count(*) FILTER ({sql.HAS_REQUIRED} AND {sql.IN_BOX}) AS after_coord_bbox,
-               count(*) FILTER ({sql.HAS_REQUIRED} AND {sql.IN_BOX} AND {sql.PLAUSIBLE_DURATION}) AS after_duration_filter,
+               count(*) FILTER ({sql.HAS_REQUIRED} AND {sql.IN_BOX} AND {sql.PLAUSIBLE_DURATION})
+                   AS after_duration_filter,
                after_duration_filter AS output, input - output AS dropped_total
         FROM accidents)
     SELECT 'row_counts' AS section, * FROM (UNPIVOT counts ON COLUMNS(*) INTO NAME item VALUE n_rows)
@@ -74,7 +75,9 @@ def features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURES_JOB_SQL = f"FROM {sql.FEATURES}"
 
 
-def state_year_extract(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, year: int = DEFAULT_YEAR) -> DataFrame:
+def state_year_extract(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """One state's accidents of one year, read from that state's folder of a stored layer."""
     return layers.extract_state_year(spark, stored_layer(accident_rows(spark, data_dir), "typed"), state, year)
 
@@ -87,8 +90,8 @@ STATE_YEAR_EXTRACT_SQL = """
 
 def state_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean accident's state according to its coordinates, and what that did to its label."""
-    folder = new_folder(spark, "repaired")
-    return layers.repair_labels(spark, table_path(data_dir, "accidents"), data_dir, f"{folder}/layer", f"{folder}/audit").table
+    typed_path, folder = table_path(data_dir, "accidents"), new_folder(spark, "repaired")
+    return layers.repair_labels(spark, typed_path, data_dir, f"{folder}/layer", f"{folder}/audit").table
 
 
 STATE_LABEL_REPAIR_SQL = f"""

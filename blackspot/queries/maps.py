@@ -26,15 +26,18 @@ def _legend_sql(source: str) -> str:
     return f"""
         WITH shown AS MATERIALIZED (
             SELECT *, round(map_value * 10000)::BIGINT * 14 AS units
-            FROM (SELECT *, unnest(['count', 'rate']) AS layer, unnest([nullif(n_accidents, 0), high_risk_rate]) AS map_value
+            FROM (SELECT *, unnest(['count', 'rate']) AS layer,
+                         unnest([nullif(n_accidents, 0), high_risk_rate]) AS map_value
                   FROM ({_figures_sql(source)}))),
         quantiles AS (
             SELECT *, list_sort(list_distinct([
                           (v[p // 7 + 1] * (7 - p % 7) + v[(p + 6) // 7 + 1] * (p % 7)) // 7
                       FOR p IN [(n - 1) * i FOR i IN range(8)]])) AS q
-            FROM (SELECT layer, list(units ORDER BY units) AS v, count(*) AS n FROM shown WHERE units IS NOT NULL GROUP BY layer)),
+            FROM (SELECT layer, list(units ORDER BY units) AS v, count(*) AS n
+                  FROM shown WHERE units IS NOT NULL GROUP BY layer)),
         legend AS (
-            SELECT layer, n, if(len(q) >= 3, q, [v[1], (v[(n + 1) // 2] + v[n // 2 + 1]) // 2, v[n]]) AS breaks FROM quantiles)
+            SELECT layer, n, if(len(q) >= 3, q, [v[1], (v[(n + 1) // 2] + v[n // 2 + 1]) // 2, v[n]]) AS breaks
+            FROM quantiles)
     """
 
 
@@ -87,7 +90,8 @@ MAP_LAYERS_JOB_SQL = _map_layers_sql("accidents")
 
 def geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county as a GeoJSON feature with its full outline."""
-    return maps.export_geojson(spark, _stored_county_report(spark, data_dir), data_dir, new_folder(spark, "geojson")).table
+    report_dir = _stored_county_report(spark, data_dir)
+    return maps.export_geojson(spark, report_dir, data_dir, new_folder(spark, "geojson")).table
 
 
 def csv_to_map_job(spark: SparkSession, data_dir: str) -> DataFrame:

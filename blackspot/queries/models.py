@@ -31,7 +31,8 @@ ENCODE_FEATURES_SQL = f"""
     WITH examples AS MATERIALIZED (SELECT DISTINCT * FROM {sql.FEATURES}),
     slotted AS (
         SELECT *, [{_FILLED_NUMBERS}] AS numbers,
-               (SELECT list(v ORDER BY n DESC, v) FROM (SELECT weather_group AS v, count(*) AS n FROM examples GROUP BY v)) AS groups,
+               (SELECT list(v ORDER BY n DESC, v)
+                FROM (SELECT weather_group AS v, count(*) AS n FROM examples GROUP BY v)) AS groups,
                (SELECT list(v ORDER BY n DESC, v) FROM (SELECT state AS v, count(*) AS n FROM examples GROUP BY v)
                 WHERE v IS NOT NULL) AS states
         FROM examples)
@@ -55,8 +56,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLASS_WEIGHTS_SQL = f"""
     SELECT id, severity, high_risk,
-           count(level) OVER () / nullif(count(DISTINCT level) OVER () * count(level) OVER (PARTITION BY level), 0) AS severity_weight,
-           count(*) OVER () / (count(DISTINCT high_risk) OVER () * count(*) OVER (PARTITION BY high_risk)) AS high_risk_weight
+           count(level) OVER () / nullif(count(DISTINCT level) OVER () * count(level) OVER (PARTITION BY level), 0)
+               AS severity_weight,
+           count(*) OVER () / (count(DISTINCT high_risk) OVER () * count(*) OVER (PARTITION BY high_risk))
+               AS high_risk_weight
     FROM (SELECT DISTINCT *, if(severity BETWEEN 1 AND 4, severity, NULL) AS level FROM {sql.FEATURES})
 """
 

@@ -15,7 +15,9 @@ def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.profile(spark, table_path(data_dir, "accidents"), new_folder(spark, "profile")).table
 
 
-_KEY_VALUES = ", ".join(f"{{'column_name': '{c}', 'value': {c}::TEXT, 'kind': typeof({c})}}" for c in sql.KEY_COLUMNS.split(", "))
+_KEY_VALUES = ", ".join(
+    f"{{'column_name': '{c}', 'value': {c}::TEXT, 'kind': typeof({c})}}" for c in sql.KEY_COLUMNS.split(", ")
+)
 _KEY_CELLS = f"(SELECT state, year(start_time)::INT AS year, unnest([{_KEY_VALUES}], recursive := true) FROM accidents)"
 _NULL_RATE = sql.half_up("(count(*) - count(value))", "count(*)", 4)
 
@@ -49,7 +51,9 @@ def weather_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.weather_group_audit(accident_rows(spark, data_dir))
 
 
-_GROUPS_MATCHED = " + ".join(f"regexp_matches(lower(weather_condition), '{p}')::INT" for p in sql.WEATHER_PATTERNS.values())
+_GROUPS_MATCHED = " + ".join(
+    f"regexp_matches(lower(weather_condition), '{p}')::INT" for p in sql.WEATHER_PATTERNS.values()
+)
 WEATHER_GROUP_AUDIT_SQL = f"""
     SELECT weather_condition, {sql.WEATHER_GROUP} AS weather_group,
            coalesce({_GROUPS_MATCHED}, 0) AS n_groups_matched, count(*) AS n_rows
@@ -87,9 +91,12 @@ FEATURE_DRIFT_SQL = f"""
         FROM (SELECT year, severity::TEXT AS severity, hour::TEXT AS hour, day_of_week::TEXT AS day_of_week,
                      is_night::TEXT AS is_night, weather_group, precip_missing::TEXT AS precip_missing, state
               FROM {sql.FEATURES})
-        UNPIVOT INCLUDE NULLS (value FOR feature IN (severity, hour, day_of_week, is_night, weather_group, precip_missing, state))),
+        UNPIVOT INCLUDE NULLS (
+            value FOR feature IN (severity, hour, day_of_week, is_night, weather_group, precip_missing, state))),
     sizes AS (SELECT year, count(*) AS n FROM {sql.FEATURES} GROUP BY year),
-    shares AS (SELECT feature, year, value, count(*) / n AS share FROM cells JOIN sizes USING (year) GROUP BY feature, year, value, n),
+    shares AS (
+        SELECT feature, year, value, count(*) / n AS share
+        FROM cells JOIN sizes USING (year) GROUP BY feature, year, value, n),
     changes AS (
         SELECT feature, year, value, sum(share) AS change
         FROM (FROM shares UNION ALL SELECT feature, year + 1, value, -share FROM shares) GROUP BY ALL)

@@ -43,7 +43,9 @@ def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile_section(spark, data_dir, "top_states").selectExpr("item AS state", "n AS count")
 
 
-TOP_STATES_SQL = "SELECT state, count(*) AS count FROM accidents GROUP BY state ORDER BY count DESC, state NULLS LAST LIMIT 10"
+TOP_STATES_SQL = """
+    SELECT state, count(*) AS count FROM accidents GROUP BY state ORDER BY count DESC, state NULLS LAST LIMIT 10
+"""
 
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:

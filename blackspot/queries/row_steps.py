@@ -69,7 +69,9 @@ def drop_required_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return accident_rows(spark, data_dir).where(DEFAULT_RULES.has_required()).select("id", *DEFAULT_RULES.required)
 
 
-DROP_REQUIRED_NULLS_SQL = f"SELECT id, severity, start_time, end_time, start_lat, start_lng FROM accidents WHERE {sql.HAS_REQUIRED}"
+DROP_REQUIRED_NULLS_SQL = f"""
+    SELECT id, severity, start_time, end_time, start_lat, start_lng FROM accidents WHERE {sql.HAS_REQUIRED}
+"""
 
 
 def bbox_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,8 @@ BBOX_FILTER_SQL = f"SELECT id, start_lat, start_lng FROM accidents WHERE {sql.IN
 
 def duration_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents that last from no time up to a day."""
-    return accident_rows(spark, data_dir).where(DEFAULT_RULES.has_plausible_duration()).select("id", "start_time", "end_time")
+    timed = accident_rows(spark, data_dir).select("id", "start_time", "end_time")
+    return timed.where(DEFAULT_RULES.has_plausible_duration())
 
 
 DURATION_FILTER_SQL = f"SELECT id, start_time, end_time FROM accidents WHERE {sql.PLAUSIBLE_DURATION}"
@@ -91,7 +94,8 @@ DURATION_FILTER_SQL = f"SELECT id, start_time, end_time FROM accidents WHERE {sq
 def state_filter(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """The accidents that carry one state's label and have coordinates."""
     labelled = parquet_scan(spark, data_dir).where(F.col("state") == state)
-    return labelled.where("start_lat IS NOT NULL AND start_lng IS NOT NULL").select("id", "severity", "start_lat", "start_lng")
+    placed = labelled.where("start_lat IS NOT NULL AND start_lng IS NOT NULL")
+    return placed.select("id", "severity", "start_lat", "start_lng")
 
 
 STATE_FILTER_SQL = """
@@ -102,7 +106,8 @@ STATE_FILTER_SQL = """
 
 def impute_with_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precipitation with its gaps filled and marked."""
-    return fill_with_indicator(accident_rows(spark, data_dir).select("id", "precipitation_in"), "precipitation_in", "precip_missing")
+    recorded = accident_rows(spark, data_dir).select("id", "precipitation_in")
+    return fill_with_indicator(recorded, "precipitation_in", "precip_missing")
 
 
 IMPUTE_WITH_INDICATOR_SQL = """

@@ -14,12 +14,10 @@ KEY_COLUMNS = (
 )
 
 SECONDS = "date_diff('second', date_trunc('second', start_time), date_trunc('second', end_time))"
-HAS_REQUIRED = (
-    "severity IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL "
-    "AND NOT isnan(start_lat) AND NOT isnan(start_lng)"
-)
+_HAS_POINT = "NOT isnan(start_lat) AND NOT isnan(start_lng)"
+HAS_REQUIRED = f"severity IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL AND {_HAS_POINT}"
 # DuckDB drops a comparison that a file's statistics seem to settle, and those statistics leave NaN out.
-IN_BOX = "start_lat BETWEEN 17.5 AND 72 AND start_lng BETWEEN -180 AND -65 AND NOT isnan(start_lat + start_lng)"
+IN_BOX = f"start_lat BETWEEN 17.5 AND 72 AND start_lng BETWEEN -180 AND -65 AND {_HAS_POINT}"
 PLAUSIBLE_DURATION = f"{SECONDS} BETWEEN 0 AND 86400"
 
 # The patterns of the weather groups, in the order in which they are tried.
@@ -81,7 +79,8 @@ def features(source: str, leading: str = "id") -> str:
 CLEAN = clean("accidents")
 CLEAN_ONCE = clean("(SELECT DISTINCT * FROM accidents)")
 FEATURES = features("accidents")
-LATEST_UPDATES = "(SELECT * FROM accident_updates QUALIFY row_number() OVER (PARTITION BY id ORDER BY update_id DESC) = 1)"
+LATEST_UPDATES = """(
+    SELECT * FROM accident_updates QUALIFY row_number() OVER (PARTITION BY id ORDER BY update_id DESC) = 1)"""
 
 # The fields of each CSV record, and the columns that they become.
 CSV_FIELDS = """(
@@ -134,7 +133,9 @@ def containing(points: str, shapes: str = COUNTIES, key: str = "geoid") -> str:
     """Each distinct start point with the key of every shape that strictly contains it."""
     return f"""(
         WITH outline AS MATERIALIZED (FROM {edges(shapes, key)}),
-        box AS (SELECT {key}, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north FROM outline GROUP BY ALL),
+        box AS (
+            SELECT {key}, min(x1) AS west, max(x1) AS east, min(y1) AS south, max(y1) AS north
+            FROM outline GROUP BY ALL),
         candidate AS MATERIALIZED (
             SELECT {key}, x, y FROM (SELECT DISTINCT start_lng AS x, start_lat AS y FROM {points})
             JOIN box ON x BETWEEN west AND east AND y BETWEEN south AND north),

@@ -70,11 +70,13 @@ def stream_accident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ACCIDENT_BURSTS_SQL = """
     WITH moments AS (
         SELECT state, county, start_time, count(DISTINCT id) AS n,
-               start_time > lag(start_time) OVER (PARTITION BY state, county ORDER BY start_time) + INTERVAL 30 MINUTE AS after_gap
+               start_time > lag(start_time) OVER (PARTITION BY state, county ORDER BY start_time) + INTERVAL 30 MINUTE
+                   AS after_gap
         FROM accident_updates WHERE state IS NOT NULL AND county IS NOT NULL AND start_time IS NOT NULL
         GROUP BY state, county, start_time)
     SELECT state, county, min(start_time) AS first_start, max(start_time) AS last_start, sum(n)::BIGINT AS n_events
-    FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY state, county ORDER BY start_time) AS burst_no FROM moments)
+    FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY state, county ORDER BY start_time) AS burst_no
+          FROM moments)
     GROUP BY state, county, burst_no
 """
 

@@ -1,18 +1,21 @@
 """Upserts by key on plain Parquet.
 
 Each batch adds a folder with just its changed rows, and readers take the newest row per key. So a batch
-costs its own size and not the table's, and no stop can damage what earlier batches wrote. Now and then a
+writes its own size and not the table's, and no stop can damage what earlier batches wrote. Now and then a
 batch stores the whole table instead. Folders older than that snapshot are never read again, and may be
 expired by the storage's retention rules.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blackspot.operators.joins import join_groups
 from blackspot.sources import files
+from blackspot.sources.reports import write_table
 
 _COMMITTED = "_COMMITTED"
 _BOOKKEEPING = ("_removed", "_batch_no")
@@ -35,33 +38,29 @@ class KeyedTable:
         return last is not None and last >= batch_no
 
     def read(self) -> DataFrame:
-        folders = self._folders()
-        return self._newest(self._scan(folders), len(folders)).drop(*_BOOKKEEPING)
+        return self._current(*self._stored()).drop(*_BOOKKEEPING)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, whose columns are some or all keys. Nulls are equal."""
+        matching = (join_groups(rows, wanted, wanted.columns, "semi") for rows in self._stored())
+        return self._current(*matching).drop(*_BOOKKEEPING)
 
     def written_by(self, batch_no: int) -> DataFrame:
         """The rows that a batch since the last snapshot inserted or replaced."""
-        rows = self._scan({batch_no: self._folders()[batch_no]})
+        rows = self._scan(self._folders()[batch_no])
         return rows.where((F.col("_batch_no") == batch_no) & ~F.col("_removed")).drop(*_BOOKKEEPING)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns are some or all keys. Nulls are equal."""
-        folders = self._folders()
-        history = self._scan(folders)
-        agree = [history[name].eqNullSafe(wanted[name]) for name in wanted.columns]
-        return self._newest(history.join(wanted, agree, "semi"), len(folders)).drop(*_BOOKKEEPING)
-
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Commit at most one row per key; a true ``_removed`` deletes the key. A repeated batch is ignored."""
         if self.has(batch_no):
             return
-        folders = self._folders()
-        kind = "changes" if 0 < len(folders) < self.snapshot_every else "snapshot"
         if "_removed" not in rows.columns:
             rows = rows.withColumn("_removed", F.lit(False))
         rows = rows.withColumn("_batch_no", F.lit(batch_no).cast("bigint"))
-        if kind == "snapshot" and folders:
-            rows = self._newest(self._scan(folders).unionByName(rows), len(folders) + 1)
-        folder = f"{self.path}/{batch_no:012d}.{kind}"
+        n_folders = len(self._folders())
+        if n_folders >= self.snapshot_every:
+            rows = self._current(*self._stored(), write_table(rows, f"{self.path}/incoming", self.spark))
+        folder = f"{self.path}/{batch_no:012d}.{'changes' if 0 < n_folders < self.snapshot_every else 'snapshot'}"
         rows.write.mode("overwrite").parquet(folder)
         files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
 
@@ -76,12 +75,20 @@ class KeyedTable:
                     break
         return found
 
-    def _scan(self, folders: dict[int, str]) -> DataFrame:
-        history = self.spark.read.schema(f"{self.schema}, _removed boolean, _batch_no bigint").parquet(*folders.values())
-        return history if folders else history.limit(0)
-
-    def _newest(self, history: DataFrame, n_folders: int) -> DataFrame:
-        if n_folders > 1:
-            newest = F.max_by(F.struct(*history.columns), "_batch_no").alias("row")
-            history = history.groupBy(*self.keys).agg(newest).select("row.*")
-        return history.where("NOT _removed")
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, _removed boolean, _batch_no bigint").parquet(*folders)
+
+    def _stored(self) -> list[DataFrame]:
+        """The last snapshot, followed by the changes since if there are any."""
+        folders = list(self._folders().values())
+        snapshot, changes = folders[-1:], folders[:-1]
+        return [self._scan(*snapshot), self._scan(*changes)] if changes else [self._scan(*snapshot)]
+
+    def _current(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
+        """The snapshot with the changes applied. While they are few, the snapshot isn't shuffled."""
+        if not changes:
+            return snapshot
+        changed = reduce(DataFrame.unionByName, changes)
+        newest = changed.groupBy(*self.keys).agg(F.max_by(F.struct(*changed.columns), "_batch_no").alias("row"))
+        unchanged = join_groups(snapshot, changed.select(*self.keys), self.keys, "anti")
+        return unchanged.unionByName(newest.select("row.*").where("NOT _removed"))

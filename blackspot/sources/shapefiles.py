@@ -36,7 +36,7 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
 
     def parts(extension: str) -> DataFrame:
         found = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=f"*.{extension}")
-        return found.load(folder).select(F.expr("left(path, length(path) - 4) AS stem"), F.col("content").alias(extension))
+        return found.load(folder).selectExpr("left(path, length(path) - 4) AS stem", f"content AS {extension}")
 
     unpaired = parts("shp").join(parts("dbf").join(parts("prj"), "stem"), "stem", "anti").select("stem").first()
     if unpaired:
@@ -54,14 +54,14 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("feature_id", F.xxhash64("stem", "record_no"))
     )
     polygons = F.pandas_udf(lambda shapes: shapes.map(_polygons), COORDINATES_TYPE)
-    coordinates = F.col("coordinates")
+    geometry = to_geojson_geometry(F.col("coordinates"), F.size("coordinates") != 1)
     return (
         spread(records, "feature_id")
         .withColumn("coordinates", map_positions(polygons("shape"), lambda position: to_wgs84(position, datum)))
         .select(
             "feature_id",
             F.expr("if(COUNTYFP IS NULL, 'state', 'county') AS layer"),
-            to_geojson_feature(to_geojson_geometry(coordinates, F.size(coordinates) != 1), *ATTRIBUTES).alias("feature_json"),
+            to_geojson_feature(geometry, *ATTRIBUTES).alias("feature_json"),
         )
     )
 

@@ -11,4 +11,5 @@ def stream_updates(spark: SparkSession, path: str, files_per_batch: int = FILES_
     parent, _, name = path.rstrip("/").rpartition("/")
     # The file source takes a plain path only if it is a folder, but a pattern in either case.
     pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(UPDATE_SCHEMA).options(**ARRIVING_FILES, maxFilesPerTrigger=files_per_batch).parquet(pattern)
+    arriving = spark.readStream.options(**ARRIVING_FILES, maxFilesPerTrigger=files_per_batch)
+    return arriving.schema(UPDATE_SCHEMA).parquet(pattern)

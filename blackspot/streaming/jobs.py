@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from blackspot.functions.measures import summed
 from blackspot.models.classifiers import RiskModel
 from blackspot.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from blackspot.operators.features import derive_features
@@ -86,7 +87,7 @@ class FeatureStream(StreamJob):
         features = self._features(updates).withColumn("batch_no", F.lit(batch_no))
         replace_partitions(features, f"{self.folder}/layer", "batch_no")
         broken = updates.select(self.rules.first_broken().alias("rule"), F.lit(1).alias("n_updates")).dropna()
-        self.audit.upsert(batch_no, broken.union(self.audit.read()).groupBy("rule").agg(F.sum("n_updates").alias("n_updates")))
+        self.audit.upsert(batch_no, broken.union(self.audit.read()).groupBy("rule").agg(*summed("n_updates")))
 
 
 class LatestAccidentStream(StreamJob):
@@ -140,7 +141,8 @@ class ReportStream(StreamJob):
         self.report = report
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(self.report.columns_read).writeStream.foreachBatch(lambda batch, _: self.report.apply(batch))
+        updates = stream.select(self.report.columns_read)
+        return updates.writeStream.foreachBatch(lambda batch, _: self.report.apply(batch))
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -184,8 +186,9 @@ class ScoringStream(StreamJob):
         self.model = RiskModel.load(spark, model_path)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        scores = self.model.predict(derive_features(clean(stream), keep=("update_id",)), "update_id", "id", "high_risk")
-        return scores.dropDuplicates(["update_id"]).writeStream.format("parquet").option("path", f"{self.folder}/scores")
+        features = derive_features(clean(stream), keep=("update_id",))
+        scores = self.model.predict(features, "update_id", "id", "high_risk").dropDuplicates(["update_id"])
+        return scores.writeStream.format("parquet").option("path", f"{self.folder}/scores")
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/scores")

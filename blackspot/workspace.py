@@ -6,9 +6,9 @@ Everything here lives under ``spark.checkpoint.dir``, the shared folder that the
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,9 +20,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.blackspot.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _lock = threading.RLock()
 _intermediate_folders: dict[tuple[str, str], str] = {}
 
@@ -91,10 +88,8 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
-) -> list[Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list:
     """Submit independent Spark actions side by side, so that short stages don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

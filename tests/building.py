@@ -28,6 +28,15 @@ CSV_HEADER = (
     "Traffic_Signal,Turning_Loop,Sunrise_Sunset,Civil_Twilight,Nautical_Twilight,Astronomical_Twilight"
 )
 
+_USUAL_READINGS = {
+    "distance_mi": 1,
+    "temperature_f": 60,
+    "humidity_pct": 70,
+    "pressure_in": 30,
+    "wind_speed_mph": 8,
+    "precipitation_in": 0.3,
+}
+
 
 def box(west: float, south: float, east: float, north: float) -> str:
     return f"({west} {south}, {east} {south}, {east} {north}, {west} {north}, {west} {south})"
@@ -65,7 +74,10 @@ def accident(number: int | str = 1, **changes) -> dict:
 
 
 def update(update_id: int, number: int | str, **changes) -> dict:
-    return {"update_id": update_id, "received_at": NOON + timedelta(minutes=update_id % 7)} | accident(number, **changes)
+    return {
+        "update_id": update_id,
+        "received_at": NOON + timedelta(minutes=update_id % 7),
+    } | accident(number, **changes)
 
 
 def csv_line(record: dict) -> str:
@@ -75,12 +87,16 @@ def csv_line(record: dict) -> str:
 
 
 def csv_archive(files: dict[str, list[str]]) -> list[tuple]:
-    return [(name, number, line) for name, lines in files.items() for number, line in enumerate([CSV_HEADER, *lines], 1)]
+    return [
+        (name, number, line) for name, lines in files.items() for number, line in enumerate([CSV_HEADER, *lines], 1)
+    ]
 
 
 def feature(coordinates: list | None, kind: str = "Polygon", **properties) -> str:
     geometry = None if coordinates is None else {"type": kind, "coordinates": coordinates}
-    return json.dumps({"type": "Feature", "properties": {"STATEFP": "01", "COUNTYFP": "001"} | properties, "geometry": geometry})
+    return json.dumps(
+        {"type": "Feature", "properties": {"STATEFP": "01", "COUNTYFP": "001"} | properties, "geometry": geometry}
+    )
 
 
 def square(west: float, south: float, side: float = 1.0) -> list:
@@ -105,7 +121,11 @@ def write_rows(path: Path | str, rows: Iterable[dict | tuple], table: str) -> st
 
 def write_data_dir(folder: Path, **tables: list) -> str:
     """A data folder of the tiny country. Tables that aren't given are empty."""
-    tables = {"state_boundaries": STATES, "county_boundaries": COUNTIES, "accident_csv": csv_archive({"a.csv": []})} | tables
+    tables = {
+        "state_boundaries": STATES,
+        "county_boundaries": COUNTIES,
+        "accident_csv": csv_archive({"a.csv": []}),
+    } | tables
     for name in TABLE_SCHEMAS:
         write_rows(table_path(str(folder), name), tables.get(name, []), name)
     return str(folder)
@@ -119,27 +139,37 @@ def awkward_accident(number: int, chance: random.Random) -> dict:
 
     crowded = chance.random() < 1 / 3
     # The first of these nights skips an hour on New York's clocks, and the second repeats one.
-    night = chance.choice([datetime(2022, 3, 13), datetime(2021, 11, 7), datetime(2019, 12, 31, 22), datetime(1969, 12, 31, 22)])
-    start = NOON + timedelta(seconds=chance.randrange(3600)) if crowded else night + timedelta(minutes=chance.uniform(0, 600))
+    night = chance.choice(
+        [datetime(2022, 3, 13), datetime(2021, 11, 7), datetime(2019, 12, 31, 22), datetime(1969, 12, 31, 22)]
+    )
+    start = NOON + timedelta(
+        seconds=chance.randrange(3600)
+    ) if crowded else night + timedelta(minutes=chance.uniform(0, 600))
     lasting = mostly(chance.uniform(0, 9000), 0, -0.5, -60, 86400, 86400.9, 86401)
     readings = {
-        name: mostly(round(chance.gauss(centre, centre / 10), 2), math.nan, math.inf, -math.inf, -centre, 50 * centre, 0.0)
-        for name, centre in {
-            "distance_mi": 1, "temperature_f": 60, "humidity_pct": 70, "pressure_in": 30, "wind_speed_mph": 8, "precipitation_in": 0.3,
-        }.items()
+        name: mostly(
+            round(chance.gauss(centre, centre / 10), 2), math.nan, math.inf, -math.inf, -centre, 50 * centre, 0.0
+        )
+        for name, centre in _USUAL_READINGS.items()
     }
     return accident(
         number,
         severity=mostly(chance.choice([1, 2, 2, 2, 3, 4]), 0, 9, -7),
         start_time=mostly(start),
         end_time=None if lasting is None else start + timedelta(seconds=lasting),
-        start_lng=-99.125 if crowded else mostly(chance.randrange(-801, -766) / 8, math.nan, 99.5, -180.0, -179.5, math.inf),
-        start_lat=30.875 if crowded else mostly(chance.randrange(239, 258) / 8, math.nan, 0.0, 17.5, 72.0, 52.5, -1e300),
+        start_lng=-99.125 if crowded else mostly(
+            chance.randrange(-801, -766) / 8, math.nan, 99.5, -180.0, -179.5, math.inf
+        ),
+        start_lat=30.875 if crowded else mostly(
+            chance.randrange(239, 258) / 8, math.nan, 0.0, 17.5, 72.0, 52.5, -1e300
+        ),
         state=mostly(chance.choice(["SC", "SC", "EB"]), "sc", "SC ", " ", "07", "a/b=c%41", "??"),
         county=mostly(chance.choice(["Lakeside", "Twin"]), "twin"),
         street=mostly(chance.choice(["Main St", " MAIN ST ", "Peña Rd", "Pena Rd"]), "  "),
         description=mostly("Lane shut", 'Signs read "slow", then "stop"', "Ramps A\\B, shut\\", "#1 of 2", " "),
-        weather_condition=mostly(chance.choice(["Fair", "Light Snow Shower", "HEAVY T-STORM", "Haze"]), " ", "Out of Service"),
+        weather_condition=mostly(
+            chance.choice(["Fair", "Light Snow Shower", "HEAVY T-STORM", "Haze"]), " ", "Out of Service"
+        ),
         visibility_mi=mostly(0.1),
         junction=mostly(chance.choice(["True", "False"]), "TRUE", " true", "1"),
         stop=mostly("True"),
@@ -164,13 +194,32 @@ def awkward_tables() -> dict[str, list]:
         "",
         "   ",
         "A-9,feed",
-        ",,,",
+        ',"",,',
         csv_line(accident(8)) + ',surplus,"more, still"',
-        csv_line(accident(7) | {"severity": "high", "start_time": "2022-02-30 10:00:00", "end_time": "soon", "pressure_in": "29,9"}),
-        csv_line(accident(6) | {"severity": " 2.7 ", "start_time": " 2022-06-01 12:00 ", "end_time": "2022-06-01 12:30:00.123456789"}),
+        csv_line(
+            accident(7) | {
+                "severity": "high",
+                "start_time": "2022-02-30 10:00:00",
+                "end_time": "soon",
+                "pressure_in": "29,9",
+            }
+        ),
+        csv_line(
+            accident(6) | {
+                "severity": " 2.7 ",
+                "start_time": " 2022-06-01 12:00 ",
+                "end_time": "2022-06-01 12:30:00.123456789",
+            }
+        ),
     ]
     scores = [
-        (f"A-{number}", model, chance.choice(["SC", "SC", "EB", None]), chance.choice([NOON, datetime(2020, 1, 1), None]), *outcome)
+        (
+            f"A-{number}",
+            model,
+            chance.choice(["SC", "SC", "EB", None]),
+            chance.choice([NOON, datetime(2020, 1, 1), None]),
+            *outcome,
+        )
         for number in range(300)
         for model, outcome in {
             "smooth": (chance.choice([1, 2, 3, 4, 9, None]), chance.random(), chance.choice([1, 2, 3, 4, 0, None])),
@@ -182,8 +231,14 @@ def awkward_tables() -> dict[str, list]:
     release = [
         ("county", feature([square(-100, 30)])),
         ("county", feature([square(-100, 30)], NAME="Sent twice")),
-        ("county", feature([[square(-99.5, 30.5)], [square(-98, 30, 2), square(-97.5, 30.5)]], "MultiPolygon", COUNTYFP="000")),
-        ("county", feature([[[-100, 31], [-99, 32], [-99, 31], [-100, 32], [-100, 31]]], COUNTYFP="003", NAME='Peña "Alta"')),
+        (
+            "county",
+            feature([[square(-99.5, 30.5)], [square(-98, 30, 2), square(-97.5, 30.5)]], "MultiPolygon", COUNTYFP="000"),
+        ),
+        (
+            "county",
+            feature([[[-100, 31], [-99, 32], [-99, 31], [-100, 32], [-100, 31]]], COUNTYFP="003", NAME='Peña "Alta"'),
+        ),
         ("county", feature([square(-99, 31)[:-1]], COUNTYFP="009")),
         ("county", feature([square(-99, 31)], COUNTYFP="009")[:-5]),
         ("county", feature(None)),
@@ -194,7 +249,9 @@ def awkward_tables() -> dict[str, list]:
     return {
         "accidents": with_repeats([awkward_accident(number, chance) for number in range(900)]),
         "accident_updates": with_repeats(updates),
-        "accident_csv": csv_archive({"first.csv": lines[:600], "late + 50% fixed.csv": lines[600:] + damaged, "bare.csv": []}),
+        "accident_csv": csv_archive(
+            {"first.csv": lines[:600], "late + 50% fixed.csv": lines[600:] + damaged, "bare.csv": []}
+        ),
         "scoring_log": with_repeats(scores),
         "boundary_features": [(number, *entry) for number, entry in enumerate(release)],
     }

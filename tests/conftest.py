@@ -54,7 +54,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Ten times as many, so that even one state and year has enough accidents to judge a model by."""
+    """Ten times as many, so that even one state and year has enough accidents to test a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -25,15 +25,30 @@ def test_first_defect_of_each_feature(spark):
     sound = feature(SQUARE)
     bow_tie = [[[0, 0], [1, 1], [1, 0], [0, 1], [0, 0]]]
     # The hole's first vertex is on the slanted edge in decimals, though not quite as doubles.
-    touching = [[[-99.1, 30.1], [-98.2, 30.4], [-99.1, 31], [-99.1, 30.1]], [[-98.8, 30.2], [-98.8, 30.4], [-98.9, 30.4], [-98.8, 30.2]]]
+    touching = [
+        [[-99.1, 30.1], [-98.2, 30.4], [-99.1, 31], [-99.1, 30.1]],
+        [[-98.8, 30.2], [-98.8, 30.4], [-98.9, 30.4], [-98.8, 30.2]],
+    ]
     cases = [
-        *((text, "bad_json") for text in (sound[:-1], sound + "x", sound + "}", sound + sound, sound.replace('"', "'"), "", " ")),
+        *(
+            (text, "bad_json")
+            for text in (sound[:-1], sound + "x", sound + "}", sound + sound, sound.replace('"', "'"), "", " ")
+        ),
         (feature([square(math.nan, 0)]), "bad_json"),
-        *((text, "missing_code") for text in ("null", "[1, 2]", "{}", '{"properties": 5}', feature(SQUARE, STATEFP=None))),
+        *(
+            (text, "missing_code")
+            for text in ("null", "[1, 2]", "{}", '{"properties": 5}', feature(SQUARE, STATEFP=None))
+        ),
         (feature(None, COUNTYFP=None), "missing_code"),
-        *((text, "not_polygon") for text in (feature(None), feature([]), feature([[]], "MultiPolygon"), feature([0, 0], "Point"))),
+        *(
+            (text, "not_polygon")
+            for text in (feature(None), feature([]), feature([[]], "MultiPolygon"), feature([0, 0], "Point"))
+        ),
         ('{"geometry": "none", "properties": {"STATEFP": "01", "COUNTYFP": "001"}}', "not_polygon"),
-        *((feature([ring]), "bad_ring") for ring in ([], [[0, 0], [1, 1], [0, 0]], square(0, 0)[:-1], [[0, 0], [1], [1, 1], [0, 0]])),
+        *(
+            (feature([ring]), "bad_ring")
+            for ring in ([], [[0, 0], [1, 1], [0, 0]], square(0, 0)[:-1], [[0, 0], [1], [1, 1], [0, 0]])
+        ),
         (feature(bow_tie), "self_crossing"),
         (feature([[square(0, 0)], [square(0.5, 0.5)]], "MultiPolygon"), "self_crossing"),
         (sound, "repeated_code"),
@@ -49,22 +64,33 @@ def test_first_defect_of_each_feature(spark):
 def test_ingest_writes_both_tables_and_counts_what_it_leaves_out(spark, tmp_path):
     rows = [
         (1, "state", feature(SQUARE, STUSPS="SC", NAME="Southland")),
-        (2, "county", feature([[[[0, 0, 9], [1.2345678, 4.6e-05, 9], [10, 10.5, 9], [0, 0, 9]]]], "MultiPolygon", NAME="Peña")),
+        (
+            2,
+            "county",
+            feature([[[[0, 0, 9], [1.2345678, 4.6e-05, 9], [10, 10.5, 9], [0, 0, 9]]]], "MultiPolygon", NAME="Peña"),
+        ),
         (3, "county", feature(None)),
     ]
     figures = ingest_boundaries(frame(spark, rows, RELEASE_SCHEMA), str(tmp_path)).figures
     assert figures == {"state": {"written": 1, "left_out": 0}, "county": {"written": 1, "left_out": 1}}
     assert_same_rows(read_states(spark, str(tmp_path)), [("01", "SC", "Southland", SQUARE_WKT)])
-    assert_same_rows(read_counties(spark, str(tmp_path)), [("01", "001", "Peña", "MULTIPOLYGON (((0 0, 1.234568 0.000046, 10 10.5, 0 0)))")])
+    assert_same_rows(
+        read_counties(spark, str(tmp_path)),
+        [("01", "001", "Peña", "MULTIPOLYGON (((0 0, 1.234568 0.000046, 10 10.5, 0 0)))")],
+    )
 
 
 @pytest.mark.parametrize("kind", ["geojson", "geojson-lines"])
 def test_geojson_files(spark, tmp_path, kind):
     features = [feature(SQUARE, NAME="Lakeside"), feature(SQUARE, COUNTYFP=None, STUSPS="SC")]
-    collection = json.dumps({"type": "FeatureCollection", "features": [json.loads(text) for text in features]}, indent=1)
+    collection = json.dumps(
+        {"type": "FeatureCollection", "features": [json.loads(text) for text in features]}, indent=1
+    )
     (tmp_path / "release.json").write_text(collection if kind == "geojson" else "\n\n".join(features))
     loaded = load_boundaries(spark, str(tmp_path / "release.json"), str(tmp_path / "boundaries"), kind).table
-    assert_same_rows(loaded.select("layer", "name", "wkt"), [("county", "Lakeside", SQUARE_WKT), ("state", None, SQUARE_WKT)])
+    assert_same_rows(
+        loaded.select("layer", "name", "wkt"), [("county", "Lakeside", SQUARE_WKT), ("state", None, SQUARE_WKT)]
+    )
 
 
 def write_shapefile(stem, records: list[tuple[bytes, list]]) -> None:
@@ -76,8 +102,13 @@ def write_shapefile(stem, records: list[tuple[bytes, list]]) -> None:
         content = struct.pack(f"<i32xii{len(rings)}i{len(points)}d", 5, len(rings), len(points) // 2, *starts, *points)
         content = content if rings else struct.pack("<i", 0)
         shapes += struct.pack(">ii", number, len(content) // 2) + content
-    fields = b"".join(struct.pack("<11sc4xB15x", name, b"C", width) for name, width in ((b"STATEFP", 2), (b"COUNTYFP", 3), (b"NAME", 8)))
-    table = struct.pack("<B3xIHH20x", 3, len(records), 129, 14) + fields + b"\r" + b"".join(row.ljust(14) for row, _ in records)
+    fields = b"".join(
+        struct.pack("<11sc4xB15x", name, b"C", width)
+        for name, width in ((b"STATEFP", 2), (b"COUNTYFP", 3), (b"NAME", 8))
+    )
+    table = struct.pack(
+        "<B3xIHH20x", 3, len(records), 129, 14
+    ) + fields + b"\r" + b"".join(row.ljust(14) for row, _ in records)
     stem.with_suffix(".shp").write_bytes(struct.pack(">i96x", 9994) + shapes)
     stem.with_suffix(".dbf").write_bytes(table)
 
@@ -125,7 +156,9 @@ def through_earth_centre(lng: float, lat: float, datum: Datum) -> list[float]:
 @pytest.mark.parametrize("name", DATUMS)
 def test_datum_shift_is_within_a_few_decimetres(spark, name):
     places = [[-122.4, 37.8], [-98.5, 39.2], [-66.1, 18.4], [-150.0, 70.0]]
-    moved = frame(spark, [(place,) for place in places], "position array<double>").select(to_wgs84(F.col("position"), DATUMS[name]))
+    moved = frame(
+        spark, [(place,) for place in places], "position array<double>"
+    ).select(to_wgs84(F.col("position"), DATUMS[name]))
     for place, (found,) in zip(places, moved.collect()):
         assert found == pytest.approx(through_earth_centre(*place, DATUMS[name]), abs=3e-6)
 

@@ -74,7 +74,10 @@ def test_limits_of_a_link(spark):
 
 def test_scattered_reports(spark):
     chance = random.Random(2)
-    reports = [report(n, chance.uniform(0, 2500), chance.uniform(0, 2500), chance.uniform(0, 14_000), lat=71.5) for n in range(1200)]
+    reports = [
+        report(n, chance.uniform(0, 2500), chance.uniform(0, 2500), chance.uniform(0, 14_000), lat=71.5)
+        for n in range(1200)
+    ]
     assert_same_rows(incident_groups(frame(spark, reports)), brute_force_incidents(reports))
 
 

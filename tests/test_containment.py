@@ -4,9 +4,9 @@ from fractions import Fraction
 from itertools import pairwise
 
 import pytest
-from hypothesis import Phase, given, settings as hypothesis_settings
+from hypothesis import Phase, given
+from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from blackspot.functions.geometry import COORDINATES_TYPE
 from blackspot.operators.containment import RegionIndex
@@ -38,7 +38,9 @@ def index_of(spark, shapes: list, **grid) -> RegionIndex:
 
 
 def assert_matches_definition(spark, shapes: list, points: list, **grid) -> None:
-    expected = [(*point, number) for point in points for number, rings in enumerate(shapes) if strictly_contains(rings, point)]
+    expected = [
+        (*point, number) for point in points for number, rings in enumerate(shapes) if strictly_contains(rings, point)
+    ]
     assert_same_rows(index_of(spark, shapes, **grid).join(frame(spark, points, POINT)), expected)
 
 
@@ -67,16 +69,22 @@ def test_borders_holes_and_odd_coordinates(spark, counties):
         "absurd": (-99.1, 1e300, None),
     }
     points = frame(spark, [(case, x, y) for case, (x, y, _) in expected.items()], f"name string, {POINT}")
-    assert dict(counties.join(points, "left").select("name", "geoid").collect()) == {k: v[2] for k, v in expected.items()}
+    assert dict(
+        counties.join(points, "left").select("name", "geoid").collect()
+    ) == {k: v[2] for k, v in expected.items()}
     assert {row.name for row in counties.join(points, "anti").collect()} == {k for k, v in expected.items() if not v[2]}
 
 
 def test_overlapping_shapes_each_match(spark):
-    assert_matches_definition(spark, [[square(0, 0, 2)], [square(1, 1, 2)]], [(1.5, 1.5), (1.5, 1.5), (1.0, 1.5), (2.5, 2.5)])
+    assert_matches_definition(
+        spark, [[square(0, 0, 2)], [square(1, 1, 2)]], [(1.5, 1.5), (1.5, 1.5), (1.0, 1.5), (2.5, 2.5)]
+    )
 
 
 LATTICE = [step / 4 for step in range(-8, 9)]
-RINGS = st.lists(st.tuples(st.sampled_from(LATTICE), st.sampled_from(LATTICE)), min_size=3, max_size=9).map(lambda r: r + r[:1])
+RINGS = st.lists(
+    st.tuples(st.sampled_from(LATTICE), st.sampled_from(LATTICE)), min_size=3, max_size=9
+).map(lambda r: r + r[:1])
 
 
 @hypothesis_settings(max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
@@ -94,7 +102,9 @@ def test_a_ragged_border_with_crowded_cells(spark, cells_per_degree):
     ring = [(radius * math.cos(angle) - 0.3, radius * math.sin(angle) + 0.1) for angle, radius in angles]
     points = [(chance.uniform(-2, 2), chance.uniform(-2, 2)) for _ in range(400)]
     level_with_vertices = [(chance.uniform(-2, 2), y) for _, y in ring[::10]]
-    assert_matches_definition(spark, [[ring + ring[:1]]], points + level_with_vertices + ring[::50], cells_per_degree=cells_per_degree)
+    assert_matches_definition(
+        spark, [[ring + ring[:1]]], points + level_with_vertices + ring[::50], cells_per_degree=cells_per_degree
+    )
 
 
 def test_grid_must_be_exact(spark):
@@ -102,6 +112,11 @@ def test_grid_must_be_exact(spark):
         index_of(spark, [[square(0, 0)]], cells_per_degree=10)
 
 
+def test_a_shape_in_metres_is_refused(spark):
+    with pytest.raises(Exception, match="must be degrees"):
+        index_of(spark, [[square(500_000, 4_000_000, 90_000)]])
+
+
 def test_a_saved_index_locates_alike(spark, counties, tmp_path):
     assert not RegionIndex.is_saved(spark, str(tmp_path))
     counties.save(str(tmp_path))
@@ -126,7 +141,8 @@ def test_a_large_index_is_shuffled_and_a_crowded_cell_is_split(spark, settings):
         }
     )
     points = spark.range(0, 90_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, -99.1 + id / 1e7, -97.999 + id / 1e5) AS start_lng", "if(id % 3 = 0, 30.9D, 31.001 + id % 997 / 1e3) AS start_lat"
+        "if(id % 3 = 0, -99.1 + id / 1e7, -97.999 + id / 1e5) AS start_lng",
+        "if(id % 3 = 0, 30.9D, 31.001 + id % 997 / 1e3) AS start_lat",
     )
     counts = county_index(frame(spark, COUNTIES, COUNTY_SCHEMA)).join(points).groupBy("geoid").count()
     assert dict(counts.collect()) == {"01001": 30_000, "02003": 60_000}

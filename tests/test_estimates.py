@@ -28,8 +28,12 @@ def exact(statement: str, data_dir: str) -> list[tuple]:
 
 
 def test_duration_quantiles_are_durations_near_their_rank(spark, data_dir):
-    groups = exact(f"SELECT state, severity, list(duration_min ORDER BY duration_min) FROM {sql.CLEAN} GROUP BY ALL", data_dir)
-    found = {(state, severity): rest for state, severity, *rest in risk.approx_duration_quantiles(spark, data_dir).collect()}
+    groups = exact(
+        f"SELECT state, severity, list(duration_min ORDER BY duration_min) FROM {sql.CLEAN} GROUP BY ALL", data_dir
+    )
+    found = {
+        (state, severity): rest for state, severity, *rest in risk.approx_duration_quantiles(spark, data_dir).collect()
+    }
     assert len(found) == len(groups)
     for state, severity, durations in groups:
         n, *estimates = found[state, severity]
@@ -58,7 +62,8 @@ def assert_frequent_roads(found: list, counts: dict) -> None:
 
 def test_frequent_streets(spark, data_dir):
     roads = exact(
-        f"SELECT state, lower(trim(street)) AS road, count(*) FROM {sql.CLEAN} WHERE state IS NOT NULL AND road <> '' GROUP BY ALL",
+        f"SELECT state, lower(trim(street)) AS road, count(*) FROM {sql.CLEAN} "
+        "WHERE state IS NOT NULL AND road <> '' GROUP BY ALL",
         data_dir,
     )
     assert_frequent_roads(risk.approx_frequent_streets(spark, data_dir).collect(), {(s, r): n for s, r, n in roads})
@@ -78,7 +83,10 @@ def test_running_sums_of_a_group_that_spans_many_tasks(spark, settings):
     table = pd.DataFrame(rows[::-1], columns=["key", "place", "n"])
     groups = table.groupby("key", dropna=False)["n"]
     expected = table.assign(so_far=groups.cumsum(), total=groups.transform("sum")).itertuples(index=False)
-    assert_same_rows(with_running_sums(frame(spark, rows, "key string, place int, n bigint"), ["key"], F.desc("place"), ["n"]), expected)
+    assert_same_rows(
+        with_running_sums(frame(spark, rows, "key string, place int, n bigint"), ["key"], F.desc("place"), ["n"]),
+        expected,
+    )
 
 
 def test_stratified_sample_takes_exactly_the_smallest_draws(spark):
@@ -87,14 +95,19 @@ def test_stratified_sample_takes_exactly_the_smallest_draws(spark):
     )
     table = accidents.withColumn("draw", draw("stratified sample")).toPandas()
     expected = {
-        name for _, stratum in table.groupby("state", dropna=False) for name in stratum.nsmallest(math.ceil(len(stratum) / 10), "draw")["id"]
+        name for _, stratum in table.groupby("state", dropna=False) for name in stratum.nsmallest(
+            math.ceil(len(stratum) / 10), "draw"
+        )["id"]
     }
     drawn = [row.id for row in stratified_sample(accidents.repartition(5), ["state"]).collect()]
     assert sorted(drawn) == sorted(expected)
 
 
 def test_sampled_rates_are_close(spark, data_dir):
-    strata = exact(f"SELECT state, year(start_time), count(*), avg((severity >= 3)::INT) FROM {sql.CLEAN_ONCE} GROUP BY ALL", data_dir)
+    strata = exact(
+        f"SELECT state, year(start_time), count(*), avg((severity >= 3)::INT) FROM {sql.CLEAN_ONCE} GROUP BY ALL",
+        data_dir,
+    )
     found = {(state, year): rest for state, year, *rest in layers.sampled_state_year_risk(spark, data_dir).collect()}
     assert len(found) == len(strata)
     for state, year, n, rate in strata:
@@ -140,7 +153,9 @@ def test_zones_are_settled_and_tight(spark, data_dir):
 
 def test_zones_are_refined_where_map_cells_are_too_coarse(spark):
     chance = random.Random(8)
-    rows = [accident(n, start_lng=-99 + chance.choice([-0.06, -0.001, 0.001]) + chance.gauss(0, 1e-4)) for n in range(300)]
+    rows = [
+        accident(n, start_lng=-99 + chance.choice([-0.06, -0.001, 0.001]) + chance.gauss(0, 1e-4)) for n in range(300)
+    ]
     assert zone_cost(accident_zones(frame(spark, rows)).toPandas()) <= 0.04
 
 

@@ -81,7 +81,9 @@ def test_durations_cut_each_time_first_and_ignore_clock_changes(spark):
 
 
 def test_an_hour_that_clocks_skip_keeps_its_start(spark):
-    check(spark, times.hour_start, {datetime(2022, 3, 13, 2, 59, 59, 999999): datetime(2022, 3, 13, 2)}, "timestamp_ntz")
+    check(
+        spark, times.hour_start, {datetime(2022, 3, 13, 2, 59, 59, 999999): datetime(2022, 3, 13, 2)}, "timestamp_ntz"
+    )
 
 
 def test_rush_hours_and_weekends(spark):
@@ -118,6 +120,9 @@ def test_holes_subtract_whichever_way_they_run(spark):
         return 6371**2 * math.radians(degrees_wide) * (math.sin(math.radians(north)) - math.sin(math.radians(south)))
 
     outer = "(0 30, 4 30, 4 34, 0 34, 0 30)"
-    shapes = [f"POLYGON ({outer}, (1 31, 2 31, 2 32, 1 32, 1 31))", f"POLYGON ({outer}, (1 31, 1 32, 2 32, 2 31, 1 31))"]
+    shapes = [
+        f"POLYGON ({outer}, (1 31, 2 31, 2 32, 1 32, 1 31))",
+        f"POLYGON ({outer}, (1 31, 1 32, 2 32, 2 31, 1 31))",
+    ]
     areas = evaluate(spark, lambda wkt: geometry.area_km2(geometry.wkt_coordinates(wkt)), shapes, "string")
     assert areas == pytest.approx([patch(4, 30, 34) - patch(1, 31, 32)] * 2)

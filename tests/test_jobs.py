@@ -56,13 +56,21 @@ def test_ingest_replaces_the_whole_earlier_layer(spark, settings, tmp_path):
 
 
 def test_ingest_skips_absent_measures_but_needs_the_times(spark, tmp_path):
-    record = {"state": "07", "severity": "2.7", "start_time": "2022-01-01 10:00", "end_time": None, "weather_timestamp": "x"}
+    record = {
+        "state": "07",
+        "severity": "2.7",
+        "start_time": "2022-01-01 10:00",
+        "end_time": None,
+        "weather_timestamp": "x",
+    }
     header = "State,Severity,Start_Time,End_Time,Weather_Timestamp"
     typed = layers.ingest(spark, write_csv(tmp_path / "few.csv", [record], header), str(tmp_path / "typed")).table
     assert typed.columns == list(record)
     assert_same_rows(typed, [("07", 2, datetime(2022, 1, 1, 10), None, None)])
     with pytest.raises(ValueError, match="lacks end_time"):
-        layers.ingest(spark, write_csv(tmp_path / "bad.csv", [record], header.replace("End_", "Stop_")), str(tmp_path / "typed"))
+        layers.ingest(
+            spark, write_csv(tmp_path / "bad.csv", [record], header.replace("End_", "Stop_")), str(tmp_path / "typed")
+        )
 
 
 def test_a_file_with_other_columns_fails_instead_of_loading_askew(spark, tmp_path):
@@ -77,7 +85,9 @@ def test_a_long_export_is_unpacked_in_parts_with_headers(spark, tmp_path):
     unpack_exports(frame(spark, archive[::-1], CSV_LINE_SCHEMA), str(tmp_path / "csv"), lines_per_part=10)
     parts = [path.read_text().splitlines() for path in (tmp_path / "csv").rglob("part-*")]
     assert sorted(map(len, parts)) == [1, 7, 10, 11] and {lines[0] for lines in parts} == {CSV_HEADER}
-    assert_same_rows(read_exports(spark, str(tmp_path / "csv")).select("id"), [(f"A-{number}",) for number in range(25)])
+    assert_same_rows(
+        read_exports(spark, str(tmp_path / "csv")).select("id"), [(f"A-{number}",) for number in range(25)]
+    )
 
 
 def test_quarantine_checks_every_header(spark, tmp_path):
@@ -88,7 +98,9 @@ def test_quarantine_checks_every_header(spark, tmp_path):
 
 def test_a_large_state_is_written_by_several_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
-    rows = spark.range(0, 150_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 'SC', string(id % 5)) AS state")
+    rows = spark.range(0, 150_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS id", "if(id % 3 = 0, 'SC', string(id % 5)) AS state"
+    )
     assert write_layer(rows, str(tmp_path)).n_rows == 150_000
     assert len(list((tmp_path / "state=SC").glob("part-*"))) > 2
 
@@ -126,28 +138,46 @@ def test_profile_document(spark, tmp_path):
 def test_cleaning_document(spark, typed_path, tmp_path):
     assert layers.clean(spark, typed_path, str(tmp_path / "clean"), str(tmp_path / "audit")).figures == {"n_rows": 6}
     assert json.loads(only_file(tmp_path / "audit")) == {
-        "row_counts": {"input": 9, "after_required_notnull": 8, "after_coord_bbox": 7, "after_duration_filter": 6, "output": 6},
+        "row_counts": {
+            "input": 9,
+            "after_required_notnull": 8,
+            "after_coord_bbox": 7,
+            "after_duration_filter": 6,
+            "output": 6,
+        },
         "dropped_total": 3,
         "weather_group_distribution": {"Rain": 3, "Unknown": 2, "Clear": 1},
     }
-    assert layers.build_features(spark, str(tmp_path / "clean"), str(tmp_path / "features")).figures == {"n_rows": 6, "n_columns": 37}
+    assert layers.build_features(
+        spark, str(tmp_path / "clean"), str(tmp_path / "features")
+    ).figures == {"n_rows": 6, "n_columns": 37}
 
 
 def test_cleaning_rules_can_be_changed(spark):
     rules = CleaningRules(required=("state",), lat_range=(0, 31), max_duration_min=1e9)
-    assert sorted(row.id for row in clean(frame(spark, ACCIDENTS), rules).collect()) == [f"A-{n}" for n in (1, 2, 4, 5, 7, 8, 9)]
+    assert sorted(
+        row.id for row in clean(frame(spark, ACCIDENTS), rules).collect()
+    ) == [f"A-{n}" for n in (1, 2, 4, 5, 7, 8, 9)]
 
 
 def test_risk_reports_are_ordered_files(spark, features_path, tmp_path):
-    assert reports.risk_reports(spark, features_path, str(tmp_path)).figures == {"n_accidents": 6, "high_risk_rate": 0.1667}
+    assert reports.risk_reports(spark, features_path, str(tmp_path)).figures == {
+        "n_accidents": 6,
+        "high_risk_rate": 0.1667,
+    }
     assert len(list(tmp_path.glob("risk_by_*"))) == 6
     assert csv_rows(tmp_path / "risk_by_hour") == [
         ["hour", "n_accidents", "high_risk_rate", "avg_duration_min"],
         ["9", "1", "0.0", "30.0"],
         ["12", "5", "0.2", "30.0"],
     ]
-    assert [row[0] for row in csv_rows(tmp_path / "risk_by_weather_group")] == ["weather_group", "Rain", "Unknown", "Clear"]
-    assert csv_rows(tmp_path / "risk_by_road_flag")[1:] == [["junction", "2", "0.5", "0.0"], ["stop", "1", "0.0", "0.2"]]
+    assert [
+        row[0] for row in csv_rows(tmp_path / "risk_by_weather_group")
+    ] == ["weather_group", "Rain", "Unknown", "Clear"]
+    assert csv_rows(tmp_path / "risk_by_road_flag")[1:] == [
+        ["junction", "2", "0.5", "0.0"],
+        ["stop", "1", "0.0", "0.2"],
+    ]
 
 
 def test_county_report_with_its_label_audit(spark, features_path, empty_dir, tmp_path):
@@ -158,7 +188,11 @@ def test_county_report_with_its_label_audit(spark, features_path, empty_dir, tmp
         ["01003", "SC", 'Peña "Alta", Upper', "1", "0.0", "2.0"],
         ["02001", "EB", "Outpost", "1", "0.0", "2.0"],
     ]
-    assert csv_rows(tmp_path / "state_mismatch") == [["labeled_state", "poly_state", "count"], ["SC", "EB", "1"], ["SC ", "SC", "1"]]
+    assert csv_rows(tmp_path / "state_mismatch") == [
+        ["labeled_state", "poly_state", "count"],
+        ["SC", "EB", "1"],
+        ["SC ", "SC", "1"],
+    ]
 
 
 def test_state_report_counts_uncleaned_rows(spark, typed_path, empty_dir, tmp_path):
@@ -177,14 +211,20 @@ def test_repairing_twice_changes_no_state(spark, typed_path, empty_dir, tmp_path
     first = layers.repair_labels(spark, typed_path, empty_dir, str(tmp_path / "once"), str(tmp_path / "audit")).table
     audit = spark.read.parquet(str(tmp_path / "audit")).select("id", "state", "status")
     assert_same_rows(audit, [("A-4", "EB", "corrected"), ("A-5", "SC", "corrected"), ("A-6", None, "unlocated")])
-    second = layers.repair_labels(spark, str(tmp_path / "once"), empty_dir, str(tmp_path / "twice"), str(tmp_path / "audit")).table
+    second = layers.repair_labels(
+        spark, str(tmp_path / "once"), empty_dir, str(tmp_path / "twice"), str(tmp_path / "audit")
+    ).table
     assert_same_rows(second.select("id", "state"), first.select("id", "state"))
-    assert_same_rows(*(read_layer(spark, str(tmp_path / name)).drop("labeled_state", "status") for name in ("once", "twice")))
+    assert_same_rows(
+        *(read_layer(spark, str(tmp_path / name)).drop("labeled_state", "status") for name in ("once", "twice"))
+    )
 
 
 def test_sample_weights_add_up_to_the_accidents(spark, tmp_path):
     rows = [accident(number, state="SC" if number % 4 else None) for number in range(130)]
-    sample = layers.draw_sample(spark, write_rows(tmp_path / "typed.parquet", rows * 2, "accidents"), str(tmp_path / "sample")).table
+    sample = layers.draw_sample(
+        spark, write_rows(tmp_path / "typed.parquet", rows * 2, "accidents"), str(tmp_path / "sample")
+    ).table
     assert_same_rows(sample.groupBy("state").agg({"weight": "sum"}), [("SC", 97.0), (None, 33.0)])
     assert sample.count() == 10 + 4
 
@@ -216,6 +256,11 @@ def test_command_line_runs_a_job_and_prints_its_figures(spark, typed_path, tmp_p
     assert json.loads(capsys.readouterr().out) == {"n_rows": 6}
 
 
+def test_command_line_runs_a_ready_made_query(spark, empty_dir, tmp_path, capsys):
+    cli.main(["query", "risk.hour_weekday_risk", empty_dir, str(tmp_path)])
+    assert json.loads(capsys.readouterr().out) == {"n_rows": 168}
+
+
 def test_command_line_reads_the_feature_layer_for_models(spark, features_path, tmp_path, capsys):
     cli.main(["release-model", features_path, str(tmp_path), "--algorithm", "forest"])
     assert json.loads(capsys.readouterr().out) == {"n_train": 6}

@@ -27,13 +27,21 @@ def polygons(wkt: str) -> list:
 
 
 def counted(spark, counts: list[int]):
-    return frame(spark, [(str(number), n, None) for number, n in enumerate(counts)], "geoid string, n_accidents bigint, high_risk_rate double")
+    return frame(
+        spark,
+        [(str(number), n, None) for number, n in enumerate(counts)],
+        "geoid string, n_accidents bigint, high_risk_rate double",
+    )
 
 
 @pytest.mark.parametrize(
     ("counts", "breaks", "classes"),
     [
-        ([1, 1, 1, 2, 5, 9, 40, 41, 300], [1, 9 / 7, 23 / 7, 51 / 7, 218 / 7, 286 / 7, 300], [1, 1, 1, 2, 3, 4, 5, 6, 6]),
+        (
+            [1, 1, 1, 2, 5, 9, 40, 41, 300],
+            [1, 9 / 7, 23 / 7, 51 / 7, 218 / 7, 286 / 7, 300],
+            [1, 1, 1, 2, 3, 4, 5, 6, 6],
+        ),
         ([1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 3, 4, 5, 6, 7, 8], [1, 2, 3, 4, 5, 6, 7, 7]),
         ([5, 5, 0, 5], [5, 5, 5], [2, 2, None, 2]),
         ([0, 0], [], [None, None]),
@@ -55,7 +63,9 @@ def distances(points: np.ndarray, tail: np.ndarray, head: np.ndarray) -> np.ndar
 def douglas_peucker_size(line: np.ndarray) -> int:
     errors = distances(line, line[0], line[-1])
     worst = errors.argmax()
-    return 2 if errors[worst] <= 0.01 else douglas_peucker_size(line[: worst + 1]) + douglas_peucker_size(line[worst:]) - 1
+    return 2 if errors[worst] <= 0.01 else douglas_peucker_size(
+        line[: worst + 1]
+    ) + douglas_peucker_size(line[worst:]) - 1
 
 
 def check_simplified(counties) -> tuple[int, int]:
@@ -74,7 +84,9 @@ def check_simplified(counties) -> tuple[int, int]:
                 places.append(ring.index(position, places[-1] + 1))
             line = np.array(ring) - ring[0]
             x, y = line[places].T
-            assert len(thinned) >= 4 and thinned[0] == thinned[-1] == ring[0] and abs(x[:-1] @ y[1:] - x[1:] @ y[:-1]) > 1e-13
+            assert len(thinned) >= 4 and thinned[0] == thinned[-1] == ring[0] and abs(
+                x[:-1] @ y[1:] - x[1:] @ y[:-1]
+            ) > 1e-13
             assert all(distances(line[a : b + 1], line[a], line[b]).max() <= 0.01 for a, b in pairwise(places))
             n_plain += douglas_peucker_size(line)
         n_kept += n_after
@@ -94,7 +106,9 @@ def test_specks_slivers_and_spikes_keep_some_area(spark):
         "POLYGON ((0 0, 1 0, 1 0.001, -1 0.001, -1 0, 0 0))",
         "POLYGON ((0 0, 1 0, 0 0.001, -1 0, 0 0))",
     ]
-    check_simplified(frame(spark, [("01", f"{number:03}", "Odd", wkt) for number, wkt in enumerate(shapes)], COUNTY_SCHEMA))
+    check_simplified(
+        frame(spark, [("01", f"{number:03}", "Odd", wkt) for number, wkt in enumerate(shapes)], COUNTY_SCHEMA)
+    )
 
 
 @pytest.fixture(scope="module")

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows of the sample tables, and must cope with odd and tiny inputs."""
+"""Models are measured on held-out rows of the sample tables, and must cope with odd and tiny inputs."""
 
 import math
 
@@ -46,14 +46,20 @@ def test_split_depends_on_the_id_alone(spark, examples):
 
 
 def test_a_saved_encoding_treats_other_rows_alike(spark, tmp_path):
-    seen = [accident(1, temperature_f=10.0), accident(2, temperature_f=30.0), accident(3, temperature_f=math.inf, state='E"B\\')]
+    seen = [
+        accident(1, temperature_f=10.0),
+        accident(2, temperature_f=30.0),
+        accident(3, temperature_f=math.inf, state='E"B\\'),
+    ]
     FeatureEncoder.fit(features_of(spark, seen)).save(spark, str(tmp_path / "encoding.json"))
     encoder = FeatureEncoder.load(spark, str(tmp_path / "encoding.json"))
     assert encoder.slot_names[31:] == ["weather_group=Unknown", "state=SC", 'state=E"B\\']
     assert not {"id", "severity", "high_risk"} & set(encoder.slot_names)
 
     fresh = [accident(4, temperature_f=math.nan, state="new", weather_condition="Rain"), accident(5, state='E"B\\')]
-    for (vector,), slots in zip(features_of(spark, fresh).select(encoder.one_hot_array()).collect(), ([0, 0, 0], [1, 0, 1])):
+    for (vector,), slots in zip(
+        features_of(spark, fresh).select(encoder.one_hot_array()).collect(), ([0, 0, 0], [1, 0, 1])
+    ):
         named = dict(zip(encoder.slot_names, vector, strict=True))
         assert (named["temperature_f"], named["humidity_pct"], vector[31:]) == (20.0, 0.0, slots)
 
@@ -81,12 +87,25 @@ def test_a_single_accident_is_enough_to_fit(spark, task, algorithm):
     assert predicted.prediction == (2 if task == "severity" else 0) and not any(map(math.isnan, predicted))
 
 
+def test_a_constant_reading_with_gaps_stays_constant(spark):
+    rows = [
+        accident(number, severity=2 + number % 2, visibility_mi=0.1 if number % 2 else None) for number in range(300)
+    ]
+    ranked = experiments.feature_importance(split_examples(features_of(spark, rows))).orderBy("rank_no").collect()
+    assert [(row.feature, row.importance) for row in ranked] == [(name, 0.0) for name in sorted(PREDICTORS)]
+
+
 def test_test_rows_play_no_part_in_fitting(spark, tmp_path):
     rows = [accident(number, severity=2 + number % 2, distance_mi=number % 5 + number % 2 / 2) for number in range(100)]
     first = training.train(features_of(spark, rows), str(tmp_path)).table.toPandas().set_index("id").sort_index()
-    changed = [row | {"severity": 4, "distance_mi": 1e6, "state": "EB"} if first.split[row["id"]] == "test" else row for row in rows]
+    changed = [
+        row | {"severity": 4, "distance_mi": 1e6, "state": "EB"} if first.split[row["id"]] == "test" else row
+        for row in rows
+    ]
     second = training.train(features_of(spark, changed), str(tmp_path)).table.toPandas().set_index("id").sort_index()
-    assert second.score[first.split == "train"].to_numpy() == pytest.approx(first.score[first.split == "train"].to_numpy())
+    assert second.score[first.split == "train"].to_numpy() == pytest.approx(
+        first.score[first.split == "train"].to_numpy()
+    )
 
 
 def test_compared_models_are_good_and_their_metrics_follow_from_the_predictions(spark, sample_dir, examples, tmp_path):
@@ -97,10 +116,16 @@ def test_compared_models_are_good_and_their_metrics_follow_from_the_predictions(
         tested = pd.read_parquet(tmp_path / f"{row.task}_{row.model}" / "predictions")
         correct = tested.prediction == tested[row.task]
         assert row.n_rows == examples.where("severity BETWEEN 1 AND 4" if row.task == "severity" else "true").count()
-        assert row.n_test == len(tested) == sum(int(cell[2]) for cell in csv_rows(tmp_path / f"{row.task}_{row.model}" / "confusion_matrix")[1:])
-        assert (row.accuracy, row.macro_recall) == pytest.approx((correct.mean(), correct.groupby(tested[row.task]).mean().mean()))
+        assert row.n_test == len(tested) == sum(
+            int(cell[2]) for cell in csv_rows(tmp_path / f"{row.task}_{row.model}" / "confusion_matrix")[1:]
+        )
+        assert (row.accuracy, row.macro_recall) == pytest.approx(
+            (correct.mean(), correct.groupby(tested[row.task]).mean().mean())
+        )
         if row.task == "severity":
-            assert row.roc_auc is None and roc_auc(tested.severity >= 3, tested.p3 + tested.p4) >= QUALITY_FLOORS[row.task, row.model]
+            assert row.roc_auc is None and roc_auc(
+                tested.severity >= 3, tested.p3 + tested.p4
+            ) >= QUALITY_FLOORS[row.task, row.model]
         else:
             assert row.roc_auc == pytest.approx(roc_auc(tested.high_risk, tested.score))
             assert row.roc_auc >= QUALITY_FLOORS[row.task, row.model]
@@ -110,7 +135,9 @@ def test_areas_agree_with_mllib(spark, awkward_dir):
     scored = evaluation.logged_scores(read_table(spark, awkward_dir, "scoring_log")).where("model_name = 'coarse'")
     metrics = evaluation.binary_metrics(scored, "model_name").first()
     for name, found in (("areaUnderROC", metrics.roc_auc), ("areaUnderPR", metrics.pr_auc)):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="high_risk", metricName=name, numBins=0)
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="score", labelCol="high_risk", metricName=name, numBins=0
+        )
         assert found == pytest.approx(evaluator.evaluate(scored))
 
 
@@ -157,7 +184,9 @@ def test_backtest_has_no_score_without_both_classes(spark):
 def test_tuning_measures_the_best_depth_once(spark, sample_dir, examples, tmp_path):
     found = training.tune(feature_rows(spark, sample_dir), str(tmp_path)).table.orderBy("max_depth").toPandas()
     best = found.loc[found.cv_roc_auc.idxmax()]
-    assert list(found.max_depth) == [4, 8, 12] and best.is_best and found.is_best.sum() == found.test_roc_auc.count() == 1
+    assert list(
+        found.max_depth
+    ) == [4, 8, 12] and best.is_best and found.is_best.sum() == found.test_roc_auc.count() == 1
     assert best.test_roc_auc >= 0.75 and abs(best.test_roc_auc - best.cv_roc_auc) <= 0.06
     tested = RiskModel.load(spark, str(tmp_path)).predict(examples.where("split = 'test'"), "high_risk").toPandas()
     assert best.test_roc_auc == pytest.approx(roc_auc(tested.high_risk, tested.score))
@@ -171,7 +200,9 @@ def test_live_scores_rank_the_feed(spark, sample_dir):
 @pytest.mark.parametrize("tables", ["large_sample_dir", "awkward_dir"])
 def test_prediction_map(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
-    counties = training.prediction_map(feature_rows(spark, data_dir), export_folder(spark, data_dir), data_dir, str(tmp_path)).table
+    counties = training.prediction_map(
+        feature_rows(spark, data_dir), export_folder(spark, data_dir), data_dir, str(tmp_path)
+    ).table
     chosen = f"(FROM {sql.features(sql.INGESTED)} WHERE state = 'SC' AND year = 2022)"
     observed = f"""
         SELECT geoid, c.name AS county_name, count(id) AS n_accidents, avg(high_risk) AS observed_rate,

@@ -11,7 +11,14 @@ from blackspot.sources.keyed import KeyedTable
 from tests.building import NOON, accident, frame, update, write_rows
 from tests.comparing import assert_same_rows, csv_rows
 
-STORED = [accident(1), accident(1), accident(2), accident(3, state="EB"), accident(4, state="a b/c"), accident(5, state=None)]
+STORED = [
+    accident(1),
+    accident(1),
+    accident(2),
+    accident(3, state="EB"),
+    accident(4, state="a b/c"),
+    accident(5, state=None),
+]
 UPDATES = [
     update(10, 1, severity=3),
     update(12, 1, severity=None),
@@ -74,7 +81,11 @@ def test_keyed_table_through_changes_removals_and_snapshots(spark, tmp_path):
     expected = {}
     batches = [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": None, None: 3}, {"c": 4, "a": None}, {}, {"b": 6}]
     for batch_no, changes in enumerate(batches):
-        rows = frame(spark, [(key, value, value is None) for key, value in changes.items()], "key string, value int, _removed boolean")
+        rows = frame(
+            spark,
+            [(key, value, value is None) for key, value in changes.items()],
+            "key string, value int, _removed boolean",
+        )
         table.upsert(batch_no, rows)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert_same_rows(table.read(), expected.items())
@@ -92,11 +103,15 @@ def test_refresh_locates_only_the_changed_accidents(spark, empty_dir, tmp_path):
     start_county_report(spark, write_rows(tmp_path / "typed.parquet", STORED, "accidents"), empty_dir, folder)
     updates_path = write_rows(tmp_path / "updates.parquet", UPDATES, "accident_updates")
     changes = refresh_county_report(spark, updates_path, empty_dir, folder).table
-    assert_same_rows(changes, [("01001", "SC", "Lakeside", 5, 4, 0.0, 0.0, 2.0), ("02001", "EB", "Outpost", 0, 1, None, 1.0, 4.0)])
+    assert_same_rows(
+        changes, [("01001", "SC", "Lakeside", 5, 4, 0.0, 0.0, 2.0), ("02001", "EB", "Outpost", 0, 1, None, 1.0, 4.0)]
+    )
 
     again = refresh_county_report(spark, updates_path, empty_dir, folder).table
     assert_same_rows(again.select("n_before", "n_accidents"), [(4, 4), (1, 1)])
-    assert [row[:4] for row in csv_rows(tmp_path / "report" / "county_risk")[1:]] == [["01001", "SC", "Lakeside", "4"], ["02001", "EB", "Outpost", "1"]]
+    assert [
+        row[:4] for row in csv_rows(tmp_path / "report" / "county_risk")[1:]
+    ] == [["01001", "SC", "Lakeside", "4"], ["02001", "EB", "Outpost", "1"]]
     ledger = CountyRisk(spark, folder, empty_dir).ledger
     assert [ledger.written_by(batch_no).count() for batch_no in range(3)] == [5, 4, 0]
 

@@ -22,7 +22,6 @@ ONE_SCAN_QUERIES = [
     patterns.county_adjusted_risk,
     counties.county_risk,
     counties.join_coverage,
-    counties.mismatch_border_distance,
     counties.unmatched_nearest_county,
     maps.quantile_breaks,
 ]
@@ -48,7 +47,9 @@ def test_accidents_are_scanned_once_and_stay_in_the_jvm(spark, awkward_dir, quer
 def test_cleaning_rules_and_projection_reach_the_scan(spark, awkward_dir):
     (scan,) = accident_scans(counties.county_risk(spark, awkward_dir))
     assert "GreaterThanOrEqual(start_lat,17.5)" in scan and "IsNotNull(severity)" in scan
-    assert scan.endswith("struct<severity:int,start_time:timestamp_ntz,end_time:timestamp_ntz,start_lat:double,start_lng:double>")
+    assert scan.endswith(
+        "struct<severity:int,start_time:timestamp_ntz,end_time:timestamp_ntz,start_lat:double,start_lng:double>"
+    )
 
 
 def test_features_need_no_shuffle(spark, awkward_dir):

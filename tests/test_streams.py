@@ -14,7 +14,6 @@ from blackspot.plans.running_reports import CountyRisk, HourlyRisk
 from blackspot.plans.training import release_model
 from blackspot.queries import streams
 from blackspot.queries.inputs import feature_rows
-from blackspot.sources.exports import stream_exports
 from blackspot.sources.tables import read_table
 from blackspot.streaming import commands, jobs
 from blackspot.streaming.feed import stream_updates
@@ -40,7 +39,9 @@ def replay(spark, tmp_path, make_job):
         for number in deliveries:
             write_rows(tmp_path / "feed" / f"{number}.parquet", updates[number::3], "accident_updates")
         job = make_job(str(tmp_path / "job"))
-        job.start(stream_updates(spark, str(tmp_path / "feed"), files_per_batch=1), availableNow=True).awaitTermination()
+        job.start(
+            stream_updates(spark, str(tmp_path / "feed"), files_per_batch=1), availableNow=True
+        ).awaitTermination()
     assert (tmp_path / "job" / "checkpoint" / "commits" / "2").exists()
     return job
 
@@ -50,7 +51,9 @@ def test_features(spark, awkward_dir, tmp_path):
     assert_matches_sql(job.result(), streams.STREAM_FEATURES_SQL, awkward_dir)
     dropped = job.figures()["dropped"]
     assert list(dropped) == ["required_notnull", "coord_bbox", "duration_filter"] and all(dropped.values())
-    assert sum(dropped.values()) + job.result().count() == read_table(spark, awkward_dir, "accident_updates").distinct().count()
+    assert sum(dropped.values()) + job.result().count() == read_table(
+        spark, awkward_dir, "accident_updates"
+    ).distinct().count()
 
 
 def test_latest_accidents(spark, awkward_dir, tmp_path):
@@ -88,7 +91,9 @@ def test_scores_equal_those_of_the_saved_model(spark, awkward_dir, tmp_path):
     release_model(feature_rows(spark, awkward_dir).where("state = 'EB'"), str(tmp_path / "model"))
     job = replay(spark, tmp_path, lambda folder: jobs.ScoringStream(spark, folder, str(tmp_path / "model")))
     records = derive_features(clean(read_table(spark, awkward_dir, "accident_updates").distinct()), keep=("update_id",))
-    assert_same_rows(job.result(), RiskModel.load(spark, str(tmp_path / "model")).predict(records, "update_id", "id", "high_risk"))
+    assert_same_rows(
+        job.result(), RiskModel.load(spark, str(tmp_path / "model")).predict(records, "update_id", "id", "high_risk")
+    )
     assert job.result().where(F.col("score").between(0, 1)).count() == records.count()
 
 
@@ -109,7 +114,9 @@ def test_ingest_loads_each_file_once_however_old(spark, awkward_dir, tmp_path):
     assert_matches_sql(deliver("first.csv", modified=NOON.timestamp()), streams.STREAM_INGEST_SQL, awkward_dir)
 
 
-@pytest.mark.parametrize("command", [commands.features, commands.latest_accidents, commands.hourly_risk, commands.bursts])
+@pytest.mark.parametrize(
+    "command", [commands.features, commands.latest_accidents, commands.hourly_risk, commands.bursts]
+)
 def test_a_feed_that_has_not_begun(spark, tmp_path, command):
     (tmp_path / "feed").mkdir()
     assert command(spark, str(tmp_path / "feed"), str(tmp_path / "job")).table.collect() == []
