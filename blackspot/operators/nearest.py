@@ -12,13 +12,14 @@ from blackspot.operators.boundaries import county_shapes, state_shapes
 from blackspot.operators.cleaning import each_once
 from blackspot.operators.edges import outline_edges
 from blackspot.operators.regions import POINT_COLUMNS, county_index, county_state_index, with_true_state
-from blackspot.workspace import lookup_side, materialize
+from blackspot.workspace import lookup_side, materialize, spread
 
 EDGES_PER_STRETCH = 48
 # Distances that differ by less than this are equal.
 TIE_DISTANCE = 1e-9
 
-_STRETCH_BYTES = "128 + 48 * size(edges)"
+_BOX_BYTES = 160
+_STRETCH_BYTES = f"{_BOX_BYTES} + 48 * size(edges)"
 
 
 def _stretches(shapes: DataFrame, key: str) -> DataFrame:
@@ -76,7 +77,8 @@ def distance_to_named_shape(points: DataFrame, shapes: DataFrame, key: str, cell
         .where(_box_distance(*centre) <= vertex_distance(*centre) + 1.5 * cell_size)
     )
     distances = (
-        placed.join(shortlists, cell, "left")
+        spread(placed, *points.columns)
+        .join(lookup_side(shortlists, F.lit(_BOX_BYTES)), cell, "left")
         .where(F.isnull("ring_no") | (_box_distance(*_start_point()) <= vertex_distance(*_start_point())))
         .join(stretches.select(*stretch, "edges"), stretch, "left")
         .select(*points.columns, F.inline_outer("edges"))

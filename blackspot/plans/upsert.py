@@ -21,7 +21,7 @@ from blackspot.workspace import materialize_measuring
 
 def store_accidents(spark: SparkSession, typed_path: str, layer_path: str) -> JobResult:
     """Start a layer of current versions from typed accidents, each id once."""
-    layer = write_layer(unversioned(read_layer(spark, typed_path).dropDuplicates(["id"])), layer_path)
+    layer = write_layer(latest_versions(unversioned(read_layer(spark, typed_path))), layer_path)
     return finished("store", layer.rows, n_rows=layer.n_rows)
 
 
