@@ -107,7 +107,7 @@ class RegionIndex:
         # Null, NaN and absurd coordinates get no cell and so match nothing.
         placed = points.withColumns({"_x": _plausible(F.col(x)), "_y": _plausible(F.col(y))})
         cell = _cell_key(F.floor(F.col("_x") * self.cells_per_degree), F.floor(F.col("_y") * self.cells_per_degree))
-        in_strip = (cell == F.col("_cell")) & F.expr("floor(_y * _strips_per_degree) = _strip")
+        in_strip = (cell == F.col("_cell")) & F.expr("_y >= _south AND _y < _north")
         regions = computed_once(F.expr(f"coalesce(_covering, {_CONTAINING_REGIONS}, array())"))
         return placed.join(self.strips, in_strip, "left").select(*points.columns, regions.alias(into))
 
@@ -182,17 +182,20 @@ def _cut_into_strips(cells: DataFrame, cells_per_degree: int) -> DataFrame:
     within_strip = """
         if(n_strips = 1, outlines, transform(outlines, outline -> struct(
             outline.region AS region, outline.beyond AS beyond, outline.exits AS exits,
-            filter(outline.edges, e ->
-                floor(e.y1 * _strips_per_degree) <= _strip AND floor(e.y2 * _strips_per_degree) >= _strip) AS edges)))
+            filter(outline.edges, e -> e.y1 < _north AND e.y2 >= _south) AS edges)))
     """
     return (
-        cells.withColumn("n_strips", F.pow(2, F.ceil(F.log2(wanted))).cast("bigint"))
-        .withColumn("_strips_per_degree", F.col("n_strips") * float(cells_per_degree))
-        .withColumn("_strip", F.expr("explode(sequence(cell_y * n_strips, (cell_y + 1) * n_strips - 1))"))
+        cells.withColumn("n_strips", F.pow(2, F.ceil(F.log2(wanted))).cast("int"))
+        .selectExpr("*", "explode(sequence(0, n_strips - 1)) AS strip_no")
+        .selectExpr(
+            "*",
+            f"(cell_y + strip_no / n_strips) / {cells_per_degree} AS _south",
+            f"(cell_y + (strip_no + 1) / n_strips) / {cells_per_degree} AS _north",
+        )
         .select(
             _cell_key(F.col("cell_x"), F.col("cell_y")).alias("_cell"),
-            "_strips_per_degree",
-            "_strip",
+            "_south",
+            "_north",
             F.expr("if(n_edges = 0, outlines.region, NULL) AS _covering"),
             F.expr(f"if(n_edges > 0, {within_strip}, NULL) AS _outlines"),
         )

@@ -18,19 +18,24 @@ from blackspot.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.blackspot.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+# Stays below the gigabyte that Spark lets a job's results take by default.
+MAX_DEFAULT_BROADCAST_LIMIT = 768 * 2**20
 
 _lock = threading.RLock()
 _intermediate_folders: dict[tuple[str, str], str] = {}
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     with _lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder is None:
-            if context.master != "local" and not context.master.startswith("local["):
+            if not _is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="blackspot-")
         if context.getCheckpointDir() is None:
@@ -69,6 +74,14 @@ def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame,
     return stored, observation.get["value"]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast: the session's setting, or else an eighth of the smallest heap."""
+    heaps = [spark._jvm.Runtime.getRuntime().maxMemory()]
+    if not _is_local(spark):
+        heaps.append(spark._jsc.sc().executorMemory() * 2**20)
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(min(min(heaps) // 8, MAX_DEFAULT_BROADCAST_LIMIT))))
+
+
 def lookup_side(frame: DataFrame, row_bytes: Column) -> DataFrame:
     """Checkpoint the smaller side of a join, and choose the join strategy from its measured size.
 
@@ -79,8 +92,7 @@ def lookup_side(frame: DataFrame, row_bytes: Column) -> DataFrame:
     shared_folder(spark)
     observation = Observation()
     stored = frame.observe(observation, F.sum(row_bytes.cast("bigint")).alias("bytes")).checkpoint()
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return stored.hint("broadcast" if (observation.get["bytes"] or 0) <= limit else "merge")
+    return stored.hint("broadcast" if (observation.get["bytes"] or 0) <= broadcast_limit(spark) else "merge")
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from blackspot.functions.geometry import COORDINATES_TYPE
 from blackspot.operators.nearest import distance_to_named_shape, nearest_shape
-from blackspot.workspace import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
+from blackspot.workspace import BROADCAST_LIMIT_SETTING
 from tests.building import frame, square
 from tests.comparing import assert_same_rows
 
@@ -31,7 +31,7 @@ def brute_force_distance(rings: list, x: float, y: float) -> float:
     return float(min(distances))
 
 
-@pytest.fixture(params=[DEFAULT_BROADCAST_LIMIT, 0], ids=["broadcast", "shuffled"])
+@pytest.fixture(params=[2**27, 0], ids=["broadcast", "shuffled"])
 def shapes(spark, settings, request):
     settings({BROADCAST_LIMIT_SETTING: request.param})
     rows = [(name, [rings]) for name, rings in SHAPES.items()]

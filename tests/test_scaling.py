@@ -70,6 +70,11 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(unconfigured)
 
 
+def test_small_executors_lower_the_broadcast_limit(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_is_local", lambda _: False)
+    assert workspace.broadcast_limit(spark) == 2**30 // 8
+
+
 @pytest.mark.parametrize(("limit", "join"), [(800, "BroadcastHashJoin"), (799, "SortMergeJoin")])
 def test_only_a_side_within_the_limit_is_broadcast(spark, settings, limit, join):
     settings({workspace.BROADCAST_LIMIT_SETTING: limit})
