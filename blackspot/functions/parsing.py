@@ -13,7 +13,9 @@ _WALL_CLOCK = r"^\s*\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?\s*$"
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number or NaN, as a double."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    # Only letters can mislead the cast, and ruling them out is much cheaper than matching the pattern.
+    has_no_letters = F.lower(text) == F.upper(text)
+    return F.when(has_no_letters | text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:

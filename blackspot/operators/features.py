@@ -7,7 +7,13 @@ from blackspot.functions.conditions import is_night
 from blackspot.functions.measures import is_high_risk
 from blackspot.functions.parsing import parse_flag
 from blackspot.functions.times import calendar_parts, is_rush_hour, is_weekend
-from blackspot.schema import FEATURE_COLUMNS, ROAD_FLAGS
+from blackspot.schema import ACCIDENT_COLUMNS, FEATURE_COLUMNS, ROAD_FLAGS
+
+# The recorded columns that cleaning and feature derivation read.
+FEATURE_SOURCES = (
+    *(name for name in FEATURE_COLUMNS if name in ACCIDENT_COLUMNS),
+    *("start_time", "end_time", "weather_condition", "sunrise_sunset"),
+)
 
 
 def derive_features(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

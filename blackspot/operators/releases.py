@@ -65,15 +65,19 @@ def usable_boundaries(parsed: DataFrame) -> DataFrame:
     return parsed.where("defect IS NULL").select("feature_id", "layer", *_PROPERTIES, wkt)
 
 
+def mark_repeated_codes(parsed: DataFrame) -> DataFrame:
+    """Give the defect ``repeated_code`` to each usable feature whose code a usable one with a smaller id has."""
+    coded = parsed.withColumn("code", F.expr("struct(layer, statefp, if(layer = 'county', countyfp, '') AS countyfp)"))
+    first_use = coded.where("defect IS NULL").groupBy("code").agg(F.min("feature_id").alias("first_id"))
+    defect = F.expr("coalesce(defect, if(first_id < feature_id, 'repeated_code', NULL))")
+    return coded.join(first_use, "code", "left").withColumn("defect", defect).select(*parsed.columns)
+
+
 def validity(parsed: DataFrame) -> DataFrame:
     """Each feature's ``status``: its defect, else ``self_crossing``, ``repeated_code`` or ``ok``."""
-    coded = parsed.withColumn("code", F.expr("struct(layer, statefp, if(layer = 'county', countyfp, '') AS countyfp)"))
-    usable = coded.where("defect IS NULL")
-    first_use = usable.groupBy("code").agg(F.min("feature_id").alias("first_id"))
-    crossing = self_crossing(usable, "feature_id").withColumn("crossing", F.lit("self_crossing"))
-    status = F.expr("coalesce(defect, crossing, if(first_id < feature_id, 'repeated_code', 'ok')) AS status")
-    checked = coded.join(first_use, "code", "left").join(crossing, "feature_id", "left")
-    return checked.select("feature_id", "layer", status)
+    crossing = self_crossing(parsed.where("defect IS NULL"), "feature_id").withColumn("crossed", F.lit("self_crossing"))
+    checked = mark_repeated_codes(parsed).join(crossing, "feature_id", "left")
+    return checked.selectExpr("feature_id", "layer", "coalesce(crossed, defect, 'ok') AS status")
 
 
 def self_crossing(shapes: DataFrame, key: str) -> DataFrame:

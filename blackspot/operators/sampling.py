@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blackspot.operators.cleaning import each_once
+from blackspot.operators.joins import join_groups
 from blackspot.workspace import materialize
 
 # A stratum is cut into 2 ** _BUCKET_BITS ranges of draws, of which only one has to be sorted.
@@ -25,29 +27,35 @@ def uniform_draw(purpose: str) -> Column:
 
 
 def stratified_sample(accidents: DataFrame, strata: Sequence[str], one_in: int = 10) -> DataFrame:
-    """Exactly one in ``one_in`` accidents of each stratum, rounded up, with ``n_accidents`` and ``n_sampled``.
+    """Exactly one in ``one_in`` distinct accidents of each stratum, rounded up, with ``n_accidents`` and ``n_sampled``.
 
-    The accidents with the smallest draws are taken. A histogram of the draws finds the one bucket in
-    which a stratum's quota runs out: earlier buckets are taken whole, and only that one is ranked.
-    The ids must be unique.
+    The accidents with the smallest draws are taken. Each stratum's last one is found from the ids alone,
+    so of the whole records only the drawn ones are shuffled.
     """
-    drawn = accidents.withColumns({"_stratum": F.struct(*strata), "_draw": draw("stratified sample")}).withColumn(
-        "_bucket", F.shiftright("_draw", 64 - _BUCKET_BITS)
-    )
-    stratum = Window.partitionBy("_stratum")
-    buckets = materialize(
-        drawn.groupBy("_stratum", "_bucket")
-        .agg(F.count("*").alias("_size"))
-        .withColumn("n_accidents", F.sum("_size").over(stratum))
+    ticket = F.struct(draw("stratified sample").alias("draw"), "id")
+    tickets = materialize(each_once(accidents, *strata).select(*strata, ticket.alias("ticket")))
+    cutoffs = materialize(_last_drawn(tickets, strata, one_in))
+    return join_groups(accidents, cutoffs, strata).where(ticket <= F.col("ticket")).drop("ticket").distinct()
+
+
+def _last_drawn(tickets: DataFrame, strata: Sequence[str], one_in: int) -> DataFrame:
+    """A histogram of the draws finds the bucket in which a stratum's quota runs out, and only that one is ranked."""
+    bucketed, bucket = tickets.withColumn("bucket", F.shiftright("ticket.draw", 64 - _BUCKET_BITS)), [*strata, "bucket"]
+    stratum = Window.partitionBy(*strata)
+    last_buckets = materialize(
+        bucketed.groupBy(*bucket)
+        .agg(F.count("*").alias("size"))
+        .withColumn("n_accidents", F.sum("size").over(stratum))
         .withColumn("n_sampled", F.expr(f"(n_accidents + {one_in - 1}) div {one_in}"))
-        .withColumn("_wanted", F.col("n_sampled") + F.col("_size") - F.sum("_size").over(stratum.orderBy("_bucket")))
-        .where("_wanted > 0")
+        .withColumn("wanted", F.col("n_sampled") + F.col("size") - F.sum("size").over(stratum.orderBy("bucket")))
+        .where("wanted BETWEEN 1 AND size")
+    )
+    return (
+        join_groups(bucketed, last_buckets, bucket)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*bucket).orderBy("ticket")))
+        .where("place = wanted")
+        .select(*strata, "n_accidents", "n_sampled", "ticket")
     )
-    candidates = drawn.join(buckets, ["_stratum", "_bucket"])
-    place = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_draw", "id"))
-    ranked = candidates.where("_wanted < _size").withColumn("_place", place).where("_place <= _wanted")
-    columns = [*accidents.columns, "n_accidents", "n_sampled"]
-    return candidates.where("_wanted >= _size").select(*columns).union(ranked.select(*columns))
 
 
 def _class_sizes(accidents: DataFrame, label: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from blackspot.operators.sampling import stratified_sample
 from blackspot.plans.result import JobResult, finished
 from blackspot.schema import ACCIDENT_COLUMNS
 from blackspot.sources.exports import column_name, read_exports
-from blackspot.sources.layers import read_layer, write_layer
+from blackspot.sources.layers import is_clustered, read_layer, write_layer
 from blackspot.sources.reports import write_json_document, write_table
 from blackspot.sources.tables import read_counties, read_states
 from blackspot.workspace import materialize, run_together
@@ -57,9 +57,10 @@ def clean(
     spark: SparkSession, typed_path: str, clean_path: str, document_path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> JobResult:
     """Write the clean layer, and the audit of what was dropped."""
+    cleaned = cleaning.clean(read_layer(spark, typed_path), rules)
     layer, _ = run_together(
         spark,
-        lambda: write_layer(cleaning.clean(read_layer(spark, typed_path), rules), clean_path),
+        lambda: write_layer(cleaned, clean_path, is_clustered(spark, typed_path)),
         lambda: audit_cleaning(spark, typed_path, document_path, rules),
     )
     return finished("clean", layer.rows, n_rows=layer.n_rows)
@@ -67,7 +68,8 @@ def clean(
 
 def build_features(spark: SparkSession, clean_path: str, features_path: str) -> JobResult:
     """Write the feature layer that reports and models read."""
-    layer = write_layer(derive_features(read_layer(spark, clean_path)), features_path)
+    features = derive_features(read_layer(spark, clean_path))
+    layer = write_layer(features, features_path, is_clustered(spark, clean_path))
     return finished("features", layer.rows, n_rows=layer.n_rows, n_columns=len(layer.rows.columns))
 
 
@@ -101,10 +103,7 @@ def extract_state_year(spark: SparkSession, layer_path: str, state: str, year: i
 
 def draw_sample(spark: SparkSession, typed_path: str, sample_path: str, one_in: int = 10) -> JobResult:
     """Write a repeatable sample of clean accidents by state and year, each with the weight of those it stands for."""
-    accidents = cleaning.clean(read_layer(spark, typed_path))
-    # The draw needs only ids and strata; whole records are fetched for the drawn ids alone.
-    strata = materialize(cleaning.each_once(accidents, "state", F.year("start_time").alias("year")))
-    drawn = materialize(stratified_sample(strata, ["state", "year"], one_in).drop("state"))
-    sample = accidents.join(drawn, "id").distinct().withColumn("weight", F.expr("n_accidents / n_sampled"))
-    layer = write_layer(sample, sample_path)
+    accidents = cleaning.clean(read_layer(spark, typed_path)).withColumn("year", F.year("start_time"))
+    sample = stratified_sample(accidents, ["state", "year"], one_in)
+    layer = write_layer(sample.withColumn("weight", F.expr("n_accidents / n_sampled")), sample_path)
     return finished("sample", layer.rows, n_rows=layer.n_rows)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blackspot.functions.simplify import DISPLAY_TOLERANCE
 from blackspot.operators import choropleth
 from blackspot.operators.boundaries import county_directory, county_shapes
-from blackspot.operators.releases import parse_features, usable_boundaries
+from blackspot.operators.releases import mark_repeated_codes, parse_features, usable_boundaries
 from blackspot.plans.reports import read_county_report
 from blackspot.plans.result import JobResult, finished
 from blackspot.sources.geojson import read_geojson
@@ -19,7 +19,7 @@ _CODE_COLUMNS = {"state": "stusps", "county": "countyfp"}
 
 
 def load_boundaries(spark: SparkSession, release_path: str, boundary_dir: str, kind: str = "shapefile") -> JobResult:
-    """Load a boundary release of the kind shapefile, geojson, geojson-lines or table."""
+    """Load a boundary release of the kind shapefile, geojson, geojson-lines or table, one feature per code."""
     readers = {
         "shapefile": lambda: read_shapefiles(spark, release_path),
         "geojson": lambda: read_geojson(spark, release_path, one_per_line=False),
@@ -28,12 +28,16 @@ def load_boundaries(spark: SparkSession, release_path: str, boundary_dir: str, k
     }
     if kind not in readers:
         raise ValueError(f"kind must be one of {', '.join(readers)}")
-    return ingest_boundaries(readers[kind](), boundary_dir)
+    return ingest_boundaries(readers[kind](), boundary_dir, one_per_code=True)
 
 
-def ingest_boundaries(features: DataFrame, boundary_dir: str) -> JobResult:
-    """Turn a raw boundary release into the state and county tables that the spatial jobs read."""
-    parsed = parse_features(features)
+def ingest_boundaries(features: DataFrame, boundary_dir: str, one_per_code: bool = False) -> JobResult:
+    """Turn a raw boundary release into a state and a county table.
+
+    The spatial jobs need each code to name one shape. ``one_per_code`` sees to that by keeping only the
+    first usable feature of a code; without it the tables mirror the release.
+    """
+    parsed = mark_repeated_codes(parse_features(features)) if one_per_code else parse_features(features)
     boundaries = materialize(usable_boundaries(parsed))
     for layer, code in _CODE_COLUMNS.items():
         table = boundaries.where(F.col("layer") == layer).select("statefp", code, "name", "wkt")

@@ -16,7 +16,7 @@ from blackspot.plans.result import JobResult, finished
 from blackspot.sources import files
 from blackspot.sources.layers import read_layer, replace_partitions, write_layer
 from blackspot.sources.reports import write_table
-from blackspot.workspace import materialize_measuring
+from blackspot.workspace import materialize, materialize_measuring
 
 
 def store_accidents(spark: SparkSession, typed_path: str, layer_path: str) -> JobResult:
@@ -27,6 +27,8 @@ def store_accidents(spark: SparkSession, typed_path: str, layer_path: str) -> Jo
 
 def merge_updates(spark: SparkSession, updates_path: str, layer_path: str) -> JobResult:
     """Insert new accidents and replace revised ones. States without changes aren't rewritten."""
+    if files.matching(spark, f"{layer_path}/part-*"):
+        raise ValueError(f"{layer_path} isn't partitioned by state")
     for marker in files.matching(spark, f"{layer_path}/_merges/*/_STAGED"):
         _publish(spark, marker.removesuffix("/_STAGED"), layer_path)
 
@@ -46,14 +48,13 @@ def merge_updates(spark: SparkSession, updates_path: str, layer_path: str) -> Jo
 
 def _changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that are news, each with the state and folder that its former version is ``stored_in``."""
-    folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("folder")
-    versions = stored.select("id", F.col("update_id").alias("stored_id"), F.struct("state", folder).alias("stored_in"))
-    return (
-        latest_versions(updates.select(*stored.columns))
-        .join(versions, "id", "left")
-        .where(supersedes(F.col("stored_id"), F.isnotnull("stored_in")))
-        .drop("stored_id")
-    )
+    latest = materialize(latest_versions(updates.select(*stored.columns)))
+    # While the updates are few, the semi join finds their stored versions without shuffling the layer.
+    revised = stored.select("id", "update_id", "state", "_metadata.file_path").join(latest, "id", "semi")
+    stored_in = F.struct("state", F.element_at(F.split("file_path", "/"), -2).alias("folder"))
+    versions = revised.select("id", F.col("update_id").alias("stored_id"), stored_in.alias("stored_in"))
+    is_news = supersedes(F.col("stored_id"), F.isnotnull("stored_in"))
+    return latest.join(versions, "id", "left").where(is_news).drop("stored_id")
 
 
 def _state_among(states: set[str | None]) -> Column:

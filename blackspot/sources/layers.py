@@ -23,12 +23,21 @@ def cluster_by_state(accidents: DataFrame) -> DataFrame:
     return accidents.hint("rebalance", PARTITION_COLUMN)
 
 
-def write_layer(accidents: DataFrame, path: str) -> WrittenLayer:
-    """Replace the layer at ``path``, read it back, and check that every written row is there."""
+def is_clustered(spark: SparkSession, path: str) -> bool:
+    """Whether a table's files each hold one state, and aren't the many small ones that a stream appends."""
+    has_state_folders = bool(files.matching(spark, f"{path}/{PARTITION_COLUMN}=*"))
+    return has_state_folders and not files.exists(spark, f"{path}/_spark_metadata")
+
+
+def write_layer(accidents: DataFrame, path: str, clustered: bool = False) -> WrittenLayer:
+    """Replace the layer at ``path``, read it back, and check that every written row is there.
+
+    Rows that are ``clustered`` already, because they come from another layer, are written without a shuffle.
+    """
     spark, written = accidents.sparkSession, Observation()
+    rows = accidents if clustered else cluster_by_state(accidents)
     (
-        cluster_by_state(accidents)
-        .observe(written, F.count("*").alias("n_rows"))
+        rows.observe(written, F.count("*").alias("n_rows"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)

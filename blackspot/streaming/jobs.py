@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from blackspot.functions.measures import summed
 from blackspot.models.classifiers import RiskModel
 from blackspot.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
-from blackspot.operators.features import derive_features
+from blackspot.operators.features import FEATURE_SOURCES, derive_features
 from blackspot.operators.records import type_records
 from blackspot.operators.revisions import BURST_PLACE, events_as_bursts, merge_bursts, newest
 from blackspot.plans.running_reports import RunningReport
@@ -71,7 +71,8 @@ class FeatureStream(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         declare_schema(self.spark, f"{self.folder}/layer", self._features(stream).schema)
-        return stream.drop("description").dropDuplicates(["update_id"]).writeStream.foreachBatch(self._append)
+        updates = stream.select(*dict.fromkeys(["update_id", *FEATURE_SOURCES, *self.rules.required]))
+        return updates.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
         return read_layer(self.spark, f"{self.folder}/layer")

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from blackspot.functions.datum import DATUMS, WGS84, Datum, datum_of, to_wgs84
+from blackspot.operators.regions import county_index
 from blackspot.operators.releases import parse_features, validity
 from blackspot.plans.maps import ingest_boundaries, load_boundaries
 from blackspot.schema import RELEASE_SCHEMA
 from blackspot.sources.tables import read_counties, read_states
-from tests.building import feature, frame, square
+from tests.building import feature, frame, square, write_rows
 from tests.comparing import assert_same_rows
 
 SQUARE = [square(0, 0)]
@@ -80,6 +81,15 @@ def test_ingest_writes_both_tables_and_counts_what_it_leaves_out(spark, tmp_path
     )
 
 
+def test_a_county_sent_twice_is_loaded_once_and_keeps_its_accidents(spark, tmp_path):
+    release = write_rows(
+        tmp_path / "raw.parquet", [(n, "county", feature(SQUARE)) for n in (1, 2)], "boundary_features"
+    )
+    assert load_boundaries(spark, release, str(tmp_path), "table").figures == {"county": {"written": 1, "left_out": 1}}
+    centre = frame(spark, [(0.5, 0.5)], "start_lng double, start_lat double")
+    assert_same_rows(county_index(read_counties(spark, str(tmp_path))).join(centre), [(0.5, 0.5, "01001")])
+
+
 @pytest.mark.parametrize("kind", ["geojson", "geojson-lines"])
 def test_geojson_files(spark, tmp_path, kind):
     features = [feature(SQUARE, NAME="Lakeside"), feature(SQUARE, COUNTYFP=None, STUSPS="SC")]

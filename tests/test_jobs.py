@@ -105,6 +105,16 @@ def test_a_large_state_is_written_by_several_tasks(spark, settings, tmp_path):
     assert len(list((tmp_path / "state=SC").glob("part-*"))) > 2
 
 
+def test_layers_follow_from_each_other_without_a_shuffle(spark, tmp_path, monkeypatch):
+    typed, cleaned, features = (str(tmp_path / name) for name in ("typed", "clean", "features"))
+    write_layer(frame(spark, ACCIDENTS), typed)
+    monkeypatch.setattr("blackspot.sources.layers.cluster_by_state", lambda _: pytest.fail("shuffled again"))
+    layers.clean(spark, typed, cleaned, str(tmp_path / "audit"))
+    built = layers.build_features(spark, cleaned, features).table
+    assert_same_rows(built, derive_features(clean(frame(spark, ACCIDENTS))))
+    assert len(built.inputFiles()) == 3
+
+
 def test_a_layer_without_a_stored_schema_keeps_leading_zeros(spark, tmp_path):
     frame(spark, [accident(state="07")]).write.partitionBy("state").parquet(str(tmp_path / "layer"))
     assert read_layer(spark, str(tmp_path / "layer")).first().state == "07"
