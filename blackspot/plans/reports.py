@@ -62,14 +62,15 @@ def county_report(spark: SparkSession, features_path: str, boundary_dir: str, re
     index = regions.county_state_index(counties, states)
     tallies = materialize(regions.tally_by_region(read_layer(spark, features_path), index, "state"))
 
+    report = regions.county_risk(tallies, county_directory(counties, states))
     mismatch_order = (F.desc("count"), "labeled_state", "poly_state")
     coverage, *_ = run_together(
         spark,
         regions.join_coverage(tallies).first,
-        lambda: write_county_report(regions.county_risk(tallies, county_directory(counties, states)), report_dir),
+        lambda: write_county_report(report, report_dir),
         lambda: write_csv_report(regions.state_mismatch(tallies), f"{report_dir}/state_mismatch", *mismatch_order),
     )
-    return finished("county-report", read_county_report(spark, report_dir), **coverage.asDict())
+    return finished("county-report", report, **coverage.asDict())
 
 
 def state_report(

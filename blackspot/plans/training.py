@@ -106,7 +106,10 @@ def prediction_map(
     state: str = DEFAULT_STATE,
     year: int = DEFAULT_YEAR,
 ) -> JobResult:
-    """Score one state and year of raw exports with a model of the stored accidents, and map it per county."""
+    """Score one state and year of raw exports with a model of the stored accidents, and map it per county.
+
+    In the written scores, an accident that lies in none of the state's counties has a null ``geoid``.
+    """
     spark = features.sparkSession
     release_model(features, f"{output_dir}/model")
     model = RiskModel.load(spark, f"{output_dir}/model")

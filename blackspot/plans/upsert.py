@@ -16,7 +16,7 @@ from blackspot.plans.result import JobResult, finished
 from blackspot.sources import files
 from blackspot.sources.layers import read_layer, replace_partitions, write_layer
 from blackspot.sources.reports import write_table
-from blackspot.workspace import materialize, materialize_measuring
+from blackspot.workspace import lookup_side, materialize, materialize_measuring
 
 
 def store_accidents(spark: SparkSession, typed_path: str, layer_path: str) -> JobResult:
@@ -39,7 +39,8 @@ def merge_updates(spark: SparkSession, updates_path: str, layer_path: str) -> Jo
         F.expr("struct(count(*), collect_set(struct(state)), collect_set(stored_in))"),
     )
     if n_changes:
-        kept = stored.where(_state_among({row.state for row in (*gaining, *losing)})).join(changes, "id", "anti")
+        changed_states = stored.where(_state_among({row.state for row in (*gaining, *losing)}))
+        kept = changed_states.join(_ids(changes.where("stored_in IS NOT NULL")), "id", "anti")
         with files.staging_subfolder(spark, f"{layer_path}/_merges") as merge:
             _stage(kept.unionByName(changes.drop("stored_in")), dict(losing), merge)
             _publish(spark, merge, layer_path)
@@ -49,14 +50,18 @@ def merge_updates(spark: SparkSession, updates_path: str, layer_path: str) -> Jo
 def _changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates that are news, each with the state and folder that its former version is ``stored_in``."""
     latest = materialize(latest_versions(updates.select(*stored.columns)))
-    # While the updates are few, the semi join finds their stored versions without shuffling the layer.
-    revised = stored.select("id", "update_id", "state", "_metadata.file_path").join(latest, "id", "semi")
+    revised = stored.select("id", "update_id", "state", "_metadata.file_path").join(_ids(latest), "id", "semi")
     stored_in = F.struct("state", F.element_at(F.split("file_path", "/"), -2).alias("folder"))
     versions = revised.select("id", F.col("update_id").alias("stored_id"), stored_in.alias("stored_in"))
     is_news = supersedes(F.col("stored_id"), F.isnotnull("stored_in"))
     return latest.join(versions, "id", "left").where(is_news).drop("stored_id")
 
 
+def _ids(accidents: DataFrame) -> DataFrame:
+    """Ids to look up in the layer, which isn't shuffled as long as they fit a broadcast."""
+    return lookup_side(accidents.select("id"), F.expr("96 + 2 * octet_length(id)"))
+
+
 def _state_among(states: set[str | None]) -> Column:
     named = F.col("state").isin(*(states - {None}))
     return named | F.isnull("state") if None in states else named

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blackspot.functions import measures
 from blackspot.operators import choropleth, cleaning, profiling, regions
 from blackspot.operators.risk import risk_by
 from blackspot.plans.layers import audit_cleaning
@@ -113,6 +114,39 @@ def overall_high_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 OVERALL_HIGH_RISK_RATE_SQL = f"SELECT {sql.RISK_FIGURES} FROM {sql.FEATURES}"
 
 
+def states_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk per state label in report order: the busiest first, and ties by label."""
+    return risk_by(feature_rows(spark, data_dir), "state").orderBy(F.desc("n_accidents"), "state")
+
+
+STATES_BY_COUNT_SQL = f"SELECT state, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP BY state"
+
+
+def labelled_county_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk per state and county label, with the rate hidden where it rests on too few accidents."""
+    report = risk_by(feature_rows(spark, data_dir), "state", "county")
+    return report.withColumn("high_risk_rate", measures.suppress_small(F.col("high_risk_rate"), F.col("n_accidents")))
+
+
+LABELLED_COUNTY_RISK_SQL = f"""
+    SELECT * REPLACE (if(n_accidents >= 50, high_risk_rate, NULL) AS high_risk_rate)
+    FROM (SELECT state, county, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP BY state, county)
+"""
+
+
+def provider_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rounded high-risk rate and mean severity of each reporting feed, which shows whether feeds grade alike."""
+    providers = valid_rows(spark, data_dir).groupBy("provider")
+    tallies = providers.agg(*measures.risk_tallies(), F.sum("severity").alias("severity_sum"))
+    return tallies.select("provider", "n_accidents", measures.high_risk_rate(), measures.avg_severity())
+
+
+PROVIDER_SEVERITY_SQL = f"""
+    SELECT provider, count(*) AS n_accidents, {sql.HIGH_RISK_RATE} AS high_risk_rate, {sql.AVG_SEVERITY} AS avg_severity
+    FROM {sql.CLEAN} GROUP BY provider
+"""
+
+
 def published_state_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk per state label, as read back from an ordered CSV report."""
     report, path = risk_by(feature_rows(spark, data_dir), "state"), new_folder(spark, "risk-by-state")
@@ -120,7 +154,7 @@ def published_state_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_report(spark, path, report.schema.toDDL())
 
 
-PUBLISHED_STATE_RISK_SQL = f"SELECT state, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP BY state"
+PUBLISHED_STATE_RISK_SQL = STATES_BY_COUNT_SQL
 
 
 def published_weather_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from blackspot.functions import conditions, times
 from blackspot.functions.measures import is_high_risk
 from blackspot.functions.parsing import parse_flag
 from blackspot.operators.cleaning import DEFAULT_RULES, fill_with_indicator
+from blackspot.operators.containment import DEFAULT_CELLS_PER_DEGREE
 from blackspot.operators.records import type_records
+from blackspot.operators.tiles import cell_columns
 from blackspot.plans.reports import DEFAULT_STATE
 from blackspot.queries import sql_parts as sql
-from blackspot.queries.inputs import accident_rows, export_folder, feature_rows
+from blackspot.queries.inputs import accident_rows, export_folder, feature_rows, valid_rows
 from blackspot.schema import MEASURE_COLUMNS, ROAD_FLAGS, TIME_COLUMNS
 from blackspot.sources.exports import read_exports
 from blackspot.sources.layers import read_layer, write_layer
@@ -180,6 +182,17 @@ def boolean_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 BOOLEAN_FLAGS_SQL = f"SELECT id, {sql.NUMERIC_FLAGS} FROM accidents"
 
 
+def point_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean accident's point, longitude first, and the grid cell through which it meets the county borders."""
+    point = (F.col("start_lng").alias("x"), F.col("start_lat").alias("y"))
+    return valid_rows(spark, data_dir).select("id", *point, *cell_columns(DEFAULT_CELLS_PER_DEGREE))
+
+
+POINT_TABLE_SQL = f"""
+    SELECT id, start_lng AS x, start_lat AS y, floor(x * 8)::INT AS cell_x, floor(y * 8)::INT AS cell_y FROM {sql.CLEAN}
+"""
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows straight from the accidents, without a shuffle or a stored layer."""
     return feature_rows(spark, data_dir)

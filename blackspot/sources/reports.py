@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-# Standard CSV: a quote inside a field is doubled, and white space is part of the value.
+# Standard CSV: a quote inside a field is doubled, nothing else escapes, and white space is part of the value.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -18,7 +19,8 @@ def write_csv_report(report: DataFrame, path: str, *order: Column | str) -> None
 
 def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a report under its declared schema, so that codes keep their leading zeros."""
-    return spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema="false", mode="FAILFAST").csv(path)
+    strict = spark.read.options(**CSV_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST")
+    return strict.schema(schema).csv(path)
 
 
 def write_json_document(document: DataFrame, path: str) -> None:
