@@ -51,7 +51,8 @@ def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
         parts("shp")
         .join(parts("dbf"), "stem")
         .mapInPandas(_cut_into_records, f"stem string, record_no int, shape binary, {attributes}")
-        .withColumn("feature_id", F.xxhash64("stem", "record_no"))
+        # Ids follow the order of a file's records, so that of two with one code the first counts.
+        .withColumn("feature_id", F.shiftleft(F.xxhash64("stem"), 24) + F.col("record_no"))
     )
     polygons = F.pandas_udf(lambda shapes: shapes.map(_polygons), COORDINATES_TYPE)
     geometry = to_geojson_geometry(F.col("coordinates"), F.size("coordinates") != 1)
