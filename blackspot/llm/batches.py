@@ -1,6 +1,8 @@
 """Helpers for code that runs inside tasks, on Arrow batches and NumPy arrays."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,12 @@ def each(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
+def grouped_rows(batches: Iterable[pa.RecordBatch], n_keys: int = 1) -> Iterator[list[tuple]]:
+    """The rows of batches that are sorted by their first ``n_keys`` columns, one group at a time."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    return (list(group) for _, group in groupby(rows, itemgetter(*range(n_keys))))
+
+
 def by_size(items: Iterable, limit: int, size: Callable = len) -> Iterator[list]:
     """Consecutive items in lists whose sizes add up to at most ``limit``. A larger item is a list of its own."""
     batch, total = [], 0

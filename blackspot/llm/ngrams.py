@@ -103,15 +103,15 @@ def count_features(examples: DataFrame, space: NgramSpace) -> DataFrame:
     """For each ``feature`` that occurs, the ``positives`` and ``negatives`` that hold it. Tasks tally first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, space.n_features), dtype=np.int64)
+        counts = np.zeros((2, space.n_features), dtype=np.int32)
         for batch in batches:
             for label, of_label in enumerate(counts):
                 for _, _, features in space.occurrences(batch["fields"].filter(batch["label"].to_numpy() == label)):
-                    np.add.at(of_label, features, 1)
+                    np.add.at(of_label, features, np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"feature": seen, "positives": counts[1, seen], "negatives": counts[0, seen]})
 
-    tallies = examples.mapInArrow(tally, "feature bigint, positives bigint, negatives bigint")
+    tallies = examples.mapInArrow(tally, "feature bigint, positives int, negatives int")
     return tallies.groupBy("feature").agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
 
 

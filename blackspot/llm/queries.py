@@ -1,11 +1,18 @@
-"""Ready-made queries over a data folder with the tables ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+"""Ready-made queries over a data folder with the tables ``documents``, ``labels`` and ``embeddings``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blackspot.llm.embedding_duplicates import embedding_groups
 from blackspot.llm.encoders import tokenizer_file
+from blackspot.llm.license_templates import NAMES
+from blackspot.llm.licenses import scan_licenses
+from blackspot.llm.mixing import DomainClassifier, Mixture
+from blackspot.llm.near_duplicates import near_duplicate_groups
+from blackspot.llm.neighbours import PermutationIndex
 from blackspot.llm.ngrams import NgramModel
 from blackspot.llm.packing import pack_documents
+from blackspot.llm.repeats import remove_repeats
 from blackspot.llm.token_counts import count_tokens
 from blackspot.llm.toxicity import fit_toxicity, score_toxicity
 from blackspot.sources.tables import table_path
@@ -13,6 +20,10 @@ from blackspot.sources.tables import table_path
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_LIMIT = 4096
+BASE_LICENSES = ("mit", "apache", "gpl")
+LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.14}
+QUERY_ID_STEP = 20
+N_NEIGHBOURS = 20
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +58,61 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents")
     scored = score_toxicity(documents, toxicity_model(documents, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names the MIT, Apache or GPL licence, all licences found in it, and its best match's score."""
+    base_templates = [number for number, name in enumerate(NAMES) if name.label in BASE_LICENSES]
+    scanned = scan_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def labels_of(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
+
+    return scanned.withColumn("base", F.filter("matches", lambda match: match["template"].isin(base_templates))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels_of("base").alias("base_labels"),
+        labels_of("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.93 or more, and the group that they form."""
+    return embedding_groups(read(spark, data_dir, "embeddings"))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, with a digest of what is left."""
+    return remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes"),
+        (F.zeroifnull(F.octet_length("text")) - F.octet_length("kept")).cast("bigint").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_mixture(documents: DataFrame, size: float = 1.0, max_rate: float = 4.0) -> Mixture:
+    """Rates for the language weights. The recorded ``lang`` only trains the classifier, which judges every text."""
+    classifier = DomainClassifier.fit(documents.select("text", F.col("lang").alias("domain")), list(LANGUAGE_WEIGHTS))
+    return Mixture.fit(documents, classifier, LANGUAGE_WEIGHTS, size, max_rate)
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to draw each document, so that a mix of the corpus's size has the wanted share of each language."""
+    return language_mixture(read(spark, data_dir, "documents")).decisions()
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all vectors, for each vector whose id is divisible by 20."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0), N_NEIGHBOURS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among texts whose five-word shingles have a Jaccard similarity of 0.75 or more."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"))

@@ -5,29 +5,26 @@ far more common in toxic texts can earn a large weight cheaply. Only presence co
 insult.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blackspot.llm.ngrams import NgramModel, NgramSpace, as_fields, count_features, count_labels, fit_logistic
 from blackspot.workspace import materialize
 
-SPACE = NgramSpace(sizes=(4, 5, 6), bits=21)
+SPACE = NgramSpace(sizes=(3, 4, 5, 6, 7), bits=23)
 THRESHOLD = 0.3
 
 
 def fit_toxicity(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 30_000,
-    max_features: int = 20_000,
-    min_evidence: float = 20.0,
-    penalty: float = 10.0,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_features: int = 8192, penalty: float = 1.0
 ) -> NgramModel:
     """Learn ``labels.toxic`` (0 or 1) from the ``text`` of the documents with the same ``doc_id``.
 
     At most ``max_examples`` labelled ids are used, chosen by their hash; that also bounds the one broadcast. The model
-    keeps the ``max_features`` n-grams most clearly tied to the label, among those whose G statistic reaches
-    ``min_evidence``.
+    keeps the ``max_features`` n-grams most clearly tied to the label, among those whose G statistic is too high to
+    be chance in a sample of that size.
 
     Labels that are null, or have a null or unknown id, are ignored. An id labelled both ways is toxic. With only one
     kind of label the model always answers with that kind, and without labels it finds nothing toxic.
@@ -46,7 +43,7 @@ def fit_toxicity(
     evidence = _g_statistic(positives, negatives)
     vocabulary = (
         count_features(examples, SPACE)
-        .where(evidence >= min_evidence)
+        .where(evidence > 2 * math.log(positives + negatives + 1))
         .orderBy(evidence.desc(), "feature")
         .limit(max_features)
         .withColumn("scale", _log_count_ratio(positives, negatives))
@@ -70,8 +67,11 @@ def drop_toxic(documents: DataFrame, model: NgramModel, threshold: float = THRES
 
 
 def _log_count_ratio(n_positive: int, n_negative: int) -> Column:
-    """The log of a feature's share among toxic texts over that among the others, each smoothed by one text."""
-    return F.log((F.col("positives") + 1) / (n_positive + 2)) - F.log((F.col("negatives") + 1) / (n_negative + 2))
+    """The log of a feature's share among toxic texts over that among the others, smoothed by two texts in all."""
+    smoothing = 2 / max(n_positive + n_negative, 1)
+    among_positives = F.col("positives") / max(n_positive, 1) + smoothing
+    among_negatives = F.col("negatives") / max(n_negative, 1) + smoothing
+    return F.log(among_positives / among_negatives)
 
 
 def _g_statistic(n_positive: int, n_negative: int) -> Column:
