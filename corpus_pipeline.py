@@ -14,6 +14,8 @@ from blackspot.llm.repeats import cut_repeats
 from blackspot.llm.toxicity import drop_toxic
 from blackspot.workspace import materialize
 
+# A passage of over fifty words is at least about this long.
+PASSAGE_BYTES = 250
 # The share of the deduplicated tokens that the mix keeps. The rest is the room for reaching the weights without repeats.
 MIX_SIZE = 0.75
 
@@ -30,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that repeat anywhere in the corpus, and drop the documents of which that leaves nothing."""
-    return cut_repeats(docs)
+    return cut_repeats(docs, PASSAGE_BYTES)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
