@@ -30,10 +30,24 @@ def type_records(raw: DataFrame) -> DataFrame:
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The archived CSV lines with the wrong number of fields, or with a value that typing turns into null."""
+    """The CSV lines with the wrong number of fields, or with a value that typing turns into null."""
+    faulty = _judged(lines).where("reason IS NOT NULL")
+    return faulty.select("file_name", "line_no", "reason", "n_fields", "bad_columns", "line_text")
+
+
+def sound_records(lines: DataFrame) -> DataFrame:
+    """All other lines below the headers that aren't blank, typed, with their ``file_name`` and ``line_no``."""
+    return type_records(_judged(lines).where("reason IS NULL").select("fields.*", "file_name", "line_no"))
+
+
+def is_blank(line: Column) -> Column:
+    return ~line.rlike(r"[^\x00-\x20]")
+
+
+def _judged(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
-    records = lines.where((F.col("line_no") > 1) & text.rlike(r"[^\x00-\x20]")).withColumns(
+    records = lines.where((F.col("line_no") > 1) & ~is_blank(text)).withColumns(
         {
             "n_fields": F.size(F.split(unquoted, ",")),
             "fields": F.from_csv(text, RAW_SCHEMA, CSV_DIALECT),
@@ -47,11 +61,4 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     unreadable = F.concat_ws(",", *(name_if_unreadable(name) for name in ACCIDENT_COLUMNS if name in PARSERS))
     whole = F.col("n_fields") == len(ACCIDENT_COLUMNS)
     checked = records.withColumn("bad_columns", computed_once(F.when(whole, unreadable)))
-    return checked.where(~whole | (F.col("bad_columns") != "")).select(
-        "file_name",
-        "line_no",
-        F.when(whole, "bad_value").otherwise("field_count").alias("reason"),
-        "n_fields",
-        "bad_columns",
-        "line_text",
-    )
+    return checked.withColumn("reason", F.when(~whole, "field_count").when(F.col("bad_columns") != "", "bad_value"))

@@ -5,18 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blackspot.functions.measures import summed
 from blackspot.operators import cleaning, profiling
 from blackspot.operators.cleaning import DEFAULT_RULES, CleaningRules
 from blackspot.operators.features import derive_features
-from blackspot.operators.records import faulty_lines, type_records
-from blackspot.operators.regions import county_state_index, repair_state_labels
+from blackspot.operators.records import faulty_lines, is_blank, sound_records, type_records
+from blackspot.operators.regions import repair_state_labels
 from blackspot.operators.sampling import stratified_sample
+from blackspot.plans.indexes import county_state_index
 from blackspot.plans.result import JobResult, finished
-from blackspot.schema import ACCIDENT_COLUMNS
-from blackspot.sources.exports import column_name, read_exports
+from blackspot.sources.exports import check_headers, read_export_lines, read_exports
 from blackspot.sources.layers import is_clustered, read_layer, write_layer
-from blackspot.sources.reports import write_json_document, write_table
-from blackspot.sources.tables import read_counties, read_states
+from blackspot.sources.reports import write_csv_report, write_json_document, write_table
 from blackspot.workspace import materialize, run_together
 
 
@@ -26,13 +26,36 @@ def ingest(spark: SparkSession, csv_path: str, typed_path: str) -> JobResult:
     return finished("ingest", layer.rows, n_rows=layer.n_rows)
 
 
+def checked_ingest(spark: SparkSession, csv_path: str, output_dir: str) -> JobResult:
+    """Load the sound lines of CSV exports into a typed layer, quarantine the others, and account for every line."""
+    lines = read_export_lines(spark, csv_path)
+    check_headers(lines)
+    layer, faulty = run_together(
+        spark,
+        lambda: write_layer(sound_records(lines), f"{output_dir}/layer"),
+        lambda: write_table(faulty_lines(lines), f"{output_dir}/quarantine"),
+    )
+    loaded = layer.rows.selectExpr("file_name", "line_no", "'loaded' AS status", "id", "severity", "start_time", "state")
+    set_aside = faulty.selectExpr("file_name", "line_no", "reason AS status", "bad_columns", "line_text")
+    outcomes = loaded.unionByName(set_aside, allowMissingColumns=True)
+
+    blank = F.count_if(is_blank(F.col("line_text"))).alias("blank")
+    written = [F.expr("count_if(status = 'loaded') AS loaded"), F.expr("count_if(status != 'loaded') AS quarantined")]
+    account = materialize(
+        lines.groupBy("file_name")
+        .agg(blank)
+        .join(outcomes.groupBy("file_name").agg(*written), "file_name", "left")
+        .fillna(0)
+        .select("file_name", "loaded", "quarantined", "blank")
+    )
+    write_csv_report(account, f"{output_dir}/lines_per_file", "file_name")
+    return finished("checked-ingest", outcomes, **account.agg(*summed(*account.columns[1:])).first().asDict())
+
+
 def quarantine(spark: SparkSession, lines_path: str, quarantine_path: str) -> JobResult:
     """Set aside the archived CSV lines that loading would silently damage, with the reason."""
     lines = spark.read.parquet(lines_path)
-    headers = lines.where("line_no = 1").groupBy("line_text").agg(F.min("file_name"))
-    for header, file_name in headers.toLocalIterator():
-        if tuple(map(column_name, header.split(","))) != ACCIDENT_COLUMNS:
-            raise ValueError(f"the header of {file_name} doesn't name the expected columns")
+    check_headers(lines)
     faulty = write_table(faulty_lines(lines), quarantine_path)
     return finished("quarantine", faulty, n_lines=faulty.count())
 
@@ -40,8 +63,7 @@ def quarantine(spark: SparkSession, lines_path: str, quarantine_path: str) -> Jo
 def profile(spark: SparkSession, typed_path: str, document_path: str) -> JobResult:
     """Describe the typed layer in one JSON document: size, dates, severities, busiest states and null rates."""
     profiled = materialize(profiling.profile(read_layer(spark, typed_path)))
-    write_json_document(profiling.profile_document(profiled), document_path)
-    return finished("profile", profiled)
+    return finished("profile", profiled, **write_json_document(profiling.profile_document(profiled), document_path))
 
 
 def audit_cleaning(
@@ -49,8 +71,7 @@ def audit_cleaning(
 ) -> JobResult:
     """Record in one JSON document how many rows each cleaning rule drops, and the weather of the rest."""
     summary = materialize(cleaning.cleaning_summary(read_layer(spark, typed_path), rules))
-    write_json_document(cleaning.cleaning_document(summary), document_path)
-    return finished("audit-cleaning", summary)
+    return finished("audit-cleaning", summary, **write_json_document(cleaning.cleaning_document(summary), document_path))
 
 
 def clean(
@@ -58,12 +79,12 @@ def clean(
 ) -> JobResult:
     """Write the clean layer, and the audit of what was dropped."""
     cleaned = cleaning.clean(read_layer(spark, typed_path), rules)
-    layer, _ = run_together(
+    layer, audit = run_together(
         spark,
         lambda: write_layer(cleaned, clean_path, is_clustered(spark, typed_path)),
         lambda: audit_cleaning(spark, typed_path, document_path, rules),
     )
-    return finished("clean", layer.rows, n_rows=layer.n_rows)
+    return finished("clean", layer.rows, n_rows=layer.n_rows, **audit.figures)
 
 
 def build_features(spark: SparkSession, clean_path: str, features_path: str) -> JobResult:
@@ -82,7 +103,7 @@ def repair_labels(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> JobResult:
     """Write a clean layer whose states come from the coordinates, and an audit of all rows not confirmed."""
-    index = county_state_index(read_counties(spark, boundary_dir), read_states(spark, boundary_dir))
+    index = county_state_index(spark, boundary_dir)
     cleaned = cleaning.clean(read_layer(spark, typed_path), rules).drop("geoid")
     layer = write_layer(repair_state_labels(cleaned, index), clean_path)
     labels = layer.rows.select("id", "labeled_state", "state", "geoid", "status")

@@ -24,6 +24,7 @@ from blackspot.sources.keyed import KeyedTable
 from blackspot.sources.layers import read_layer
 from blackspot.sources.reports import write_table
 from blackspot.sources.tables import read_counties, read_states
+from blackspot.workspace import intermediate_path, scratch_space
 
 
 class RunningReport(ABC):
@@ -55,13 +56,15 @@ class RunningReport(ABC):
 
     def apply(self, updates: DataFrame) -> None:
         """Apply a batch of updates, after completing any batch that was stopped halfway."""
-        self._settle()
-        last = self.ledger.last_batch()
-        self.ledger.upsert(0 if last is None else last + 1, self._ledger_changes(updates))
-        self._settle()
+        with scratch_space(self.spark):
+            self._settle()
+            last = self.ledger.last_batch()
+            self.ledger.upsert(0 if last is None else last + 1, self._ledger_changes(updates))
+            self._settle()
 
     def _ledger_changes(self, updates: DataFrame) -> DataFrame:
-        latest = write_table(latest_versions(updates.select(self.columns_read)), f"{self.folder}/incoming", self.spark)
+        latest = latest_versions(updates.select(self.columns_read))
+        latest = write_table(latest, intermediate_path(self.spark), self.spark)
         stored = self.ledger.lookup(latest.select("id"))
         known = stored.selectExpr("id", "update_id AS known_id", "entries AS withdrawn")
         news = latest.join(known, "id", "left").where(supersedes(F.col("known_id"), F.isnotnull("withdrawn")))
@@ -74,7 +77,7 @@ class RunningReport(ABC):
         if batch_no is None or self.totals.has(batch_no):
             return
         changes = (
-            self.ledger.written_by(batch_no)
+            self.ledger.last_written()
             .selectExpr("stack(2, 1, entries, -1, withdrawn) AS (sign, entries)")
             .select("sign", F.inline("entries"))
             .groupBy(*self.keys)

@@ -1,22 +1,29 @@
-"""A layer with one current version per accident, into which updates are merged state by state.
+"""A layer with one current version per accident, into which updates are merged file by file.
 
-A merge first stages the new content of all changed states inside the layer's folder, and only then
-replaces their folders. If it stops in between, the next merge publishes the staged rows before it does
-anything else, so a half-replaced layer never loses an accident. Only one merge may run at a time.
-"""
+A merge changes no file. It adds files with the new versions, and with the other rows of just those files that hold a
+superseded version. Then it publishes a manifest of the files that now make up the layer. A merge that stops before
+that has changed nothing for readers, and can be run again. Only one merge may run at a time.
 
-import json
-from urllib.parse import unquote
+Files that the newest manifest doesn't list are never read again; :func:`retired_files` names them for clean-up.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blackspot.operators.revisions import latest_versions, supersedes, unversioned
 from blackspot.plans.result import JobResult, finished
 from blackspot.sources import files
-from blackspot.sources.layers import read_layer, replace_partitions, write_layer
-from blackspot.sources.reports import write_table
-from blackspot.workspace import lookup_side, materialize, materialize_measuring
+from blackspot.sources.layers import (
+    PARTITION_COLUMN,
+    as_stored,
+    cluster_by_state,
+    list_files,
+    read_files,
+    read_layer,
+    write_layer,
+)
+from blackspot.sources.manifests import commit_manifest, latest_manifest
+from blackspot.workspace import lookup_side, materialize, materialize_measuring, scratch_space
 
 
 def store_accidents(spark: SparkSession, typed_path: str, layer_path: str) -> JobResult:
@@ -26,61 +33,45 @@ def store_accidents(spark: SparkSession, typed_path: str, layer_path: str) -> Jo
 
 
 def merge_updates(spark: SparkSession, updates_path: str, layer_path: str) -> JobResult:
-    """Insert new accidents and replace revised ones. States without changes aren't rewritten."""
+    """Insert new accidents and replace revised ones, rewriting only the files that hold those."""
     if files.matching(spark, f"{layer_path}/part-*"):
         raise ValueError(f"{layer_path} isn't partitioned by state")
-    for marker in files.matching(spark, f"{layer_path}/_merges/*/_STAGED"):
-        _publish(spark, marker.removesuffix("/_STAGED"), layer_path)
-
-    stored = read_layer(spark, layer_path)
-    # The states are as many as the layer has folders.
-    changes, (n_changes, gaining, losing) = materialize_measuring(
-        _changes(stored, spark.read.parquet(updates_path)),
-        F.expr("struct(count(*), collect_set(struct(state)), collect_set(stored_in))"),
-    )
-    if n_changes:
-        changed_states = stored.where(_state_among({row.state for row in (*gaining, *losing)}))
-        kept = changed_states.join(_ids(changes.where("stored_in IS NOT NULL")), "id", "anti")
-        with files.staging_subfolder(spark, f"{layer_path}/_merges") as merge:
-            _stage(kept.unionByName(changes.drop("stored_in")), dict(losing), merge)
-            _publish(spark, merge, layer_path)
-    return finished("merge", read_layer(spark, layer_path), n_changes=n_changes)
-
-
-def _changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that are news, each with the state and folder that its former version is ``stored_in``."""
-    latest = materialize(latest_versions(updates.select(*stored.columns)))
-    revised = stored.select("id", "update_id", "state", "_metadata.file_path").join(_ids(latest), "id", "semi")
-    stored_in = F.struct("state", F.element_at(F.split("file_path", "/"), -2).alias("folder"))
-    versions = revised.select("id", F.col("update_id").alias("stored_id"), stored_in.alias("stored_in"))
+    present = list_files(spark, layer_path)
+    if latest_manifest(spark, layer_path) is None:
+        commit_manifest(spark, layer_path, 0, {"files": sorted(present)})
+    version, manifest = latest_manifest(spark, layer_path)
+
+    with scratch_space(spark):
+        changes, (n_changes, touched) = materialize_measuring(
+            _changes(spark.read.parquet(updates_path), layer_path, manifest["files"]),
+            F.expr("struct(count(*), collect_set(stored_in))"),
+        )
+        if n_changes:
+            kept = read_files(spark, layer_path, touched).join(_ids(changes.where("stored_in IS NOT NULL")), "id", "anti")
+            rows = as_stored(kept).unionByName(cluster_by_state(as_stored(changes.drop("stored_in"))))
+            rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(layer_path)
+            current = set(manifest["files"]).difference(touched) | (list_files(spark, layer_path) - present)
+            commit_manifest(spark, layer_path, version + 1, {"files": sorted(current)})
+    return finished("merge", read_layer(spark, layer_path), n_changes=n_changes, n_files_rewritten=len(touched))
+
+
+def retired_files(spark: SparkSession, layer_path: str) -> JobResult:
+    """List the files of a merged layer that no reader uses any more. Don't act on it while a merge runs."""
+    manifest = latest_manifest(spark, layer_path)
+    retired = list_files(spark, layer_path).difference(manifest[1]["files"]) if manifest else ()
+    return finished("retired-files", read_layer(spark, layer_path), retired=sorted(retired))
+
+
+def _changes(updates: DataFrame, layer_path: str, file_names: list[str]) -> DataFrame:
+    """The updates that are news, each with the file that its former version is ``stored_in``."""
+    file_name = F.url_decode(F.substring_index("_metadata.file_path", "/", -2)).alias("stored_in")
+    stored = read_files(updates.sparkSession, layer_path, file_names, file_name)
+    latest = materialize(latest_versions(updates.select(*stored.drop("stored_in").columns)))
+    revised = stored.select("id", F.col("update_id").alias("stored_id"), "stored_in").join(_ids(latest), "id", "semi")
     is_news = supersedes(F.col("stored_id"), F.isnotnull("stored_in"))
-    return latest.join(versions, "id", "left").where(is_news).drop("stored_id")
+    return latest.join(revised, "id", "left").where(is_news).drop("stored_id")
 
 
 def _ids(accidents: DataFrame) -> DataFrame:
     """Ids to look up in the layer, which isn't shuffled as long as they fit a broadcast."""
     return lookup_side(accidents.select("id"), F.expr("96 + 2 * octet_length(id)"))
-
-
-def _state_among(states: set[str | None]) -> Column:
-    named = F.col("state").isin(*(states - {None}))
-    return named | F.isnull("state") if None in states else named
-
-
-def _stage(rows: DataFrame, losing_folders: dict[str | None, str], merge: str) -> None:
-    spark = rows.sparkSession
-    remaining = {row.state for row in write_table(rows, f"{merge}/rows").select("state").distinct().collect()}
-    emptied = [unquote(folder) for state, folder in losing_folders.items() if state not in remaining]
-    files.write_text(spark, f"{merge}/emptied.json", json.dumps(emptied))
-    files.write_text(spark, f"{merge}/_STAGED", "")
-
-
-def _publish(spark: SparkSession, merge: str, layer_path: str) -> None:
-    # The mark lies beside the merge's folder, so that it outlasts a clean-up which stops halfway.
-    if files.exists(spark, f"{merge}.published"):
-        return
-    rows = spark.read.parquet(f"{merge}/rows")
-    replace_partitions(rows, layer_path)
-    for folder in json.loads(files.read_text(spark, f"{merge}/emptied.json")):
-        rows.drop("state").limit(0).write.mode("overwrite").parquet(f"{layer_path}/{folder}")
-    files.write_text(spark, f"{merge}.published", "")

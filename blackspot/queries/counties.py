@@ -40,7 +40,7 @@ COUNTY_RISK_SQL = f"FROM {sql.county_risk('accidents')}"
 
 def county_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county report as written from a stored feature layer."""
-    features_path = stored_layer(feature_rows(spark, data_dir), "features")
+    features_path = stored_layer(feature_rows(spark, data_dir))
     return reports.county_report(spark, features_path, data_dir, new_folder(spark, "reports")).table
 
 

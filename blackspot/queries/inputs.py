@@ -7,7 +7,7 @@ from blackspot.operators.features import derive_features
 from blackspot.sources.exports import unpack_exports
 from blackspot.sources.layers import write_layer
 from blackspot.sources.tables import read_table
-from blackspot.workspace import new_folder
+from blackspot.workspace import intermediate_path
 
 
 def accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +27,15 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_features(clean_rows(spark, data_dir))
 
 
-def stored_layer(rows: DataFrame, name: str) -> str:
-    """The path of a new layer of these rows, for a job that starts from a stored layer."""
-    path = new_folder(rows.sparkSession, name)
+def stored_layer(rows: DataFrame) -> str:
+    """The path of a temporary layer of these rows, for a job that starts from a stored layer."""
+    path = intermediate_path(rows.sparkSession)
     write_layer(rows, path)
     return path
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """The path of a new folder with the CSV files that the ``accident_csv`` table archives."""
-    folder = new_folder(spark, "exports")
+    """The path of a temporary folder with the CSV files that the ``accident_csv`` table archives."""
+    folder = intermediate_path(spark)
     unpack_exports(read_table(spark, data_dir, "accident_csv"), folder)
     return folder

@@ -37,6 +37,21 @@ CSV_QUARANTINE_SQL = f"""
 """
 
 
+def checked_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each line of the raw CSV files: loaded into the typed layer, or quarantined and why."""
+    return layers.checked_ingest(spark, export_folder(spark, data_dir), new_folder(spark, "checked")).table
+
+
+CHECKED_INGEST_JOB_SQL = f"""
+    WITH faulty AS ({CSV_QUARANTINE_SQL})
+    SELECT file_name, line_no, 'loaded' AS status, id, severity, start_time, state
+    FROM (SELECT file_name, line_no, {sql.TYPED_COLUMNS} FROM {sql.CSV_FIELDS})
+    ANTI JOIN faulty USING (file_name, line_no)
+    UNION ALL BY NAME
+    SELECT file_name, line_no, reason AS status, bad_columns, line_text FROM faulty
+"""
+
+
 def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean layer."""
     folder = new_folder(spark, "clean")
@@ -68,7 +83,7 @@ CLEANING_SUMMARY_SQL = f"""
 
 def features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature layer, built from a stored clean layer."""
-    clean_path = stored_layer(clean_rows(spark, data_dir), "clean")
+    clean_path = stored_layer(clean_rows(spark, data_dir))
     return layers.build_features(spark, clean_path, new_folder(spark, "features")).table
 
 
@@ -79,7 +94,7 @@ def state_year_extract(
     spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """One state's accidents of one year, read from that state's folder of a stored layer."""
-    return layers.extract_state_year(spark, stored_layer(accident_rows(spark, data_dir), "typed"), state, year)
+    return layers.extract_state_year(spark, stored_layer(accident_rows(spark, data_dir)), state, year)
 
 
 STATE_YEAR_EXTRACT_SQL = """

@@ -2,11 +2,12 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blackspot.schema import ACCIDENT_COLUMNS
 from blackspot.sources.reports import CSV_DIALECT
+from blackspot.workspace import lookup_side, materialize
 
 LINES_PER_PART = 1_000_000
 FILES_PER_BATCH = 1000
@@ -16,6 +17,20 @@ ARRIVING_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 RAW_SCHEMA = ", ".join(f"{name} string" for name in ACCIDENT_COLUMNS)
 
+# The headings that carry a unit. All others are their column's name, in any case.
+_HEADINGS = {
+    "distance_mi": "Distance(mi)",
+    "temperature_f": "Temperature(F)",
+    "wind_chill_f": "Wind_Chill(F)",
+    "humidity_pct": "Humidity(%)",
+    "pressure_in": "Pressure(in)",
+    "visibility_mi": "Visibility(mi)",
+    "wind_speed_mph": "Wind_Speed(mph)",
+    "precipitation_in": "Precipitation(in)",
+}
+# The end of a path that unpack_exports wrote: the export's folder and the part's number.
+_UNPACKED_PART = r"(/file_name=[^/]*)/part=(\d+)/[^/]*$"
+
 # Checking every file's header makes one with other columns fail the job instead of loading askew.
 _EXPORT_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "recursiveFileLookup": "true"}
 
@@ -35,15 +50,53 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read exports as they arrive in a folder, with every field as text and the export's ``file_name``."""
+    """Read exports as they arrive in a folder, with every field as text and the export's ``file_name``.
+
+    A file with another header stops the stream before any row of its batch is loaded.
+    """
     return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .options(**CSV_DIALECT, **ARRIVING_FILES, maxFilesPerTrigger=files_per_batch)
+        spark.readStream.schema(", ".join(f"`{_HEADINGS.get(name, name)}` string" for name in ACCIDENT_COLUMNS))
+        .options(**(_EXPORT_OPTIONS | ARRIVING_FILES), maxFilesPerTrigger=files_per_batch)
         .csv(folder)
         .withColumn("file_name", _export_name(F.col("_metadata.file_path")))
+        .toDF(*ACCIDENT_COLUMNS, "file_name")
     )
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a CSV file, or a folder of them, as ``file_name``, ``line_no`` (from 1) and ``line_text``.
+
+    A long file is read in many blocks. Each numbers its own lines, and is offset by the blocks before it.
+    """
+    uri, block = F.col("_metadata.file_path"), ["export", "part", "block_start"]
+    lines = materialize(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            F.regexp_replace(uri, _UNPACKED_PART, "$1/").alias("export"),
+            F.zeroifnull(F.regexp_extract(uri, _UNPACKED_PART, 2).try_cast("int")).alias("part"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    repeats_header = F.expr("int(part > 0 AND block_start = 0)")
+    earlier = Window.partitionBy("export").orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy(*block)
+        .agg((F.min("serial") + repeats_header).alias("first"), (F.count("*") - repeats_header).alias("n_lines"))
+        .withColumn("n_before", F.zeroifnull(F.sum("n_lines").over(earlier)))
+        .withColumn("file_name", _export_name(F.col("export")))
+    )
+    numbered = lines.join(lookup_side(blocks, 160 + 3 * F.octet_length("export")), block).where("serial >= first")
+    return numbered.selectExpr("file_name", "n_before + serial - first + 1 AS line_no", "line_text")
+
+
+def check_headers(lines: DataFrame) -> None:
+    """Fail unless line 1 of every file names the expected columns in their order."""
+    for header, file_name in lines.where("line_no = 1").groupBy("line_text").agg(F.min("file_name")).toLocalIterator():
+        if tuple(map(column_name, header.split(","))) != ACCIDENT_COLUMNS:
+            raise ValueError(f"the header of {file_name} doesn't name the expected columns")
+
+
 def _export_name(uri: Column) -> Column:
     """A file's own name, or for the parts under a folder ``file_name=<name>``, that name."""
 

@@ -1,12 +1,24 @@
 """Small metadata operations on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+class OwnPath:
+    """A file or folder that this process has just created. Nothing else is ever removed."""
+
+    def __init__(self, file_system, location):
+        self._file_system, self._location = file_system, location
+        self.path, self.name = location.toString(), location.getName()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -23,6 +35,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return {status.getPath().toString(): status.getLen() for status in file_system.globStatus(location) or []}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
@@ -46,23 +64,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _make_subfolder(spark: SparkSession, parent: str):
-    """Create a folder under a name that nothing else has. Only such folders are ever removed."""
-    file_system, location = _resolve(spark, f"{parent}/{uuid.uuid4().hex}")
-    file_system.mkdirs(location)
-    return file_system, location
-
-
-def temporary_subfolder(spark: SparkSession, parent: str) -> str:
-    """A new folder that is removed when the application ends."""
-    file_system, location = _make_subfolder(spark, parent)
-    file_system.deleteOnExit(location)
-    return location.toString()
+def publish_text(spark: SparkSession, path: str, text: str) -> OwnPath:
+    """Create a file that readers see whole or not at all. This fails if the path is taken."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+    return OwnPath(file_system, location)
 
 
-@contextmanager
-def staging_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder that is removed after the block. It stays if the block fails, so that work can be recovered."""
-    file_system, location = _make_subfolder(spark, parent)
-    yield location.toString()
-    file_system.delete(location, True)
+def new_subfolder(spark: SparkSession, parent: str) -> OwnPath:
+    """Create a folder under a name that nothing else has."""
+    file_system, location = _resolve(spark, f"{parent}/{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    return OwnPath(file_system, location)

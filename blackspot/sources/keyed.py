@@ -1,94 +1,169 @@
 """Upserts by key on plain Parquet.
 
-Each batch adds a folder with just its changed rows, and readers take the newest row per key. So a batch
-writes its own size and not the table's, and no stop can damage what earlier batches wrote. Now and then a
-batch stores the whole table instead. Folders older than that snapshot are never read again, and may be
-expired by the storage's retention rules.
+Rows are dealt into buckets by a hash of their key, and the buckets multiply as the table grows. A batch adds a *run* of
+just its changed rows to each bucket that it touches, and a lookup reads only the buckets of its keys; the newest row of
+a key counts. A bucket with many runs has its small ones merged, so a large run is rewritten only after about as much has
+changed again. A manifest commits each batch, so no stop can damage what earlier batches wrote.
+
+A writer removes the folders that it made itself, one batch after their last run was merged away. Those that an earlier
+process left behind are for the storage's retention rules: any that the newest manifest doesn't name can go.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blackspot.operators.joins import join_groups
 from blackspot.sources import files
-from blackspot.sources.reports import write_table
+from blackspot.sources.manifests import commit_manifest, latest_manifest
+from blackspot.workspace import lookup_side, materialize, scratch_space
 
-_COMMITTED = "_COMMITTED"
 _BOOKKEEPING = ("_removed", "_batch_no")
 
 
+class _Run(NamedTuple):
+    folder: str
+    bucket: int
+    n_bytes: int
+
+
+class _Contents(NamedTuple):
+    """The newest batch with its folder, and each bucket's runs from the oldest to the newest."""
+
+    batch_no: int | None
+    folder: str | None
+    buckets: list[list[_Run]]
+
+    @property
+    def runs(self) -> list[_Run]:
+        return [run for runs in self.buckets for run in runs]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
+    """A table with one row per value of ``keys``. Lookups must give the ``lookup_keys``, which by default are all."""
+
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 20
+    lookup_keys: Sequence[str] = ()
+    max_runs: int = 12
+    bucket_bytes: int = 64 * 2**20
+    _own_folders: list[files.OwnPath] = field(default_factory=list, init=False)
+    _own_manifests: list[files.OwnPath] = field(default_factory=list, init=False)
 
     def last_batch(self) -> int | None:
         """The number of the newest committed batch."""
-        return max(self._folders(), default=None)
+        return self._contents().batch_no
 
     def has(self, batch_no: int) -> bool:
         last = self.last_batch()
         return last is not None and last >= batch_no
 
     def read(self) -> DataFrame:
-        return self._current(*self._stored()).drop(*_BOOKKEEPING)
+        return self._live(*self._stored(self._contents().buckets))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns are some or all keys. Nulls are equal."""
-        matching = (join_groups(rows, wanted, wanted.columns, "semi") for rows in self._stored())
-        return self._current(*matching).drop(*_BOOKKEEPING)
-
-    def written_by(self, batch_no: int) -> DataFrame:
-        """The rows that a batch since the last snapshot inserted or replaced."""
-        rows = self._scan(self._folders()[batch_no])
-        return rows.where((F.col("_batch_no") == batch_no) & ~F.col("_removed")).drop(*_BOOKKEEPING)
+        """The rows that agree with a row of ``wanted``. Nulls are equal. While that fits a broadcast, nothing moves."""
+        buckets = self._contents().buckets
+        if not any(buckets):
+            return self.read()
+        wanted = lookup_side(wanted, 96 + 2 * F.octet_length(F.struct("*").cast("string")))
+        if len(buckets) > 1:
+            buckets = [buckets[number] for (number,) in wanted.select(self._bucket(len(buckets))).distinct().collect()]
+        return self._live(*(join_groups(rows, wanted, wanted.columns, "semi") for rows in self._stored(buckets)))
+
+    def last_written(self) -> DataFrame:
+        """The rows that the newest batch inserted or replaced."""
+        contents = self._contents()
+        rows = self._scan(run for run in contents.runs if run.folder == contents.folder)
+        return self._live(rows.where(F.col("_batch_no") == contents.batch_no))
 
     def upsert(self, batch_no: int, rows: DataFrame) -> None:
         """Commit at most one row per key; a true ``_removed`` deletes the key. A repeated batch is ignored."""
-        if self.has(batch_no):
+        before = self._contents()
+        if before.batch_no is not None and before.batch_no >= batch_no:
             return
         if "_removed" not in rows.columns:
             rows = rows.withColumn("_removed", F.lit(False))
         rows = rows.withColumn("_batch_no", F.lit(batch_no).cast("bigint"))
-        n_folders = len(self._folders())
-        if n_folders >= self.snapshot_every:
-            rows = self._current(*self._stored(), write_table(rows, f"{self.path}/incoming", self.spark))
-        folder = f"{self.path}/{batch_no:012d}.{'changes' if 0 < n_folders < self.snapshot_every else 'snapshot'}"
-        rows.write.mode("overwrite").parquet(folder)
-        files.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
-
-    def _folders(self) -> dict[int, str]:
-        """The committed folders from the newest back to the last snapshot, by batch number."""
-        found = {}
-        for folder in reversed(files.matching(self.spark, f"{self.path}/*.{{changes,snapshot}}")):
-            if files.exists(self.spark, f"{folder}/{_COMMITTED}"):
-                batch_no, kind = folder.rpartition("/")[2].split(".")
-                found[int(batch_no)] = folder
-                if kind == "snapshot":
-                    break
-        return found
-
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _removed boolean, _batch_no bigint").parquet(*folders)
-
-    def _stored(self) -> list[DataFrame]:
-        """The last snapshot, followed by the changes since if there are any."""
-        folders = list(self._folders().values())
-        snapshot, changes = folders[-1:], folders[:-1]
-        return [self._scan(*snapshot), self._scan(*changes)] if changes else [self._scan(*snapshot)]
-
-    def _current(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
-        """The snapshot with the changes applied. While they are few, the snapshot isn't shuffled."""
+
+        n_bytes = sum(run.n_bytes for run in before.runs)
+        if n_bytes > 2 * self.bucket_bytes * len(before.buckets):
+            buckets, merged = [[] for _ in range(2 * n_bytes // self.bucket_bytes)], before.buckets
+        else:
+            buckets = [runs[: self._n_unmerged(runs)] for runs in before.buckets]
+            merged = [runs[len(kept) :] for runs, kept in zip(before.buckets, buckets)]
+        folder = files.new_subfolder(self.spark, self.path)
+        self._own_folders.append(folder)
+        with scratch_space(self.spark):
+            if any(merged):
+                rows = self._newest(*self._stored(merged), materialize(rows))
+            self._write(rows, buckets, folder.path)
+
+        for number, size in self._bucket_sizes(folder.path).items():
+            buckets[number].append(_Run(folder.name, number, size))
+        manifest = commit_manifest(self.spark, self.path, batch_no, {"folder": folder.name, "buckets": buckets})
+        self._own_manifests.append(manifest)
+        self._expire({folder.name, *(run.folder for run in before.runs)})
+
+    def _contents(self) -> _Contents:
+        batch_no, manifest = latest_manifest(self.spark, self.path) or (None, {"folder": None, "buckets": [[]]})
+        return _Contents(batch_no, manifest["folder"], [[_Run(*run) for run in runs] for runs in manifest["buckets"]])
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(self.lookup_keys or self.keys)), F.lit(n_buckets))
+
+    def _n_unmerged(self, runs: list[_Run]) -> int:
+        """How many of a bucket's oldest runs stay as they are: all if they are few, else those that outweigh the rest."""
+        if len(runs) < self.max_runs:
+            return len(runs)
+        outweighed = (n for n, run in enumerate(runs) if run.n_bytes <= sum(later.n_bytes for later in runs[n + 1 :]))
+        return next(outweighed, len(runs) - 1)
+
+    def _write(self, rows: DataFrame, older_runs: list[list[_Run]], folder: str) -> None:
+        # A removal has to be remembered only while an older run may hold the key.
+        with_history = [number for number, runs in enumerate(older_runs) if runs]
+        dealt = rows.withColumn("_bucket", self._bucket(len(older_runs)))
+        dealt = dealt.where(~F.col("_removed") | F.col("_bucket").isin(with_history))
+        clustered = dealt.hint("rebalance", "_bucket") if len(older_runs) > 1 else dealt
+        clustered.write.mode("append").partitionBy("_bucket").parquet(folder)
+
+    def _bucket_sizes(self, folder: str) -> dict[int, int]:
+        sizes = {}
+        for path, size in files.sizes(self.spark, f"{folder}/_bucket=*/part-*").items():
+            number = int(path.split("/")[-2].removeprefix("_bucket="))
+            sizes[number] = sizes.get(number, 0) + size
+        return sizes
+
+    def _expire(self, in_use: set[str]) -> None:
+        for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
+            folder.remove()
+            self._own_folders.remove(folder)
+        while len(self._own_manifests) > 2:
+            self._own_manifests.pop(0).remove()
+
+    def _scan(self, runs: Iterable[_Run]) -> DataFrame:
+        paths = [f"{self.path}/{run.folder}/_bucket={run.bucket}" for run in runs]
+        return self.spark.read.schema(f"{self.schema}, _removed boolean, _batch_no bigint").parquet(*paths)
+
+    def _stored(self, buckets: list[list[_Run]]) -> list[DataFrame]:
+        """The oldest run of each bucket, followed by all later runs if there are any."""
+        oldest, later = [run for runs in buckets for run in runs[:1]], [run for runs in buckets for run in runs[1:]]
+        return [self._scan(oldest), self._scan(later)] if later else [self._scan(oldest)]
+
+    def _newest(self, oldest: DataFrame, *changes: DataFrame) -> DataFrame:
+        """Each key's newest row. While the changes are few, the oldest rows aren't shuffled."""
         if not changes:
-            return snapshot
+            return oldest
         changed = reduce(DataFrame.unionByName, changes)
         newest = changed.groupBy(*self.keys).agg(F.max_by(F.struct(*changed.columns), "_batch_no").alias("row"))
-        unchanged = join_groups(snapshot, changed.select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(newest.select("row.*").where("NOT _removed"))
+        return join_groups(oldest, changed.select(*self.keys), self.keys, "anti").unionByName(newest.select("row.*"))
+
+    def _live(self, *stored: DataFrame) -> DataFrame:
+        return self._newest(*stored).where("NOT _removed").drop(*_BOOKKEEPING)

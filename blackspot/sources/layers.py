@@ -1,15 +1,24 @@
-"""Layers: Parquet tables of accidents with one folder per state."""
+"""Layers: Parquet tables of accidents with one folder per state.
+
+A state label can be any text, and a folder's name can't. So only postal codes get a folder of their own. All other
+labels share one folder, and are stored in a column from which :func:`read_layer` restores them.
+"""
 
 import json
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from blackspot.sources import files
+from blackspot.sources.manifests import latest_manifest
 
 PARTITION_COLUMN = "state"
+OTHER_LABELS = "_other"
+_POSTAL_CODE = r"\A[A-Z]{2}\z"
+_LABEL_COLUMN = "_state_label"
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -18,9 +27,17 @@ class WrittenLayer(NamedTuple):
     n_rows: int
 
 
-def cluster_by_state(accidents: DataFrame) -> DataFrame:
-    """Gather each state's rows for a write. Unlike ``repartition``, this splits a large state over many tasks."""
-    return accidents.hint("rebalance", PARTITION_COLUMN)
+def as_stored(accidents: DataFrame) -> DataFrame:
+    """The rows as a layer holds them: ``state`` names their folder, and any other label has its own column."""
+    state = F.col(PARTITION_COLUMN)
+    is_other = ~state.rlike(_POSTAL_CODE)
+    folder = F.when(is_other, OTHER_LABELS).otherwise(state)
+    return accidents.withColumns({PARTITION_COLUMN: folder, _LABEL_COLUMN: F.when(is_other, state)})
+
+
+def cluster_by_state(stored: DataFrame) -> DataFrame:
+    """Gather each folder's rows for a write. Unlike ``repartition``, this splits a large state over many tasks."""
+    return stored.hint("rebalance", PARTITION_COLUMN)
 
 
 def is_clustered(spark: SparkSession, path: str) -> bool:
@@ -35,7 +52,7 @@ def write_layer(accidents: DataFrame, path: str, clustered: bool = False) -> Wri
     Rows that are ``clustered`` already, because they come from another layer, are written without a shuffle.
     """
     spark, written = accidents.sparkSession, Observation()
-    rows = accidents if clustered else cluster_by_state(accidents)
+    rows = as_stored(accidents) if clustered else cluster_by_state(as_stored(accidents))
     (
         rows.observe(written, F.count("*").alias("n_rows"))
         .write.mode("overwrite")
@@ -54,7 +71,7 @@ def write_layer(accidents: DataFrame, path: str, clustered: bool = False) -> Wri
 def replace_partitions(accidents: DataFrame, path: str, *within_state: str) -> None:
     """Replace just the folders that the rows belong in. Doing so twice does no harm."""
     (
-        cluster_by_state(accidents)
+        cluster_by_state(as_stored(accidents))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN, *within_state)
@@ -68,10 +85,35 @@ def declare_schema(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """Read a layer, or any Parquet table of accidents. The state is text even where it looks like a number."""
+    """Read a layer, or any Parquet table of accidents. The state is text even where it looks like a number.
+
+    Of a layer that updates were merged into, only the files in its newest manifest are read.
+    """
+    manifest = latest_manifest(spark, path)
+    return read_files(spark, path, manifest[1]["files"] if manifest else None)
+
+
+def read_files(spark: SparkSession, path: str, names: Sequence[str] | None, *more: Column) -> DataFrame:
+    """The named files of a layer, or all. ``more`` columns may refer to the files' ``_metadata``."""
     if declared := files.read_text_if_any(spark, f"{path}/{_SCHEMA_FILE}"):
-        schema = StructType.fromJson(json.loads(declared))
+        fields = list(StructType.fromJson(json.loads(declared)))
+    else:
+        state, found = StructField(PARTITION_COLUMN, StringType()), spark.read.parquet(path).schema
+        fields = [state if field.name == state.name else field for field in found if field.name != _LABEL_COLUMN]
+    reader = spark.read.schema(StructType([*fields, StructField(_LABEL_COLUMN, StringType())]))
+    if names is None:
+        stored = reader.parquet(path)
     else:
-        state = StructField(PARTITION_COLUMN, StringType())
-        schema = StructType([state if field.name == state.name else field for field in spark.read.parquet(path).schema])
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        stored = reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in names))
+    columns = [*(field.name for field in fields), *more]
+    if not files.exists(spark, f"{path}/{PARTITION_COLUMN}={OTHER_LABELS}"):
+        return stored.select(*columns)
+    # With a scan for each kind of folder, a filter on the state still skips the folders of all other codes.
+    is_other = F.col(PARTITION_COLUMN).eqNullSafe(OTHER_LABELS)
+    others = stored.where(is_other).withColumn(PARTITION_COLUMN, F.col(_LABEL_COLUMN))
+    return stored.where(~is_other).select(*columns).union(others.select(*columns))
+
+
+def list_files(spark: SparkSession, path: str) -> set[str]:
+    """The names of all data files in a layer's state folders, as ``state=<folder>/<file>``."""
+    return {"/".join(found.split("/")[-2:]) for found in files.matching(spark, f"{path}/{PARTITION_COLUMN}=*/[^._]*")}

@@ -1,7 +1,11 @@
 """Sinks for reports. Each replaces the folder at its path."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from blackspot.sources import files
+
 # Standard CSV: a quote inside a field is doubled, nothing else escapes, and white space is part of the value.
 CSV_DIALECT = {
     "header": "true",
@@ -23,9 +27,11 @@ def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return strict.schema(schema).csv(path)
 
 
-def write_json_document(document: DataFrame, path: str) -> None:
-    """Write a frame of one row as one JSON document, with nulls spelled out."""
+def write_json_document(document: DataFrame, path: str) -> dict:
+    """Write a frame of one row as one JSON document, with nulls spelled out, and return it as read back."""
     document.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    spark = document.sparkSession
+    return json.loads("".join(files.read_text(spark, part) for part in files.matching(spark, f"{path}/part-*")))
 
 
 def write_lines(frame: DataFrame, column: str, path: str, *folders: str) -> None:

@@ -1,11 +1,14 @@
 """Streaming jobs. Each keeps its checkpoint and output under one folder, and resumes from there exactly once.
 
 None has a watermark: the feed revises accidents that are years old and repeats deliveries days later,
-and all of that must count. Every batch is written either by the file sink or by a step that can be
-repeated without effect.
+and all of that must count. State therefore grows with the feed, and is kept on disk. Every batch is written
+either by the file sink or by a step that can be repeated without effect.
 """
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +23,14 @@ from blackspot.operators.records import type_records
 from blackspot.operators.revisions import BURST_PLACE, events_as_bursts, merge_bursts, newest
 from blackspot.plans.running_reports import RunningReport
 from blackspot.sources.keyed import KeyedTable
-from blackspot.sources.layers import declare_schema, read_layer, replace_partitions
+from blackspot.sources.layers import as_stored, cluster_by_state, declare_schema, read_layer, replace_partitions
 from blackspot.sources.reports import write_table
+from blackspot.workspace import intermediate_path, scratch_space
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -42,11 +51,32 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the job under a trigger such as ``processingTime="1 minute"``."""
-        return self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
+
+    def _staged(self, step: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        """A step that gets its batch stored, so that the stream's stateful operators run exactly once for it."""
+
+        def run(batch: DataFrame, batch_no: int) -> None:
+            with scratch_space(self.spark):
+                step(write_table(batch, intermediate_path(self.spark), self.spark), batch_no)
 
-    def _staged(self, batch: DataFrame) -> DataFrame:
-        """A batch stored for several uses, so that the stream's stateful steps run only once."""
-        return write_table(batch, f"{self.folder}/incoming", self.spark)
+        return run
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in this block keep their state in RocksDB, unless the session has chosen a store."""
+    with _starting:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STORE)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)
 
 
 class IngestStream(StreamJob):
@@ -55,7 +85,8 @@ class IngestStream(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         typed = type_records(stream)
         declare_schema(self.spark, f"{self.folder}/layer", typed.schema)
-        return typed.writeStream.format("parquet").partitionBy("state").option("path", f"{self.folder}/layer")
+        rows = cluster_by_state(as_stored(typed))
+        return rows.writeStream.format("parquet").partitionBy("state").option("path", f"{self.folder}/layer")
 
     def result(self) -> DataFrame:
         return read_layer(self.spark, f"{self.folder}/layer")
@@ -72,7 +103,7 @@ class FeatureStream(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         declare_schema(self.spark, f"{self.folder}/layer", self._features(stream).schema)
         updates = stream.select(*dict.fromkeys(["update_id", *FEATURE_SOURCES, *self.rules.required]))
-        return updates.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._append)
+        return updates.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._staged(self._append))
 
     def result(self) -> DataFrame:
         return read_layer(self.spark, f"{self.folder}/layer")
@@ -83,8 +114,7 @@ class FeatureStream(StreamJob):
     def _features(self, updates: DataFrame) -> DataFrame:
         return derive_features(clean(updates, self.rules), keep=("update_id",))
 
-    def _append(self, batch: DataFrame, batch_no: int) -> None:
-        updates = self._staged(batch)
+    def _append(self, updates: DataFrame, batch_no: int) -> None:
         features = self._features(updates).withColumn("batch_no", F.lit(batch_no))
         replace_partitions(features, f"{self.folder}/layer", "batch_no")
         broken = updates.select(self.rules.first_broken().alias("rule"), F.lit(1).alias("n_updates")).dropna()
@@ -122,17 +152,12 @@ class LatestAccidentStream(StreamJob):
             )
             .select("id", "version.*", "n_versions", "first_received_at")
         )
-        return accidents.writeStream.outputMode("update").foreachBatch(self._upsert)
+        upsert = self._staged(lambda changed, batch_no: self.table.upsert(batch_no, changed))
+        return accidents.writeStream.outputMode("update").foreachBatch(upsert)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _upsert(self, changed: DataFrame, batch_no: int) -> None:
-        if self.table.has(batch_no):
-            # A repeated batch must still be read to its end, or the stream's state wouldn't advance.
-            changed.write.format("noop").mode("overwrite").save()
-        self.table.upsert(batch_no, changed)
-
 
 class ReportStream(StreamJob):
     """Keeps a running report current."""
@@ -155,17 +180,17 @@ class BurstStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "state string, county string, first_start timestamp_ntz, last_start timestamp_ntz, n_events bigint"
-        self.table = KeyedTable(spark, f"{folder}/bursts", schema, [*BURST_PLACE, "first_start"])
+        self.table = KeyedTable(spark, f"{folder}/bursts", schema, [*BURST_PLACE, "first_start"], BURST_PLACE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         events = stream.select("id", *BURST_PLACE, "start_time").dropna().dropDuplicates()
-        return events.writeStream.foreachBatch(self._merge)
+        merge = self._staged(self._merge)
+        return events.writeStream.foreachBatch(lambda batch, batch_no: merge(events_as_bursts(batch), batch_no))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, events: DataFrame, batch_no: int) -> None:
-        arriving = self._staged(events_as_bursts(events))
+    def _merge(self, arriving: DataFrame, batch_no: int) -> None:
         stored = self.table.lookup(arriving.select(*BURST_PLACE).distinct())
         merged = merge_bursts(stored.unionByName(arriving))
         # A late event can move a burst's start, or join it to an earlier one; either way its old key goes.

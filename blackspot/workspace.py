@@ -6,8 +6,10 @@ Everything here lives under ``spark.checkpoint.dir``, the shared folder that the
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,7 +24,8 @@ BROADCAST_LIMIT_SETTING = "spark.blackspot.broadcastLimitBytes"
 MAX_DEFAULT_BROADCAST_LIMIT = 768 * 2**20
 
 _lock = threading.RLock()
-_intermediate_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -44,27 +47,52 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """A path for a job's output in the shared folder, which nothing else uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _intermediate_path(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         owner = (spark.sparkContext.applicationId, shared_folder(spark))
-        if owner not in _intermediate_folders:
-            _intermediate_folders[owner] = files.temporary_subfolder(spark, f"{shared_folder(spark)}/intermediate")
-        return f"{_intermediate_folders[owner]}/{uuid.uuid4().hex}"
+        if owner not in _application_folders:
+            folder = files.new_subfolder(spark, f"{shared_folder(spark)}/intermediate")
+            folder.remove_at_exit()
+            _application_folders[owner] = folder.path
+        return _application_folders[owner]
+
+
+def intermediate_path(spark: SparkSession) -> str:
+    """An unused path whose content is removed when the application, or the enclosing :func:`scratch_space`, ends."""
+    return f"{_scratch_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate results that this thread stores within the block as soon as it ends.
+
+    Gives a function that stores a frame like :func:`materialize`, but so that it outlasts the block.
+    """
+    outside = _scratch_folder.get() or _application_folder(spark)
+    folder = files.new_subfolder(spark, outside)
+    token = _scratch_folder.set(folder.path)
+    try:
+        yield lambda frame: _store(frame, f"{outside}/{uuid.uuid4().hex}")
+    finally:
+        _scratch_folder.reset(token)
+        folder.remove()
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from the stored result, which lasts until the application ends.
+    """Compute a frame once and continue from the result, stored at an :func:`intermediate_path`.
 
     A written table, unlike a checkpoint, has a true size for Spark to choose join strategies by.
     """
-    spark = frame.sparkSession
-    path = _intermediate_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, intermediate_path(frame.sparkSession))
 
 
 def materialize_measuring(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -83,16 +111,19 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def lookup_side(frame: DataFrame, row_bytes: Column) -> DataFrame:
-    """Checkpoint the smaller side of a join, and choose the join strategy from its measured size.
+    """Store the smaller side of a join, and choose the join strategy from its measured size.
 
     ``row_bytes`` is the memory that a row takes. Up to the broadcast limit the large side never moves.
     Beyond it both sides are shuffled, and adaptive execution splits the partitions of crowded keys.
     """
-    spark = frame.sparkSession
-    shared_folder(spark)
-    observation = Observation()
-    stored = frame.observe(observation, F.sum(row_bytes.cast("bigint")).alias("bytes")).checkpoint()
-    return stored.hint("broadcast" if (observation.get["bytes"] or 0) <= broadcast_limit(spark) else "merge")
+    stored, fits = measured_side(frame, row_bytes)
+    return stored.hint("broadcast" if fits else "merge")
+
+
+def measured_side(frame: DataFrame, row_bytes: Column) -> tuple[DataFrame, bool]:
+    """A frame as stored, and whether it is within the broadcast limit."""
+    stored, n_bytes = materialize_measuring(frame, F.sum(row_bytes.cast("bigint")))
+    return stored, (n_bytes or 0) <= broadcast_limit(frame.sparkSession)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -20,6 +20,9 @@ from blackspot.sources.tables import TABLE_SCHEMAS, table_path
 
 NOON = datetime(2022, 6, 1, 12)
 
+# State labels that can't be, or shouldn't each be, a folder's name.
+STRAY_LABELS = ["x" * 10_000, "__HIVE_DEFAULT_PARTITION__", "_other", "sc", "..", *(f"stray {n}" for n in range(5000))]
+
 CSV_HEADER = (
     "ID,Provider,Severity,Start_Time,End_Time,Start_Lat,Start_Lng,End_Lat,End_Lng,Distance(mi),Description,Street,"
     "City,County,State,Zipcode,Country,Time_Zone,Airport_Code,Weather_Timestamp,Temperature(F),Wind_Chill(F),"

@@ -9,10 +9,11 @@ from blackspot import cli
 from blackspot.operators.cleaning import CleaningRules, clean
 from blackspot.operators.features import derive_features
 from blackspot.plans import chain, layers, reports
+from blackspot.queries import report_steps
 from blackspot.schema import ACCIDENT_COLUMNS, CSV_LINE_SCHEMA
-from blackspot.sources.exports import read_exports, unpack_exports
+from blackspot.sources.exports import read_export_lines, read_exports, unpack_exports
 from blackspot.sources.layers import read_layer, write_layer
-from tests.building import CSV_HEADER, accident, csv_archive, csv_line, frame, write_rows
+from tests.building import CSV_HEADER, STRAY_LABELS, accident, csv_archive, csv_line, frame, write_rows
 from tests.comparing import assert_same_rows, csv_rows, only_file, physical_plan
 
 ACCIDENTS = [
@@ -115,6 +116,49 @@ def test_layers_follow_from_each_other_without_a_shuffle(spark, tmp_path, monkey
     assert len(built.inputFiles()) == 3
 
 
+def test_any_state_label_passes_through_the_layers_in_few_folders(spark, tmp_path):
+    rows = [accident(number, state=label) for number, label in enumerate(["SC", None, *STRAY_LABELS])]
+    typed, cleaned, features = (str(tmp_path / name) for name in ("typed", "clean", "features"))
+    layers.ingest(spark, write_csv(tmp_path / "a.csv", rows), typed)
+    layers.clean(spark, typed, cleaned, str(tmp_path / "audit"))
+    built = layers.build_features(spark, cleaned, features).table
+    assert_same_rows(built.select("id", "state"), [(row["id"], row["state"]) for row in rows])
+    assert len(list(tmp_path.glob("*/state=*"))) == 3 * 3
+    assert [row.id for row in layers.extract_state_year(spark, typed, "_other", 2022).collect()] == ["A-4"]
+
+
+def test_lines_are_numbered_across_the_blocks_and_parts_of_a_file(spark, settings, tmp_path):
+    archive = csv_archive({"long 1%.csv": [str(number) * (number % 90) for number in range(400)], "bare.csv": []})
+    unpack_exports(frame(spark, archive, CSV_LINE_SCHEMA), str(tmp_path / "csv"), lines_per_part=35)
+    settings({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 100})
+    assert_same_rows(read_export_lines(spark, str(tmp_path / "csv")), archive)
+
+
+def test_checked_ingest_accounts_for_every_line_and_can_be_repeated(spark, tmp_path):
+    sound, unreadable = csv_line(accident(1)), csv_line(accident(2, severity="high"))
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text("\r\n".join([CSV_HEADER, sound, "", "A-3,short", sound, unreadable]))
+    for _ in range(2):
+        lines, figures = layers.checked_ingest(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+    assert figures == {"loaded": 2, "quarantined": 2, "blank": 1}
+    assert csv_rows(tmp_path / "out" / "lines_per_file")[1:] == [["a.csv", "2", "2", "1"]]
+    expected = [(2, "loaded", None), (4, "field_count", "A-3,short"), (5, "loaded", None), (6, "bad_value", unreadable)]
+    assert_same_rows(lines.select("line_no", "status", "line_text"), expected)
+    assert read_layer(spark, str(tmp_path / "out" / "layer")).columns == [*ACCIDENT_COLUMNS, "file_name", "line_no"]
+
+    write_csv(tmp_path / "csv" / "b.csv", ACCIDENTS, CSV_HEADER.replace("City,County", "County,City"))
+    with pytest.raises(ValueError, match="b.csv"):
+        layers.checked_ingest(spark, str(tmp_path / "csv"), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize(
+    "name", ["risk_by_hour", "risk_by_day_of_week", "risk_by_month", "risk_by_year", "severity_distribution"]
+)
+def test_reports_come_in_the_order_of_their_key(spark, awkward_dir, name):
+    keys = [row[0] for row in getattr(report_steps, name)(spark, awkward_dir).collect() if row[0] is not None]
+    assert len(keys) > 3 and keys == sorted(keys)
+
+
 def test_a_layer_without_a_stored_schema_keeps_leading_zeros(spark, tmp_path):
     frame(spark, [accident(state="07")]).write.partitionBy("state").parquet(str(tmp_path / "layer"))
     assert read_layer(spark, str(tmp_path / "layer")).first().state == "07"
@@ -131,8 +175,9 @@ def test_extract_reads_only_its_states_folder(spark, tmp_path):
 
 def test_profile_document(spark, tmp_path):
     write_layer(frame(spark, ACCIDENTS).drop("city"), str(tmp_path / "typed"))
-    layers.profile(spark, str(tmp_path / "typed"), str(tmp_path / "profile"))
+    figures = layers.profile(spark, str(tmp_path / "typed"), str(tmp_path / "profile")).figures
     document = json.loads(only_file(tmp_path / "profile"))
+    assert figures == document
     rates = document.pop("null_rates_key_cols")
     assert document == {
         "n_rows": 9,
@@ -146,8 +191,9 @@ def test_profile_document(spark, tmp_path):
 
 
 def test_cleaning_document(spark, typed_path, tmp_path):
-    assert layers.clean(spark, typed_path, str(tmp_path / "clean"), str(tmp_path / "audit")).figures == {"n_rows": 6}
-    assert json.loads(only_file(tmp_path / "audit")) == {
+    figures = layers.clean(spark, typed_path, str(tmp_path / "clean"), str(tmp_path / "audit")).figures
+    assert figures.pop("n_rows") == 6
+    assert figures == json.loads(only_file(tmp_path / "audit")) == {
         "row_counts": {
             "input": 9,
             "after_required_notnull": 8,

@@ -1,14 +1,15 @@
 """Merging revisions into stored tables and reports: in any order, repeatedly, and after a stop."""
 
-import shutil
-
+import pyarrow.parquet as pq
 import pytest
 
 from blackspot.plans import upsert
 from blackspot.plans.running_reports import CountyRisk, HourlyRisk, refresh_county_report, start_county_report
 from blackspot.schema import UPDATE_SCHEMA
 from blackspot.sources.keyed import KeyedTable
-from tests.building import NOON, accident, frame, update, write_rows
+from blackspot.sources.layers import read_layer
+from blackspot.sources.manifests import commit_manifest
+from tests.building import NOON, STRAY_LABELS, accident, frame, update, write_rows
 from tests.comparing import assert_same_rows, csv_rows
 
 STORED = [
@@ -63,19 +64,45 @@ def test_an_older_version_that_arrives_last_is_ignored(spark, layer):
     assert_same_rows(merge(spark, layer, UPDATES[:2]), MERGED)
 
 
-def test_a_merge_that_stops_while_replacing_folders_loses_nothing(spark, layer, monkeypatch):
-    def stop_between_removing_and_renaming(*_):
-        shutil.rmtree(layer / "state=SC")
-        raise KeyboardInterrupt
+@pytest.mark.parametrize("n_merged_before", [0, 2])
+def test_a_merge_that_stops_before_it_is_published_changes_nothing(spark, layer, monkeypatch, n_merged_before):
+    def stop_after_writing(spark, path, number, content):
+        if number > bool(n_merged_before):
+            raise KeyboardInterrupt
+        commit_manifest(spark, path, number, content)
 
+    if n_merged_before:
+        merge(spark, layer, UPDATES[:n_merged_before])
+    before = read_layer(spark, str(layer)).collect()
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(upsert, "replace_partitions", stop_between_removing_and_renaming)
+        patched.setattr(upsert, "commit_manifest", stop_after_writing)
         merge(spark, layer, UPDATES)
+    assert_same_rows(read_layer(spark, str(layer)), before)
     assert_same_rows(merge(spark, layer, UPDATES), MERGED)
 
 
-def test_keyed_table_through_changes_removals_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], snapshot_every=3)
+def test_revising_one_accident_rewrites_one_file_once(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxRecordsPerFile": 10})
+    layer, rows = tmp_path / "my layer", [accident(number) for number in range(60)]
+    upsert.store_accidents(spark, write_rows(tmp_path / "typed.parquet", rows, "accidents"), str(layer))
+    before = {path: path.read_bytes() for path in layer.rglob("part-*")}
+    merged = merge(spark, layer, [update(1, 33, severity=4)])
+    assert_same_rows(merged, [(f"A-{n}", "SC", *((4, 1) if n == 33 else (2, None))) for n in range(60)])
+    assert len(before) == 6 and all(path.read_bytes() == content for path, content in before.items())
+    assert sum(pq.read_metadata(path).num_rows for path in layer.rglob("part-*") if path not in before) == 10
+    (retired,) = upsert.retired_files(spark, str(layer)).figures["retired"]
+    assert "A-33" in pq.ParquetFile(layer / retired).read()["id"].to_pylist()
+
+
+def test_any_state_label_survives_merges(spark, layer):
+    merge(spark, layer, [update(number, f"new {number}", state=label) for number, label in enumerate(STRAY_LABELS)])
+    merged = merge(spark, layer, UPDATES)
+    assert_same_rows(merged, MERGED + [(f"A-new {n}", label, 2, n) for n, label in enumerate(STRAY_LABELS)])
+    assert len(list(layer.glob("state=*"))) == 4
+
+
+def test_keyed_table_through_changes_removals_and_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], max_runs=3)
     assert table.read().collect() == [] and table.last_batch() is None
 
     expected = {}
@@ -89,31 +116,47 @@ def test_keyed_table_through_changes_removals_and_snapshots(spark, tmp_path):
         table.upsert(batch_no, rows)
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert_same_rows(table.read(), expected.items())
-        assert_same_rows(table.written_by(batch_no), [pair for pair in changes.items() if pair[1] is not None])
+        assert_same_rows(table.last_written(), [pair for pair in changes.items() if pair[1] is not None])
+    assert len(list(tmp_path.rglob("part-*"))) == len(table.read().inputFiles())
+    assert len(list(tmp_path.glob("*/_bucket=*"))) <= 3 and len(list(tmp_path.glob("_manifests/*.json"))) == 2
 
     table.upsert(1, frame(spark, [("repeated", 0)], "key string, value int"))
-    frame(spark, [("c", 0)], "key string, value int").write.parquet(str(tmp_path / "000000000006.changes"))
+    frame(spark, [("c", 0)], "key string, value int").write.parquet(str(tmp_path / "uncommitted" / "_bucket=0"))
     assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.lookup(frame(spark, [("a",), ("c",), (None,)], "key string")), [("c", 4), (None, 3)])
-    assert not any("000000000002" in path for path in table.read().inputFiles())
+
+
+def test_a_small_batch_reads_and_rewrites_only_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], max_runs=3, bucket_bytes=50_000)
+    table.upsert(0, spark.range(40_000).selectExpr("id", "xxhash64(id) AS value"))
+    table.upsert(1, spark.range(0).selectExpr("id", "id AS value"))
+    large_runs = set(table.read().inputFiles())
+    for batch_no in range(2, 6):
+        table.upsert(batch_no, spark.range(7, 9).selectExpr("id", f"{batch_no}L AS value", "id = 8 AS _removed"))
+    found = table.lookup(spark.range(7, 9))
+    assert_same_rows(found, [(7, 5)])
+    assert len(large_runs) > 10 and len(large_runs & set(found.inputFiles())) <= 2
+    assert large_runs < set(table.read().inputFiles()) and table.read().count() == 39_999
 
 
 def test_refresh_locates_only_the_changed_accidents(spark, empty_dir, tmp_path):
     folder = str(tmp_path / "report")
     start_county_report(spark, write_rows(tmp_path / "typed.parquet", STORED, "accidents"), empty_dir, folder)
+    ledger = CountyRisk(spark, folder, empty_dir).ledger
+    assert ledger.last_written().count() == 5
     updates_path = write_rows(tmp_path / "updates.parquet", UPDATES, "accident_updates")
     changes = refresh_county_report(spark, updates_path, empty_dir, folder).table
     assert_same_rows(
         changes, [("01001", "SC", "Lakeside", 5, 4, 0.0, 0.0, 2.0), ("02001", "EB", "Outpost", 0, 1, None, 1.0, 4.0)]
     )
+    assert ledger.last_written().count() == 4
 
     again = refresh_county_report(spark, updates_path, empty_dir, folder).table
     assert_same_rows(again.select("n_before", "n_accidents"), [(4, 4), (1, 1)])
     assert [
         row[:4] for row in csv_rows(tmp_path / "report" / "county_risk")[1:]
     ] == [["01001", "SC", "Lakeside", "4"], ["02001", "EB", "Outpost", "1"]]
-    ledger = CountyRisk(spark, folder, empty_dir).ledger
-    assert [ledger.written_by(batch_no).count() for batch_no in range(3)] == [5, 4, 0]
+    assert ledger.last_written().count() == 0
 
 
 def test_a_batch_that_stops_between_ledger_and_totals_is_completed(spark, tmp_path, monkeypatch):

@@ -17,7 +17,7 @@ from blackspot.queries.inputs import feature_rows
 from blackspot.sources.tables import read_table
 from blackspot.streaming import commands, jobs
 from blackspot.streaming.feed import stream_updates
-from tests.building import NOON, awkward_tables, update, write_rows
+from tests.building import CSV_HEADER, NOON, STRAY_LABELS, accident, awkward_tables, csv_line, update, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -59,6 +59,8 @@ def test_features(spark, awkward_dir, tmp_path):
 def test_latest_accidents(spark, awkward_dir, tmp_path):
     job = replay(spark, tmp_path, lambda folder: jobs.LatestAccidentStream(spark, folder))
     assert_matches_sql(job.result(), streams.STREAM_LATEST_ACCIDENTS_SQL, awkward_dir)
+    assert jobs.ROCKSDB_STORE in (tmp_path / "job" / "checkpoint" / "offsets" / "2").read_text()
+    assert spark.conf.get(jobs.STATE_STORE_SETTING, None) is None
 
 
 def test_hourly_risk(spark, awkward_dir, tmp_path):
@@ -114,6 +116,27 @@ def test_ingest_loads_each_file_once_however_old(spark, awkward_dir, tmp_path):
     assert_matches_sql(deliver("first.csv", modified=NOON.timestamp()), streams.STREAM_INGEST_SQL, awkward_dir)
 
 
+def test_both_layer_streams_keep_any_state_label_in_few_files(spark, tmp_path):
+    rows = [accident(number, state=label) for number, label in enumerate(["SC", None] * 20 + STRAY_LABELS)]
+    (tmp_path / "csv").mkdir()
+    for number in range(7):
+        (tmp_path / "csv" / f"{number}.csv").write_text("\n".join([CSV_HEADER, *map(csv_line, rows[number::7])]))
+    write_rows(tmp_path / "feed" / "0.parquet", [update(n, n) | row for n, row in enumerate(rows)], "accident_updates")
+    for command, source in ((commands.ingest, "csv"), (commands.features, "feed")):
+        layer = command(spark, str(tmp_path / source), str(tmp_path / f"from_{source}")).table
+        assert_same_rows(layer.select("id", "state"), [(row["id"], row["state"]) for row in rows])
+        assert len(layer.inputFiles()) == 3
+
+
+def test_ingest_refuses_a_file_with_other_columns(spark, tmp_path):
+    record = {name: value for name, value in accident().items() if name != "wind_chill_f"}
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text(f"{CSV_HEADER.replace('Wind_Chill(F),', '')}\n{csv_line(record)}")
+    with pytest.raises(Exception, match="CSV header"):
+        commands.ingest(spark, str(tmp_path / "csv"), str(tmp_path / "job"))
+    assert jobs.IngestStream(spark, str(tmp_path / "job")).result().isEmpty()
+
+
 @pytest.mark.parametrize(
     "command", [commands.features, commands.latest_accidents, commands.hourly_risk, commands.bursts]
 )
