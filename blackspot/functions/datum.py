@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blackspot.functions.reshape import bound
+
 
 @dataclass(frozen=True)
 class Datum:
@@ -15,6 +17,10 @@ class Datum:
     inverse_flattening: float
     centre: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
+    @property
+    def eccentricity_squared(self) -> float:
+        return (2 - 1 / self.inverse_flattening) / self.inverse_flattening
+
 
 WGS84 = Datum(6378137.0, 298.257223563)
 
@@ -27,27 +33,39 @@ DATUMS = {
 
 
 def datum_of(projection: str) -> Datum:
-    """The datum that the text of a ``.prj`` file names."""
-    named = re.match(r'\s*GEOGCS\["[^"]*",\s*DATUM\["(?:D_)?([^"]+)"', projection)
+    """The datum that the text of a ``.prj`` file spells out with ``TOWGS84``, or else names."""
+    named = re.match(r'\s*GEOGCS\["[^"]*",\s*DATUM\["(?:D_)?([^"]*)"', projection)
+    spheroid = re.search(r'SPHEROID\["[^"]*",([^,]+),([^,\]]+)', projection)
+    shift = re.search(r"TOWGS84\[(.*?)]", projection)
+    if named and spheroid and shift:
+        dx, dy, dz, *rotation_and_scale = map(float, shift[1].split(","))
+        if any(rotation_and_scale):
+            raise ValueError(f"only shifts without rotation and scale are supported, not {shift[0]}")
+        return Datum(float(spheroid[1]), float(spheroid[2]), (dx, dy, dz))
     name = named and named[1].replace("_Datum", "")
     if name not in DATUMS:
-        raise ValueError(f"coordinates must be degrees in one of {', '.join(DATUMS)}, not {projection[:80]!r}")
+        raise ValueError(f"coordinates must be degrees, with TOWGS84 or in {', '.join(DATUMS)}: {projection[:80]!r}")
     return DATUMS[name]
 
 
 def to_wgs84(position: Column, datum: Datum) -> Column:
-    """A ``[longitude, latitude]`` at sea level moved to WGS 84, by the standard Molodensky formulas."""
-    lng, lat = F.radians(position[0]), F.radians(position[1])
-    axis, flattening = datum.semi_major_axis, 1 / datum.inverse_flattening
-    eccentricity_squared = flattening * (2 - flattening)
-    bulge = 1 - eccentricity_squared * F.sin(lat) ** 2
-    normal_radius = axis / F.sqrt(bulge)
-    meridian_radius = normal_radius * (1 - eccentricity_squared) / bulge
+    """A ``[longitude, latitude]`` at sea level moved to WGS 84 through earth-centred coordinates.
 
+    The axes are turned to the position's own meridian, so that a longitude near 180 never wraps around. The way back is
+    the formula of Bowring (1976), which near the surface is good to far less than a millimetre.
+    """
     dx, dy, dz = datum.centre
-    resized = (WGS84.semi_major_axis / axis - 1) * normal_radius * eccentricity_squared
-    radii = meridian_radius / (1 - flattening) + normal_radius * (1 - flattening)
-    reshaped = (resized + (1 / WGS84.inverse_flattening - flattening) * radii) * F.sin(lat) * F.cos(lat)
-    east = (dy * F.cos(lng) - dx * F.sin(lng)) / (normal_radius * F.cos(lat))
-    north = (dz * F.cos(lat) - F.sin(lat) * (dx * F.cos(lng) + dy * F.sin(lng)) + reshaped) / meridian_radius
-    return F.array(position[0] + F.degrees(east), position[1] + F.degrees(north))
+
+    def shifted(lng: Column, lat: Column) -> Column:
+        radius = datum.semi_major_axis / F.sqrt(1 - datum.eccentricity_squared * F.sin(lat) ** 2)
+        outward = radius * F.cos(lat) + dx * F.cos(lng) + dy * F.sin(lng)
+        north = radius * (1 - datum.eccentricity_squared) * F.sin(lat) + dz
+        return bound(outward, dy * F.cos(lng) - dx * F.sin(lng), north, into=geodetic)
+
+    def geodetic(outward: Column, east: Column, north: Column) -> Column:
+        from_axis, squash = F.hypot(outward, east), 1 - 1 / WGS84.inverse_flattening
+        reduced, bulge = F.atan2(north, from_axis * squash), WGS84.eccentricity_squared * WGS84.semi_major_axis
+        lat = F.atan2(north + bulge / squash * F.sin(reduced) ** 3, from_axis - bulge * F.cos(reduced) ** 3)
+        return F.array(position[0] + F.degrees(F.atan2(east, outward)), F.degrees(lat))
+
+    return bound(F.radians(position[0]), F.radians(position[1]), into=shifted)

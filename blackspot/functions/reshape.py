@@ -1,8 +1,8 @@
-"""Turning columns into rows."""
+"""Turning columns into rows, and keeping costly values from being computed twice."""
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,12 @@ def one_row_each(label: str, names: Iterable[str], **fields: Callable[[str], Col
     return F.inline(F.array(*rows))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
+    """A few fixed rows as part of the plan, such as the list of models that a comparison must show."""
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def computed_once(value: Column) -> Column:
     """A costly value as a generator of one row.
 
@@ -25,3 +31,17 @@ def computed_once(value: Column) -> Column:
     It can't push one below the generator that it reads.
     """
     return F.explode(F.array(value))
+
+
+def bound(value: Column, *more: Column, into: Callable[..., Column]) -> Column:
+    """``into(value, *more)``, with each value computed once however often it is used."""
+
+    def with_first(first: Column) -> Column:
+        return bound(*more, into=lambda *others: into(first, *others)) if more else into(first)
+
+    return F.transform(F.array(value), with_first)[0]
+
+
+def counting_up(count: Column) -> Column:
+    """The array 0, 1, ... of ``count`` numbers. Unlike ``sequence`` it can be empty."""
+    return F.transform(F.array_repeat(F.lit(0), count.cast("int")), lambda _, place: place)

@@ -12,26 +12,28 @@ own cell. For each cell and shape it holds
 
 A cell without edges just lists the shapes that cover it. A cell with many edges is cut into
 horizontal strips, so that a point meets only a few however detailed the border is.
+
+An index within the broadcast limit is sent to the points. Of a larger one, only the cells' classes are sent: they
+settle the points away from borders, and just those in border cells are shuffled to their edges.
 """
 
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blackspot.functions.measures import finite
 from blackspot.functions.reshape import computed_once
-from blackspot.operators.edges import edge_cells, outline_edges
+from blackspot.operators.edges import POLE, edge_cells, grid_column, grid_row, outline_edges
 from blackspot.sources import files
-from blackspot.workspace import lookup_side
+from blackspot.workspace import measured_side
 
 GRID_SETTING = "spark.blackspot.cellsPerDegree"
 DEFAULT_CELLS_PER_DEGREE = 8
 EDGES_PER_STRIP = 16
 MAX_STRIPS_PER_CELL = 256
 
-# No coordinate in degrees is this large; a shape in metres would cover billions of cells.
-_MAX_DEGREES = 720
 _DESCRIPTION_FILE = "_index.json"
 
 # An edge's bounding box settles most points; within it, a cross product tells east from west. A point on
@@ -49,6 +51,7 @@ _CONTAINING_REGIONS = """
     ) % 2 = 1).region
 """
 
+_CLASS_BYTES = "64 + coalesce(48 * size(_covering) + octet_length(string(_covering)), 0)"
 _STRIP_BYTES = """
     64 + coalesce(
         48 * size(_covering) + octet_length(string(_covering)),
@@ -64,6 +67,7 @@ class RegionIndex:
     strips: DataFrame
     keys: tuple[str, ...]
     cells_per_degree: int
+    cell_classes: DataFrame | None = None
 
     @classmethod
     def build(cls, shapes: DataFrame, *keys: str, cells_per_degree: int | None = None) -> "RegionIndex":
@@ -76,40 +80,61 @@ class RegionIndex:
             cells_per_degree = int(shapes.sparkSession.conf.get(GRID_SETTING, str(DEFAULT_CELLS_PER_DEGREE)))
         if cells_per_degree < 1 or cells_per_degree.bit_count() != 1:
             raise ValueError("cells_per_degree must be a power of two, so that cell borders are exact")
-        in_degrees = F.expr(f"greatest(abs(x1), abs(y1), abs(x2), abs(y2)) <= {_MAX_DEGREES}")
-        edges = outline_edges(shapes, *keys).where(F.assert_true(in_degrees, "coordinates must be degrees").isNull())
-        touched = edge_cells(edges, f"{cells_per_degree}D")
+        touched = edge_cells(outline_edges(shapes, *keys), cells_per_degree)
         outlines = _cell_outlines(touched, keys, cells_per_degree)
         cells = outlines.groupBy("cell_y", "cell_x").agg(
             F.collect_list("outline").alias("outlines"), F.sum(F.size("outline.edges")).alias("n_edges")
         )
-        strips = lookup_side(_cut_into_strips(cells, cells_per_degree), F.expr(_STRIP_BYTES))
-        return cls(strips, keys, cells_per_degree)
+        return cls._stored(_cut_into_strips(cells, cells_per_degree), keys, cells_per_degree)
 
-    def save(self, path: str) -> None:
-        """Store the index, so that later jobs on the same boundaries needn't build it."""
+    @classmethod
+    def _stored(cls, strips: DataFrame, keys: tuple[str, ...], cells_per_degree: int) -> "RegionIndex":
+        strips, fits = measured_side(strips, F.expr(_STRIP_BYTES))
+        if fits:
+            return cls(strips.hint("broadcast"), keys, cells_per_degree)
+        classes, fits = measured_side(strips.select("_cell", "_covering").distinct(), F.expr(_CLASS_BYTES))
+        return cls(strips.hint("merge"), keys, cells_per_degree, classes.hint("broadcast") if fits else None)
+
+    def save(self, path: str, source: str = "") -> None:
+        """Store the index, so that later jobs needn't build it. ``source`` may tell what it was built from."""
         self.strips.write.mode("overwrite").parquet(path)
-        description = {"keys": self.keys, "cells_per_degree": self.cells_per_degree}
+        description = {"keys": self.keys, "cells_per_degree": self.cells_per_degree, "source": source}
         files.write_text(self.strips.sparkSession, f"{path}/{_DESCRIPTION_FILE}", json.dumps(description))
 
     @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        return bool(files.read_text_if_any(spark, f"{path}/{_DESCRIPTION_FILE}"))
+    def saved_source(spark: SparkSession, path: str) -> str | None:
+        """The ``source`` that an index was saved with, or None if there is no index."""
+        description = files.read_text_if_any(spark, f"{path}/{_DESCRIPTION_FILE}")
+        return json.loads(description).get("source", "") if description else None
+
+    @classmethod
+    def is_saved(cls, spark: SparkSession, path: str) -> bool:
+        return cls.saved_source(spark, path) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RegionIndex":
         description = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION_FILE}"))
-        strips = lookup_side(spark.read.parquet(path), F.expr(_STRIP_BYTES))
-        return cls(strips, tuple(description["keys"]), description["cells_per_degree"])
+        return cls._stored(spark.read.parquet(path), tuple(description["keys"]), description["cells_per_degree"])
 
     def locate(self, points: DataFrame, x: str = "start_lng", y: str = "start_lat", into: str = "regions") -> DataFrame:
         """Add to every row the array of the shapes that strictly contain its point, each as a struct of keys."""
-        # Null, NaN and absurd coordinates get no cell and so match nothing.
-        placed = points.withColumns({"_x": _plausible(F.col(x)), "_y": _plausible(F.col(y))})
-        cell = _cell_key(F.floor(F.col("_x") * self.cells_per_degree), F.floor(F.col("_y") * self.cells_per_degree))
-        in_strip = (cell == F.col("_cell")) & F.expr("_y >= _south AND _y < _north")
-        regions = computed_once(F.expr(f"coalesce(_covering, {_CONTAINING_REGIONS}, array())"))
-        return placed.join(self.strips, in_strip, "left").select(*points.columns, regions.alias(into))
+        # Null, NaN and infinite coordinates get no cell and so match nothing.
+        placed = points.withColumns({"_x": finite(F.col(x)), "_y": finite(F.col(y))})
+        own_cell = _cell_key(grid_column("_x", self.cells_per_degree), grid_row("_y", self.cells_per_degree))
+        in_cell = F.expr(f"if(_x IS NULL OR _y IS NULL, NULL, {own_cell}) = _cell")
+
+        def tested(rows: DataFrame, strips: DataFrame) -> DataFrame:
+            regions = computed_once(F.expr(f"coalesce(_covering, {_CONTAINING_REGIONS}, array())"))
+            in_strip = in_cell & F.expr("_y >= _south AND _y < _north")
+            return rows.join(strips, in_strip, "left").select(*points.columns, regions.alias(into))
+
+        if self.cell_classes is None:
+            return tested(placed, self.strips)
+        classed = placed.join(self.cell_classes, in_cell, "left")
+        on_border = F.expr("_cell IS NOT NULL AND _covering IS NULL")
+        settled = classed.where(~on_border).select(*points.columns, F.expr("coalesce(_covering, array())").alias(into))
+        unsettled = classed.where(on_border).drop("_cell", "_covering")
+        return settled.union(tested(unsettled, self.strips.where("_covering IS NULL")))
 
     def join(self, points: DataFrame, how: str = "inner", x: str = "start_lng", y: str = "start_lat") -> DataFrame:
         """An ``inner``, ``left`` or ``anti`` join of points with the shapes that strictly contain them."""
@@ -124,19 +149,15 @@ class RegionIndex:
         return pairs.select(*points.columns, "_region.*")
 
 
-def _plausible(degrees: Column) -> Column:
-    return F.when(F.abs(degrees) <= _MAX_DEGREES, degrees)
-
-
-def _cell_key(cell_x: Column, cell_y: Column) -> Column:
-    return F.shiftleft(cell_y, 32) + cell_x
+def _cell_key(cell_x: str, cell_y: str) -> str:
+    return f"shiftleft({cell_y}, 32) + {cell_x}"
 
 
 def _cell_outlines(touched: DataFrame, keys: tuple[str, ...], cells_per_degree: int) -> DataFrame:
     """What each shape leaves in each cell that it borders on or covers."""
 
     def is_exit(x: str, y: str) -> str:
-        return f"floor({y} * {cells_per_degree}) = cell_y AND floor({x} * {cells_per_degree}) > cell_x"
+        return f"{grid_row(y, cells_per_degree)} = cell_y AND {grid_column(x, cells_per_degree)} > cell_x"
 
     border_cells = (
         touched.selectExpr(
@@ -145,7 +166,7 @@ def _cell_outlines(touched: DataFrame, keys: tuple[str, ...], cells_per_degree:
             "cell_x",
             "struct(x1, y1, x2, y2) AS edge",
             f"CASE WHEN {is_exit('x1', 'y1')} THEN y1 WHEN {is_exit('x2', 'y2')} THEN y2 END AS exit",
-            f"int(cell_x = first_cell_x AND floor(y2 * {cells_per_degree}) > cell_y) AS northward",
+            f"int(cell_x = first_cell_x AND {grid_row('y2', cells_per_degree)} > cell_y) AS northward",
         )
         # Every later step works within one row of the grid, so this is the only shuffle.
         .repartition("cell_y")
@@ -193,9 +214,9 @@ def _cut_into_strips(cells: DataFrame, cells_per_degree: int) -> DataFrame:
             f"(cell_y + (strip_no + 1) / n_strips) / {cells_per_degree} AS _north",
         )
         .select(
-            _cell_key(F.col("cell_x"), F.col("cell_y")).alias("_cell"),
-            "_south",
-            "_north",
+            F.expr(_cell_key("cell_x", "cell_y")).alias("_cell"),
+            F.expr(f"if(_south = -{POLE}, double('-inf'), _south) AS _south"),
+            F.expr(f"if(_north = {POLE} + 1 / {cells_per_degree}, double('inf'), _north) AS _north"),
             F.expr("if(n_edges = 0, outlines.region, NULL) AS _covering"),
             F.expr(f"if(n_edges > 0, {within_strip}, NULL) AS _outlines"),
         )

@@ -7,6 +7,7 @@ from blackspot.functions.geometry import ring_sides
 
 # Widens a computed position by more than any rounding error, in degrees.
 ROUNDING_MARGIN = 1e-9
+POLE = 90
 
 
 def outline_edges(shapes: DataFrame, *keys: str) -> DataFrame:
@@ -32,25 +33,33 @@ def outline_edges(shapes: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def edge_cells(edges: DataFrame, cells_per_degree: str) -> DataFrame:
-    """One row per edge and cell that it passes through, on a grid whose fineness is a SQL expression.
+def grid_column(x: str, cells_per_degree: int) -> str:
+    """SQL for the grid's column at a longitude. The outermost cells reach to infinity, so cells are finitely many."""
+    return f"floor(greatest(-180D, least({x}, 180D)) * {cells_per_degree})"
+
+
+def grid_row(y: str, cells_per_degree: int) -> str:
+    """Like :func:`grid_column`, for a latitude."""
+    return f"floor(greatest(-{POLE}D, least({y}, {POLE}D)) * {cells_per_degree})"
+
+
+def edge_cells(edges: DataFrame, cells_per_degree: int) -> DataFrame:
+    """One row per edge and grid cell that it passes through.
 
     Adds ``cell_x``, ``cell_y`` and ``first_cell_x``, the edge's westernmost cell in that row of the grid.
     Each edge is clipped to each row, so a long diagonal costs its length and not its bounding box.
     """
 
-    def cell(degrees: str) -> str:
-        return f"floor({degrees} * {cells_per_degree})"
-
     def x_at(row: str) -> str:
         return f"x1 + (x2 - x1) * (({row}) / {cells_per_degree} - y1) / (y2 - y1)"
 
-    entering = f"if({cell('y1')} < cell_y, {x_at('cell_y')}, x1)"
-    leaving = f"if({cell('y2')} > cell_y, {x_at('cell_y + 1')}, x2)"
+    first_row, last_row = grid_row("y1", cells_per_degree), grid_row("y2", cells_per_degree)
+    entering = f"if({first_row} < cell_y, {x_at('cell_y')}, x1)"
+    leaving = f"if({last_row} > cell_y, {x_at('cell_y + 1')}, x2)"
     west = f"greatest(least({entering}, {leaving}) - {ROUNDING_MARGIN}, least(x1, x2))"
     east = f"least(greatest({entering}, {leaving}) + {ROUNDING_MARGIN}, greatest(x1, x2))"
     return (
-        edges.selectExpr("*", f"explode(sequence({cell('y1')}, {cell('y2')})) AS cell_y")
-        .selectExpr("*", f"{cell(west)} AS first_cell_x")
-        .selectExpr("*", f"explode(sequence(first_cell_x, {cell(east)})) AS cell_x")
+        edges.selectExpr("*", f"explode(sequence({first_row}, {last_row})) AS cell_y")
+        .selectExpr("*", f"{grid_column(west, cells_per_degree)} AS first_cell_x")
+        .selectExpr("*", f"explode(sequence(first_cell_x, {grid_column(east, cells_per_degree)})) AS cell_x")
     )

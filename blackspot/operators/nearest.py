@@ -4,7 +4,9 @@ Borders are cut into stretches of consecutive edges. A stretch's bounding box ru
 points, so exact distances are computed for only a few edges per point.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blackspot.functions.geometry import EDGE_COLUMNS, distance_to_edge, gap, length
@@ -12,12 +14,16 @@ from blackspot.operators.boundaries import county_shapes, state_shapes
 from blackspot.operators.cleaning import each_once
 from blackspot.operators.edges import outline_edges
 from blackspot.operators.regions import POINT_COLUMNS, county_index, county_state_index, with_true_state
-from blackspot.workspace import lookup_side, materialize, spread
+from blackspot.workspace import lookup_side, materialize_measuring
 
 EDGES_PER_STRETCH = 48
 # Distances that differ by less than this are equal.
 TIE_DISTANCE = 1e-9
 
+# A cell of zoom z is 2 ** z times as wide as the finest, whose size is in degrees.
+_CELL_SIZE = 1 / 16
+_ZOOMS = (6, 3, 0)
+_POINTS_PER_TASK = 200_000
 _BOX_BYTES = 160
 _STRETCH_BYTES = f"{_BOX_BYTES} + 48 * size(edges)"
 
@@ -48,44 +54,65 @@ def _edge_distance() -> Column:
     return distance_to_edge(*_start_point(), *map(F.col, EDGE_COLUMNS))
 
 
-def distance_to_named_shape(points: DataFrame, shapes: DataFrame, key: str, cell_size: float = 1 / 16) -> DataFrame:
+def _vertex_distance(x: Column, y: Column, vertex: str) -> Column:
+    return length(x - F.col(f"{vertex}.x1"), y - F.col(f"{vertex}.y1"))
+
+
+def distance_to_named_shape(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """Add to distinct points ``distance_deg`` to the border of the shape that their key names, however far.
 
-    A whole border is searched once per occupied map cell, not per point. That finds a vertex close to the
-    cell, and the few stretches that could be nearer than this vertex to any point in the cell. The
-    distance is null if no shape has the key.
+    A whole border is searched only for the few coarsest map cells. Each finer occupied cell narrows down the stretches
+    that were left for the cell around it, and a point measures those of its finest cell. The distance is null if no
+    shape has the key.
     """
     stretches = lookup_side(_stretches(shapes, key), F.expr(_STRETCH_BYTES))
     cell, stretch = [key, "cell_x", "cell_y"], [key, "ring_no", "stretch_no"]
-    placed = materialize(
-        points.withColumns({name: F.floor(degrees / cell_size) for name, degrees in zip(cell[1:], _start_point())})
-    )
-    centre = [(F.col(name) + 0.5) * cell_size for name in cell[1:]]
-
-    def vertex_distance(x: Column, y: Column) -> Column:
-        return length(x - F.col("vertex_x"), y - F.col("vertex_y"))
-
-    vertices = stretches.selectExpr(key, "edges[0].x1 AS vertex_x", "edges[0].y1 AS vertex_y")
-    shortlists = (
-        placed.select(*cell)
-        .distinct()
-        .join(vertices, key)
-        .groupBy(*cell)
-        .agg(*(F.min_by(name, vertex_distance(*centre)).alias(name) for name in ("vertex_x", "vertex_y")))
-        .join(stretches.drop("edges"), key)
-        # Either distance may differ by half the cell's diagonal for a point that isn't at the centre.
-        .where(_box_distance(*centre) <= vertex_distance(*centre) + 1.5 * cell_size)
+    placed, n_points = materialize_measuring(
+        points.withColumns({name: F.floor(degrees / _CELL_SIZE) for name, degrees in zip(cell[1:], _start_point())}),
+        F.count("*"),
     )
+    occupied = placed.select(*cell).distinct()
+    shortlists = stretches.withColumn("vertex", F.expr("struct(edges[0].x1 AS x1, edges[0].y1 AS y1)")).drop("edges")
+    for coarser, zoom in pairwise((None, *_ZOOMS)):
+        shortlists = _shortlist(_candidates(occupied, shortlists, key, zoom, coarser), key, zoom)
+    n_tasks = max(points.sparkSession.sparkContext.defaultParallelism, n_points // _POINTS_PER_TASK)
+    could_be_nearer = _box_distance(*_start_point()) <= _vertex_distance(*_start_point(), "nearest")
     distances = (
-        spread(placed, *points.columns)
-        .join(lookup_side(shortlists, F.lit(_BOX_BYTES)), cell, "left")
-        .where(F.isnull("ring_no") | (_box_distance(*_start_point()) <= vertex_distance(*_start_point())))
+        placed.repartition(n_tasks, *points.columns)
+        .join(lookup_side(shortlists, F.lit(_BOX_BYTES + 64)), cell, "left")
+        .where(F.isnull("ring_no") | could_be_nearer)
         .join(stretches.select(*stretch, "edges"), stretch, "left")
         .select(*points.columns, F.inline_outer("edges"))
     )
     return distances.groupBy(*points.columns).agg(F.min(_edge_distance()).alias("distance_deg"))
 
 
+def _candidates(occupied: DataFrame, stretches: DataFrame, key: str, zoom: int, coarser: int | None) -> DataFrame:
+    """Each occupied cell of a zoom with the stretches of the coarser cell around it, or with all of its shape."""
+    cells = occupied.select(key, *(F.shiftright(name, zoom).alias(name) for name in ("cell_x", "cell_y"))).distinct()
+    if coarser is None:
+        return cells.join(stretches, key)
+    around = {f"around_{axis}": F.shiftright(f"cell_{axis}", coarser - zoom) for axis in "xy"}
+    inherited = stretches.drop("nearest").withColumnsRenamed({"cell_x": "around_x", "cell_y": "around_y"})
+    return cells.withColumns(around).join(inherited, [key, *around]).drop(*around)
+
+
+def _shortlist(candidates: DataFrame, key: str, zoom: int) -> DataFrame:
+    """Find the ``nearest`` vertex to each cell's centre, and keep the stretches that could beat it anywhere in the cell.
+
+    The places from which a vertex is nearer than all of a box form a convex set, so the cell's corners decide.
+    """
+
+    def at(east: float, north: float) -> tuple[Column, Column]:
+        return (F.col("cell_x") + east) * _CELL_SIZE * 2**zoom, (F.col("cell_y") + north) * _CELL_SIZE * 2**zoom
+
+    nearest = F.min_by("vertex", _vertex_distance(*at(0.5, 0.5), "vertex"))
+    corners = [at(east, north) for east in (0, 1) for north in (0, 1)]
+    lead = F.least(*(_box_distance(*corner) - _vertex_distance(*corner, "nearest") for corner in corners))
+    compared = candidates.withColumn("nearest", nearest.over(Window.partitionBy(key, "cell_x", "cell_y")))
+    return compared.where(lead <= TIE_DISTANCE)
+
+
 def nearest_shape(points: DataFrame, shapes: DataFrame, key: str, reach: float) -> DataFrame:
     """Add to distinct points the key of the shape with the nearest border, and ``distance_deg``.
 

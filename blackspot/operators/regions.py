@@ -82,15 +82,17 @@ def state_risk(cleaned: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
-def labelled_county_tallies(accidents: DataFrame, counties: DataFrame, states: DataFrame) -> DataFrame:
+def labelled_county_tallies(
+    accidents: DataFrame, counties: DataFrame, states: DataFrame, index: RegionIndex | None = None
+) -> DataFrame:
     """Per known state label, its accidents in each county, and whether the county ``is_own``.
 
-    Counties of one state that share a name count as one.
+    Counties of one state that share a name count as one. A :func:`county_index` is built unless it is given.
     """
     names = counties.select(geoid(), "statefp", F.col("name").alias("county"))
     labels = states.selectExpr("stusps AS state", "statefp AS own_statefp")
     return (
-        tally_by_region(accidents, county_index(counties), "state")
+        tally_by_region(accidents, index or county_index(counties), "state")
         .join(names, "geoid")
         .join(labels, "state")
         .groupBy("state", "statefp", "county", F.expr("statefp = own_statefp").alias("is_own"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blackspot.functions.geometry import COORDINATES_TYPE, EDGE_COLUMNS, to_wkt
-from blackspot.operators.edges import edge_cells, outline_edges
+from blackspot.operators.edges import outline_edges
 from blackspot.workspace import materialize, spread
 
 _PROPERTIES = ("statefp", "countyfp", "stusps", "name")
@@ -38,12 +38,13 @@ _TOUCHING = 1e-13
 def parse_features(features: DataFrame) -> DataFrame:
     """Decode a release, and name in ``defect`` what keeps a feature from being used; null if nothing does."""
     text = F.col("feature_json")
-    # Spark's parser stops after the first value, so a marker behind the text shows that nothing trails it.
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
+    # Spark's parser stops after the first value. Only a lone value reads well both inside an object and in an array.
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')), "end boolean", _STRICT_JSON)
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     decoded = spread(features, "feature_id").select(
         "feature_id",
         "layer",
-        F.from_json(enclosed, "end boolean", _STRICT_JSON)["end"].isNotNull().alias("well_formed"),
+        (in_object["end"].isNotNull() & in_array.eqNullSafe(1)).alias("well_formed"),
         F.from_json(text, _FEATURE_TYPE, _STRICT_JSON).alias("feature"),
     )
     kind, nested = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
@@ -81,22 +82,30 @@ def validity(parsed: DataFrame) -> DataFrame:
 
 
 def self_crossing(shapes: DataFrame, key: str) -> DataFrame:
-    """The keys of the shapes in which two edges cross at a point interior to both.
+    """The keys of the shapes in which two edges cross at a point interior to both."""
+    return nearby_edge_pairs(shapes, key).where(_straddles("a", "b") & _straddles("b", "a")).select(key).distinct()
 
-    Each shape gets a grid as fine as its mean edge is long, and only edges in one cell are compared.
+
+def nearby_edge_pairs(shapes: DataFrame, key: str) -> DataFrame:
+    """Pairs of edges ``a``, ``b`` of one shape, among them all that cross.
+
+    Edges are classed by length, and each class has a grid whose cells are just larger than its edges. Two edges meet in
+    the grid of the longer. So short edges never meet one another in the wide cells that a far vertex makes.
     """
-    edges = outline_edges(shapes, key)
-    grids = edges.groupBy(key).agg(F.expr("1 / greatest(avg(abs(x2 - x1) + y2 - y1), 1e-7) AS cells_per_degree"))
-    cells = edge_cells(edges.join(grids, key), "cells_per_degree").select(
-        key, "cell_x", "cell_y", F.struct("ring_no", "edge_no").alias("place"), *EDGE_COLUMNS
-    )
-    return (
-        cells.alias("a")
-        .join(cells.alias("b"), [key, "cell_x", "cell_y"])
-        .where(F.expr("a.place < b.place") & _straddles("a", "b") & _straddles("b", "a"))
-        .select(key)
-        .distinct()
-    )
+    edges = outline_edges(shapes, key).withColumn("own_grid", F.expr("ceil(log(4, greatest(abs(x2 - x1), y2 - y1)))"))
+    grids = edges.groupBy(key).agg(F.collect_set("own_grid").alias("grids"))
+    coarser = edges.join(grids, key).withColumn("grid", F.expr("explode(filter(grids, grid -> grid >= own_grid))"))
+
+    def in_cells(rows: DataFrame, name: str) -> DataFrame:
+        def cells(low: str, high: str) -> Column:
+            return F.expr(f"explode(sequence(floor({low} / pow(4, grid)), floor({high} / pow(4, grid))))")
+
+        placed = rows.withColumn("cell_x", cells("least(x1, x2)", "greatest(x1, x2)"))
+        edge = F.struct(F.struct("own_grid", "ring_no", "edge_no").alias("place"), *EDGE_COLUMNS)
+        return placed.select(key, "grid", "cell_x", cells("y1", "y2").alias("cell_y"), edge.alias(name))
+
+    shorter, longer = in_cells(coarser, "a"), in_cells(edges.withColumn("grid", F.col("own_grid")), "b")
+    return shorter.join(longer, [key, "grid", "cell_x", "cell_y"]).where("a.place < b.place")
 
 
 def _straddles(edge: str, line: str) -> Column:

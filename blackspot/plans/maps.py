@@ -7,28 +7,34 @@ from blackspot.functions.simplify import DISPLAY_TOLERANCE
 from blackspot.operators import choropleth
 from blackspot.operators.boundaries import county_directory, county_shapes
 from blackspot.operators.releases import mark_repeated_codes, parse_features, usable_boundaries
+from blackspot.plans.indexes import store_indexes
 from blackspot.plans.reports import read_county_report
 from blackspot.plans.result import JobResult, finished
 from blackspot.sources.geojson import read_geojson
 from blackspot.sources.reports import write_csv_report, write_lines, write_table
-from blackspot.sources.shapefiles import read_shapefiles
+from blackspot.sources.shapefiles import read_shapefiles, shapefile_features
 from blackspot.sources.tables import read_counties, read_states, table_path
 from blackspot.workspace import materialize, run_together
 
 _CODE_COLUMNS = {"state": "stusps", "county": "countyfp"}
 
 
-def load_boundaries(spark: SparkSession, release_path: str, boundary_dir: str, kind: str = "shapefile") -> JobResult:
-    """Load a boundary release of the kind shapefile, geojson, geojson-lines or table, one feature per code."""
+def load_boundaries(spark: SparkSession, release_path: str, boundary_dir: str, kind: str = "geojson") -> JobResult:
+    """Load a boundary release of the kind geojson, geojson-lines, shapefile or table, and index its counties.
+
+    One feature is kept per code.
+    """
     readers = {
-        "shapefile": lambda: read_shapefiles(spark, release_path),
+        "shapefile": lambda: shapefile_features(read_shapefiles(spark, release_path)),
         "geojson": lambda: read_geojson(spark, release_path, one_per_line=False),
         "geojson-lines": lambda: read_geojson(spark, release_path),
         "table": lambda: spark.read.parquet(release_path),
     }
     if kind not in readers:
         raise ValueError(f"kind must be one of {', '.join(readers)}")
-    return ingest_boundaries(readers[kind](), boundary_dir, one_per_code=True)
+    loaded = ingest_boundaries(readers[kind](), boundary_dir, one_per_code=True)
+    store_indexes(spark, boundary_dir)
+    return loaded
 
 
 def ingest_boundaries(features: DataFrame, boundary_dir: str, one_per_code: bool = False) -> JobResult:

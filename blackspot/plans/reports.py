@@ -9,6 +9,7 @@ from blackspot.operators import regions
 from blackspot.operators.boundaries import county_directory
 from blackspot.operators.factors import flag_contrast
 from blackspot.operators.risk import REPORT_DIMENSIONS, risk_by_each
+from blackspot.plans import indexes
 from blackspot.plans.result import JobResult, finished
 from blackspot.sources.layers import read_layer
 from blackspot.sources.reports import read_csv_report, write_csv_report
@@ -59,7 +60,7 @@ def read_county_report(spark: SparkSession, report_dir: str) -> DataFrame:
 def county_report(spark: SparkSession, features_path: str, boundary_dir: str, report_dir: str) -> JobResult:
     """Report risk per county, and the accidents whose state label disagrees with their coordinates."""
     counties, states = read_counties(spark, boundary_dir), read_states(spark, boundary_dir)
-    index = regions.county_state_index(counties, states)
+    index = indexes.county_state_index(spark, boundary_dir)
     tallies = materialize(regions.tally_by_region(read_layer(spark, features_path), index, "state"))
 
     report = regions.county_risk(tallies, county_directory(counties, states))
@@ -79,7 +80,8 @@ def state_report(
     """Report the counties of one state straight from the typed layer, reading only that state's rows."""
     accidents = read_layer(spark, typed_path).where(F.col("state") == state)
     chosen = read_states(spark, boundary_dir).where(F.col("stusps") == state)
-    tallies = materialize(regions.labelled_county_tallies(accidents, read_counties(spark, boundary_dir), chosen))
+    counties, index = read_counties(spark, boundary_dir), indexes.county_index(spark, boundary_dir)
+    tallies = materialize(regions.labelled_county_tallies(accidents, counties, chosen, index))
 
     report = regions.own_county_risk(tallies).drop("state")
     busiest, elsewhere, _ = run_together(

@@ -7,6 +7,7 @@ from blackspot.operators.containment import RegionIndex
 from blackspot.plans import maps
 from blackspot.queries import sql_parts as sql
 from blackspot.queries.inputs import valid_rows
+from blackspot.sources.shapefiles import shapefile_features
 from blackspot.sources.tables import read_counties, read_states, read_table
 from blackspot.workspace import new_folder
 
@@ -126,3 +127,9 @@ def county_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTY_ADJACENCY_SQL = f"FROM {sql.ADJACENCY}"
+
+
+def shapefile_reprojection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable records of the boundary shapefiles, each moved from its file's datum to WGS 84."""
+    release = shapefile_features(read_table(spark, data_dir, "boundary_shapefiles"))
+    return maps.ingest_boundaries(release, new_folder(spark, "boundaries")).table

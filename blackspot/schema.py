@@ -1,6 +1,7 @@
 """Column names and types of the accident tables and the layers derived from them."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -37,6 +38,11 @@ MEASURE_COLUMNS = (
     "humidity_pct", "pressure_in", "visibility_mi", "wind_speed_mph", "precipitation_in",
 )
 
+# The weather readings that reports and models use.
+WEATHER_MEASURES = (
+    "temperature_f", "humidity_pct", "pressure_in", "visibility_mi", "wind_speed_mph", "precipitation_in",
+)
+
 # The feature layer that reports and models read, in stored order.
 FEATURE_COLUMNS = (
     "id", "severity", "high_risk",
@@ -89,3 +95,6 @@ COUNTY_SCHEMA = _schema(statefp=_TEXT, countyfp=_TEXT, name=_TEXT, wkt=_TEXT)
 
 # A raw boundary release: one GeoJSON Feature per row, of the layer "state" or "county".
 RELEASE_SCHEMA = _schema(feature_id=LongType(), layer=_TEXT, feature_json=_TEXT)
+
+# Boundary shapefiles, one per row, with the whole content of each of their files.
+SHAPEFILE_SCHEMA = _schema(shapefile_id=LongType(), shp=BinaryType(), shx=BinaryType(), dbf=BinaryType(), prj=_TEXT)

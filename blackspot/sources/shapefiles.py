@@ -1,123 +1,166 @@
-"""Polygon shapefiles as a raw boundary release.
+"""Polygon shapefiles as a raw boundary release, decoded by Spark's own expressions.
 
-A shapefile can't be split, so one task cuts each into records. The records are then spread over the
-cluster to be decoded and moved to WGS 84.
+The ``.shx`` index tells where each record lies, so a file is sliced where it is read. Its records are then spread over
+the cluster to be decoded and moved to WGS 84. The format itself limits a file to 2 GB.
 """
 
-import struct
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackspot.functions.datum import datum_of, to_wgs84
-from blackspot.functions.geometry import COORDINATES_TYPE, map_positions, to_geojson_feature, to_geojson_geometry
+from blackspot.functions.binary import big_endian, decoded_text, little_endian, little_endian_double
+from blackspot.functions.datum import Datum, datum_of, to_wgs84
+from blackspot.functions.geometry import map_positions, ring_sides, to_geojson_feature, to_geojson_geometry
+from blackspot.functions.reshape import bound, computed_once, counting_up
 from blackspot.workspace import spread
 
-# Tasks get this module's helpers with their work, so executors needn't have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ATTRIBUTES = ("STATEFP", "COUNTYFP", "STUSPS", "NAME")
 
 # The shape types Polygon, PolygonZ and PolygonM, which begin alike.
 _POLYGON_TYPES = (5, 15, 25)
 _FILE_HEADER_BYTES = 100
+_RECORD_BITS = 28
 
 
 def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The features of all shapefiles under a folder as ``feature_id``, ``layer`` and GeoJSON ``feature_json``.
-
-    A feature with a ``COUNTYFP`` is a county and any other a state. All files must be in one datum.
-    """
+    """The shapefiles under a folder, one per row: ``shapefile_id`` and the contents ``shp``, ``shx``, ``dbf``, ``prj``."""
 
     def parts(extension: str) -> DataFrame:
         found = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=f"*.{extension}")
         return found.load(folder).selectExpr("left(path, length(path) - 4) AS stem", f"content AS {extension}")
 
-    unpaired = parts("shp").join(parts("dbf").join(parts("prj"), "stem"), "stem", "anti").select("stem").first()
-    if unpaired:
-        raise ValueError(f"{unpaired.stem}.shp lacks its .dbf or .prj file")
-    datums = {datum_of(text) for (text,) in parts("prj").selectExpr("string(prj)").distinct().toLocalIterator()}
-    if len(datums) != 1:
-        raise ValueError(f"expected shapefiles in one datum under {folder}, found {len(datums)} datums")
-    (datum,) = datums
-
-    attributes = ", ".join(f"{name} string" for name in ATTRIBUTES)
-    records = (
-        parts("shp")
-        .join(parts("dbf"), "stem")
-        .mapInPandas(_cut_into_records, f"stem string, record_no int, shape binary, {attributes}")
-        # Ids follow the order of a file's records, so that of two with one code the first counts.
-        .withColumn("feature_id", F.shiftleft(F.xxhash64("stem"), 24) + F.col("record_no"))
-    )
-    polygons = F.pandas_udf(lambda shapes: shapes.map(_polygons), COORDINATES_TYPE)
-    geometry = to_geojson_geometry(F.col("coordinates"), F.size("coordinates") != 1)
+    companions = parts("shx").join(parts("dbf"), "stem").join(parts("prj"), "stem")
+    if unpaired := parts("shp").join(companions, "stem", "anti").select("stem").first():
+        raise ValueError(f"{unpaired.stem}.shp lacks its .shx, .dbf or .prj file")
+    if parts("shp").select("stem").isEmpty():
+        raise ValueError(f"there is no shapefile under {folder}")
+    whole = parts("shp").join(companions, "stem")
+    return whole.selectExpr("xxhash64(stem) AS shapefile_id", "shp", "shx", "dbf", "string(prj) AS prj")
+
+
+def shapefile_features(shapefiles: DataFrame) -> DataFrame:
+    """Each record that isn't marked as deleted, as ``feature_id``, ``layer`` and GeoJSON ``feature_json`` in WGS 84.
+
+    Every file is moved from its own datum. One with the field ``COUNTYFP`` holds counties, and any other states. Ids
+    follow the order of a file's records, so that of two with one code the first counts.
+    """
+    datums = {text: datum_of(text) for (text,) in shapefiles.select("prj").distinct().toLocalIterator()}
+    moved = F.col("coordinates")
+    for text, datum in datums.items():
+        moved = F.when(F.col("prj") == text, _moved(F.col("coordinates"), datum)).otherwise(moved)
     return (
-        spread(records, "feature_id")
-        .withColumn("coordinates", map_positions(polygons("shape"), lambda position: to_wgs84(position, datum)))
+        spread(_records(shapefiles), "feature_id")
+        .withColumns({name: _attribute(F.col("row"), F.col("fields")[name]) for name in ATTRIBUTES})
+        .withColumn("rings", computed_once(_rings(F.col("shape"))))
+        .withColumn("coordinates", computed_once(_polygons(F.col("rings"))))
+        .withColumn("coordinates", computed_once(moved))
         .select(
             "feature_id",
-            F.expr("if(COUNTYFP IS NULL, 'state', 'county') AS layer"),
-            to_geojson_feature(geometry, *ATTRIBUTES).alias("feature_json"),
+            F.expr("if(map_contains_key(fields, 'COUNTYFP'), 'county', 'state') AS layer"),
+            to_geojson_feature(
+                to_geojson_geometry(F.col("coordinates"), F.size("coordinates") != 1), *ATTRIBUTES
+            ).alias("feature_json"),
         )
     )
 
 
-def _cut_into_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for stem, shp, dbf in batch.itertuples(index=False):
-            pairs = enumerate(zip(_shape_records(shp), _attribute_records(dbf), strict=True))
-            rows = [(stem, number, shape, *map(fields.get, ATTRIBUTES)) for number, (shape, fields) in pairs if fields]
-            yield pd.DataFrame(rows, columns=["stem", "record_no", "shape", *ATTRIBUTES])
-
-
-def _shape_records(shp: bytes) -> Iterator[bytes]:
-    start = _FILE_HEADER_BYTES
-    while start < len(shp):
-        _, n_words = struct.unpack_from(">ii", shp, start)
-        yield shp[start + 8 : start + 8 + 2 * n_words]
-        start += 8 + 2 * n_words
-
-
-def _attribute_records(dbf: bytes) -> Iterator[dict[str, str | None]]:
-    """The text fields of each record of a dBASE table; none for a record that is marked as deleted."""
-    n_records, header_size = struct.unpack_from("<4xIH", dbf)
-    descriptors = struct.iter_unpack("<11s5xB15x", dbf[32 : 32 * ((header_size - 1) // 32)])
-    fields = {name.partition(b"\0")[0].decode(): f"S{width}" for name, width in descriptors}
-    for mark, *values in np.frombuffer(dbf, [("*", "S1"), *fields.items()], n_records, header_size).tolist():
-        yield {} if mark == b"*" else {name: _decoded(value).strip() or None for name, value in zip(fields, values)}
-
-
-def _decoded(text: bytes) -> str:
-    try:
-        return text.decode()
-    except UnicodeDecodeError:
-        return text.decode("latin-1")
-
-
-def _polygons(shape: bytes) -> list:
-    """A record's rings as polygons. Outer rings run clockwise; a hole belongs to the smallest one around it."""
-    if struct.unpack_from("<i", shape)[0] not in _POLYGON_TYPES:
-        return []
-    n_rings, n_points = struct.unpack_from("<36xii", shape)
-    points = np.frombuffer(shape, "<f8", 2 * n_points, 44 + 4 * n_rings).reshape(-1, 2)
-    rings = np.split(points, np.frombuffer(shape, "<i4", n_rings, 44)[1:])
-    areas = [np.diff(ring[:, 0]) @ (ring[1:, 1] + ring[:-1, 1]) for ring in rings]
-    polygons = {number: [ring.tolist()] for number, ring in enumerate(rings) if areas[number] > 0}
-    outer = sorted(polygons, key=areas.__getitem__)
-    for number, ring in enumerate(rings):
-        if areas[number] <= 0:
-            owner = next((other for other in outer if _encloses(rings[other], ring[:2].mean(axis=0))), number)
-            polygons.setdefault(owner, []).append(ring.tolist())
-    return list(polygons.values())
-
-
-def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
-    x, y = (ring - point).T
-    crossing = (y[:-1] > 0) != (y[1:] > 0)
-    to_the_east = (x[:-1] * y[1:] > x[1:] * y[:-1]) == (y[1:] > 0)
-    return bool(np.count_nonzero(crossing & to_the_east) % 2)
+def _moved(coordinates: Column, datum: Datum) -> Column:
+    return map_positions(coordinates, lambda position: to_wgs84(position, datum))
+
+
+def _records(shapefiles: DataFrame) -> DataFrame:
+    """Each record's ``shape`` and dBASE ``row`` as bytes, with its file's ``fields`` and ``prj``."""
+
+    def sliced(shp: Column, shx: Column, dbf: Column) -> Column:
+        header_size, row_size = little_endian(dbf, 8, 2), little_endian(dbf, 10, 2)
+
+        def record(number: Column) -> Column:
+            start, size = (2 * big_endian(shx, _FILE_HEADER_BYTES + 8 * number + at, 4) for at in (0, 4))
+            row = dbf.substr(header_size + number * row_size + 1, row_size)
+            return F.struct(shp.substr(start + 9, size).alias("shape"), row.alias("row"))
+
+        return F.transform(counting_up(little_endian(dbf, 4, 4)), record)
+
+    records = bound(F.col("shp"), F.col("shx"), F.col("dbf"), into=sliced)
+    return (
+        shapefiles.withColumn("fields", _fields(F.col("dbf").substr(F.lit(1), little_endian(F.col("dbf"), 8, 2))))
+        .select("shapefile_id", "prj", "fields", F.posexplode(records).alias("record_no", "record"))
+        .withColumn("feature_id", F.shiftleft("shapefile_id", _RECORD_BITS) + F.col("record_no"))
+        .select("feature_id", "prj", "fields", "record.*")
+        .where(F.substring("row", 1, 1) != F.lit(b"*"))
+    )
+
+
+def _fields(header: Column) -> Column:
+    """A dBASE header as a map from each field's name to its ``start`` and ``width`` in a row."""
+
+    def described(header: Column) -> Column:
+        def width(number: Column) -> Column:
+            return little_endian(header, 32 * number + 48, 1)
+
+        def entry(number: Column) -> Column:
+            name = F.upper(F.substring_index(decoded_text(header.substr(32 * number + 33, F.lit(11))), "\0", 1))
+            start = F.aggregate(counting_up(number), F.lit(2).cast("bigint"), lambda at, other: at + width(other))
+            return F.struct(name, F.struct(start.alias("start"), width(number).alias("width")))
+
+        return F.map_from_entries(F.transform(counting_up(F.floor((F.length(header) - 33) / 32)), entry))
+
+    return bound(header, into=described)
+
+
+def _attribute(row: Column, field: Column) -> Column:
+    return F.nullif(F.btrim(decoded_text(row.substr(field["start"], field["width"])), F.lit(" \0")), F.lit(""))
+
+
+def _rings(shape: Column) -> Column:
+    """The rings of a polygon record; none for any other shape."""
+
+    def decoded(shape: Column, n_rings: Column, n_points: Column) -> Column:
+        def first_point(ring_no: Column) -> Column:
+            return F.when(ring_no < n_rings, little_endian(shape, 44 + 4 * ring_no, 4)).otherwise(n_points)
+
+        def position(point_no: Column) -> Column:
+            return F.array(*(little_endian_double(shape, 44 + 4 * n_rings + 16 * point_no + at) for at in (0, 8)))
+
+        def ring(ring_no: Column) -> Column:
+            return F.transform(F.sequence(first_point(ring_no), first_point(ring_no + 1) - 1), position)
+
+        return F.transform(counting_up(n_rings), ring)
+
+    n_rings = F.when(little_endian(shape, 0, 4).isin(*_POLYGON_TYPES), little_endian(shape, 36, 4)).otherwise(0)
+    return bound(shape, n_rings, little_endian(shape, 40, 4), into=decoded)
+
+
+def _polygons(rings: Column) -> Column:
+    """Rings as polygons. Outer rings run clockwise; a hole belongs to the smallest one around it, or stands alone."""
+
+    def measured(ring: Column, ring_no: Column) -> Column:
+        def with_trapezoid(area: Column, side: Column) -> Column:
+            return area + (side["head"][0] - side["tail"][0]) * (side["head"][1] + side["tail"][1])
+
+        area = F.aggregate(ring_sides(ring), F.lit(0.0), with_trapezoid)
+        return F.struct(area.alias("area"), ring_no.alias("number"), ring.alias("ring"))
+
+    def grouped(parts: Column) -> Column:
+        def owner(part: Column) -> Column:
+            x, y = ((part["ring"][0][axis] + F.get(part["ring"], 1)[axis]) / 2 for axis in (0, 1))
+            around = F.filter(parts, lambda other: (other["area"] > 0) & _encloses(other["ring"], x, y))
+            return F.coalesce(F.when(part["area"] <= 0, F.array_min(around)["number"]), part["number"])
+
+        def assembled(owners: Column) -> Column:
+            def polygon(outer: Column) -> Column:
+                own = F.filter(parts, lambda part, at: (owners[at] == outer["number"]) & (at != outer["number"]))
+                return F.array_prepend(own["ring"], outer["ring"])
+
+            return F.transform(F.filter(parts, lambda _, at: owners[at] == at), polygon)
+
+        return bound(F.transform(parts, owner), into=assembled)
+
+    return bound(F.transform(rings, measured), into=grouped)
+
+
+def _encloses(ring: Column, x: Column, y: Column) -> Column:
+    def crosses_eastward_ray(side: Column) -> Column:
+        x1, y1, x2, y2 = side["tail"][0] - x, side["tail"][1] - y, side["head"][0] - x, side["head"][1] - y
+        return ((y1 > 0) != (y2 > 0)) & ((x1 * y2 > x2 * y1) == (y2 > 0))
+
+    return F.size(F.filter(ring_sides(ring), crosses_eastward_ray)) % 2 == 1

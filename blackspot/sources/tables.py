@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "state_boundaries": schema.STATE_SCHEMA,
     "county_boundaries": schema.COUNTY_SCHEMA,
     "boundary_features": schema.RELEASE_SCHEMA,
+    "boundary_shapefiles": schema.SHAPEFILE_SCHEMA,
 }
 
 

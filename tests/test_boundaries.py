@@ -2,18 +2,24 @@
 
 import json
 import math
+import re
 import struct
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blackspot.functions.binary import little_endian_double
 from blackspot.functions.datum import DATUMS, WGS84, Datum, datum_of, to_wgs84
+from blackspot.functions.geometry import COORDINATES_TYPE
+from blackspot.operators.containment import RegionIndex
 from blackspot.operators.regions import county_index
-from blackspot.operators.releases import parse_features, validity
+from blackspot.operators.releases import nearby_edge_pairs, parse_features, validity
+from blackspot.plans import indexes
 from blackspot.plans.maps import ingest_boundaries, load_boundaries
+from blackspot.queries.boundaries import shapefile_reprojection
 from blackspot.schema import RELEASE_SCHEMA
-from blackspot.sources.tables import read_counties, read_states
+from blackspot.sources.tables import read_counties, read_states, read_table
 from tests.building import feature, frame, square, write_rows
 from tests.comparing import assert_same_rows
 
@@ -36,6 +42,7 @@ def test_first_defect_of_each_feature(spark):
             for text in (sound[:-1], sound + "x", sound + "}", sound + sound, sound.replace('"', "'"), "", " ")
         ),
         (feature([square(math.nan, 0)]), "bad_json"),
+        *((sound + trailing, "bad_json") for trailing in (',"x":1', ',"end":true}', "]", ",1")),
         *(
             (text, "missing_code")
             for text in ("null", "[1, 2]", "{}", '{"properties": 5}', feature(SQUARE, STATEFP=None))
@@ -105,12 +112,13 @@ def test_geojson_files(spark, tmp_path, kind):
 
 def write_shapefile(stem, records: list[tuple[bytes, list]]) -> None:
     """Records are a dBASE row (deletion mark, then fields of 2, 3 and 8 bytes) and a list of rings."""
-    shapes = b""
+    shapes = index = b""
     for number, (_, rings) in enumerate(records, 1):
         points = [value for ring in rings for position in ring for value in position]
         starts = np.cumsum([0, *map(len, rings)])[:-1]
         content = struct.pack(f"<i32xii{len(rings)}i{len(points)}d", 5, len(rings), len(points) // 2, *starts, *points)
         content = content if rings else struct.pack("<i", 0)
+        index += struct.pack(">ii", 50 + len(shapes) // 2, len(content) // 2)
         shapes += struct.pack(">ii", number, len(content) // 2) + content
     fields = b"".join(
         struct.pack("<11sc4xB15x", name, b"C", width)
@@ -120,6 +128,7 @@ def write_shapefile(stem, records: list[tuple[bytes, list]]) -> None:
         "<B3xIHH20x", 3, len(records), 129, 14
     ) + fields + b"\r" + b"".join(row.ljust(14) for row, _ in records)
     stem.with_suffix(".shp").write_bytes(struct.pack(">i96x", 9994) + shapes)
+    stem.with_suffix(".shx").write_bytes(struct.pack(">i96x", 9994) + index)
     stem.with_suffix(".dbf").write_bytes(table)
 
 
@@ -133,10 +142,10 @@ def test_shapefile_rings_become_polygons_with_their_own_holes(spark, tmp_path):
     ]
     write_shapefile(tmp_path / "counties", records)
     with pytest.raises(ValueError, match="lacks its"):
-        load_boundaries(spark, str(tmp_path), str(tmp_path / "boundaries"))
+        load_boundaries(spark, str(tmp_path), str(tmp_path / "boundaries"), "shapefile")
 
     (tmp_path / "counties.prj").write_text(NAD83)
-    loaded, figures = load_boundaries(spark, str(tmp_path), str(tmp_path / "boundaries"))
+    loaded, figures = load_boundaries(spark, str(tmp_path), str(tmp_path / "boundaries"), "shapefile")
     nested = (
         "MULTIPOLYGON (((0 0, 0 9, 9 9, 9 0, 0 0), (1 1, 8 1, 8 8, 1 8, 1 1)), "
         "((2 2, 2 7, 7 7, 7 2, 2 2), (3 3, 4 3, 4 4, 3 4, 3 3)))"
@@ -164,16 +173,59 @@ def through_earth_centre(lng: float, lat: float, datum: Datum) -> list[float]:
 
 
 @pytest.mark.parametrize("name", DATUMS)
-def test_datum_shift_is_within_a_few_decimetres(spark, name):
+def test_datum_shift_is_within_a_millimetre(spark, name):
     places = [[-122.4, 37.8], [-98.5, 39.2], [-66.1, 18.4], [-150.0, 70.0]]
     moved = frame(
         spark, [(place,) for place in places], "position array<double>"
     ).select(to_wgs84(F.col("position"), DATUMS[name]))
     for place, (found,) in zip(places, moved.collect()):
-        assert found == pytest.approx(through_earth_centre(*place, DATUMS[name]), abs=3e-6)
+        assert found == pytest.approx(through_earth_centre(*place, DATUMS[name]), abs=1e-9)
 
 
 def test_projected_coordinates_are_refused():
     assert datum_of(NAD83) is DATUMS["North_American_1983"]
     with pytest.raises(ValueError, match="must be degrees"):
         datum_of(f'PROJCS["Albers",{NAD83}]')
+
+
+def test_doubles_are_decoded_exactly(spark):
+    values = [0.0, -99.123456789, math.pi, 5e-324, -2.2e-308, 1.7976931348623157e308, -1.0]
+    stored = frame(spark, [(struct.pack("<3xd", value),) for value in values], "data binary")
+    assert [value for (value,) in stored.select(little_endian_double(F.col("data"), 3)).collect()] == values
+
+
+def test_every_position_of_every_shapefile_is_moved_from_its_own_datum(spark, sample_dir):
+    expected = []
+    for file in read_table(spark, sample_dir, "boundary_shapefiles").orderBy("shapefile_id").collect():
+        (n_records, header_size, row_size), start = struct.unpack_from("<4xIHH", file.dbf), 100
+        for number in range(n_records):
+            content = file.shp[start + 8 : start + 8 + 2 * struct.unpack_from(">4xi", file.shp, start)[0]]
+            start += 8 + len(content)
+            if content[0] and file.dbf[header_size + number * row_size] != ord("*"):
+                points = np.frombuffer(content, "<f8", offset=44 + 4 * struct.unpack_from("<36xi", content)[0])
+                expected.append([through_earth_centre(*point, datum_of(file.prj)) for point in points.reshape(-1, 2)])
+    found = shapefile_reprojection(spark, sample_dir).orderBy("feature_id").collect()
+    for row, points in zip(found, expected, strict=True):
+        moved = np.array(re.findall(r"[-\d.]+", row.wkt), float).reshape(-1, 2)
+        assert np.abs(np.sort(moved, axis=0) - np.sort(points, axis=0)).max() < 6e-7
+
+
+def test_a_far_vertex_leaves_few_pairs_of_edges_to_compare(spark):
+    ring = [[math.cos(step * math.pi / 2500), math.sin(step * math.pi / 2500)] for step in range(5000)]
+    ring[0] = [40_000.0, 0.0]
+    shapes = frame(spark, [(1, [[ring + ring[:1]]])], f"shape int, coordinates {COORDINATES_TYPE}")
+    assert nearby_edge_pairs(shapes, "shape").count() < 10 * len(ring)
+
+
+def test_jobs_use_the_stored_index_while_it_matches_the_boundaries(spark, tmp_path, monkeypatch):
+    def release(ring: list) -> list[tuple]:
+        return [(1, "county", feature([ring])), (2, "state", feature([ring], STUSPS="SC"))]
+
+    raw_path = write_rows(tmp_path / "raw.parquet", release(square(0, 0)), "boundary_features")
+    load_boundaries(spark, raw_path, str(tmp_path), "table")
+    points = frame(spark, [(0.5, 0.5), (5.5, 0.5)], "start_lng double, start_lat double")
+    with monkeypatch.context() as patched:
+        patched.setattr(RegionIndex, "build", lambda *_: pytest.fail("built again"))
+        assert_same_rows(indexes.county_state_index(spark, str(tmp_path)).join(points), [(0.5, 0.5, "01001", "SC")])
+    ingest_boundaries(frame(spark, release(square(5, 0)), RELEASE_SCHEMA), str(tmp_path))
+    assert_same_rows(indexes.county_index(spark, str(tmp_path)).join(points), [(5.5, 0.5, "01001")])

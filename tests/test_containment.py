@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from blackspot.functions.geometry import COORDINATES_TYPE
 from blackspot.operators.containment import RegionIndex
 from blackspot.operators.regions import county_index
+from blackspot.queries.boundaries import boundary_release_impact
 from blackspot.schema import COUNTY_SCHEMA
 from blackspot.workspace import BROADCAST_LIMIT_SETTING
-from tests.building import COUNTIES, frame, square
+from tests.building import COUNTIES, accident, feature, frame, square, write_data_dir
 from tests.comparing import assert_same_rows, physical_plan
 
 POINT = "start_lng double, start_lat double"
@@ -112,9 +113,33 @@ def test_grid_must_be_exact(spark):
         index_of(spark, [[square(0, 0)]], cells_per_degree=10)
 
 
-def test_a_shape_in_metres_is_refused(spark):
-    with pytest.raises(Exception, match="must be degrees"):
-        index_of(spark, [[square(500_000, 4_000_000, 90_000)]])
+def test_shapes_and_points_far_off_the_globe(spark):
+    sliver = [(170, 80), (900, 300), (175, 500), (170, 80)]
+    shapes = [[square(500_000, 4_000_000, 90_000)], [square(800, 10)], [sliver], [square(-1e9, -1e9, 1e9 - 89.5)]]
+    points = [(550_000.0, 4_050_000.0), (550_000.0, 4_150_000.0), (800.5, 10.5), (799.5, 10.5), (800.0, 10.5)]
+    points += [(float(x), float(y)) for x in (-2e9, -200, -90, 172, 180, 181, 400) for y in (-1e8, -90, 82, 90, 91, 250)]
+    assert_matches_definition(spark, shapes, points)
+
+
+def test_a_release_with_features_off_the_globe_has_its_exact_impact(spark, tmp_path):
+    outlines = [square(-99.5, 30.5), square(800, 30), square(500_000, 4_000_000, 90_000)]
+    release = [(n, "county", feature([ring], COUNTYFP=f"10{n}")) for n, ring in enumerate(outlines)]
+    accidents = [accident(1), accident(2, severity=4), accident(3, start_lng=-99.9)]
+    impact = boundary_release_impact(spark, write_data_dir(tmp_path, accidents=accidents, boundary_features=release))
+    assert_same_rows(impact, [("01001", "01100", 2, 1), ("01001", None, 1, 0)])
+
+
+def test_beyond_the_broadcast_limit_only_points_in_border_cells_are_shuffled(spark, settings):
+    settings({BROADCAST_LIMIT_SETTING: 200_000})
+    ring = [(2 * math.cos(step * math.pi / 2500), 2 * math.sin(step * math.pi / 2500)) for step in range(5000)]
+    chance, rings = random.Random(8), [ring + ring[:1]]
+    points = [(chance.uniform(-2.2, 2.2), chance.uniform(-2.2, 2.2)) for _ in range(400)] + ring[::500]
+    located = index_of(spark, [rings]).join(frame(spark, [*points, (None, 1.0)], POINT), "left")
+    expected = [(*point, 0 if strictly_contains(rings, point) else None) for point in points]
+    assert_same_rows(located, [*expected, (None, 1.0, None)])
+    plan = physical_plan(located).partition("Initial Plan")[0].splitlines()
+    (shuffle,) = (number for number, line in enumerate(plan) if "hashpartitioning" in line and "_x" in line)
+    assert "isnull(_covering" in "".join(plan[shuffle:]) and "BroadcastHashJoin" in "".join(plan[shuffle : shuffle + 4])
 
 
 def test_a_saved_index_locates_alike(spark, counties, tmp_path):

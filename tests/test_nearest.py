@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from blackspot.functions.geometry import COORDINATES_TYPE
+from blackspot.operators import nearest
 from blackspot.operators.nearest import distance_to_named_shape, nearest_shape
 from blackspot.workspace import BROADCAST_LIMIT_SETTING
 from tests.building import frame, square
@@ -57,3 +58,17 @@ def test_nearest_shape_within_reach(spark, shapes):
         expected.append((*point, name, distance) if distance <= 0.1 else (*point, None, None))
     points = frame(spark, scattered_points(), "start_lng double, start_lat double")
     assert_same_rows(nearest_shape(points, shapes, "name", reach=0.1), expected)
+
+
+def test_points_all_over_the_map_meet_few_stretches_each(spark, monkeypatch):
+    n_pairs, shortlist = [], nearest._shortlist
+    monkeypatch.setattr(nearest, "_shortlist", lambda *given: n_pairs.append(given[0].count()) or shortlist(*given))
+    chance, n_stretches = random.Random(2), 500
+    outline = frame(
+        spark,
+        [("ragged", [[ragged_ring(0, n_stretches * nearest.EDGES_PER_STRETCH)]])],
+        f"name string, coordinates {COORDINATES_TYPE}",
+    )
+    points = [("ragged", chance.uniform(-30, 30), chance.uniform(-12, 12)) for _ in range(20_000)]
+    distance_to_named_shape(frame(spark, points, "name string, start_lng double, start_lat double"), outline, "name")
+    assert sum(n_pairs) < len(points) * n_stretches / 8
