@@ -25,6 +25,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, result_path: str) -
 COMMANDS: dict[str, Callable[..., JobResult]] = {
     "csv-to-map": chain.csv_to_map,
     "ingest": layers.ingest,
+    "checked-ingest": layers.checked_ingest,
     "quarantine": layers.quarantine,
     "profile": layers.profile,
     "clean": layers.clean,
@@ -33,6 +34,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "sample": layers.draw_sample,
     "store": upsert.store_accidents,
     "merge": upsert.merge_updates,
+    "retired-files": upsert.retired_files,
     "load-boundaries": maps.load_boundaries,
     "risk-reports": reports.risk_reports,
     "county-report": reports.county_report,
@@ -42,9 +44,12 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "map-layers": maps.map_layers,
     "export-geojson": maps.export_geojson,
     "train": training.train,
+    "train-balanced": training.train_balanced,
     "release-model": training.release_model,
+    "score": training.score,
     "tune": training.tune,
     "compare-models": training.compare_models,
+    "compare-factors": training.compare_factors,
     "prediction-map": training.prediction_map,
     "stream-ingest": streams.ingest,
     "stream-features": streams.features,

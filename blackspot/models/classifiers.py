@@ -1,6 +1,7 @@
 """MLlib classifiers for severity and high risk, each kept together with its encoding."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -10,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blackspot.models.encoding import PREDICTORS, FeatureEncoder, summarize
+from blackspot.models.encoding import PREDICTORS, FeatureEncoder
 from blackspot.operators.cleaning import each_once
 from blackspot.operators.sampling import uniform_draw
 from blackspot.sources import files
@@ -23,7 +24,7 @@ SEED = 17
 
 @dataclass(frozen=True)
 class Task:
-    """What is predicted: the label column, its consecutive classes, and the outputs as SQL over ``chances``."""
+    """The label column, its consecutive classes, and the outputs as SQL over ``chances`` and ``_cutoff``."""
 
     label: str
     classes: range
@@ -47,9 +48,7 @@ TASKS = {
             *(f"chances[{level - 1}] AS p{level}" for level in range(1, 5)),
         ),
     ),
-    "high_risk": Task(
-        "high_risk", range(2), ("chances[1] AS score", f"int(chances[1] > {ALERT_CUTOFF}) AS prediction")
-    ),
+    "high_risk": Task("high_risk", range(2), ("chances[1] AS score", "int(chances[1] > _cutoff) AS prediction")),
 }
 
 ALGORITHMS = {
@@ -87,7 +86,7 @@ def examples_for(examples: DataFrame, task: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted encoding and classifier.
+    """A fitted encoding and classifier, with its remedy for rare classes and the score above which it alerts.
 
     Rows of fewer than two classes leave nothing to learn. Such a model has no classifier, and gives every
     accident the class shares of those rows, or equal chances if there were none.
@@ -98,21 +97,29 @@ class RiskModel:
     class_sizes: list[int]
     encoder: FeatureEncoder
     classifier: Model | None = None
+    remedy: str = "none"
+    cutoff: float = ALERT_CUTOFF
 
     @classmethod
-    def fit(cls, rows: DataFrame, task: str, algorithm: str, **settings: Any) -> "RiskModel":
+    def fit(
+        cls, rows: DataFrame, task: str, algorithm: str, predictors: Sequence[str] = PREDICTORS, **settings: Any
+    ) -> "RiskModel":
         """Fit encoding and classifier on exactly these rows. The settings are MLlib's, such as ``weightCol``."""
         rows, target, method = examples_for(rows, task), TASKS[task], ALGORITHMS[algorithm]
-        groups = summarize(rows, target.label)
-        sizes = [sum(group.n_rows for group in groups if group[target.label] == label) for label in target.classes]
-        model = cls(task, algorithm, sizes, FeatureEncoder.from_summary(groups))
-        if not model._has_contrast:
+        sizes, encoder = run_together(
+            rows.sparkSession,
+            rows.agg(*(F.count_if(F.col(target.label) == label) for label in target.classes)).first,
+            lambda: FeatureEncoder.fit(rows, predictors),
+        )
+        model = cls(task, algorithm, list(sizes), encoder)
+        if not model.has_contrast:
             return model
         if method.is_tree:
-            settings.setdefault("maxBins", max(32, *map(len, model.encoder.categories.values())))
+            settings.setdefault("maxBins", max([31, *encoder.n_repeated.values()]) + 1)
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(target.classes)}}
         label = (F.col(target.label) - float(target.classes[0])).alias("label", metadata=classes)
-        classifier = method.estimator(**(method.settings | settings)).fit(rows.select("*", model._vector(), label))
+        encoded = model._encoded(rows, target.label, *filter(None, [settings.get("weightCol")]))
+        classifier = method.estimator(**(method.settings | settings)).fit(encoded.select("*", label))
         return replace(model, classifier=_without_summary(classifier, rows.sparkSession))
 
     @property
@@ -125,32 +132,34 @@ class RiskModel:
             weights = self.class_sizes if self.n_train else [1] * len(self.class_sizes)
             scored = rows.withColumn("chances", F.lit([weight / sum(weights) for weight in weights]))
         else:
-            scored = self.classifier.transform(rows.select(*keep, self._vector()))
+            scored = self.classifier.transform(self._encoded(rows, *keep))
             scored = scored.withColumn("chances", vector_to_array(F.col("probability")))
-        return scored.selectExpr(*keep, *TASKS[self.task].outputs)
+        return scored.withColumn("_cutoff", F.lit(self.cutoff)).selectExpr(*keep, *TASKS[self.task].outputs)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder, replacing any earlier one."""
         if self.classifier is not None:
             self.classifier.write().overwrite().save(f"{path}/classifier")
         self.encoder.save(spark, f"{path}/encoding.json")
-        description = {"task": self.task, "algorithm": self.algorithm, "class_sizes": self.class_sizes}
+        description = {name: getattr(self, name) for name in ("task", "algorithm", "class_sizes", "remedy", "cutoff")}
         files.write_text(spark, f"{path}/model.json", json.dumps(description))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         description = json.loads(files.read_text(spark, f"{path}/model.json"))
         model = cls(**description, encoder=FeatureEncoder.load(spark, f"{path}/encoding.json"))
-        if not model._has_contrast:
+        if not model.has_contrast:
             return model
         return replace(model, classifier=ALGORITHMS[model.algorithm].model.load(f"{path}/classifier"))
 
     @property
-    def _has_contrast(self) -> bool:
+    def has_contrast(self) -> bool:
         return max(self.class_sizes) < self.n_train
 
-    def _vector(self) -> Column:
-        return self.encoder.indexed_vector() if ALGORITHMS[self.algorithm].is_tree else self.encoder.one_hot_vector()
+    def _encoded(self, rows: DataFrame, *keep: str) -> DataFrame:
+        if ALGORITHMS[self.algorithm].is_tree:
+            return self.encoder.indexed(rows, *keep)
+        return self.encoder.one_hot(rows, *keep, scaled=True)
 
 
 def _without_summary(classifier: Model, spark: SparkSession) -> Model:

@@ -1,17 +1,17 @@
 """Feature rows as numbers. Neither the id nor a label is ever a predictor."""
 
 import json
-import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blackspot.schema import FEATURE_COLUMNS, MEASURE_COLUMNS
 from blackspot.sources import files
+from blackspot.workspace import run_together
 
 CATEGORICAL_PREDICTORS = ("weather_group", "state")
 NUMERIC_PREDICTORS = tuple(
@@ -20,100 +20,78 @@ NUMERIC_PREDICTORS = tuple(
 PREDICTORS = (*NUMERIC_PREDICTORS, *CATEGORICAL_PREDICTORS)
 _READINGS = tuple(name for name in NUMERIC_PREDICTORS if name in (*MEASURE_COLUMNS, "duration_min"))
 
-# Categories become part of the model. More combinations than this mean that a column holds free text by mistake.
-MAX_COMBINATIONS = 50_000
+# Values are summed in units of this power of two, which changes no digit and can't overflow.
+_SUM_UNIT = 2.0**64
+# A linear model sees a reading as at most this many spreads from the mean, so that its sums stay finite.
+_FARTHEST = 1e100
 
 
 def _finite(name: str) -> str:
-    return f"if(abs({name}) < double('inf'), {name}, NULL)" if name in _READINGS else name
-
-
-def summarize(rows: DataFrame, *by: str) -> list[Row]:
-    """All that an encoder is fitted from, in one scan: counts, sums and extremes per combination of categories."""
-
-    def per_column(aggregate: str, names: Sequence[str]) -> Column:
-        return F.expr(f"struct({', '.join(f'{aggregate}({_finite(name)}) AS {name}' for name in names)})")
-
-    groups = (
-        rows.groupBy(*by, *CATEGORICAL_PREDICTORS)
-        .agg(
-            F.count("*").alias("n_rows"),
-            per_column("count", NUMERIC_PREDICTORS).alias("counts"),
-            per_column("sum", NUMERIC_PREDICTORS).alias("sums"),
-            per_column("min", _READINGS).alias("lows"),
-            per_column("max", _READINGS).alias("highs"),
-        )
-        .take(MAX_COMBINATIONS + 1)
-    )
-    if len(groups) > MAX_COMBINATIONS:
-        raise ValueError(f"{' and '.join(CATEGORICAL_PREDICTORS)} have too many distinct values to be categories")
-    return groups
+    return f"if(abs({name}) < double('inf'), {name}, NULL)" if name in _READINGS else f"double({name})"
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Each number's mean over its finite values, and each category's values from most to least common."""
+    """What the fitted rows say about each predictor.
+
+    A number has the mean of its finite values, and their spread: half their range. A category has its values from
+    the most to the least common, of which the first ``n_repeated`` occur more than once.
+    """
 
     means: dict[str, float]
+    spreads: dict[str, float]
     categories: dict[str, list[str]]
+    n_repeated: dict[str, int]
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "FeatureEncoder":
-        return cls.from_summary(summarize(rows))
-
-    @classmethod
-    def from_summary(cls, groups: list[Row]) -> "FeatureEncoder":
-        def mean(name: str) -> float:
-            filled = [group for group in groups if group.counts[name]]
-            extremes = {side[name] for group in filled for side in (group.lows, group.highs) if name in _READINGS}
-            # The rounding error of a sum would make a constant reading vary once its gaps are filled.
-            if len(extremes) == 1:
-                return extremes.pop()
-            return math.fsum(group.sums[name] for group in filled) / max(sum(group.counts[name] for group in filled), 1)
-
-        def by_frequency(name: str) -> list[str]:
-            sizes = Counter()
-            for group in groups:
-                sizes[group[name]] += group.n_rows
-            return sorted(sizes.keys() - {None}, key=lambda value: (-sizes[value], value))
-
-        return cls(
-            {name: mean(name) for name in NUMERIC_PREDICTORS},
-            {name: by_frequency(name) for name in CATEGORICAL_PREDICTORS},
+    def fit(cls, rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> "FeatureEncoder":
+        numbers, categories = run_together(
+            rows.sparkSession,
+            lambda: _describe_numbers(rows, [name for name in NUMERIC_PREDICTORS if name in predictors]),
+            lambda: _describe_categories(rows, [name for name in CATEGORICAL_PREDICTORS if name in predictors]),
         )
+        return cls(*numbers, *categories)
 
     @property
     def slot_names(self) -> list[str]:
-        """The meaning of each slot of :meth:`one_hot_array`."""
+        """The meaning of each slot of :meth:`one_hot`."""
         return [*self.means, *(f"{name}={value}" for name, values in self.categories.items() for value in values)]
 
-    def one_hot_array(self, centred: bool = False) -> Column:
-        """The numbers with gaps filled, then one slot per category. A null or unseen value sets no slot."""
-
-        def slots(name: str) -> Column:
-            size = len(self.categories[name])
-            lone_one = F.expr(f"concat(array_repeat(0D, {size}), array(1D), array_repeat(0D, {size}))")
-            return F.slice(lone_one, size + 2 - self._place(name), size)
-
-        return F.concat(self._numbers(centred), *map(slots, self.categories))
-
-    def one_hot_vector(self) -> Column:
-        """The input of linear models. Readings are centred, so that a constant one is exactly 0."""
-        metadata = {"ml_attr": {"num_attrs": len(self.slot_names)}}
-        return array_to_vector(self.one_hot_array(centred=True)).alias("features", metadata=metadata)
-
-    def indexed_vector(self) -> Column:
-        """The input of trees, which split on sets of categories. A null or unseen value counts as the most common."""
-        indices = F.array(*(F.greatest(self._place(name) - 1.0, F.lit(0.0)) for name in self.categories))
+    def one_hot(self, rows: DataFrame, *keep: str, scaled: bool = False) -> DataFrame:
+        """The kept columns and ``features``: the numbers with gaps filled, then one slot per value of each category.
+
+        The vector is sparse wherever that is smaller. A null or unseen value sets no slot. For linear models, readings
+        are ``scaled`` to spreads from their mean, so that a constant one is exactly 0 and a huge one does no harm.
+        """
+        known = [name for name, values in self.categories.items() if values]
+        numbers = array_to_vector(self._numbers(scaled)).alias("_numbers", metadata=_sized(len(self.means)))
+        places = [self._place(name, len(self.categories[name])) for name in known]
+        parts = self._with_places(rows).select(*keep, numbers, *places)
+        slots = [f"_slots_{name}" for name in known]
+        if known:
+            # The last place is that of unknown values, which the encoder leaves out.
+            encoder = OneHotEncoder(inputCols=[f"_place_{name}" for name in known], outputCols=slots, dropLast=True)
+            parts = encoder.fit(parts).transform(parts)
+        assembled = VectorAssembler(inputCols=["_numbers", *slots], outputCol="features").transform(parts)
+        return assembled.select(*keep, F.col("features").alias("features", metadata=_sized(len(self.slot_names))))
+
+    def indexed(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """The kept columns and ``features`` for trees, which split on sets of values.
+
+        Null and unseen values have a place of their own. So that trees can learn it, it also takes those seen only once.
+        """
+        places = F.array(*(self._place(name, n_known) for name, n_known in self.n_repeated.items()))
         attributes = {
             "numeric": [{"idx": slot, "name": name} for slot, name in enumerate(self.means)],
             "nominal": [
-                {"idx": slot, "name": name, "num_vals": max(len(values), 1)}
-                for slot, (name, values) in enumerate(self.categories.items(), len(self.means))
+                {"idx": slot, "name": name, "num_vals": n_known + 1}
+                for slot, (name, n_known) in enumerate(self.n_repeated.items(), len(self.means))
             ],
         }
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(PREDICTORS)}}
-        return array_to_vector(F.concat(self._numbers(), indices)).alias("features", metadata=metadata)
+        described = {kind: slots for kind, slots in attributes.items() if slots}
+        metadata = _sized(len(self.means) + len(self.categories), attrs=described)
+        features = array_to_vector(F.concat(self._numbers(), places)).alias("features", metadata=metadata)
+        return self._with_places(rows).select(*keep, features)
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_text(spark, path, json.dumps({**asdict(self), "slot_names": self.slot_names}, indent=1))
@@ -121,16 +99,51 @@ class FeatureEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
         saved = json.loads(files.read_text(spark, path))
-        return cls(saved["means"], saved["categories"])
+        return cls(saved["means"], saved["spreads"], saved["categories"], saved["n_repeated"])
 
-    def _numbers(self, centred: bool = False) -> Column:
+    def _numbers(self, scaled: bool = False) -> Column:
         def filled(name: str, mean: float) -> str:
             value = f"coalesce({_finite(name)}, {mean}D)"
-            return f"{value} - ({mean}D)" if centred and name in _READINGS else value
+            if not scaled or name not in _READINGS:
+                return value
+            from_mean = f"({value} / 2 - ({mean / 2}D)) / {self.spreads[name] or 1.0}D * 2"
+            return f"greatest(-{_FARTHEST}D, least({_FARTHEST}D, {from_mean}))"
 
         return F.expr(f"array({', '.join(filled(name, mean) for name, mean in self.means.items())})")
 
-    def _place(self, name: str) -> Column:
-        """A value's place among the known ones, from 1; 0 if it has none."""
-        known = F.from_json(F.lit(json.dumps(self.categories[name])), "array<string>")
-        return F.coalesce(F.array_position(known, F.col(name)), F.lit(0)).cast("int")
+    def _with_places(self, rows: DataFrame) -> DataFrame:
+        """Look each category up in a hash table. Null and unseen values come after all known ones."""
+        for name, values in self.categories.items():
+            if values:
+                rows = StringIndexerModel.from_labels(values, name, f"_place_{name}", "keep").transform(rows)
+        return rows
+
+    def _place(self, name: str, n_known: int) -> Column:
+        place = F.least(f"_place_{name}", F.lit(float(n_known))) if n_known else F.lit(0.0)
+        return place.alias(f"_place_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": n_known + 1}})
+
+
+def _sized(n_slots: int, **details: dict) -> dict:
+    return {"ml_attr": {"num_attrs": n_slots, **details}}
+
+
+def _describe_numbers(rows: DataFrame, names: Sequence[str]) -> tuple[dict[str, float], dict[str, float]]:
+    """Each column's mean and spread, from one row of aggregates. Both are finite, and 0 without finite values."""
+    figures = [f"array(avg({value} / {_SUM_UNIT}D), min({value}), max({value}))" for value in map(_finite, names)]
+    means, spreads = {}, {}
+    for name, found in zip(names, rows.selectExpr(*figures).first()):
+        in_units, low, high = (figure or 0.0 for figure in found)
+        # The rounding error of a sum would make a constant reading vary once its gaps are filled.
+        means[name], spreads[name] = min(max(in_units * _SUM_UNIT, low), high), high / 2 - low / 2
+    return means, spreads
+
+
+def _describe_categories(rows: DataFrame, names: Sequence[str]) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """Each column's values by frequency, and how many repeat. Only what becomes part of the model is fetched."""
+    values, n_repeated = {name: [] for name in names}, dict.fromkeys(names, 0)
+    if names:
+        counts = rows.unpivot([], list(names), "name", "value").dropna().groupBy("name", "value").count()
+        for name, value, count in sorted(counts.collect(), key=lambda row: (-row["count"], row.value)):
+            values[name].append(value)
+            n_repeated[name] += count > 1
+    return values, n_repeated

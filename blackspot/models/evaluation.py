@@ -29,7 +29,8 @@ def logged_severities(log: DataFrame) -> DataFrame:
     return usable.selectExpr(*_ENTRY, "severity AS actual", "predicted_severity AS predicted").distinct()
 
 
-def _precision_recall_f1() -> dict[str, Column]:
+def precision_recall_f1() -> dict[str, Column]:
+    """The three figures from the counts ``tp``, ``fp`` and ``fn``; 0 where the divisor is 0."""
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return {
         "precision": ratio_or_zero(tp, tp + fp),
@@ -54,7 +55,7 @@ def threshold_sweep(scored: DataFrame, *keys: str) -> DataFrame:
             F.expr("sum(if(cutoff_pct < n_cutoffs_below, 0, positives)) AS fn"),
             F.expr("sum(if(cutoff_pct < n_cutoffs_below, 0, negatives)) AS tn"),
         )
-        .withColumns(_precision_recall_f1())
+        .withColumns(precision_recall_f1())
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
 
@@ -65,7 +66,7 @@ def binary_metrics(scored: DataFrame, *keys: str) -> DataFrame:
     curve = with_running_sums(tallies, keys, F.desc("score"), ["hits", "n"])
     precision = "hits_so_far / n_so_far"
     precision_before = f"coalesce(try_divide(hits_so_far - hits, n_so_far - n), {precision})"
-    at_cutoff = _precision_recall_f1()
+    at_cutoff = precision_recall_f1()
     return (
         curve.groupBy(*keys)
         .agg(
@@ -139,7 +140,7 @@ def multiclass_metrics(classified: DataFrame, *keys: str) -> DataFrame:
         .groupBy(*keys, "class")
         .agg(*summed("tp", "fp", "fn"))
     )
-    n_true, figures = F.col("tp") + F.col("fn"), _precision_recall_f1()
+    n_true, figures = F.col("tp") + F.col("fn"), precision_recall_f1()
     return per_class.groupBy(*keys).agg(
         F.sum(n_true).alias("n_rows"),
         (F.sum("tp") / F.sum(n_true)).alias("accuracy"),

@@ -1,19 +1,23 @@
-"""Jobs that fit, save, compare and apply models. Each takes feature rows, such as the stored feature layer."""
+"""Jobs that fit, save, compare and apply models. Those that fit take feature rows, such as the stored layer."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blackspot.functions.measures import MIN_ACCIDENTS_FOR_RATE
+from blackspot.functions.reshape import literal_rows
 from blackspot.functions.simplify import DISPLAY_TOLERANCE
 from blackspot.models import evaluation
 from blackspot.models.classifiers import TASKS, RiskModel, examples_for, split_examples
 from blackspot.models.encoding import FeatureEncoder
-from blackspot.models.experiments import tune_forest_depth
+from blackspot.models.experiments import factor_comparison, tune_forest_depth
+from blackspot.models.remedies import fit_with_remedy
 from blackspot.operators.boundaries import county_shapes, geoid
 from blackspot.operators.choropleth import with_geojson
-from blackspot.operators.cleaning import clean
+from blackspot.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from blackspot.operators.features import derive_features
 from blackspot.operators.records import type_records
 from blackspot.operators.regions import POINT_COLUMNS, county_index
@@ -25,6 +29,8 @@ from blackspot.sources.tables import read_counties, read_states
 from blackspot.workspace import materialize, run_together
 
 DEFAULT_YEAR = 2022
+# An accident can be scored before anyone has graded it.
+UNGRADED_RULES = replace(DEFAULT_RULES, required=tuple(name for name in DEFAULT_RULES.required if name != "severity"))
 
 COMPARED_MODELS = (
     ("severity", "logistic"),
@@ -40,26 +46,80 @@ def encode(features: DataFrame, encoding_path: str) -> JobResult:
     examples = split_examples(features)
     encoder = FeatureEncoder.fit(examples)
     encoder.save(features.sparkSession, encoding_path)
-    vectors = examples.select("id", "severity", "high_risk", encoder.one_hot_array().alias("features"))
+    vectors = encoder.one_hot(examples, "id", "severity", "high_risk")
+    vectors = vectors.withColumn("features", vector_to_array(F.col("features")))
     return finished("encode", vectors, n_slots=len(encoder.slot_names))
 
 
-def train(features: DataFrame, model_path: str, task: str = "high_risk", algorithm: str = "logistic") -> JobResult:
-    """Fit a model on the train rows and save it. Returns its predictions for train and test rows."""
+def train(
+    features: DataFrame, model_path: str, task: str = "high_risk", algorithm: str = "logistic", remedy: str = "none"
+) -> JobResult:
+    """Fit a model on the train rows and save it. The remedy is none, weighted, undersampled or threshold.
+
+    Returns the model's predictions for train and test rows.
+    """
     examples = examples_for(split_examples(features), task)
-    model = RiskModel.fit(examples.where("split = 'train'"), task, algorithm)
+    model = fit_with_remedy(examples.where("split = 'train'"), task, algorithm, remedy)
     model.save(features.sparkSession, model_path)
     return finished("train", model.predict(examples, "id", "split", TASKS[task].label), n_train=model.n_train)
 
 
-def release_model(features: DataFrame, model_path: str, algorithm: str = "logistic") -> JobResult:
+def train_balanced(
+    features: DataFrame, output_dir: str, task: str = "severity", algorithm: str = "logistic", remedy: str = "weighted"
+) -> JobResult:
+    """Train and save a model with a remedy for rare classes, and report how well it recalls each class.
+
+    Returns the predictions of the saved model, with the ``weight`` of each train row if the remedy weighs them.
+    """
+    spark, examples, label = features.sparkSession, examples_for(split_examples(features), task), TASKS[task].label
+    fit_with_remedy(examples.where("split = 'train'"), task, algorithm, remedy).save(spark, f"{output_dir}/model")
+    model = RiskModel.load(spark, f"{output_dir}/model")
+    weighted = with_class_weight(examples, F.when((F.col("split") == "train") & (remedy == "weighted"), F.col(label)))
+    predictions = write_table(model.predict(weighted, "id", "split", label, "weight"), f"{output_dir}/predictions")
+
+    tested = predictions.where("split = 'test'").selectExpr(f"{label} AS actual", "prediction AS predicted")
+    matrix = materialize(evaluation.confusion_matrix(tested, TASKS[task].classes))
+    recalls = matrix.where("actual = predicted").selectExpr(f"actual AS {label}", "share_of_true AS recall")
+    write_csv_report(matrix, f"{output_dir}/confusion_matrix", "actual", "predicted")
+    write_csv_report(recalls, f"{output_dir}/recall", label)
+    return finished("train-balanced", predictions, n_train=model.n_train, recall=dict(sorted(recalls.collect())))
+
+
+def release_model(features: DataFrame, model_path: str, algorithm: str = "logistic", remedy: str = "none") -> JobResult:
     """Fit a high-risk model on all accidents and save it for scoring new ones."""
     examples = split_examples(features)
-    model = RiskModel.fit(examples, "high_risk", algorithm)
+    model = fit_with_remedy(examples, "high_risk", algorithm, remedy)
     model.save(features.sparkSession, model_path)
     return finished("release-model", model.predict(examples, "id", "high_risk"), n_train=model.n_train)
 
 
+def score(accidents: DataFrame, model_path: str, scores_path: str, rules: CleaningRules = UNGRADED_RULES) -> JobResult:
+    """Score typed accidents, graded or not, with a saved high-risk model and its cut-off. Nothing is fitted."""
+    model, received = _high_risk_model(accidents.sparkSession, model_path), Observation()
+    features = derive_features(clean(accidents.observe(received, F.count("*").alias("n_rows")), rules))
+    scored = model.predict(features, "id", "state", "high_risk").withColumn("cutoff", F.lit(model.cutoff))
+    scores = write_table(scored.select("id", "state", "high_risk", "score", "cutoff", "prediction"), scores_path)
+    n_scored, n_flagged = scores.agg(F.count("*"), F.count_if(F.col("prediction") == 1)).first()
+    n_left_out = received.get["n_rows"] - n_scored
+    return finished("score", scores, n_scored=n_scored, n_flagged=n_flagged, n_left_out=n_left_out)
+
+
+def _high_risk_model(spark: SparkSession, path: str) -> RiskModel:
+    model = RiskModel.load(spark, path)
+    if model.task != "high_risk":
+        raise ValueError(f"{path} holds a {model.task} model, not one of high risk")
+    return model
+
+
+def compare_factors(features: DataFrame, output_dir: str, algorithm: str = "logistic") -> JobResult:
+    """Measure how well time, weather, road and location predict high risk, alone and on top of the others."""
+    comparison, scored = factor_comparison(split_examples(features), algorithm)
+    write_table(scored.select("factor_set", "id", "high_risk", "score"), f"{output_dir}/scores")
+    comparison = materialize(comparison)
+    write_csv_report(comparison, f"{output_dir}/comparison", "factor_set")
+    return finished("compare-factors", comparison)
+
+
 def tune(features: DataFrame, model_path: str) -> JobResult:
     """Choose the high-risk forest's depth by cross-validation, and save the chosen model."""
     outcome, chosen = tune_forest_depth(split_examples(features))
@@ -78,20 +138,24 @@ def compare_models(features: DataFrame, output_dir: str) -> JobResult:
         classified = predictions.selectExpr("*", f"{label} AS actual", "prediction AS predicted")
         matrix = evaluation.confusion_matrix(classified, TASKS[task].classes)
         write_csv_report(matrix, f"{folder}/confusion_matrix", "actual", "predicted")
-        return classified.withColumns({"task": F.lit(task), "model": F.lit(algorithm), "n_input": F.lit(rows.count())})
+        return classified.withColumns({"task": F.lit(task), "model": F.lit(algorithm)})
 
     assessed = run_together(features.sparkSession, *(partial(assess, *kind) for kind in COMPARED_MODELS))
     tested = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), assessed)
     ranking = evaluation.binary_metrics(tested.where("task = 'high_risk'"), *keys).drop("n_rows")
+    n_rows = {task: examples_for(examples, task).count() for task in TASKS}
+    listed = [{"task": task, "model": algorithm, "n_input": n_rows[task]} for task, algorithm in COMPARED_MODELS]
     comparison = materialize(
-        evaluation.multiclass_metrics(tested, *keys, "n_input")
+        literal_rows(features.sparkSession, listed)
+        .join(evaluation.multiclass_metrics(tested, *keys), keys, "left")
+        .fillna(0)
         .join(ranking, keys, "left")
         .selectExpr(
             *keys,
             "bigint(n_input) AS n_rows",
             "n_rows AS n_test",
-            *("accuracy", "weighted_f1", "macro_precision", "macro_recall"),
-            *("roc_auc", "pr_auc", "f1", "high_risk_recall"),
+            *("accuracy", "weighted_f1", "macro_precision", "macro_recall", "roc_auc", "pr_auc"),
+            *(f"if(task = 'high_risk', zeroifnull({name}), NULL) AS {name}" for name in ("f1", "high_risk_recall")),
         )
     )
     write_csv_report(comparison, f"{output_dir}/comparison", *keys)
@@ -99,21 +163,19 @@ def compare_models(features: DataFrame, output_dir: str) -> JobResult:
 
 
 def prediction_map(
-    features: DataFrame,
+    spark: SparkSession,
+    model_path: str,
     csv_path: str,
     boundary_dir: str,
     output_dir: str,
     state: str = DEFAULT_STATE,
     year: int = DEFAULT_YEAR,
 ) -> JobResult:
-    """Score one state and year of raw exports with a model of the stored accidents, and map it per county.
+    """Score one state and year of raw exports with a saved high-risk model, and map it per county.
 
     In the written scores, an accident that lies in none of the state's counties has a null ``geoid``.
     """
-    spark = features.sparkSession
-    release_model(features, f"{output_dir}/model")
-    model = RiskModel.load(spark, f"{output_dir}/model")
-
+    model = _high_risk_model(spark, model_path)
     exports = type_records(read_exports(spark, csv_path).where(F.col("state") == state))
     fresh = derive_features(clean(materialize(exports.where(F.year("start_time") == year))))
     chosen = read_states(spark, boundary_dir).where(F.col("stusps") == state)

@@ -7,10 +7,10 @@ from blackspot.models import experiments
 from blackspot.models.classifiers import split_examples
 from blackspot.operators.cleaning import each_once
 from blackspot.operators.sampling import with_balanced_sample, with_class_weight
-from blackspot.plans import training
+from blackspot.plans import layers, training
 from blackspot.queries import sql_parts as sql
 from blackspot.queries.inputs import export_folder, feature_rows
-from blackspot.workspace import materialize, new_folder
+from blackspot.workspace import intermediate_path, materialize, new_folder
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +125,24 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_year_prediction_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed risk per county, for one state and year of the raw CSV files."""
-    features, csv_path = feature_rows(spark, data_dir), export_folder(spark, data_dir)
-    return training.prediction_map(features, csv_path, data_dir, new_folder(spark, "prediction-map")).table
+    folder = new_folder(spark, "prediction-map")
+    training.release_model(feature_rows(spark, data_dir), f"{folder}/model")
+    return training.prediction_map(spark, f"{folder}/model", export_folder(spark, data_dir), data_dir, folder).table
+
+
+def balanced_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chances of each severity by a saved model whose class weights let it predict the rare ones too."""
+    return training.train_balanced(feature_rows(spark, data_dir), new_folder(spark, "balanced")).table
+
+
+def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accidents of the raw CSV files, scored by a saved model of the stored ones with a tuned cut-off."""
+    folder = new_folder(spark, "scoring")
+    training.train(feature_rows(spark, data_dir), f"{folder}/model", remedy="threshold")
+    delivered = layers.ingest(spark, export_folder(spark, data_dir), intermediate_path(spark)).table
+    return training.score(delivered, f"{folder}/model", f"{folder}/scores").table
+
+
+def factor_group_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well time, weather, road features and location predict high risk, alone and on top of the others."""
+    return training.compare_factors(feature_rows(spark, data_dir), new_folder(spark, "factors")).table

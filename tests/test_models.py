@@ -5,6 +5,7 @@ import math
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from blackspot.models import evaluation, experiments
 from blackspot.models.classifiers import RiskModel, split_examples
@@ -12,8 +13,8 @@ from blackspot.models.encoding import PREDICTORS, FeatureEncoder
 from blackspot.operators.cleaning import clean
 from blackspot.operators.features import derive_features
 from blackspot.plans import training
+from blackspot.queries import models, streams
 from blackspot.queries import sql_parts as sql
-from blackspot.queries import streams
 from blackspot.queries.inputs import export_folder, feature_rows
 from blackspot.sources.tables import read_table
 from tests.building import accident, frame
@@ -57,9 +58,8 @@ def test_a_saved_encoding_treats_other_rows_alike(spark, tmp_path):
     assert not {"id", "severity", "high_risk"} & set(encoder.slot_names)
 
     fresh = [accident(4, temperature_f=math.nan, state="new", weather_condition="Rain"), accident(5, state='E"B\\')]
-    for (vector,), slots in zip(
-        features_of(spark, fresh).select(encoder.one_hot_array()).collect(), ([0, 0, 0], [1, 0, 1])
-    ):
+    for row, slots in zip(encoder.one_hot(features_of(spark, fresh)).collect(), ([0, 0, 0], [1, 0, 1])):
+        vector = row.features.toArray().tolist()
         named = dict(zip(encoder.slot_names, vector, strict=True))
         assert (named["temperature_f"], named["humidity_pct"], vector[31:]) == (20.0, 0.0, slots)
 
@@ -87,6 +87,90 @@ def test_a_single_accident_is_enough_to_fit(spark, task, algorithm):
     assert predicted.prediction == (2 if task == "severity" else 0) and not any(map(math.isnan, predicted))
 
 
+def test_any_number_of_state_labels_gives_sparse_vectors(spark):
+    one = features_of(spark, [accident()]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    parity = F.col("n") % 2
+    rows = one.withColumns({"state": F.col("n").cast("string"), "high_risk": parity, "distance_mi": parity * 1.0})
+    model = RiskModel.fit(rows, "high_risk", "logistic")
+    vector = model.encoder.one_hot(rows).first().features
+    assert vector.size == 31 + 1 + 60_000 and len(vector.indices) < 33
+    assert model.predict(rows, "high_risk").where("prediction = high_risk").count() == 60_000
+
+
+@pytest.mark.parametrize("algorithm", ["logistic", "forest"])
+def test_the_largest_readings_neither_overflow_nor_spoil_a_model(spark, algorithm):
+    readings = [1.7e308, 1.7e308, 1.7e308, -1.7e308, None]
+    rows = features_of(
+        spark, [accident(n, severity=2 + n % 2, distance_mi=n % 2, pressure_in=readings[n % 5]) for n in range(100)]
+    )
+    model = RiskModel.fit(rows, "high_risk", algorithm)
+    assert model.encoder.means["pressure_in"] == pytest.approx(0.85e308)
+    assert all(row.prediction == row.high_risk for row in model.predict(rows, "high_risk").collect())
+    assert 0 <= model.predict(features_of(spark, [accident(distance_mi=-1.7e308)])).first().score <= 1
+
+
+def test_trees_keep_an_unknown_state_apart_from_the_busiest(spark):
+    rows = [accident(n, state="SC" if n % 3 else None, severity=2 if n % 3 else 4) for n in range(150)]
+    model = RiskModel.fit(features_of(spark, rows), "high_risk", "boosted", maxIter=3)
+    fresh = features_of(spark, [accident(state=label) for label in ("SC", None, "never seen")])
+    assert [row.prediction for row in model.predict(fresh).collect()] == [0, 1, 1]
+
+
+def test_comparisons_keep_their_rows_without_test_rows(spark, empty_dir):
+    zeros = {"severity": (None, None), "high_risk": (0.0, 0.0)}
+    expected = [(task, kind, 0, 0, 0.0, 0.0, 0.0, 0.0, None, None, *zeros[task]) for task, kind in QUALITY_FLOORS]
+    assert_same_rows(models.model_comparison(spark, empty_dir), expected)
+    cutoffs = {"none": 0.5, "weighted": 0.5, "undersampled": 0.5, "threshold": 0.01}
+    expected = [(name, 0, cutoff, 0, 0, 0, 0, 0.0, 0.0, 0.0, None) for name, cutoff in cutoffs.items()]
+    assert_same_rows(models.imbalance_comparison(spark, empty_dir), expected)
+    expected = [(name, len(own), 0, 0, None, None, None) for name, own in experiments.factor_sets().items()]
+    assert_same_rows(models.factor_group_job(spark, empty_dir), expected)
+
+
+def test_weights_let_a_saved_model_recall_the_rare_severities(spark, sample_dir, tmp_path):
+    features = feature_rows(spark, sample_dir)
+    plain = training.train_balanced(features, str(tmp_path / "plain"), remedy="none").figures["recall"]
+    predictions, figures = training.train_balanced(features, str(tmp_path))
+    table = predictions.toPandas()
+    train, test = table[table.split == "train"], table[table.split == "test"]
+    assert train.groupby("severity").weight.sum().tolist() == pytest.approx([len(train) / 4] * 4)
+    assert test.weight.isna().all() and set(test.prediction) == {1, 2, 3, 4}
+    recalls = (test.prediction == test.severity).groupby(test.severity).mean()
+    assert figures["recall"] == pytest.approx(recalls.to_dict()) and len(csv_rows(tmp_path / "confusion_matrix")) == 17
+    assert recalls.mean() >= max(0.42, sum(plain.values()) / 4 + 0.1)
+    assert RiskModel.load(spark, str(tmp_path / "model")).remedy == "weighted"
+
+
+def test_batch_scoring_uses_the_saved_cutoff_and_takes_ungraded_accidents(spark, tmp_path, monkeypatch):
+    rows = [accident(n, distance_mi=n % 2, severity=3 if n % 6 == 1 else 2) for n in range(300)]
+    training.train(features_of(spark, rows), str(tmp_path / "model"), remedy="threshold")
+    monkeypatch.setattr(RiskModel, "fit", lambda *_: pytest.fail("fitted again"))
+    fresh = [accident(1, severity=None, distance_mi=1), accident(2, severity=4, distance_mi=0), accident(3, start_lat=0)]
+    scores, figures = training.score(frame(spark, fresh + fresh[:1]), str(tmp_path / "model"), str(tmp_path / "scores"))
+    assert figures == {"n_scored": 3, "n_flagged": 2, "n_left_out": 1}
+    assert_same_rows(scores.select("id", "high_risk", "prediction"), [("A-1", None, 1), ("A-1", None, 1), ("A-2", 1, 0)])
+    assert all(row.score < 0.5 and row.prediction == (row.score > row.cutoff) for row in scores.collect())
+
+
+def test_batch_scores_rank_newly_delivered_accidents(spark, sample_dir):
+    graded = models.batch_scoring_job(spark, sample_dir).where("high_risk IS NOT NULL").toPandas()
+    assert roc_auc(graded.high_risk, graded.score) >= 0.75
+
+
+def test_all_factors_together_beat_each_group_alone(spark, sample_dir, tmp_path):
+    found = training.compare_factors(feature_rows(spark, sample_dir), str(tmp_path)).table.toPandas()
+    found, scores = found.set_index("factor_set"), pd.read_parquet(tmp_path / "scores")
+    assert found.n_predictors.filter(like="only").to_dict() == {
+        "only_time": 8,
+        "only_weather": 8,
+        "only_road": 13,
+        "only_location": 3,
+    }
+    assert found.roc_auc["all"] >= 0.76 and (found.auc_loss.filter(like="only") > 0).all()
+    areas = {name: roc_auc(own.high_risk, own.score) for name, own in scores.groupby("factor_set")}
+    assert len(areas) == 9 and found.roc_auc.to_dict() == pytest.approx(areas)
+
+
 def test_a_constant_reading_with_gaps_stays_constant(spark):
     rows = [
         accident(number, severity=2 + number % 2, visibility_mi=0.1 if number % 2 else None) for number in range(300)
@@ -200,8 +284,9 @@ def test_live_scores_rank_the_feed(spark, sample_dir):
 @pytest.mark.parametrize("tables", ["large_sample_dir", "awkward_dir"])
 def test_prediction_map(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
+    training.release_model(feature_rows(spark, data_dir), str(tmp_path / "model"))
     counties = training.prediction_map(
-        feature_rows(spark, data_dir), export_folder(spark, data_dir), data_dir, str(tmp_path)
+        spark, str(tmp_path / "model"), export_folder(spark, data_dir), data_dir, str(tmp_path)
     ).table
     chosen = f"(FROM {sql.features(sql.INGESTED)} WHERE state = 'SC' AND year = 2022)"
     observed = f"""
