@@ -28,6 +28,30 @@ DRIFT_FEATURES = ("severity", "hour", "day_of_week", "is_night", "weather_group"
 _FENCE_MARGIN = 1e-6
 
 
+def overview(accidents: DataFrame) -> DataFrame:
+    """The ``item`` rows ``n_rows`` and ``n_cols`` with ``n``, and ``date_min`` and ``date_max`` with ``time_value``."""
+    rows = _overview_rows(F.count("*"), len(accidents.columns), F.min("start_time"), F.max("start_time"))
+    return accidents.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).select("item", "n", "time_value")
+
+
+def value_distribution(accidents: DataFrame, column: str) -> DataFrame:
+    """The ``count`` of each value of a column, in the values' order."""
+    return accidents.groupBy(column).count().orderBy(column)
+
+
+def most_common(accidents: DataFrame, column: str, k: int = 10) -> DataFrame:
+    """The ``k`` values of a column with the highest ``count``. Ties go to the smaller value, and null comes last."""
+    return accidents.groupBy(column).count().orderBy(F.desc("count"), F.asc_nulls_last(column)).limit(k)
+
+
+def null_rates(accidents: DataFrame, key_columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """The share of nulls in each key column that the table has, to 4 places."""
+    present = [name for name in key_columns if name in accidents.columns]
+    counts = accidents.agg(F.count("*").alias("_n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in present))
+    rates = one_row_each("column_name", present, null_rate=lambda name: rounded_ratio(F.col(name), F.col("_n_rows"), 4))
+    return counts.select(rates)
+
+
 def profile(accidents: DataFrame, key_columns: Sequence[str] = KEY_COLUMNS, n_top_states: int = 10) -> DataFrame:
     """The sections ``overview``, ``severity``, ``top_states`` and ``null_rate``, from one scan.
 
@@ -45,10 +69,7 @@ def profile(accidents: DataFrame, key_columns: Sequence[str] = KEY_COLUMNS, n_to
     n_rows = F.coalesce(F.sum("n"), F.lit(0))
     totals = groups.agg(
         F.array(
-            _profile_row("overview", F.lit("n_rows"), n=n_rows),
-            _profile_row("overview", F.lit("n_cols"), n=F.lit(len(accidents.columns))),
-            _profile_row("overview", F.lit("date_min"), time_value=F.min("earliest")),
-            _profile_row("overview", F.lit("date_max"), time_value=F.max("latest")),
+            *_overview_rows(n_rows, len(accidents.columns), F.min("earliest"), F.max("latest")),
             *(
                 _profile_row("null_rate", F.lit(name), rate=rounded_ratio(n_rows - F.sum(f"filled_{name}"), n_rows, 4))
                 for name in present
@@ -65,6 +86,15 @@ def profile(accidents: DataFrame, key_columns: Sequence[str] = KEY_COLUMNS, n_to
     return reduce(DataFrame.union, sections).select(F.inline("rows"))
 
 
+def _overview_rows(n_rows: Column, n_columns: int, earliest: Column, latest: Column) -> list[Column]:
+    return [
+        _profile_row("overview", F.lit("n_rows"), n=n_rows),
+        _profile_row("overview", F.lit("n_cols"), n=F.lit(n_columns)),
+        _profile_row("overview", F.lit("date_min"), time_value=earliest),
+        _profile_row("overview", F.lit("date_max"), time_value=latest),
+    ]
+
+
 def _profile_row(section: str, item: Column, **values: Column) -> Column:
     types = {"n": "bigint", "rate": "double", "time_value": "timestamp_ntz"}
     return F.struct(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blackspot.operators import profiling, sketches
+from blackspot.operators.weather_gaps import fill_weather_gaps
 from blackspot.plans import layers
 from blackspot.queries import sql_parts as sql
 from blackspot.queries.inputs import accident_rows, feature_rows, valid_rows
@@ -108,3 +109,25 @@ FEATURE_DRIFT_SQL = f"""
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each text column has."""
     return sketches.column_cardinality(accident_rows(spark, data_dir))
+
+
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean accident's weather, with gaps filled from its station's nearest reading within three hours."""
+    return fill_weather_gaps(valid_rows(spark, data_dir), accident_rows(spark, data_dir))
+
+
+_WEATHER = ("temperature_f", "humidity_pct", "pressure_in", "visibility_mi", "wind_speed_mph", "precipitation_in")
+_APART = "abs(epoch_us(d.weather_timestamp) - epoch_us(a.start_time))"
+_FILLED_WEATHER = ", ".join(
+    f"""if(isfinite({name}), {name}, (
+        SELECT d.{name} FROM accidents d
+        WHERE d.airport_code = a.airport_code AND isfinite(d.{name}) AND {_APART} <= 3 * 3600e6
+        ORDER BY {_APART}, d.weather_timestamp, d.id LIMIT 1)) AS {name}"""
+    for name in _WEATHER
+)
+WEATHER_GAP_FILL_SQL = f"""
+    SELECT * EXCLUDE (n_recorded), (list_count([{", ".join(_WEATHER)}]) - n_recorded)::INT AS n_filled,
+           (6 - n_recorded - n_filled)::INT AS n_missing
+    FROM (SELECT id, len([v FOR v IN [{", ".join(_WEATHER)}] IF isfinite(v)]) AS n_recorded, {_FILLED_WEATHER}
+          FROM (SELECT DISTINCT * FROM accidents WHERE id IN (SELECT id FROM {sql.CLEAN})) a)
+"""

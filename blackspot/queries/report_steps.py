@@ -18,14 +18,9 @@ from blackspot.sources.tables import read_counties, read_states, table_path
 from blackspot.workspace import materialize, new_folder
 
 
-def _profile_section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    key_columns = profiling.KEY_COLUMNS if section == "null_rate" else ()
-    return profiling.profile(accident_rows(spark, data_dir), key_columns).where(F.col("section") == section)
-
-
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows and columns, and the earliest and latest start."""
-    return _profile_section(spark, data_dir, "overview").select("item", "n", "time_value")
+    return profiling.overview(accident_rows(spark, data_dir))
 
 
 DATASET_OVERVIEW_SQL = f"SELECT item, n, time_value FROM ({PROFILE_JOB_SQL}) WHERE section = 'overview'"
@@ -33,7 +28,7 @@ DATASET_OVERVIEW_SQL = f"SELECT item, n, time_value FROM ({PROFILE_JOB_SQL}) WHE
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per severity."""
-    return _profile_section(spark, data_dir, "severity").selectExpr("int(item) AS severity", "n AS count")
+    return profiling.value_distribution(accident_rows(spark, data_dir), "severity")
 
 
 SEVERITY_DISTRIBUTION_SQL = "SELECT severity, count(*) AS count FROM accidents GROUP BY severity"
@@ -41,7 +36,7 @@ SEVERITY_DISTRIBUTION_SQL = "SELECT severity, count(*) AS count FROM accidents G
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten state labels with most accidents."""
-    return _profile_section(spark, data_dir, "top_states").selectExpr("item AS state", "n AS count")
+    return profiling.most_common(accident_rows(spark, data_dir), "state")
 
 
 TOP_STATES_SQL = """
@@ -51,7 +46,7 @@ TOP_STATES_SQL = """
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in each key column."""
-    return _profile_section(spark, data_dir, "null_rate").selectExpr("item AS column_name", "rate AS null_rate")
+    return profiling.null_rates(accident_rows(spark, data_dir))
 
 
 NULL_RATES_SQL = f"SELECT item AS column_name, rate AS null_rate FROM ({PROFILE_JOB_SQL}) WHERE section = 'null_rate'"
@@ -68,7 +63,7 @@ CLEANING_FUNNEL_SQL = f"SELECT item AS stage, n_rows FROM ({CLEANING_SUMMARY_SQL
 
 def risk_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, high-risk rate and mean duration per hour of the day."""
-    return risk_by(feature_rows(spark, data_dir), "hour")
+    return risk_by(feature_rows(spark, data_dir), "hour").orderBy("hour")
 
 
 RISK_BY_HOUR_SQL = f"SELECT hour, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP BY hour"
@@ -76,7 +71,7 @@ RISK_BY_HOUR_SQL = f"SELECT hour, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP B
 
 def risk_by_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, high-risk rate and mean duration per weekday."""
-    return risk_by(feature_rows(spark, data_dir), "day_of_week")
+    return risk_by(feature_rows(spark, data_dir), "day_of_week").orderBy("day_of_week")
 
 
 RISK_BY_DAY_OF_WEEK_SQL = f"SELECT day_of_week, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP BY day_of_week"
@@ -84,7 +79,7 @@ RISK_BY_DAY_OF_WEEK_SQL = f"SELECT day_of_week, {sql.RISK_FIGURES} FROM {sql.FEA
 
 def risk_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, high-risk rate and mean duration per month, pooling all years."""
-    return risk_by(feature_rows(spark, data_dir), "month")
+    return risk_by(feature_rows(spark, data_dir), "month").orderBy("month")
 
 
 RISK_BY_MONTH_SQL = f"SELECT month, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP BY month"
@@ -92,7 +87,7 @@ RISK_BY_MONTH_SQL = f"SELECT month, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP
 
 def risk_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, high-risk rate and mean duration per year."""
-    return risk_by(feature_rows(spark, data_dir), "year")
+    return risk_by(feature_rows(spark, data_dir), "year").orderBy("year")
 
 
 RISK_BY_YEAR_SQL = f"SELECT year, {sql.RISK_FIGURES} FROM {sql.FEATURES} GROUP BY year"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blackspot.operators import factors, risk, sketches
+from blackspot.operators.condition_patterns import condition_patterns
 from blackspot.plans import reports
 from blackspot.queries import sql_parts as sql
 from blackspot.queries.inputs import accident_rows, clean_rows, feature_rows, stored_layer, valid_rows
@@ -11,7 +12,7 @@ from blackspot.workspace import new_folder
 
 def risk_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk by hour, weekday, month, year and weather group, and overall, from a stored feature layer."""
-    features_path = stored_layer(feature_rows(spark, data_dir), "features")
+    features_path = stored_layer(feature_rows(spark, data_dir))
     return reports.risk_reports(spark, features_path, new_folder(spark, "reports")).table
 
 
@@ -153,3 +154,27 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roads with over a thousandth of all accidents, with approximate counts."""
     return sketches.frequent_streets(valid_rows(spark, data_dir))
+
+
+def risk_condition_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each combination of time, weather and road conditions that 50 accidents meet, and how much it raises risk."""
+    return condition_patterns(feature_rows(spark, data_dir))
+
+
+_CONDITIONS = ", ".join(
+    f"if({name} = 1, '{name}', NULL)" for name in f"is_weekend, is_rush_hour, is_night, {sql.FLAGS}".split(", ")
+)
+RISK_CONDITION_PATTERNS_SQL = f"""
+    WITH described AS (
+        SELECT high_risk, list_sort([c FOR c IN [{_CONDITIONS}, 'weather=' || weather_group] IF c IS NOT NULL]) AS own
+        FROM {sql.FEATURES}),
+    met AS MATERIALIZED (
+        SELECT [c FOR c, i IN own IF mask >> (i - 1) & 1 = 1] AS items, count(*) AS n, avg(high_risk) AS rate
+        FROM (SELECT *, unnest(range(1::BIGINT << len(own))) AS mask FROM described) GROUP BY items HAVING n >= 50)
+    SELECT array_to_string(items, ',') AS pattern, len(items)::INT AS n_conditions, n AS n_accidents,
+           rate AS high_risk_rate, rate / nullif((SELECT avg(high_risk) FROM described), 0) AS lift,
+           rate / nullif((SELECT max(part.rate) FROM met part
+                          WHERE len(part.items) = len(met.items) - 1 AND list_has_all(met.items, part.items)), 0)
+               AS added_lift
+    FROM met WHERE len(items) > 0
+"""

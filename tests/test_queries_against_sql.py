@@ -22,22 +22,21 @@ def _stated_queries():
 STATED_QUERIES = dict(_stated_queries())
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
+@pytest.fixture(scope="module", params=["awkward", "sample"])
+def comparisons(request, spark):
     """The selected comparisons, run a few at a time because a single small query leaves most cores idle."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    folder = request.getfixturevalue(f"{request.param}_dir")
 
-    def compare(name: str, tables: str) -> None:
+    def compare(name: str) -> None:
         query, statement = STATED_QUERIES[name]
-        assert_matches_sql(query(spark, folders[tables]), statement, folders[tables])
+        assert_matches_sql(query(spark, folder), statement, folder)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    yield {case["name"]: pool.submit(compare, case["name"]) for case in selected if case["comparisons"] == request.param}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_sql(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -1,6 +1,8 @@
 """Properties of plans and of the shared folder that small inputs wouldn't reveal."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from tests.comparing import physical_plan
 
 ONE_SCAN_QUERIES = [
     report_steps.cleaning_funnel,
+    report_steps.dataset_overview,
+    report_steps.severity_distribution,
+    report_steps.top_states,
+    report_steps.null_rates,
     risk.flag_contrast,
     risk.adjusted_flag_odds,
     risk.risk_cube,
@@ -63,6 +69,13 @@ def test_intermediate_tables_lie_in_the_sessions_shared_folder(spark, settings,
     assert total == 45 and all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+def test_scratch_space_removes_all_but_what_is_kept(spark):
+    with workspace.scratch_space(spark) as keep:
+        passing = workspace.lookup_side(spark.range(5), F.lit(8))
+        kept = keep(passing.where("id > 1"))
+    assert kept.count() == 3 and not any(Path(urlparse(path).path).exists() for path in passing.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
