@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blackspot.llm.batches import lists, row_bounds, scramble
-from blackspot.llm.joins import join_few
+from blackspot.llm.joins import join_few, with_figures
 from blackspot.llm.tiles import lowest_linked, read_tiles, tiled
 from blackspot.llm.vectors import as_matrix, directions, is_usable
 from blackspot.operators.components import connected_components
@@ -101,7 +101,7 @@ def embedding_groups(
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
     )
     linked = materialize(grouped.where("n_links > 0").select(*_VECTOR_KEY, "group", "first_id", "n_links"))
-    named = linked.join(linked.groupBy("group").agg(F.min("first_id").alias("component_id")), "group")
+    named = with_figures(linked, "group", F.min("first_id").alias("component_id"))
     results = rows.join(named, _VECTOR_KEY, "left").withColumn("component_id", F.coalesce("component_id", "vec_id"))
     kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
     return results.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", kept.alias("kept"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blackspot.llm.batches import utf8
-from blackspot.workspace import broadcast_limit
+from blackspot.workspace import broadcast_limit, materialize
 
 # Names a document even if ids are null or repeat, and spreads the copies of one text over all tasks.
 ROW_KEY = ["id_hash", "text_hash"]
@@ -39,6 +39,15 @@ def join_few(large: DataFrame, few: DataFrame, keys: Sequence[str], distinct: bo
     return (passed.dropDuplicates(list(keys)) if distinct else passed).join(few, list(keys))
 
 
+def with_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Add aggregates over all rows with the same key. ``rows`` is read twice, so it should be stored.
+
+    A window would put a crowded key into one task. So would a join with an aggregate that isn't stored first, as adaptive
+    execution splits a key only where both sides come straight from a shuffle.
+    """
+    return rows.join(materialize(rows.groupBy(key).agg(*figures)), key)
+
+
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row as the struct ``document``, with its row key and the columns of the findings that have that key.
 

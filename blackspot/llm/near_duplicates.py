@@ -23,11 +23,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from blackspot.llm.batches import each, grouped_rows, lists, row_bounds, utf8
-from blackspot.llm.joins import ROW_KEY, join_few, keyed, keyed_texts, unwrap, with_findings
+from blackspot.llm.joins import ROW_KEY, join_few, keyed, keyed_texts, unwrap, with_figures, with_findings
 from blackspot.llm.minhash import MultiIndex, shingle_sets
 from blackspot.llm.tiles import read_tiles, tiled
 from blackspot.operators.components import connected_components
-from blackspot.workspace import materialize, materialize_measuring
+from blackspot.workspace import materialize, materialize_measuring, scratch_space
 
 _CELL_SCHEMA = pa.schema({"cell": pa.int64(), "node": pa.int64(), "partners": pa.list_(pa.int64())})
 # Bounds the shingles and pairs that a task confirms at a time.
@@ -56,9 +56,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     A repeated row comes back repeated. A row with a null id links like any other, but never names a group and is not
     ``kept``. Other columns are ignored, and an empty table gives an empty result.
     """
-    sketches, groups = _group(documents, similarity)
-    names = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(names, "group").select("digest", "component_id")
+    sketches = materialize(_sketch(documents, similarity))
+    groups = _groups(documents, sketches, similarity)
+    named = with_figures(groups, "group", F.min("first_id").alias("component_id")).select("digest", "component_id")
     rows = sketches.join(named, "digest", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
     return rows.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
@@ -69,34 +69,36 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     The smallest id stays; null ids come last, and ties fall by the text's hash. Null and blank texts all stay.
     """
-    sketches, groups = _group(documents, similarity)
-    rows = sketches.join(groups, "digest").groupBy("group", "doc_id", *ROW_KEY).agg(F.count("*").alias("copies"))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    firsts = rows.groupBy("group").agg(F.min(precedence).alias("first"))
-    verdicts = rows.join(firsts, "group").withColumn("stays", precedence == F.col("first"))
-    marked = with_findings(documents, materialize(verdicts.where("NOT stays OR copies > 1").select(*ROW_KEY, "stays")))
+    with scratch_space(documents.sparkSession) as keep:
+        sketches = materialize(_sketch(documents, similarity))
+        grouped = sketches.join(_groups(documents, sketches, similarity), "digest")
+        rows = materialize(grouped.groupBy("group", "doc_id", *ROW_KEY).agg(F.count("*").alias("copies")))
+        verdicts = with_figures(rows, "group", F.min(precedence).alias("first"))
+        verdicts = verdicts.withColumn("stays", precedence == F.col("first")).where("NOT stays OR copies > 1")
+        marked = with_findings(documents, keep(verdicts.select(*ROW_KEY, "stays")))
     return unwrap(marked.where("stays IS NULL").unionByName(marked.where("stays").dropDuplicates(ROW_KEY)))
 
 
-def _group(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's sketch, and the ``group`` and ``first_id`` of each set ``digest`` that has a copy or a link."""
-    sketches = materialize(_sketch(documents, similarity))
-    nodes = materialize(
-        sketches.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles", "signature")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct(*ROW_KEY)).alias("row"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    members = _bucket_members(nodes, similarity.index)
+def _groups(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``group`` and ``first_id`` of each set ``digest`` that has a copy or a link."""
+    with scratch_space(documents.sparkSession) as keep:
+        nodes = materialize(
+            sketches.where("n_shingles > 0")
+            .groupBy("digest", "n_shingles", "signature")
+            .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct(*ROW_KEY)).alias("row"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        members = _bucket_members(nodes, similarity.index)
+        links = materialize(_confirm(_pivot_candidates(members, nodes, similarity.index), nodes, documents, similarity))
+        components = connected_components(links)
 
-    links = _confirm(_pivot_candidates(members, nodes, similarity.index), nodes, documents, similarity)
-    components = connected_components(links := materialize(links))
-    more_links = _confirm(_other_candidates(members, components, nodes, similarity), nodes, documents, similarity)
-    more_links, n_more = materialize_measuring(more_links, F.count("*"))
-    if n_more:
-        components = connected_components(links.union(more_links))
-    groups = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    return sketches, groups.select("digest", "first_id", F.coalesce("component", "node").alias("group"))
+        more_links = _confirm(_other_candidates(members, components, nodes, similarity), nodes, documents, similarity)
+        more_links, n_more = materialize_measuring(more_links, F.count("*"))
+        if n_more:
+            components = connected_components(links.union(more_links))
+        groups = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+        return keep(groups.select("digest", "first_id", F.coalesce("component", "node").alias("group")))
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -124,8 +126,8 @@ def _bucket_members(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     # The original of many near copies shares more keys with them than they do with one another.
     centrality = F.sum("size").over(Window.partitionBy("node"))
     members = materialize(join_few(entries, shared, ["bucket"]).withColumn("centrality", centrality))
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
-    return materialize(members.drop("centrality").join(pivots, "bucket"))
+    pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
+    return materialize(with_figures(members, "bucket", pivot).drop("centrality"))
 
 
 def _pivot_candidates(members: DataFrame, nodes: DataFrame, index: MultiIndex) -> DataFrame:
@@ -176,12 +178,14 @@ def _other_candidates(members: DataFrame, components: DataFrame, nodes: DataFram
         .withColumn("group", F.coalesce("component", "node"))
         .select("bucket", "key_number", "node", "group", F.expr("group <=> pivot_component").alias("settled"))
     )
-    counts = others.groupBy("bucket").agg(
+    counted = with_figures(
+        others,
+        "bucket",
         F.count_if(~F.col("settled")).alias("n_open"),
         F.count_if("settled").alias("n_settled"),
         (F.min("group") != F.max("group")).alias("divided"),
     )
-    divided = others.join(counts.where("divided").drop("divided"), "bucket")
+    divided = counted.where("divided").drop("divided")
     tiles = tiled(divided.join(nodes.select("node", "n_shingles", "signature"), "node"), similarity.block_size)
     return tiles.mapInArrow(lambda batches: _into_cells(close_pairs(batches)), from_arrow_schema(_CELL_SCHEMA))
 
