@@ -78,7 +78,7 @@ class FeatureEncoder:
     def indexed(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The kept columns and ``features`` for trees, which split on sets of values.
 
-        Null and unseen values have a place of their own. So that trees can learn it, it also takes those seen only once.
+        Null and unseen values have a place of their own. So that trees can learn it, it also takes those seen once.
         """
         places = F.array(*(self._place(name, n_known) for name, n_known in self.n_repeated.items()))
         attributes = {

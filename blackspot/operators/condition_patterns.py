@@ -17,7 +17,7 @@ def condition_patterns(features: DataFrame, min_accidents: int = MIN_ACCIDENTS_F
     condition fewer. Accidents are tallied by their exact conditions in one scan. Only those tallies are passed down to
     subsets, for half of the conditions at a time, so that none is copied more than a few hundred times.
     """
-    own = [*(F.when(F.col(name) == 1, name) for name in YES_NO_CONDITIONS), F.concat(F.lit("weather="), "weather_group")]
+    own = [F.when(F.col(name) == 1, name) for name in YES_NO_CONDITIONS] + [F.expr("'weather=' || weather_group")]
     tallies = features.groupBy(*YES_NO_CONDITIONS, "weather_group").agg(*risk_tallies())
     tallies = tallies.withColumn("conditions", F.array_sort(F.array_compact(F.array(*own))))
     half = F.lit(list(YES_NO_CONDITIONS[::2]))

@@ -27,7 +27,7 @@ from blackspot.functions.measures import finite
 from blackspot.functions.reshape import computed_once
 from blackspot.operators.edges import POLE, edge_cells, grid_column, grid_row, outline_edges
 from blackspot.sources import files
-from blackspot.workspace import measured_side
+from blackspot.workspace import broadcast_limit, materialize_measuring, total_bytes
 
 GRID_SETTING = "spark.blackspot.cellsPerDegree"
 DEFAULT_CELLS_PER_DEGREE = 8
@@ -65,6 +65,7 @@ class RegionIndex:
     """Shapes prepared for locating points. Build it once and use it for any number of joins."""
 
     strips: DataFrame
+    n_bytes: int
     keys: tuple[str, ...]
     cells_per_degree: int
     cell_classes: DataFrame | None = None
@@ -85,21 +86,25 @@ class RegionIndex:
         cells = outlines.groupBy("cell_y", "cell_x").agg(
             F.collect_list("outline").alias("outlines"), F.sum(F.size("outline.edges")).alias("n_edges")
         )
-        return cls._stored(_cut_into_strips(cells, cells_per_degree), keys, cells_per_degree)
+        strips = _cut_into_strips(cells, cells_per_degree)
+        return cls._planned(*materialize_measuring(strips, total_bytes(F.expr(_STRIP_BYTES))), keys, cells_per_degree)
 
     @classmethod
-    def _stored(cls, strips: DataFrame, keys: tuple[str, ...], cells_per_degree: int) -> "RegionIndex":
-        strips, fits = measured_side(strips, F.expr(_STRIP_BYTES))
-        if fits:
-            return cls(strips.hint("broadcast"), keys, cells_per_degree)
-        classes, fits = measured_side(strips.select("_cell", "_covering").distinct(), F.expr(_CLASS_BYTES))
-        return cls(strips.hint("merge"), keys, cells_per_degree, classes.hint("broadcast") if fits else None)
+    def _planned(cls, strips: DataFrame, n_bytes: int, keys: tuple[str, ...], cells_per_degree: int) -> "RegionIndex":
+        """Choose from the measured sizes what is broadcast: the whole index, the cells' classes, or nothing."""
+        limit = broadcast_limit(strips.sparkSession)
+        if n_bytes <= limit:
+            return cls(strips.hint("broadcast"), n_bytes, keys, cells_per_degree)
+        classes = strips.select("_cell", "_covering").distinct()
+        classes, class_bytes = materialize_measuring(classes, total_bytes(F.expr(_CLASS_BYTES)))
+        classes = classes.hint("broadcast") if class_bytes <= limit else None
+        return cls(strips.hint("merge"), n_bytes, keys, cells_per_degree, classes)
 
     def save(self, path: str, source: str = "") -> None:
         """Store the index, so that later jobs needn't build it. ``source`` may tell what it was built from."""
         self.strips.write.mode("overwrite").parquet(path)
-        description = {"keys": self.keys, "cells_per_degree": self.cells_per_degree, "source": source}
-        files.write_text(self.strips.sparkSession, f"{path}/{_DESCRIPTION_FILE}", json.dumps(description))
+        about = {name: getattr(self, name) for name in ("n_bytes", "keys", "cells_per_degree")} | {"source": source}
+        files.write_text(self.strips.sparkSession, f"{path}/{_DESCRIPTION_FILE}", json.dumps(about))
 
     @staticmethod
     def saved_source(spark: SparkSession, path: str) -> str | None:
@@ -113,8 +118,8 @@ class RegionIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RegionIndex":
-        description = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION_FILE}"))
-        return cls._stored(spark.read.parquet(path), tuple(description["keys"]), description["cells_per_degree"])
+        saved = json.loads(files.read_text(spark, f"{path}/{_DESCRIPTION_FILE}"))
+        return cls._planned(spark.read.parquet(path), saved["n_bytes"], tuple(saved["keys"]), saved["cells_per_degree"])
 
     def locate(self, points: DataFrame, x: str = "start_lng", y: str = "start_lat", into: str = "regions") -> DataFrame:
         """Add to every row the array of the shapes that strictly contain its point, each as a struct of keys."""

@@ -1,9 +1,9 @@
 """Each accident's history: the earlier accidents near its own spot, counted without forming pairs.
 
 The map and the calendar are cut into patches, which are dealt into bundles. An accident asks in its own patch's bundle,
-and answers in those of all patches that it can reach. A crowded bundle is split into blocks on both sides. A task halves
-its answers by position until each part lies wholly inside or outside an asker's circle; a part inside is counted from
-its sorted times alone, so a black spot costs little more than a sort.
+and answers in those of all patches that it can reach. A crowded bundle is split into blocks on both sides. A task
+halves its answers by position until each part lies wholly inside or outside an asker's circle; a part inside is counted
+from its sorted times alone, so a black spot costs little more than a sort.
 """
 
 import math
@@ -12,7 +12,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from blackspot.functions.geometry import EARTH_RADIUS_KM
@@ -39,8 +39,9 @@ def nearby_history(cleaned: DataFrame, radius_m: float = 200, days: int = 365, b
     chord, span = 2 * math.sin(radius_m / (2000 * EARTH_RADIUS_KM)), days * 24 * 60 * MICROS_PER_MINUTE
     lat, lng = F.radians("start_lat"), F.radians("start_lng")
     position = dict(zip(_AXES, (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))))
-    once = each_once(cleaned, "start_time", "start_lat", "start_lng", is_high_risk(F.col("severity")).alias("high_risk"))
-    accidents, n_accidents = materialize_measuring(once.withColumns(position).drop("start_lat", "start_lng"), F.count("*"))
+    once = each_once(cleaned, "start_time", "start_lat", "start_lng", "severity").withColumns(position)
+    once = once.select("id", "start_time", *_AXES, is_high_risk(F.col("severity")).alias("high_risk"))
+    accidents, n_accidents = materialize_measuring(once, F.count("*"))
     n_bundles = max(cleaned.sparkSession.sparkContext.defaultParallelism, 4 * n_accidents // block_size)
 
     period = F.call_function("div", clock_micros(F.col("start_time")), F.lit(span))
@@ -61,12 +62,13 @@ def nearby_history(cleaned: DataFrame, radius_m: float = 200, days: int = 365, b
     askers, answers = (accidents.withColumn("bundle", bundles(choices)) for choices in (own, reached))
     sizes = lookup_side(answers.groupBy("bundle").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")), F.lit(64))
 
-    def dealt(rows: DataFrame, own_block: str, other_block: str, *columns: str):
+    def dealt(rows: DataFrame, own_block: str, other_block: str, *columns: str) -> GroupedData:
         blocks = rows.join(sizes, "bundle").withColumn(own_block, F.pmod(F.xxhash64("id"), "n_blocks"))
         copies = blocks.withColumn(other_block, F.expr("explode(sequence(0, n_blocks - 1))"))
         task = ("bundle", "asking", "answering")
         # Both sides come from one table, and Spark tells their columns apart only if they are named anew.
-        return copies.select(*(F.col(name).alias(name) for name in (*task, *_AXES, "start_time", *columns))).groupBy(*task)
+        renamed = [F.col(name).alias(name) for name in (*task, *_AXES, "start_time", *columns)]
+        return copies.select(renamed).groupBy(*task)
 
     def count(asking: pa.Table, answering: pa.Table) -> pa.Table:
         return _count_prior(asking, answering, chord, span)
@@ -120,5 +122,5 @@ def _count_prior(asking: pa.Table, answering: pa.Table, chord: float, span: int)
             n_prior[who] += prior.sum(axis=1)
             n_high_risk[who] += (prior & high_risk[part]).sum(axis=1)
             last[who] = np.maximum(last[who], np.where(prior, times, never).max(axis=1))
-    last_time = pa.array(last, pa.timestamp("us"), mask=n_prior == 0)
-    return pa.table({"id": asking["id"], "n_prior": n_prior, "n_prior_high_risk": n_high_risk, "last_prior_time": last_time})
+    counts = {"id": asking["id"], "n_prior": n_prior, "n_prior_high_risk": n_high_risk}
+    return pa.table(counts | {"last_prior_time": pa.array(last, pa.timestamp("us"), mask=n_prior == 0)})

@@ -98,7 +98,7 @@ def _candidates(occupied: DataFrame, stretches: DataFrame, key: str, zoom: int,
 
 
 def _shortlist(candidates: DataFrame, key: str, zoom: int) -> DataFrame:
-    """Find the ``nearest`` vertex to each cell's centre, and keep the stretches that could beat it anywhere in the cell.
+    """Find the ``nearest`` vertex to each cell's centre, and keep the stretches that could beat it in the cell.
 
     The places from which a vertex is nearer than all of a box form a convex set, so the cell's corners decide.
     """

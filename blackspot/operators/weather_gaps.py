@@ -36,7 +36,8 @@ def fill_weather_gaps(
         by_measure(offered).where("value IS NOT NULL"),
         reach_minutes * MICROS_PER_MINUTE,
     )
-    found = nearest.groupBy("airport_code", "time").agg(F.expr("map_from_entries(collect_list((measure, value))) found"))
+    by_number = F.map_from_entries(F.collect_list(F.struct("measure", "value")))
+    found = nearest.groupBy("airport_code", "time").agg(by_number.alias("found"))
     filled = {name: F.coalesce(name, F.col("found")[number]) for number, name in enumerate(measures)}
     n_gaps = sum(F.isnull(name).cast("int") for name in measures)
     return (
@@ -54,7 +55,10 @@ def _nearest_readings(gaps: DataFrame, readings: DataFrame, reach: int) -> DataF
     moments = (
         gaps.union(readings)
         .groupBy(*_SERIES, "time")
-        .agg(F.expr("min_by(value, id) FILTER (WHERE value IS NOT NULL) AS value"), F.expr("any(value IS NULL) AS is_gap"))
+        .agg(
+            F.expr("min_by(value, id) FILTER (WHERE value IS NOT NULL) AS value"),
+            F.expr("bool_or(value IS NULL) AS is_gap"),
+        )
         .withColumn("readings", F.isnotnull("value").cast("int"))
     )
     numbered = materialize(with_running_sums(moments, _SERIES, F.col("time"), ["readings"]))

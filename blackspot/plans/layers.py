@@ -35,8 +35,9 @@ def checked_ingest(spark: SparkSession, csv_path: str, output_dir: str) -> JobRe
         lambda: write_layer(sound_records(lines), f"{output_dir}/layer"),
         lambda: write_table(faulty_lines(lines), f"{output_dir}/quarantine"),
     )
-    loaded = layer.rows.selectExpr("file_name", "line_no", "'loaded' AS status", "id", "severity", "start_time", "state")
-    set_aside = faulty.selectExpr("file_name", "line_no", "reason AS status", "bad_columns", "line_text")
+    line = ("file_name", "line_no")
+    loaded = layer.rows.selectExpr(*line, "'loaded' AS status", "id", "severity", "start_time", "state")
+    set_aside = faulty.selectExpr(*line, "reason AS status", "bad_columns", "line_text")
     outcomes = loaded.unionByName(set_aside, allowMissingColumns=True)
 
     blank = F.count_if(is_blank(F.col("line_text"))).alias("blank")
@@ -71,7 +72,8 @@ def audit_cleaning(
 ) -> JobResult:
     """Record in one JSON document how many rows each cleaning rule drops, and the weather of the rest."""
     summary = materialize(cleaning.cleaning_summary(read_layer(spark, typed_path), rules))
-    return finished("audit-cleaning", summary, **write_json_document(cleaning.cleaning_document(summary), document_path))
+    document = write_json_document(cleaning.cleaning_document(summary), document_path)
+    return finished("audit-cleaning", summary, **document)
 
 
 def clean(

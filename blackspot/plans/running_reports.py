@@ -6,7 +6,6 @@ updates change nothing, so any order and any split into batches gives the figure
 """
 
 from abc import ABC, abstractmethod
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,9 +119,9 @@ class CountyRisk(RunningReport):
     def __init__(self, spark: SparkSession, folder: str, boundary_dir: str, rules: CleaningRules = DEFAULT_RULES):
         super().__init__(spark, folder, rules)
         self.counties, self.states = read_counties(spark, boundary_dir), read_states(spark, boundary_dir)
+        self.index = self._load_index()
 
-    @cached_property
-    def index(self) -> RegionIndex:
+    def _load_index(self) -> RegionIndex:
         """Stored with the report, so that all its accidents are located by the same borders, run after run."""
         path = f"{self.folder}/county_index"
         if RegionIndex.is_saved(self.spark, path):

@@ -21,6 +21,7 @@ from blackspot.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from blackspot.operators.features import derive_features
 from blackspot.operators.records import type_records
 from blackspot.operators.regions import POINT_COLUMNS, county_index
+from blackspot.operators.sampling import with_class_weight
 from blackspot.plans.reports import DEFAULT_STATE
 from blackspot.plans.result import JobResult, finished
 from blackspot.sources.exports import read_exports

@@ -47,7 +47,8 @@ def merge_updates(spark: SparkSession, updates_path: str, layer_path: str) -> Jo
             F.expr("struct(count(*), collect_set(stored_in))"),
         )
         if n_changes:
-            kept = read_files(spark, layer_path, touched).join(_ids(changes.where("stored_in IS NOT NULL")), "id", "anti")
+            revised = _ids(changes.where("stored_in IS NOT NULL"))
+            kept = read_files(spark, layer_path, touched).join(revised, "id", "anti")
             rows = as_stored(kept).unionByName(cluster_by_state(as_stored(changes.drop("stored_in"))))
             rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(layer_path)
             current = set(manifest["files"]).difference(touched) | (list_files(spark, layer_path) - present)

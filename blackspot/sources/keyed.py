@@ -2,8 +2,8 @@
 
 Rows are dealt into buckets by a hash of their key, and the buckets multiply as the table grows. A batch adds a *run* of
 just its changed rows to each bucket that it touches, and a lookup reads only the buckets of its keys; the newest row of
-a key counts. A bucket with many runs has its small ones merged, so a large run is rewritten only after about as much has
-changed again. A manifest commits each batch, so no stop can damage what earlier batches wrote.
+a key counts. A bucket with many runs has its small ones merged, so a large run is rewritten only after about as much
+has changed again. A manifest commits each batch, so no stop can damage what earlier batches wrote.
 
 A writer removes the folders that it made itself, one batch after their last run was merged away. Those that an earlier
 process left behind are for the storage's retention rules: any that the newest manifest doesn't name can go.
@@ -120,7 +120,7 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*(self.lookup_keys or self.keys)), F.lit(n_buckets))
 
     def _n_unmerged(self, runs: list[_Run]) -> int:
-        """How many of a bucket's oldest runs stay as they are: all if they are few, else those that outweigh the rest."""
+        """How many of a bucket's oldest runs stay unmerged: all if they are few, else those that outweigh the rest."""
         if len(runs) < self.max_runs:
             return len(runs)
         outweighed = (n for n, run in enumerate(runs) if run.n_bytes <= sum(later.n_bytes for later in runs[n + 1 :]))

@@ -22,7 +22,7 @@ _RECORD_BITS = 28
 
 
 def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The shapefiles under a folder, one per row: ``shapefile_id`` and the contents ``shp``, ``shx``, ``dbf``, ``prj``."""
+    """The shapefiles under a folder, one per row: ``shapefile_id``, ``shp``, ``shx``, ``dbf`` and ``prj``."""
 
     def parts(extension: str) -> DataFrame:
         found = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=f"*.{extension}")

@@ -116,14 +116,12 @@ def lookup_side(frame: DataFrame, row_bytes: Column) -> DataFrame:
     ``row_bytes`` is the memory that a row takes. Up to the broadcast limit the large side never moves.
     Beyond it both sides are shuffled, and adaptive execution splits the partitions of crowded keys.
     """
-    stored, fits = measured_side(frame, row_bytes)
-    return stored.hint("broadcast" if fits else "merge")
+    stored, n_bytes = materialize_measuring(frame, total_bytes(row_bytes))
+    return stored.hint("broadcast" if n_bytes <= broadcast_limit(frame.sparkSession) else "merge")
 
 
-def measured_side(frame: DataFrame, row_bytes: Column) -> tuple[DataFrame, bool]:
-    """A frame as stored, and whether it is within the broadcast limit."""
-    stored, n_bytes = materialize_measuring(frame, F.sum(row_bytes.cast("bigint")))
-    return stored, (n_bytes or 0) <= broadcast_limit(frame.sparkSession)
+def total_bytes(row_bytes: Column) -> Column:
+    return F.coalesce(F.sum(row_bytes.cast("bigint")), F.lit(0))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -67,5 +67,6 @@ def test_a_gap_takes_the_nearest_reading_of_its_own_station(spark):
         reading("nowhere", None, 0, temperature_f=8.0),
     ]
     gaps = [accident(1, airport_code="KAAA", temperature_f=math.nan), accident(2, humidity_pct=999.0)] * 2
-    filled = fill_weather_gaps(frame(spark, gaps), frame(spark, donors), ("temperature_f", "humidity_pct", "pressure_in"))
+    measures = ("temperature_f", "humidity_pct", "pressure_in")
+    filled = fill_weather_gaps(frame(spark, gaps), frame(spark, donors), measures)
     assert_same_rows(filled, [("A-1", 2.0, 5.0, None, 2, 1), ("A-2", None, 999.0, None, 0, 2)])

@@ -145,10 +145,11 @@ def test_batch_scoring_uses_the_saved_cutoff_and_takes_ungraded_accidents(spark,
     rows = [accident(n, distance_mi=n % 2, severity=3 if n % 6 == 1 else 2) for n in range(300)]
     training.train(features_of(spark, rows), str(tmp_path / "model"), remedy="threshold")
     monkeypatch.setattr(RiskModel, "fit", lambda *_: pytest.fail("fitted again"))
-    fresh = [accident(1, severity=None, distance_mi=1), accident(2, severity=4, distance_mi=0), accident(3, start_lat=0)]
-    scores, figures = training.score(frame(spark, fresh + fresh[:1]), str(tmp_path / "model"), str(tmp_path / "scores"))
+    fresh = [accident(1, severity=None, distance_mi=1), accident(2, severity=4, distance_mi=0)]
+    fresh += [fresh[0], accident(3, start_lat=0)]
+    scores, figures = training.score(frame(spark, fresh), str(tmp_path / "model"), str(tmp_path / "scores"))
     assert figures == {"n_scored": 3, "n_flagged": 2, "n_left_out": 1}
-    assert_same_rows(scores.select("id", "high_risk", "prediction"), [("A-1", None, 1), ("A-1", None, 1), ("A-2", 1, 0)])
+    assert_same_rows(scores.select("id", "high_risk", "prediction"), [("A-1", None, 1)] * 2 + [("A-2", 1, 0)])
     assert all(row.score < 0.5 and row.prediction == (row.score > row.cutoff) for row in scores.collect())
 
 

@@ -32,8 +32,9 @@ def comparisons(request, spark):
         assert_matches_sql(query(spark, folder), statement, folder)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in selected if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(6)
-    yield {case["name"]: pool.submit(compare, case["name"]) for case in selected if case["comparisons"] == request.param}
+    yield {name: pool.submit(compare, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

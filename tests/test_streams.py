@@ -132,7 +132,7 @@ def test_ingest_refuses_a_file_with_other_columns(spark, tmp_path):
     record = {name: value for name, value in accident().items() if name != "wind_chill_f"}
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "a.csv").write_text(f"{CSV_HEADER.replace('Wind_Chill(F),', '')}\n{csv_line(record)}")
-    with pytest.raises(Exception, match="CSV header"):
+    with pytest.raises(Exception, match="while reading file .*a.csv"):
         commands.ingest(spark, str(tmp_path / "csv"), str(tmp_path / "job"))
     assert jobs.IngestStream(spark, str(tmp_path / "job")).result().isEmpty()
 
