@@ -1,14 +1,16 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given. Odd rows are treated as each stage's operator describes, and an empty table stays empty.
+the columns that they were given. Odd rows are treated as each stage's operator describes. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blackspot.llm.encoders import tokenizer_file
 from blackspot.llm.near_duplicates import drop_near_duplicates
-from blackspot.llm.packing import pack_documents
+from blackspot.llm.packing import assemble_sequences, pack_documents
 from blackspot.llm.queries import PACKING_TOKENIZER, language_mixture, read, toxicity_model
 from blackspot.llm.repeats import cut_repeats
 from blackspot.llm.toxicity import drop_toxic
@@ -16,7 +18,7 @@ from blackspot.workspace import materialize
 
 # A passage of over fifty words is at least about this long.
 PASSAGE_BYTES = 250
-# The share of the deduplicated tokens that the mix keeps. The rest is the room for reaching the weights without repeats.
+# The share of the deduplicated tokens that the mix keeps. The rest is room to reach the weights without repeats.
 MIX_SIZE = 0.75
 
 
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into padded training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("sequences_path", help="the Parquet table to create")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.sequences_path)
+
+
+if __name__ == "__main__":
+    main()
