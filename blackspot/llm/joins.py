@@ -42,8 +42,8 @@ def join_few(large: DataFrame, few: DataFrame, keys: Sequence[str], distinct: bo
 def with_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
     """Add aggregates over all rows with the same key. ``rows`` is read twice, so it should be stored.
 
-    A window would put a crowded key into one task. So would a join with an aggregate that isn't stored first, as adaptive
-    execution splits a key only where both sides come straight from a shuffle.
+    A window would put a crowded key into one task. So would a join with an aggregate that isn't stored first, as
+    adaptive execution splits a key only where both sides come straight from a shuffle.
     """
     return rows.join(materialize(rows.groupBy(key).agg(*figures)), key)
 

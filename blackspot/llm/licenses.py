@@ -1,8 +1,8 @@
 """Finding licence names and notices by diagonal voting, as in FASTA (Pearson and Lipman, 1988).
 
-Every word k-gram of every text is joined to its places in the templates. A hit votes for a *diagonal*: the word at which
-the template would start. An edited notice votes on a few neighbouring diagonals, which are merged. Spans with enough
-votes are then verified against the text's own words.
+Every word k-gram of every text is joined to its places in the templates. A hit votes for a *diagonal*: the word at
+which the template would start. An edited notice votes on a few neighbouring diagonals, which are merged. Spans with
+enough votes are then verified against the text's own words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -109,7 +109,7 @@ def _voted_spans(documents: DataFrame, patterns: Sequence[_Pattern]) -> DataFram
     diagonals = (
         _text_grams(documents, sorted({pattern.gram_size for pattern in patterns}))
         .join(template_grams, "gram")
-        .groupBy(*ROW_KEY, "template", "length", "slack", "min_votes", (F.col("word") - F.col("place")).alias("diagonal"))
+        .groupBy(*ROW_KEY, "template", "length", "slack", "min_votes", F.expr("word - place").alias("diagonal"))
         .agg(F.count("*").alias("votes"))
     )
     in_order = Window.partitionBy(*ROW_KEY, "template").orderBy("diagonal")

@@ -18,7 +18,7 @@ _FEW_PAIRS = 4096
 
 
 def shingle_sets(texts: Iterable[bytes], size: int) -> Iterator[np.ndarray]:
-    """The sorted 64-bit hashes of each text's distinct shingles. A shorter text is one shingle, and a blank one none."""
+    """The sorted 64-bit hashes of each text's distinct shingles. A shorter text is one shingle, a blank one none."""
     for some in by_size(texts, BYTES_AT_ONCE):
         words = Words.of(some, _SPELLING)
         grams = rolling_hashes(words.hashes, size)

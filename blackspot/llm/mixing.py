@@ -57,7 +57,7 @@ class DomainClassifier:
         """For each distinct row: its key, ``doc_id``, ``n_rows`` (its repeats), ``n_tokens`` and ``posterior``.
 
         Words are far from independent, and naive Bayes would be sure even of a text that is half and half. So all
-        words are read, but together they weigh as much as ``evidence_words``. A text without known words gets the prior.
+        words are read, but together they weigh as much as ``evidence_words``. A text of unknown words gets the prior.
         """
         names = [name for name in self.likelihoods.columns if name != "bucket"]
         words = keyed(documents, "doc_id", "text").select(

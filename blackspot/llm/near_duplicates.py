@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh3_128_digest
 
 from blackspot.llm.batches import each, grouped_rows, lists, row_bounds, utf8
@@ -29,6 +29,7 @@ from blackspot.llm.tiles import read_tiles, tiled
 from blackspot.operators.components import connected_components
 from blackspot.workspace import materialize, materialize_measuring, scratch_space
 
+_SKETCH_TYPE = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 _CELL_SCHEMA = pa.schema({"cell": pa.int64(), "node": pa.int64(), "partners": pa.list_(pa.int64())})
 # Bounds the shingles and pairs that a task confirms at a time.
 _CELL_LOAD = 2**20
@@ -86,7 +87,7 @@ def _groups(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -
         nodes = materialize(
             sketches.where("n_shingles > 0")
             .groupBy("digest", "n_shingles", "signature")
-            .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct(*ROW_KEY)).alias("row"))
+            .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct(ROW_KEY)).alias("row"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = _bucket_members(nodes, similarity.index)
@@ -102,15 +103,16 @@ def _groups(documents: DataFrame, sketches: DataFrame, similarity: Similarity) -
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    @F.arrow_udf("struct<n_shingles: bigint, digest: binary, signature: binary>")
+    @F.arrow_udf(from_arrow_type(_SKETCH_TYPE))
     def sketch(texts: pa.Array) -> pa.Array:
         sketches = [
             (len(shingles), xxh3_128_digest(shingles), similarity.index.signature(shingles).tobytes())
             for shingles in shingle_sets(each(texts), similarity.shingle_words)
         ]
-        return pa.array(sketches, pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.binary()}))
+        return pa.array(sketches, _SKETCH_TYPE)
 
-    return keyed(documents, "doc_id", sketch(utf8(F.col("text"))).alias("sketch")).select(*ROW_KEY, "doc_id", "sketch.*")
+    sketched = keyed(documents, "doc_id", sketch(utf8(F.col("text"))).alias("sketch"))
+    return sketched.select(*ROW_KEY, "doc_id", "sketch.*")
 
 
 def _bucket_members(nodes: DataFrame, index: MultiIndex) -> DataFrame:

@@ -61,7 +61,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document names the MIT, Apache or GPL licence, all licences found in it, and its best match's score."""
+    """Where each document names the MIT, Apache or GPL licence, all licences found in it, and its best score."""
     base_templates = [number for number, name in enumerate(NAMES) if name.label in BASE_LICENSES]
     scanned = scan_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
 
@@ -110,7 +110,8 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products found among all vectors, for each vector whose id is divisible by 20."""
     embeddings = read(spark, data_dir, "embeddings")
-    return PermutationIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0), N_NEIGHBOURS)
+    asked = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return PermutationIndex.build(embeddings).search(asked, N_NEIGHBOURS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

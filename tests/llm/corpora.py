@@ -1,4 +1,4 @@
-"""Small corpora and plain definitions to check against. All texts, the damaged ones included, are made up for the tests."""
+"""Small corpora and plain definitions to check against. All texts, also the damaged, are made up for the tests."""
 
 import random
 import re

@@ -32,11 +32,8 @@ def toxicity(spark):
 def test_ngrams_stay_within_their_text_and_cover_all_of_it(monkeypatch):
     monkeypatch.setattr(ngrams, "_CHARS_AT_ONCE", 50)
     texts = ["", "ab", "ÄB", prose(40, 1), "x", "🚗" * 70]
-    counts = [
-        int((owners == row).sum())
-        for n_rows, owners, _ in ngrams.NgramSpace((3, 5), 30).occurrences(pa.array([[text.encode()] for text in texts]))
-        for row in range(n_rows)
-    ]
+    found = ngrams.NgramSpace((3, 5), 30).occurrences(pa.array([[text.encode()] for text in texts]))
+    counts = [int((owners == row).sum()) for n_rows, owners, _ in found for row in range(n_rows)]
     padded = [f" {text.lower()} " for text in texts]
     assert counts == [len({text[at : at + n] for n in (3, 5) for at in range(len(text) - n + 1)}) for text in padded]
 

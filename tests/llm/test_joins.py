@@ -26,9 +26,8 @@ def test_a_full_filter_shuffles_more_rows_and_changes_no_result(spark, settings,
 
 @pytest.mark.parametrize("n_open", [0, 3, 200])
 def test_each_pair_with_an_open_member_meets_once_in_a_small_tile(spark, n_open):
-    members = spark.range(200).selectExpr(
-        "id AS node", "7L AS bucket", f"id >= {n_open} AS settled", f"{n_open} AS n_open", f"{200 - n_open} AS n_settled"
-    )
+    counts = f"{n_open} AS n_open", f"{200 - n_open} AS n_settled"
+    members = spark.range(200).selectExpr("id AS node", "7L AS bucket", f"id >= {n_open} AS settled", *counts)
     met = Counter()
     for rows, tiles in read_tiles(tiled(members, 10).toArrow().to_batches(max_chunksize=7)):
         nodes = rows["node"].to_pylist()

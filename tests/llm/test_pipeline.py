@@ -37,8 +37,11 @@ def test_one_document_of_each_group_stays(stages):
 def test_repeated_passages_are_cut(stages):
     before, after = stages["repeated_passages"]
     spans = repeated_spans([row.text for row in before], corpus_pipeline.PASSAGE_BYTES)
-    texts = ["".join(part.decode(errors="ignore") for part in outside(row.text, own)) for row, own in zip(before, spans)]
-    expected = [(row.doc_id, text, len(text)) for row, own, text in zip(before, spans, texts) if text.strip() or not own]
+    expected = []
+    for row, removed in zip(before, spans):
+        text = "".join(part.decode(errors="ignore") for part in outside(row.text, removed))
+        if text.strip() or not removed:
+            expected.append((row.doc_id, text, len(text)))
     assert any(spans)
     assert_same_rows([(row.doc_id, row.text, row.n_chars) for row in after], expected)
 

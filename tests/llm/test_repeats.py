@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blackspot.llm import bwt, queries, repeats
 from blackspot.llm.repeats import cut_repeats, remove_repeats
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import documents, edited, outside, prose, repeated_spans, with_clashing_columns, with_odd_rows
+from tests.llm.corpora import documents, outside, prose, repeated_spans, with_clashing_columns, with_odd_rows
 
 
 def assert_matches_counting(spark, rows: list[tuple], length: int, **options) -> None:
