@@ -11,14 +11,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from blackspot.functions.reshape import bound
 from blackspot.llm import bwt
 from blackspot.llm.batches import bounds_of, by_size, each, grouped_rows, run_starts, scramble, utf8
 from blackspot.llm.joins import ROW_KEY, join_few, keyed_texts, unwrap, with_findings
-from blackspot.workspace import materialize, materialize_measuring
+from blackspot.workspace import materialize, materialize_measuring, scratch_space
 
 MIN_LENGTH = 400
 _SEGMENT_KEY = ["anchor", "digest"]
@@ -63,44 +64,56 @@ def _repeated_spans(documents: DataFrame, length: int, block_bytes: int) -> Data
         raise ValueError(f"block_bytes must lie between twice the positive min_length and {bwt.MAX_SYMBOLS}")
     # Short anchors make few segments. An anchor as long as the window has one distinct segment, so it always fits.
     anchor_lengths = sorted({max(1, length // 5), length - length // 8, length})
-    windows = _repeated_windows(keyed_texts(documents), length, anchor_lengths, block_bytes)
     span = F.struct("start", (F.col("start") + F.col("n_windows") + (length - 1)).alias("end"))
-    return materialize(windows.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans")))
+    with scratch_space(documents.sparkSession) as keep:
+        windows = _repeated_windows(keyed_texts(documents), length, anchor_lengths, block_bytes)
+        return keep(windows.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans")))
 
 
 def _repeated_windows(texts: DataFrame, length: int, anchor_lengths: Sequence[int], block_bytes: int) -> DataFrame:
     """Runs of ``n_windows`` from ``start`` that cover exactly the repeated windows of each row key's ``data``."""
     anchor_length, *longer = anchor_lengths
-    segments = materialize(_segments(texts, length, anchor_length))
-    recurring = segments.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1").select("anchor")
-    candidates = materialize(join_few(segments.drop("n_anchors"), materialize(recurring), ["anchor"]))
+    with scratch_space(texts.sparkSession) as keep:
+        segments = materialize(_segments(texts, length, anchor_length))
+        recurring = segments.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1").select("anchor")
+        candidates = keep(join_few(segments.drop("n_anchors"), materialize(recurring), ["anchor"]))
 
     n_bytes = F.col("n_windows") + (length - 1)
-    distinct = candidates.groupBy(*_SEGMENT_KEY).agg(
-        F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "n_windows")).alias("first")
+    distinct = materialize(
+        candidates.groupBy(*_SEGMENT_KEY)
+        .agg(F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY, "start", "n_windows")).alias("first"))
+        .select(*_SEGMENT_KEY, "copies", "first.*")
     )
-    distinct = distinct.select(*_SEGMENT_KEY, "copies", "first.*")
-    crowded = distinct.groupBy("anchor").agg(((F.sum(n_bytes + 1) > block_bytes) & bool(longer)).alias("crowded"))
-    wanted, any_crowded = materialize_measuring(
-        distinct.join(crowded.where("crowded"), "anchor", "left")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct(*_SEGMENT_KEY, "copies", "start", "n_windows", "crowded")).alias("segments")),
-        F.bool_or(F.array_contains("segments.crowded", True)),
-    )
-    contents = (
-        join_few(texts, wanted, ROW_KEY, distinct=True)
-        .select("data", F.inline("segments"))
-        .withColumn("data", F.col("data").substr(F.col("start") + 1, n_bytes))
-    )
-    found = _search_blocks(contents.where(F.col("crowded").isNull()), length, block_bytes)
-    if any_crowded:
-        found = found.unionByName(_search_crowded(materialize(contents.where("crowded")), length, longer, block_bytes))
+    sizes = distinct.groupBy("anchor").agg(F.sum(n_bytes + 1).alias("size"))
+    crowded, n_crowded = materialize_measuring(sizes.where((F.col("size") > block_bytes) & bool(longer)), F.count("*"))
+
+    def with_data(wanted: DataFrame) -> DataFrame:
+        segment = F.struct(*_SEGMENT_KEY, "copies", "start", "n_windows")
+        listed = wanted.groupBy(*ROW_KEY).agg(F.collect_list(segment).alias("segments"))
+        return join_few(texts, materialize(listed), ROW_KEY, distinct=True).select(F.inline(_cut_out(length)))
+
+    found = _search_blocks(with_data(distinct.join(crowded, "anchor", "anti")), length, block_bytes)
+    if n_crowded:
+        of_crowded = materialize(with_data(distinct.join(crowded, "anchor", "semi")))
+        found = found.unionByName(_search_crowded(of_crowded, length, longer, block_bytes))
     places = candidates.select(*_SEGMENT_KEY, *ROW_KEY, F.col("start").alias("segment_start"))
     return places.join(found, _SEGMENT_KEY).select(
         *ROW_KEY, (F.col("segment_start") + F.col("start")).alias("start"), "n_windows"
     )
 
 
+def _cut_out(length: int) -> Column:
+    """The ``segments`` of a text, each with its own ``data``. The text is fetched from its row only once."""
+
+    def of(data: Column) -> Column:
+        def with_bytes(segment: Column) -> Column:
+            return segment.withField("data", data.substr(segment["start"] + 1, segment["n_windows"] + (length - 1)))
+
+        return F.transform("segments", with_bytes)
+
+    return bound(F.col("data"), into=of)
+
+
 def _search_crowded(segments: DataFrame, length: int, anchor_lengths: Sequence[int], block_bytes: int) -> DataFrame:
     """Search the distinct segments of crowded anchors as a corpus of their own. One with copies repeats throughout."""
     texts = segments.select(*_SEGMENT_KEY, "data").toDF(*ROW_KEY, "data")
@@ -131,7 +144,7 @@ def _search_blocks(segments: DataFrame, length: int, block_bytes: int) -> DataFr
 
 
 def _segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Each segment's place, ``anchor``, the ``digest`` of its bytes, and ``n_anchors``: 2 if its anchor recurs in it."""
+    """Each segment's place, ``anchor``, the ``digest`` of its bytes, and ``n_anchors``: 2 if its anchor recurs."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
