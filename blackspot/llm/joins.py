@@ -61,7 +61,9 @@ def unwrap(rows: DataFrame, **added: Column) -> DataFrame:
     """The columns of ``document``, with the added ones in place of their namesakes or else at the end."""
     names = rows.schema["document"].dataType.names
     own = {name.lower(): F.col("document")[name].alias(name) for name in names}
-    return rows.select(*(own | {name: value.alias(name) for name, value in added.items()}).values())
+    # Computed in a step of their own, the added columns can't take one of the caller's for one of ours.
+    computed = rows.select("document", *(value.alias(name) for name, value in added.items()))
+    return computed.select(*(own | {name: F.col(name) for name in added}).values())
 
 
 def _screen(large: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
