@@ -83,6 +83,13 @@ def blobs(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
+def raw_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values end to end, and the bounds between them, without a copy."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int32, count=len(values) + 1, offset=4 * values.offset)
+    return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def row_bounds(matrix: np.ndarray) -> np.ndarray:
     """The bounds of a matrix's rows among its flattened values."""
     return np.arange(len(matrix) + 1) * matrix.shape[1]

@@ -2,22 +2,25 @@
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from blackspot.llm.batches import blobs, bounds_of, by_size, each, ranges
+from blackspot.llm.batches import blobs, bounds_of, by_size, each, ranges, raw_bytes
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 # The libraries need a few hundred bytes of memory for each byte of a call.
 _BYTES_PER_CALL = 2**16
+_WORDS_PER_PHRASE = 64
+_WORD_TABLE_BYTES = 12 * 2**20
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
@@ -101,7 +104,7 @@ class JsonEncoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(re.fullmatch("[!-~]+", token.content) and not token.rstrip for token in added)
+            and not any(re.search(r"[^!-~]|[.,]", token.content) or token.lstrip or token.rstrip for token in added)
         )
 
     @cached_property
@@ -112,25 +115,27 @@ class JsonEncoder:
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         return sizes
 
+    @cached_property
+    def _known_words(self) -> "_WordTable":
+        return _WordTable()
+
     def lengths(self, texts: Sequence[str]) -> list[int]:
         return [len(encoding) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts.
 
-        Most words of a batch are repeats, so where that is safe each distinct word is encoded only once.
+        Most words are repeats, so where that is safe each distinct word is encoded only once.
         """
         if not self._splits_at_word_ends:
             return _end_to_end([self._encode([text]) for text in texts])
         texts = [text.decode(errors="replace").encode() for text in texts]
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
         text_bounds = bounds_of([len(text) for text in texts])
-        word_bounds = _word_bounds(data, text_bounds)
-        words = blobs(data, word_bounds).dictionary_encode()
-        known_ids, known_bounds = self._encode_words(words.dictionary.to_pylist())
-        numbers = words.indices.to_numpy()
-        counts = np.diff(known_bounds)[numbers]
-        ids = known_ids[ranges(known_bounds[numbers], counts)]
+        is_bound = _is_word_bound(data)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        ids, counts = self._known_words.ids(blobs(data, word_bounds), self._encode_words)
         return ids, bounds_of(counts)[word_bounds.searchsorted(text_bounds)]
 
     def next_cut(self, text: str, start: int) -> int:
@@ -143,28 +148,49 @@ class JsonEncoder:
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), dtype=np.uint32)
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, _ = _end_to_end([self._encode(list(_phrases(some))) for some in by_size(words, _BYTES_PER_CALL)])
-        return ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds_of([len(word) for word in words]))
-
-
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of texts, and each space behind a printable ASCII character or a two-byte letter."""
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words are joined into phrases wherever the tokenizer will part them again, as each input has its overhead."""
+        data, bounds = raw_bytes(words)
+        between_phrases = ~_is_word_bound(data)[bounds]
+        between_phrases[::_WORDS_PER_PHRASE] = True
+        phrases = each(blobs(data, bounds[between_phrases]))
+        ids, _ = _end_to_end([self._encode(some) for some in by_size(phrases, _BYTES_PER_CALL)])
+        return ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds)
+
+
+class _WordTable:
+    """The words that a task has encoded, with their ids. It starts afresh when it is full."""
+
+    def __init__(self):
+        self._clear()
+
+    def ids(self, words: pa.Array, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each has. ``encode`` gets only those that are new."""
+        if self._words.nbytes > _WORD_TABLE_BYTES:
+            self._clear()
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new_ids, new_bounds = encode(coded.dictionary[len(self._words) :])
+        numbers = coded.indices[len(self._words) :].to_numpy()
+        self._words, self._bounds = coded.dictionary, np.append(self._bounds, len(self._ids) + new_bounds[1:])
+        self._ids = np.append(self._ids, new_ids)
+        counts = np.diff(self._bounds)[numbers]
+        return self._ids[ranges(self._bounds[numbers], counts)], counts
+
+    def _clear(self) -> None:
+        self._words, (self._ids, self._bounds) = pa.array([], pa.binary()), _end_to_end([])
+
+
+def _is_word_bound(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8, whether a blank follows a visible character there, or a full stop or comma a letter."""
+    before, after = data[:-1], data[1:]
+    is_letter = (before | 0x20) - np.uint8(ord("a")) < 26
+    # No character of two bytes from U+00C0 on is white space.
+    is_visible = (before > 0x20) & (before < 0x7F)
+    is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
     is_bound = np.zeros(len(data) + 1, dtype=bool)
-    is_bound[1:] = (data > 0x20) & (data < 0x7F)
-    is_bound[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_bound[:-1] &= data == 0x20
-    is_bound[text_bounds] = True
-    return np.flatnonzero(is_bound)
-
-
-def _phrases(words: list[bytes]) -> Iterator[bytes]:
-    """The words joined wherever the tokenizer will part them again, as one long input is cheaper than many short."""
-    data = np.frombuffer(b"".join(words), dtype=np.uint8)
-    bounds = bounds_of([len(word) for word in words])
-    ends = bounds[[0, -1]]
-    unsafe = np.setdiff1d(bounds, _word_bounds(data, ends), assume_unique=True)
-    return each(blobs(data, np.union1d(unsafe, ends)))
+    is_bound[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
+    is_bound[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
+    return is_bound
 
 
 def _end_to_end(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECE_SCHEMA = pa.schema([*((name, pa.int64()) for name in _PIECE_NUMBERS), ("ids", pa.binary())])
-_BYTES_AT_ONCE = 2**23
+_BYTES_AT_ONCE = 2**22
 # Bounds the tokens that a task holds back for filling its last gaps.
 _MAX_HELD_BACK = 2**22
 # The low bits of a sequence's id count within its partition, and the high bits name the partition.

@@ -24,7 +24,7 @@ def whole_text_encoder(name: str):
 
 def jumbled_texts() -> list[str]:
     chance = random.Random(1)
-    bits = [*"".join(ODD_TEXTS[1:]), "<|endoftext|>", "the", "'s", "   ", "123", " ", " ", "ing"]
+    bits = [*"".join(ODD_TEXTS[1:]), "<|endoftext|>", "the", "'s", "   ", "123", *"  ..,", "ing"]
     return ["".join(chance.choices(bits, k=chance.randrange(60))) for _ in range(400)]
 
 
