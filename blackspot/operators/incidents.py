@@ -24,7 +24,7 @@ from blackspot.functions.geometry import EARTH_RADIUS_KM
 from blackspot.functions.times import MICROS_PER_MINUTE, clock_micros
 from blackspot.operators.cleaning import each_once
 from blackspot.operators.components import connected_components
-from blackspot.workspace import materialize, materialize_measuring
+from blackspot.workspace import lookup_side, materialize, materialize_measuring
 
 FEW_REPORTS = 16
 
@@ -72,7 +72,8 @@ DEFAULT_LINK_RULE = LinkRule()
 
 def incident_groups(cleaned: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> DataFrame:
     """Each accident with ``incident_id``, the smallest id of its incident, and ``n_reports``."""
-    reports = materialize(_place_in_cells(each_once(cleaned, "start_time", "start_lat", "start_lng"), rule))
+    placed = _place_in_cells(materialize(each_once(cleaned, "start_time", "start_lat", "start_lng")), rule)
+    reports, lone = _set_aside_lone(placed, rule)
     cells = materialize(
         reports.groupBy(*_CELL)
         .agg(F.min("id").alias("first_id"), *_extent())
@@ -85,11 +86,28 @@ def incident_groups(cleaned: DataFrame, rule: LinkRule = DEFAULT_LINK_RULE) -> D
         .withColumn("component", F.coalesce("component", "node"))
     )
     incidents = shared.groupBy("component").agg(F.min("first_id").alias("incident_id"), F.sum("n").alias("n_reports"))
-    return reports.join(shared.join(incidents, "component"), ["slot", "cube"], "left").selectExpr(
+    grouped = reports.join(shared.join(incidents, "component"), ["slot", "cube"], "left")
+    return grouped.unionByName(lone, allowMissingColumns=True).selectExpr(
         "id", "coalesce(incident_id, id) AS incident_id", "coalesce(n_reports, 1) AS n_reports"
     )
 
 
+def _set_aside_lone(reports: DataFrame, rule: LinkRule) -> tuple[DataFrame, DataFrame]:
+    """The reports that may have a link, and the ids of the many whose block no other report reaches into."""
+    reaches = {"t": rule.micros + 1000, **dict.fromkeys("xyz", rule.chord + 1)}
+
+    def block(axis: str, side: int) -> Column:
+        return F.floor((F.col(axis) + side * reaches[axis]) / (_BLOCK_REACHES * reaches[axis]))
+
+    visits = reports
+    for axis in reaches:
+        visits = visits.withColumn(f"block_{axis}", F.explode(F.sequence(block(axis, -1), block(axis, 1))))
+    visited = visits.groupBy(F.xxhash64(*(f"block_{axis}" for axis in reaches)).alias("block")).count()
+    shared = lookup_side(visited.where("count > 1").select("block"), F.lit(64))
+    at_home = F.xxhash64(*(block(axis, 0) for axis in reaches)) == F.col("block")
+    return materialize(reports.join(shared, at_home, "semi")), reports.join(shared, at_home, "anti").select("id")
+
+
 def _place_in_cells(accidents: DataFrame, rule: LinkRule) -> DataFrame:
     lat, lng = F.radians("start_lat"), F.radians("start_lng")
     cube = " + ".join(f"shiftleft(floor({axis} / {rule.cube_side}D), {bits})" for axis, bits in zip("xyz", (42, 21, 0)))
