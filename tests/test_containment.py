@@ -1,7 +1,7 @@
 import math
 import random
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from hypothesis import Phase, given
@@ -117,7 +117,7 @@ def test_shapes_and_points_far_off_the_globe(spark):
     sliver = [(170, 80), (900, 300), (175, 500), (170, 80)]
     shapes = [[square(500_000, 4_000_000, 90_000)], [square(800, 10)], [sliver], [square(-1e9, -1e9, 1e9 - 89.5)]]
     points = [(550_000.0, 4_050_000.0), (550_000.0, 4_150_000.0), (800.5, 10.5), (799.5, 10.5), (800.0, 10.5)]
-    points += [(x, y) for x in (-2e9, -200, -90, 172, 180, 181, 400) for y in (-1e8, -90, 82, 90, 91, 250)]
+    points += product((-2e9, -200.0, -90.0, 172.0, 180.0, 181.0, 400.0), (-1e8, -90.0, 82.0, 90.0, 91.0, 250.0))
     assert_matches_definition(spark, shapes, points)
 
 
