@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 from blackspot.llm.batches import each, grouped_rows, lists, row_bounds, utf8
 from blackspot.llm.joins import ROW_KEY, join_few, keyed, keyed_texts, unwrap, with_figures, with_findings
 from blackspot.llm.minhash import MultiIndex, shingle_sets
-from blackspot.llm.tiles import read_tiles, tiled
+from blackspot.llm.tiles import read_tiles, shared_buckets, tiled
 from blackspot.operators.components import connected_components
 from blackspot.workspace import materialize, materialize_measuring, scratch_space
 
@@ -124,7 +124,7 @@ def _bucket_members(nodes: DataFrame, index: MultiIndex) -> DataFrame:
         return lists(keys.ravel(), row_bounds(keys))
 
     entries = nodes.select("node", F.posexplode(index_keys("signature")).alias("key_number", "bucket"))
-    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = shared_buckets(nodes.select("signature"), lambda batch: index.keys(index.unpack(batch["signature"])))
     # The original of many near copies shares more keys with them than they do with one another.
     centrality = F.sum("size").over(Window.partitionBy("node"))
     members = materialize(join_few(entries, shared, ["bucket"]).withColumn("centrality", centrality))

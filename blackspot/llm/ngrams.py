@@ -111,7 +111,8 @@ def count_features(examples: DataFrame, space: NgramSpace) -> DataFrame:
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"feature": seen, "positives": counts[1, seen], "negatives": counts[0, seen]})
 
-    tallies = examples.mapInArrow(tally, "feature bigint, positives int, negatives int")
+    # A task's features are distinct already, so a hash table before the shuffle would only take memory.
+    tallies = examples.mapInArrow(tally, "feature bigint, positives int, negatives int").repartition("feature")
     return tallies.groupBy("feature").agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
 
 

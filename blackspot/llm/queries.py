@@ -17,6 +17,7 @@ from blackspot.llm.token_counts import count_tokens
 from blackspot.llm.toxicity import fit_toxicity, score_toxicity
 from blackspot.sources.tables import table_path
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_LIMIT = 4096
@@ -26,7 +27,15 @@ QUERY_ID_STEP = 20
 N_NEIGHBOURS = 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MiB at a time, unless the session has chosen a size. A batch exists in several copies."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "8m")
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, in a session that is set up by :func:`use_small_batches`."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

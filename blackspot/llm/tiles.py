@@ -1,6 +1,6 @@
 """Comparing the members of hash buckets in tiles of bounded size, and passing on only what connects them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blackspot.llm.batches import run_starts
+from blackspot.workspace import materialize
 
 TILE_KEY = ["bucket", "low_block", "high_block"]
 
 
+def shared_buckets(nodes: DataFrame, buckets: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """``bucket`` and ``size`` of those buckets of the nodes that have two or more members.
+
+    Nearly all buckets have one. So they are counted by a sort of each batch, which shrinks a crowded one just as well
+    as the huge hash table that Spark would fill before the shuffle.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.sort(buckets(batch), axis=None)
+            starts = np.flatnonzero(run_starts(found))
+            yield pa.record_batch({"bucket": found[starts], "size": np.diff(starts, append=len(found))})
+
+    counted = nodes.mapInArrow(count, "bucket bigint, size bigint").repartition("bucket")
+    return materialize(counted.groupBy("bucket").agg(F.sum("size").alias("size")).where("size > 1"))
+
+
 def tiled(members: DataFrame, block_size: int) -> DataFrame:
     """Copy each member to its bucket's tiles, shuffled and sorted for :func:`read_tiles`.
 
