@@ -3,7 +3,7 @@
 Between vectors of length 1, a high cosine is a short distance. Each hash table cuts space by several random
 projections, quantised to one width, so that near vectors often share a bucket and far ones hardly ever. Cosines are
 taken within buckets only, tile by tile. A tile passes on each member's number of links and one link that connects it,
-never its pairs.
+never its pairs. The members of a tight crowd are known to be linked, and are only compared with outsiders.
 """
 
 import math
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blackspot.functions.reshape import computed_once
 from blackspot.llm.batches import lists, row_bounds, scramble
 from blackspot.llm.joins import join_few, with_figures
 from blackspot.llm.tiles import lowest_linked, read_tiles, tiled
@@ -26,6 +27,9 @@ from blackspot.workspace import materialize
 MIN_COSINE = 0.93
 _VECTOR_KEY = ["digest", "second_digest"]
 _PROJECTIONS_AT_ONCE = 2**20
+# From this size on, looking for a clique in a bucket is cheaper than comparing all of it.
+_CROWD = 32
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -92,11 +96,16 @@ def embedding_groups(
     dimension, n_vectors = labels.agg(F.max("dimension"), F.max("n")).first()
     hashing = StableHashing.sized(dimension or 1, n_vectors or 1, min_cosine, miss_chance)
 
-    findings = materialize(_compare(tiled(_bucket_members(nodes, hashing), block_size), hashing, min_cosine))
-    components = connected_components(findings.select("node", "linked_to").distinct().toDF("a", "b"))
+    members = _bucket_members(nodes, hashing)
+    cliques = _cliques(members, nodes, hashing.dimension, min_cosine)
+    compared = _with_settled(members, cliques).join(nodes.select("node", "copies", "embedding"), "node")
+    findings = materialize(_compare(tiled(compared, block_size), hashing, min_cosine))
+    links = findings.select("node", "linked_to").union(cliques.select("node", "clique")).toDF("a", "b")
+    known_links = with_figures(cliques, "clique", F.sum("copies").alias("size")).selectExpr("node", "size - copies")
+    n_links = findings.select("node", "n_links").union(known_links).groupBy("node").agg(F.expr("sum(n_links) n_links"))
     grouped = (
-        nodes.join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(components, "node", "left")
+        nodes.join(n_links, "node", "left")
+        .join(connected_components(links), "node", "left")
         .withColumn("group", F.coalesce("component", "node"))
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
     )
@@ -108,7 +117,7 @@ def embedding_groups(
 
 
 def _bucket_members(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
-    """The members of all buckets with two or more. Only those get their vectors, after the buckets are counted."""
+    """``bucket``, ``table``, ``size`` and ``node``, for the buckets of two or more nodes."""
 
     @F.arrow_udf("array<bigint>")
     def stable_buckets(vectors: pa.Array) -> pa.Array:
@@ -117,9 +126,52 @@ def _bucket_members(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
 
     entries = nodes.select("node", "label", F.posexplode(stable_buckets("embedding")).alias("table", "cell"))
     entries = entries.select("node", "table", F.xxhash64("label", "cell").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n_open")).where("n_open > 1"))
-    members = join_few(entries, shared, ["bucket"]).join(nodes.select("node", "copies", "embedding"), "node")
-    return members.withColumns({"settled": F.lit(False), "n_settled": F.lit(0)})
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    return materialize(join_few(entries, materialize(sizes.where("size > 1")), ["bucket"]))
+
+
+def _cliques(members: DataFrame, nodes: DataFrame, dimension: int, min_cosine: float) -> DataFrame:
+    """The ``clique`` of each member of a crowded bucket that lies within half a link's angle of such a bucket's first.
+
+    A clique is named after that centre. By the triangle inequality, all of its members are linked with one another.
+    """
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        left, right = (directions(as_matrix(side, dimension)) for side in (vectors, centres))
+        return pa.array((left * right).sum(axis=1))
+
+    crowds = with_figures(members.where(F.col("size") >= _CROWD), "bucket", F.min("node").alias("clique"))
+    return materialize(
+        crowds.select("node", "clique")
+        .distinct()
+        .join(nodes.select("node", "copies", "embedding"), "node")
+        .join(nodes.selectExpr("node AS clique", "embedding AS centre"), "clique")
+        .select("node", "copies", "clique", computed_once(cosine("embedding", "centre")).alias("cosine"))
+        .where(F.col("cosine") > math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN)
+        .groupBy("node", "copies")
+        .agg(F.min("clique").alias("clique"))
+    )
+
+
+def _with_settled(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Mark the members of each bucket's largest clique as settled, and leave out the buckets that have no others."""
+    labelled = members.join(cliques.select("node", "clique"), "node", "left")
+    sizes = labelled.where("clique IS NOT NULL").groupBy("bucket", "clique").count()
+    largest = materialize(sizes.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("largest")))
+    return (
+        labelled.join(largest, "bucket", "left")
+        .selectExpr(
+            "bucket",
+            "table",
+            "node",
+            "coalesce(clique, -1 - node) AS clique",
+            "(clique = largest.clique) IS TRUE AS settled",
+            "zeroifnull(largest.count) AS n_settled",
+            "size - zeroifnull(largest.count) AS n_open",
+        )
+        .where("n_open > 0")
+    )
 
 
 def _compare(tiles: DataFrame, hashing: StableHashing, min_cosine: float) -> DataFrame:
@@ -127,11 +179,11 @@ def _compare(tiles: DataFrame, hashing: StableHashing, min_cosine: float) -> Dat
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, blocks in read_tiles(batches):
-            node, table, copies = (rows[name].to_numpy() for name in ("node", "table", "copies"))
+            node, table, copies, clique = (rows[name].to_numpy() for name in ("node", "table", "copies", "clique"))
             units = directions(as_matrix(rows["embedding"], hashing.dimension))
             n_links, linked_to = np.zeros_like(copies), node.copy()
             for left, right in blocks:
-                close = units[left] @ units[right].T >= min_cosine
+                close = (units[left] @ units[right].T >= min_cosine) & (clique[left, None] != clique[right])
                 a, b = np.nonzero(close)
                 b += right.start - left.start
                 a, b = a[a < b], b[a < b]

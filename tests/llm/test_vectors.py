@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from blackspot.llm import queries
+from blackspot.llm import embedding_duplicates, queries
 from blackspot.llm.embedding_duplicates import StableHashing, embedding_groups
 from blackspot.llm.neighbours import InvertedFile, PermutationIndex, recall
 from tests.building import frame
@@ -37,18 +37,37 @@ def test_links_at_the_threshold_are_missed_as_rarely_as_promised(n_vectors):
     assert (buckets[1:] == buckets[:-1]).mean() < 2 / n_vectors
 
 
+def assert_links_match_all_pairs(spark, vectors: np.ndarray, labels: np.ndarray) -> None:
+    linked = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels)
+    groups = smallest_connected(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
+    table = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    expected = [(key, int(linked[key].sum()) - 1, group, key == group) for key, group in groups.items()]
+    assert_same_rows(embedding_groups(table, miss_chance=1e-7, block_size=16), expected)
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    n_rows, compare = [], embedding_duplicates._compare
+
+    def counting(tiles, *others):
+        n_rows.append(tiles.count())
+        return compare(tiles, *others)
+
+    monkeypatch.setattr(embedding_duplicates, "_compare", counting)
+    chance = np.random.default_rng(5)
+    centres = np.repeat(units(chance.standard_normal((1, 64))), 1000, axis=0)
+    crowd, fringe = turned(centres, 0.997, chance), turned(centres[:5], 0.933, chance)
+    vectors = np.vstack([fringe, crowd, crowd[:10], chance.standard_normal((300, 64))])
+    assert_links_match_all_pairs(spark, vectors, np.zeros(len(vectors), dtype=int))
+    assert n_rows[0] < len(vectors) * StableHashing.sized(64, len(vectors), 0.93, 1e-7).n_tables
+
+
 def test_links_and_groups_equal_those_of_all_pairs(spark):
     chance = np.random.default_rng(2)
     lone = units(chance.standard_normal((100, 32)))
     crowd = turned(np.repeat(lone[:1], 150, axis=0), 0.962, chance)
     vectors = np.vstack([lone, turned(lone[:30], 0.9301, chance), turned(lone[30:60], 0.9299, chance), crowd])
     vectors = np.vstack([vectors * chance.uniform(0.1, 9, (len(vectors), 1)), np.repeat(lone[1:2], 40, axis=0)])
-    labels = (chance.random(len(vectors)) < 0.2).astype(int)
-    linked = (units(vectors) @ units(vectors).T >= 0.93) & (labels[:, None] == labels)
-    groups = smallest_connected(range(len(vectors)), np.argwhere(linked).tolist())
-    table = embeddings(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    expected = [(key, int(linked[key].sum()) - 1, group, key == group) for key, group in groups.items()]
-    assert_same_rows(embedding_groups(table, miss_chance=1e-7, block_size=16), expected)
+    assert_links_match_all_pairs(spark, vectors, (chance.random(len(vectors)) < 0.2).astype(int))
 
 
 def test_odd_rows_among_the_embeddings(spark):
