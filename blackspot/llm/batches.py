@@ -1,6 +1,9 @@
 """Helpers for code that runs inside tasks, on Arrow batches and NumPy arrays."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,6 +18,22 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function for ``mapInArrow`` that gives its freed memory back to the system when it ends.
+
+    Python workers outlive their tasks, and each allocator in them would otherwise keep the most that it ever held.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run
+
+
 def each(values: pa.Array) -> Iterator:
     """The values one by one, so that a batch of texts is never copied whole."""
     return (value.as_py() for value in values)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -168,14 +169,23 @@ class _WordTable:
         """The ids of the words end to end, and how many each has. ``encode`` gets only those that are new."""
         if self._words.nbytes > _WORD_TABLE_BYTES:
             self._clear()
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids, new_bounds = encode(coded.dictionary[len(self._words) :])
-        numbers = coded.indices[len(self._words) :].to_numpy()
-        self._words, self._bounds = coded.dictionary, np.append(self._bounds, len(self._ids) + new_bounds[1:])
-        self._ids = np.append(self._ids, new_ids)
-        counts = np.diff(self._bounds)[numbers]
+        coded = words.dictionary_encode()
+        # The few words of the batch make the hash table, and the many known ones only probe it.
+        in_batch = pc.index_in(self._words, value_set=coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
+        new_words = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new_words))
+        self._add(new_words, *encode(new_words))
+        numbers = numbers[coded.indices.to_numpy()]
+        counts = self._bounds[numbers + 1] - self._bounds[numbers]
         return self._ids[ranges(self._bounds[numbers], counts)], counts
 
+    def _add(self, words: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> None:
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+        self._ids = np.append(self._ids, ids)
+
     def _clear(self) -> None:
         self._words, (self._ids, self._bounds) = pa.array([], pa.binary()), _end_to_end([])
 

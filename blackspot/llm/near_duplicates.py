@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from xxhash import xxh3_128_digest
 
-from blackspot.llm.batches import each, grouped_rows, lists, row_bounds, utf8
+from blackspot.llm.batches import each, grouped_rows, lists, releasing, row_bounds, utf8
 from blackspot.llm.joins import ROW_KEY, join_few, keyed, keyed_texts, unwrap, with_figures, with_findings
 from blackspot.llm.minhash import MultiIndex, shingle_sets
 from blackspot.llm.tiles import read_tiles, shared_buckets, tiled
@@ -225,7 +225,7 @@ def _confirm(cells: DataFrame, nodes: DataFrame, documents: DataFrame, similarit
         .select("cell", "node", "partners", "data")
         .repartition("cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(confirm, "a bigint, b bigint")
+        .mapInArrow(releasing(confirm), "a bigint, b bigint")
     )
 
 

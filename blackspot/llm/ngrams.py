@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from blackspot.llm.batches import by_size, each, lists, sorted_distinct, utf8
+from blackspot.functions.measures import summed
+from blackspot.llm.batches import by_size, each, lists, releasing, sorted_distinct, utf8
 
 _CHARS_AT_ONCE = 2**17
+_FEATURES_AT_ONCE = 2**18
 # 2**32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _FACTOR = np.uint32(0x9E3779B1)
 
@@ -37,12 +39,16 @@ class NgramSpace:
         return self.n_fields << self.bits
 
     def occurrences(
-        self, fields: pa.Array, wanted: np.ndarray | None = None
+        self, fields: pa.Array, only: np.ndarray | None = None
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For a few rows at a time: how many they are, and their distinct (row, feature) pairs in order.
 
-        ``wanted`` is a mask that leaves out all other features.
+        ``only`` may list the features to look for.
         """
+        wanted = None
+        if only is not None:
+            wanted = np.zeros(self.n_features, dtype=bool)
+            wanted[only] = True
         for rows in by_size(each(fields), _CHARS_AT_ONCE, size=lambda row: sum(map(len, row))):
             texts = [f" {text.decode(errors='replace').lower()} " for row in rows for text in row]
             yield len(rows), *np.divmod(self._distinct(texts, wanted), self.n_features)
@@ -83,11 +89,9 @@ class NgramModel:
 
         @F.arrow_udf("double")
         def ngram_chance(rows: pa.Array) -> pa.Array:
-            weights = np.zeros(self.space.n_features)
-            weights[self.features] = self.weights
             sums = [
-                np.bincount(owners, weights[features], minlength=n_rows)
-                for n_rows, owners, features in self.space.occurrences(rows, weights != 0)
+                np.bincount(owners, self.weights[self.features.searchsorted(found)], minlength=n_rows)
+                for n_rows, owners, found in self.space.occurrences(rows, self.features)
             ]
             return pa.array(np.exp(-np.logaddexp(0, -self.intercept - np.concatenate([[], *sums]))))
 
@@ -108,12 +112,13 @@ def count_features(examples: DataFrame, space: NgramSpace) -> DataFrame:
             for label, of_label in enumerate(counts):
                 for _, _, features in space.occurrences(batch["fields"].filter(batch["label"].to_numpy() == label)):
                     np.add.at(of_label, features, np.int32(1))
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"feature": seen, "positives": counts[1, seen], "negatives": counts[0, seen]})
+        for first in range(0, space.n_features, _FEATURES_AT_ONCE):
+            seen = first + np.flatnonzero(counts[:, first : first + _FEATURES_AT_ONCE].any(axis=0))
+            yield pa.record_batch({"feature": seen, "positives": counts[1, seen], "negatives": counts[0, seen]})
 
+    tallies = examples.mapInArrow(releasing(tally), "feature bigint, positives int, negatives int")
     # A task's features are distinct already, so a hash table before the shuffle would only take memory.
-    tallies = examples.mapInArrow(tally, "feature bigint, positives int, negatives int").repartition("feature")
-    return tallies.groupBy("feature").agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
+    return tallies.repartition("feature").groupBy("feature").agg(*summed("positives", "negatives"))
 
 
 def fit_logistic(examples: DataFrame, space: NgramSpace, vocabulary: DataFrame, penalty: float) -> NgramModel:
@@ -132,17 +137,16 @@ def fit_logistic(examples: DataFrame, space: NgramSpace, vocabulary: DataFrame,
         return NgramModel(space, features, scales, float(np.log(positives / negatives)))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot_of = np.full(space.n_features, -1, dtype=np.int32)
-        slot_of[features] = np.arange(len(features))
         for batch in batches:
             first_row = 0
-            for n_rows, owners, found in space.occurrences(batch["fields"], slot_of >= 0):
-                slots, bounds = slot_of[found], owners.searchsorted(np.arange(n_rows + 1))
+            for n_rows, owners, found in space.occurrences(batch["fields"], features):
+                slots, bounds = features.searchsorted(found), owners.searchsorted(np.arange(n_rows + 1))
                 vectors = _sparse_vectors(len(features), lists(slots, bounds), lists(scales[slots], bounds))
                 yield pa.record_batch({"label": batch["label"].slice(first_row, n_rows), "features": vectors})
                 first_row += n_rows
 
-    vectors = examples.mapInArrow(vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    vectors = examples.mapInArrow(releasing(vectorize), schema)
     # Standardising would undo the scales.
     fitted = LogisticRegression(regParam=penalty / (positives + negatives), standardization=False).fit(vectors)
     return NgramModel(space, features, fitted.coefficients.toArray() * scales, fitted.intercept)

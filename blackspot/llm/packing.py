@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from blackspot.llm.batches import by_size, each, lists, row_bounds, utf8
+from blackspot.llm.batches import by_size, each, lists, releasing, row_bounds, utf8
 from blackspot.llm.encoders import load_encoder
 
 SEQUENCE_LENGTH = 1024
@@ -24,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECE_SCHEMA = pa.schema([*((name, pa.int64()) for name in _PIECE_NUMBERS), ("ids", pa.binary())])
-_BYTES_AT_ONCE = 2**22
+_BYTES_AT_ONCE = 2**21
 # Bounds the tokens that a task holds back for filling its last gaps.
 _MAX_HELD_BACK = 2**22
 # The low bits of a sequence's id count within its partition, and the high bits name the partition.
@@ -72,7 +72,8 @@ def pack_documents(
             yield pa.record_batch(list(zip(*some)), schema=_PIECE_SCHEMA)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), utf8(F.col("text")).alias("data"))
-    return texts.sortWithinPartitions(F.xxhash64("doc_id", "data")).mapInArrow(pack, from_arrow_schema(_PIECE_SCHEMA))
+    in_order = texts.sortWithinPartitions(F.xxhash64("doc_id", "data"))
+    return in_order.mapInArrow(releasing(pack), from_arrow_schema(_PIECE_SCHEMA))
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:

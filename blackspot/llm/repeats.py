@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from blackspot.functions.reshape import bound
 from blackspot.llm import bwt
-from blackspot.llm.batches import bounds_of, by_size, each, grouped_rows, run_starts, scramble, utf8
+from blackspot.llm.batches import bounds_of, by_size, each, grouped_rows, releasing, run_starts, scramble, utf8
 from blackspot.llm.joins import ROW_KEY, join_few, keyed_texts, unwrap, with_findings
 from blackspot.workspace import materialize, materialize_measuring, scratch_space
 
@@ -140,7 +140,7 @@ def _search_blocks(segments: DataFrame, length: int, block_bytes: int) -> DataFr
             )
 
     by_anchor = segments.select(*_SEGMENT_KEY, "copies", "data").repartition("anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(search, "anchor bigint, digest bigint, start int, n_windows int")
+    return by_anchor.mapInArrow(releasing(search), "anchor bigint, digest bigint, start int, n_windows int")
 
 
 def _segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
@@ -165,7 +165,7 @@ def _segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
                 yield pa.record_batch([*batch.select(ROW_KEY).take(rows).columns, *columns], names=names)
 
     place = "id_hash bigint, text_hash bigint, start int, n_windows int"
-    return texts.mapInArrow(describe, f"{place}, anchor bigint, digest bigint, n_anchors int")
+    return texts.mapInArrow(releasing(describe), f"{place}, anchor bigint, digest bigint, n_anchors int")
 
 
 def _find_segments(strings: Sequence[bytes], length: int, anchor_length: int) -> tuple[np.ndarray, ...]:

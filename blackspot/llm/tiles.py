@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blackspot.llm.batches import run_starts
+from blackspot.llm.batches import releasing, run_starts
 from blackspot.workspace import materialize
 
 TILE_KEY = ["bucket", "low_block", "high_block"]
@@ -26,7 +26,7 @@ def shared_buckets(nodes: DataFrame, buckets: Callable[[pa.RecordBatch], np.ndar
             starts = np.flatnonzero(run_starts(found))
             yield pa.record_batch({"bucket": found[starts], "size": np.diff(starts, append=len(found))})
 
-    counted = nodes.mapInArrow(count, "bucket bigint, size bigint").repartition("bucket")
+    counted = nodes.mapInArrow(releasing(count), "bucket bigint, size bigint").repartition("bucket")
     return materialize(counted.groupBy("bucket").agg(F.sum("size").alias("size")).where("size > 1"))
 
 
