@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from blackspot.llm.batches import bounds_of, ranges, run_starts
+from blackspot.llm.batches import bounds_of, run_starts
 
 # Two ranks and a position share one sort key of 63 bits.
 _BITS = 21
@@ -37,31 +37,31 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     extended backwards by one symbol, so each place is paid for once, and rounds stop at the limit.
     """
     size = len(transform)
-    by_symbol = np.argsort(transform, kind="stable").astype(np.int32)
-    extended = np.empty(size, dtype=np.int32)
+    by_symbol = np.argsort(transform, kind="stable")
+    extended, previous_same, next_same = np.empty((3, size), dtype=np.int32)
     extended[by_symbol] = np.arange(size, dtype=np.int32)
     # Each string's end is a symbol of its own, so that nothing matches across it.
-    first_of_symbol = run_starts(transform[by_symbol]) | (transform[by_symbol] == _END)
-    previous_same, next_same = np.empty((2, size), dtype=np.int32)
-    previous_same[by_symbol] = np.where(first_of_symbol, -1, np.roll(by_symbol, 1))
-    next_same[by_symbol] = np.where(np.roll(first_of_symbol, -1), size, np.roll(by_symbol, -1))
+    first_symbols = transform.take(by_symbol)
+    starts = np.flatnonzero(run_starts(first_symbols) | (first_symbols == _END)).astype(np.int32)
+    ends = np.append(starts[1:], np.int32(size))
+    previous_same[by_symbol[1:]], next_same[by_symbol[:-1]] = by_symbol[:-1], by_symbol[1:]
+    previous_same[by_symbol[starts]], next_same[by_symbol[ends - 1]] = -1, size
 
-    shared = np.full(size + 1, limit, dtype=np.int32)
+    shared = np.full(size + 1, limit, dtype=np.min_scalar_type(limit))
     shared[0] = 0
-    starts = np.flatnonzero(first_of_symbol)
-    ends = np.append(starts[1:], size)
     for depth in range(limit):
-        new = shared[ends] == limit
-        starts, ends = starts[new], ends[new]
-        if not len(ends):
+        (new,) = (shared.take(ends) == limit).nonzero()
+        if not len(new):
             break
-        shared[ends] = depth
+        starts, ends = starts.take(new), ends.take(new)
+        shared.put(ends, depth)
         # A symbol's first and last place within an interval map to the two ends of the interval extended by it.
         sizes = ends - starts
-        places = ranges(starts, sizes)
-        firsts = places[previous_same[places] < np.repeat(starts, sizes)]
-        lasts = places[next_same[places] >= np.repeat(ends, sizes)]
-        starts, ends = np.sort(extended[firsts]), np.sort(extended[lasts]) + 1
+        own_start, own_end, shift = np.stack([starts, ends, ends - sizes.cumsum(dtype=np.int32)], 1).repeat(sizes, 0).T
+        places = shift + np.arange(len(shift))
+        images = extended.take(places)
+        starts = np.sort(images.compress(previous_same.take(places) < own_start))
+        ends = np.sort(images.compress(next_same.take(places) >= own_end)) + 1
     return shared[:size]
 
 
@@ -79,17 +79,19 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         keys <<= width
         keys |= padded[step : step + size] * unended
 
-    order, rank = np.empty(size, dtype=np.int64), np.empty(size, dtype=np.int32)
-    slots = suffixes = np.arange(size)
+    rank, slots = np.empty(size, dtype=np.int32), np.arange(size)
+    packed = np.sort(keys << _BITS | slots)
+    first = run_starts(packed >> _BITS) | ~unended.take(packed & MAX_SYMBOLS)
     while len(slots):
-        packed = np.sort(keys << _BITS | suffixes)
-        order[slots] = suffixes = packed & MAX_SYMBOLS
-        first = run_starts(packed >> _BITS) | ~unended[suffixes]
-        rank[suffixes] = groups = np.maximum.accumulate(slots * first)
+        suffixes, groups = packed & MAX_SYMBOLS, np.maximum.accumulate(slots * first)
+        rank[suffixes] = groups
         tied = np.flatnonzero(~(first & np.append(first[1:], True)))
-        slots, suffixes = slots[tied], suffixes[tied]
-        keys = groups[tied] << _BITS | rank[suffixes + depth]
-        depth *= 2
+        slots, suffixes = slots.take(tied), suffixes.take(tied)
+        packed = (groups.take(tied) << _BITS | rank.take(suffixes + depth)) << _BITS | suffixes
+        packed.sort()
+        first, depth = run_starts(packed >> _BITS), 2 * depth
+    order = np.empty(size, dtype=np.int64)
+    order[rank] = np.arange(size)
     return order
 
 

@@ -11,11 +11,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from blackspot.functions.reshape import bound
+from blackspot.functions.reshape import bound, computed_once
 from blackspot.llm import bwt
 from blackspot.llm.batches import bounds_of, by_size, each, grouped_rows, releasing, run_starts, scramble, utf8
 from blackspot.llm.joins import ROW_KEY, join_few, keyed_texts, unwrap, with_findings
@@ -39,8 +39,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, block_byt
     through, except that the two new ones replace namesakes.
     """
     marked = with_findings(documents, _repeated_spans(documents, min_length, block_bytes))
-    cut = marked.withColumn("cut", _cut(whole_characters=False)(utf8(F.col("document.text")), "spans"))
-    return unwrap(cut, removed=F.col("cut.removed"), kept=F.col("cut.kept"))
+    return unwrap(marked, removed=F.coalesce("spans", F.array()), kept=_outside(F.col("document.text"), F.col("spans")))
 
 
 def cut_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, block_bytes: int = 2**19) -> DataFrame:
@@ -50,7 +49,7 @@ def cut_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, block_bytes:
     repeat stay as they are, null and empty ones included.
     """
     marked = with_findings(documents, _repeated_spans(documents, min_length, block_bytes))
-    kept = _cut(whole_characters=True)(utf8(F.col("document.text")), "spans")["kept"].cast("string")
+    kept = computed_once(_outside(F.col("document.text"), F.col("spans"), whole_characters=True).cast("string"))
     cut = marked.where(F.col("spans").isNotNull()).withColumn("kept", kept).where(F.col("kept").rlike(r"\S"))
     changes = {"text": F.col("kept")}
     if "n_chars" in documents.columns:
@@ -59,15 +58,29 @@ def cut_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, block_bytes:
 
 
 def _repeated_spans(documents: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """For each row key with a repeat, byte ``spans`` that may overlap. Their number is bounded by the text's length."""
+    """For each row key with a repeat, its maximal ``spans`` in order. The text's length bounds their number."""
     if not 0 < 2 * length <= block_bytes <= bwt.MAX_SYMBOLS:
         raise ValueError(f"block_bytes must lie between twice the positive min_length and {bwt.MAX_SYMBOLS}")
     # Short anchors make few segments. An anchor as long as the window has one distinct segment, so it always fits.
     anchor_lengths = sorted({max(1, length // 5), length - length // 8, length})
-    span = F.struct("start", (F.col("start") + F.col("n_windows") + (length - 1)).alias("end"))
     with scratch_space(documents.sparkSession) as keep:
         windows = _repeated_windows(keyed_texts(documents), length, anchor_lengths, block_bytes)
-        return keep(windows.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans")))
+        return keep(_merged(windows.withColumn("end", F.col("start") + F.col("n_windows") + (length - 1))))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.select(*ROW_KEY, "start", "end")
+        .distinct()
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*ROW_KEY, "run")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .groupBy(*ROW_KEY)
+        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    )
 
 
 def _repeated_windows(texts: DataFrame, length: int, anchor_lengths: Sequence[int], block_bytes: int) -> DataFrame:
@@ -213,23 +226,20 @@ def _hash_pair(left: np.ndarray, right: np.ndarray, reach: int) -> np.ndarray:
     return left * np.uint64(xxh3_64_intdigest(b"", seed=reach) | 1) + right
 
 
-def _cut(whole_characters: bool):
-    """A function of a text's bytes and its spans that gives the merged spans and the bytes outside them."""
-    span_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
-    result_type = pa.struct({"removed": pa.list_(span_type), "kept": pa.binary()})
+def _outside(text: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """The bytes of a text outside its sorted spans. With ``whole_characters``, a character that loses one loses all."""
+
+    def of(data: Column) -> Column:
+        def at_character(place: Column, step: int) -> Column:
+            nearby = [place + step * distance for distance in range(4 if whole_characters else 0)]
+            starts_one = [~data.substr(at + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf")) for at in nearby]
+            return F.coalesce(*map(F.when, starts_one, nearby), place)
 
-    def cut(data: bytes, spans: list[dict] | None) -> tuple[list[tuple[int, int]], bytes]:
-        removed = []
-        for start, end in sorted((span["start"], span["end"]) for span in spans or ()):
-            if removed and start <= removed[-1][1]:
-                start, end = removed[-1][0], max(end, removed.pop()[1])
-            removed.append((start, end))
-        edges = [0, *(edge for span in removed for edge in span), len(data)]
-        parts = [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        return removed, b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts)
+        def between(start: Column, end: Column) -> Column:
+            start, end = at_character(start, 1), at_character(end, -1)
+            return data.substr(start + 1, end - start).cast("string")
 
-    @F.arrow_udf("struct<removed: array<struct<start: int, end: int>>, kept: binary>")
-    def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(list(map(cut, each(texts), each(spans))), result_type)
+        gaps = F.zip_with(F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data)), between)
+        return F.array_join(gaps, "").cast("binary")
 
-    return cut_spans
+    return F.when(spans.isNull(), utf8(text)).otherwise(bound(utf8(text), into=of))
