@@ -1,20 +1,20 @@
 """GeoJSON files as a raw boundary release."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from blackspot.sources.json_arrays import read_array_objects
 
 
 def read_geojson(spark: SparkSession, path: str, one_per_line: bool = True) -> DataFrame:
     """The distinct features under a path as ``feature_id``, ``layer`` and ``feature_json``.
 
-    Files hold one Feature per line, which Spark can split, or else one FeatureCollection each.
+    Files hold one Feature per line, or else one FeatureCollection each. Either kind is split over tasks.
     A feature with a ``COUNTYFP`` is a county and any other a state.
     """
     if one_per_line:
         features = spark.read.text(path).where("trim(value) != ''")
     else:
-        collections = spark.read.schema("features array<string>").json(path, multiLine=True, mode="FAILFAST")
-        features = collections.select(F.explode("features").alias("value"))
+        features = read_array_objects(spark, path, "features")
     return features.distinct().selectExpr(
         "xxhash64(value) AS feature_id",
         "if(get_json_object(value, '$.properties.COUNTYFP') IS NULL, 'state', 'county') AS layer",
