@@ -1,5 +1,9 @@
 """The live feed of new and revised accidents as a stream."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from blackspot.schema import UPDATE_SCHEMA
@@ -13,3 +17,24 @@ def stream_updates(spark: SparkSession, path: str, files_per_batch: int = FILES_
     pattern = f"{parent or '.'}/{{{name}}}"
     arriving = spark.readStream.options(**ARRIVING_FILES, maxFilesPerTrigger=files_per_batch)
     return arriving.schema(UPDATE_SCHEMA).parquet(pattern)
+
+
+def first_deliveries(stream: DataFrame, *keys: str) -> DataFrame:
+    """One row for each value of the keys, however often and however late it is delivered. Null is a value too.
+
+    Spark's streaming de-duplication has no step before its shuffle, so a sender that is stuck on one row would
+    flood one task. The copies are therefore thinned out where they are read.
+    """
+    return thin_copies(stream, *keys).dropDuplicates(list(keys))
+
+
+def thin_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """The first row for each value of the keys within every Arrow batch. It needs neither state nor a shuffle."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({key: batch[key] for key in keys} | {"_row": np.arange(len(batch))})
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)

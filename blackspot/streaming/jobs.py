@@ -25,6 +25,7 @@ from blackspot.plans.running_reports import RunningReport
 from blackspot.sources.keyed import KeyedTable
 from blackspot.sources.layers import as_stored, cluster_by_state, declare_schema, read_layer, replace_partitions
 from blackspot.sources.reports import write_table
+from blackspot.streaming.feed import first_deliveries
 from blackspot.workspace import intermediate_path, scratch_space
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -103,7 +104,7 @@ class FeatureStream(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         declare_schema(self.spark, f"{self.folder}/layer", self._features(stream).schema)
         updates = stream.select(*dict.fromkeys(["update_id", *FEATURE_SOURCES, *self.rules.required]))
-        return updates.dropDuplicates(["update_id"]).writeStream.foreachBatch(self._staged(self._append))
+        return first_deliveries(updates, "update_id").writeStream.foreachBatch(self._staged(self._append))
 
     def result(self) -> DataFrame:
         return read_layer(self.spark, f"{self.folder}/layer")
@@ -142,8 +143,7 @@ class LatestAccidentStream(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         accidents = (
-            stream.select("id", "received_at", *self.VERSION_COLUMNS)
-            .dropDuplicates(["update_id"])
+            first_deliveries(stream.select("id", "received_at", *self.VERSION_COLUMNS), "update_id")
             .groupBy("id")
             .agg(
                 newest(*self.VERSION_COLUMNS).alias("version"),
@@ -183,7 +183,8 @@ class BurstStream(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/bursts", schema, [*BURST_PLACE, "first_start"], BURST_PLACE)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = stream.select("id", *BURST_PLACE, "start_time").dropna().dropDuplicates()
+        event = ("id", *BURST_PLACE, "start_time")
+        events = first_deliveries(stream.select(*event).dropna(), *event)
         merge = self._staged(self._merge)
         return events.writeStream.foreachBatch(lambda batch, batch_no: merge(events_as_bursts(batch), batch_no))
 
@@ -213,7 +214,7 @@ class ScoringStream(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         features = derive_features(clean(stream), keep=("update_id",))
-        scores = self.model.predict(features, "update_id", "id", "high_risk").dropDuplicates(["update_id"])
+        scores = first_deliveries(self.model.predict(features, "update_id", "id", "high_risk"), "update_id")
         return scores.writeStream.format("parquet").option("path", f"{self.folder}/scores")
 
     def result(self) -> DataFrame:

@@ -16,7 +16,7 @@ from blackspot.queries import streams
 from blackspot.queries.inputs import feature_rows
 from blackspot.sources.tables import read_table
 from blackspot.streaming import commands, jobs
-from blackspot.streaming.feed import stream_updates
+from blackspot.streaming.feed import stream_updates, thin_copies
 from tests.building import CSV_HEADER, NOON, STRAY_LABELS, accident, awkward_tables, csv_line, update, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -63,6 +63,14 @@ def test_latest_accidents(spark, awkward_dir, tmp_path):
     assert spark.conf.get(jobs.STATE_STORE_SETTING, None) is None
 
 
+def test_copies_are_thinned_out_before_the_shuffle(spark):
+    stuck = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
+    deliveries = spark.range(0, 6_000, numPartitions=2).select(stuck.alias("update_id"), F.lit("A-1").alias("id"))
+    thinned = thin_copies(deliveries, "update_id")
+    assert_same_rows(thinned.distinct(), deliveries.distinct())
+    assert_same_rows(thinned.groupBy("update_id").count().where("count > 1"), [(-1, 2), (None, 2)])
+
+
 def test_hourly_risk(spark, awkward_dir, tmp_path):
     job = replay(spark, tmp_path, lambda folder: jobs.ReportStream(HourlyRisk(spark, folder)))
     assert_matches_sql(job.result(), streams.STREAM_HOURLY_RISK_SQL, awkward_dir)
