@@ -1,27 +1,65 @@
 """Approximate nearest neighbours by inner product, with a permutation index (Amato and Savino, 2008).
 
-A vector is represented by its nearest pivots, in order; vectors that see the pivots in a like order are near. The index
-is dealt into shards of bounded size, each with an inverted file from pivots to the vectors and positions that hold
-them. A query reads only the lists of its own pivots, ranks by Spearman's footrule, and takes exact inner products of
-the best candidates.
+A vector is represented by its nearest pivots, in order; vectors that see the pivots in a like order are near. The first
+is its *home*. Vectors are sorted by home into shards of bounded size, each with an inverted file from pivots to the
+vectors and positions that hold them. A query visits the shards in which its nearest pivots are at home. There it reads
+only the lists of its own pivots, ranks by Spearman's footrule, and takes exact inner products of the best candidates.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from blackspot.llm.batches import bounds_of, lists, ranges, row_bounds, run_starts
+from blackspot.llm.batches import bounds_of, by_size, lists, ranges, row_bounds, run_starts, sorted_distinct
 from blackspot.llm.vectors import as_matrix, directions, is_usable
-from blackspot.workspace import materialize_measuring
+from blackspot.workspace import lookup_side, materialize
 
 _ROWS_AT_ONCE = 512
-_FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
+_VISITS_AT_ONCE = 2**20
+
+
+class Effort(NamedTuple):
+    """Arguments for :meth:`PermutationIndex.search`, and the recall that they gave on a sample of queries."""
+
+    candidates: int
+    n_probes: int
+    recall: float
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The vectors of each home laid end to end between ``bounds``, and cut into shards of about ``shard_size``.
+
+    Small homes share a shard, and a crowded one is spread over as many as it needs.
+    """
+
+    bounds: np.ndarray
+    shard_size: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, n_pivots: int, shard_size: int) -> "Layout":
+        sizes = dict(entries.groupBy(F.col("permutation")[0]).count().collect())
+        n_entries = max(1, sum(sizes.values()))
+        even_size = math.ceil(n_entries / math.ceil(n_entries / shard_size))
+        return cls(bounds_of([sizes.get(home, 0) for home in range(n_pivots)]), even_size)
+
+    def shard_of_entry(self) -> Column:
+        bounds, home = F.lit(self.bounds), F.col("permutation")[0]
+        slot = bounds[home] + F.pmod(F.xxhash64("embedding", "vec_id"), bounds[home + 1] - bounds[home])
+        return F.floor(slot / self.shard_size)
+
+    def shards_of(self, homes: np.ndarray) -> np.ndarray:
+        """The shards that hold these homes. An empty home counts as part of the next shard, or else of the last."""
+        starts = np.minimum(self.bounds[homes], self.bounds[-1] - 1)
+        first, last = starts // self.shard_size, np.maximum(starts, self.bounds[homes + 1] - 1) // self.shard_size
+        return sorted_distinct(ranges(first, last - first + 1))
 
 
 @dataclass(frozen=True)
@@ -29,7 +67,7 @@ class PermutationIndex:
     """``entries`` holds every usable vector with its ``permutation``: the numbers of its nearest ``pivots``."""
 
     entries: DataFrame
-    n_shards: int
+    layout: Layout
     pivots: Broadcast
     prefix: int
 
@@ -44,68 +82,99 @@ class PermutationIndex:
         """
         vectors = _usable(embeddings)
         dimension = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
-        sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(n_pivots).toArrow()["embedding"]
-        pivots = np.unique(directions(as_matrix(sample.combine_chunks(), dimension)).astype(np.float32), axis=0)
+        sample = _sample(vectors, n_pivots).toArrow()["embedding"].combine_chunks()
+        pivots = _chained(np.unique(directions(as_matrix(sample, dimension)).astype(np.float32), axis=0))
         shipped, prefix = embeddings.sparkSession.sparkContext.broadcast(pivots), min(prefix, len(pivots))
-        entries, n_entries = materialize_measuring(_with_permutation(vectors, shipped, prefix), F.count("*"))
-        return cls(entries, math.ceil(n_entries / shard_size), shipped, prefix)
+        entries = materialize(_with_permutation(vectors, shipped, prefix))
+        return cls(entries, Layout.of(entries, len(pivots), shard_size), shipped, prefix)
 
-    def search(self, queries: DataFrame, k: int, candidates: int = 1024, block_size: int = 16_384) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, candidates: int = 1024, n_probes: int | None = None, block_size: int = 16_384
+    ) -> DataFrame:
         """For each query's ``vec_id`` and ``embedding``, the ``k`` largest inner products found with other ids.
 
-        Rows are ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and the exact ``score``. Each
-        shard reranks its best ``candidates``, so recall doesn't fall as the index grows. Blocks of about
-        ``block_size`` queries meet each shard in a task of their own.
+        Rows are ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``vec_id`` and the exact ``score``. A query
+        visits the shards of its ``n_probes`` nearest pivots, or of all, and each shard reranks its best ``candidates``;
+        :meth:`tune` measures what both should be. A task takes about ``block_size`` of a shard's visitors at a time.
 
         Unusable queries have no rows. A repeated id, among the queries or in the index, counts once, by its best score.
         """
-        n_pivots, prefix = len(self.pivots.value), self.prefix
 
-        def by_footrule(block: pa.RecordBatch, shard: pa.RecordBatch, vectors: np.ndarray) -> Iterator[np.ndarray]:
-            postings = InvertedFile(_permutations(shard, prefix), n_pivots)
-            norms = (vectors * directions(vectors)).sum(axis=1)
-            # Closeness grows about as the squared cosine. Among vectors of one length, the footrule alone decides.
-            weights = _leading_bits(norms / norms.max()) ** 2
-            for permutation in _permutations(block, prefix):
-                yield _largest((postings.closeness(permutation) + prefix) * weights, max(candidates, k + 1))
+        def visit(shard: _Shard, query: _Query) -> tuple:
+            return shard.best(query, _largest(shard.promise(query), max(candidates, k + 1)), k)
 
-        return self._nearest(queries, k, block_size, by_footrule)
+        return self._nearest(self.route(queries, n_probes), k, block_size, visit)
 
     def search_exactly(self, queries: DataFrame, k: int, block_size: int = 16_384) -> DataFrame:
         """What :meth:`search` would return if it missed nothing. For measuring :func:`recall`."""
-        return self._nearest(queries, k, block_size, lambda block, shard, _: [np.arange(len(shard))] * len(block))
-
-    def _nearest(self, queries: DataFrame, k: int, block_size: int, choose: Callable) -> DataFrame:
-        dimension = self.pivots.value.shape[1]
-
-        def rerank(block: pa.Table, shard: pa.Table) -> pa.Table:
-            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-            if len(block) and len(shard):
-                block, shard = (rows.sort_by("vec_id").combine_chunks().to_batches()[0] for rows in (block, shard))
-                ids, vectors = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"], dimension)
-                asked = zip(block["vec_id"].to_numpy(), as_matrix(block["embedding"], dimension))
-                for (query_id, query), chosen in zip(asked, choose(block, shard, vectors)):
-                    chosen = chosen[ids[chosen] != query_id]
-                    # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
-                    scores = (vectors[chosen] * query).sum(axis=1)
-                    firsts = np.flatnonzero(run_starts(ids[chosen]))
-                    scores = np.maximum.reduceat(scores, firsts)
-                    best = _largest(scores, k)
-                    found.append((np.full(len(best), query_id), ids[chosen[firsts[best]]], scores[best]))
-            return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
-
-        asked = _with_permutation(_usable(queries), self.pivots, self.prefix)
-        asked, n_queries = materialize_measuring(asked, F.count("*"))
-        n_blocks, n_shards = max(1, math.ceil(n_queries / block_size)), max(1, self.n_shards)
-        blocks = _dealt(asked, "block", n_blocks, "shard", n_shards).groupBy("block", "shard")
-        shards = _dealt(self.entries, "shard", n_shards, "block", n_blocks).groupBy("block", "shard")
-        found = blocks.cogroup(shards).applyInArrow(rerank, _FOUND_SCHEMA)
+        return self._nearest(self.route(queries), k, block_size, lambda shard, query: shard.best(query, shard.rows, k))
+
+    def tune(self, queries: DataFrame, k: int, min_recall: float = 0.97, n_sampled: int = 256) -> Effort:
+        """The effort with which a search reaches ``min_recall`` on ``n_sampled`` queries, chosen by their hash.
+
+        One exact search of the whole index tells how many probes and candidates each true neighbour needs. Clustered
+        vectors need few probes. Vectors spread evenly over many dimensions need nearly all.
+        """
+        pivots = self.pivots
+
+        def visit(shard: _Shard, query: _Query) -> tuple:
+            rows, scores = shard.best(query, shard.rows, k)
+            return rows, scores, _ranks(shard.promise(query))[rows], _ranks(query.cosines(pivots))[shard.homes[rows]]
+
+        sample = self.route(_sample(_usable(queries).distinct(), n_sampled))
+        needs = self._nearest(sample, k, n_sampled, visit, "candidates", "n_probes").toArrow()
+        if not len(needs):
+            return Effort(k + 1, len(pivots.value), 1.0)
+        candidates, probes = needs["candidates"].to_numpy(), needs["n_probes"].to_numpy()
+        # A third of the allowed misses go to the shards that aren't visited.
+        n_probes = int(np.quantile(probes, 1 - (1 - min_recall) / 3, method="inverted_cdf"))
+        reached = np.sort(candidates[probes <= n_probes])
+        n_candidates = int(reached[: math.ceil(min_recall * len(needs))].max(initial=k + 1))
+        return Effort(n_candidates, n_probes, float(np.sum(reached <= n_candidates) / len(needs)))
+
+    def route(self, queries: DataFrame, n_probes: int | None = None) -> DataFrame:
+        """Each distinct usable query with its ``permutation`` and the ``shards`` that it visits."""
+        pivots, layout = self.pivots, self.layout
+
+        def with_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cosines = (query.cosines(pivots) for query in _queries(batch, pivots))
+                routes = (layout.shards_of(_largest(own, n_probes or len(own))) for own in cosines)
+                for some in by_size(routes, _VISITS_AT_ONCE):
+                    shards = lists(np.concatenate(some), bounds_of([len(route) for route in some]))
+                    yield batch.slice(0, len(some)).append_column("shards", shards)
+                    batch = batch.slice(len(some))
+
+        asked = _with_permutation(_usable(queries), pivots, self.prefix)
+        return asked.mapInArrow(with_shards, asked.withColumn("shards", F.lit(None).cast("array<bigint>")).schema)
+
+    def _nearest(self, routed: DataFrame, k: int, block_size: int, visit: Callable, *figures: str) -> DataFrame:
+        """``visit`` gives a query's best rows in a shard, their scores, and an integer for each of the ``figures``."""
+        pivots = self.pivots
+        names = ["query_id", "vec_id", "score", *figures]
+
+        def rerank(block: pa.Table, entries: pa.Table) -> pa.Table:
+            found = [[np.empty(0, np.float64 if name == "score" else np.int64) for name in names]]
+            if len(block) and len(entries):
+                shard = _Shard(_by_id(entries), pivots)
+                for query in _queries(_by_id(block), pivots):
+                    rows, *values = visit(shard, query)
+                    found.append([np.full(len(rows), query.vec_id), shard.ids[rows], *values])
+            return pa.table(list(map(np.concatenate, zip(*found))), names=names)
+
+        visits = materialize(routed).withColumn("shard", F.explode("shards")).drop("shards")
+        loads = lookup_side(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")), F.lit(64))
+        blocks = visits.join(loads, "shard").withColumn("block", F.pmod(F.hash("vec_id", "embedding"), "n_blocks"))
+        visited = self.entries.withColumn("shard", self.layout.shard_of_entry()).join(loads, "shard")
+        shards = visited.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        schema = ", ".join(f"{name} {'double' if name == 'score' else 'bigint'}" for name in names)
+        found = _by_task(blocks).cogroup(_by_task(shards)).applyInArrow(rerank, schema)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             found.repartition("query_id")
             .groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            .agg(*(F.max(name).alias(name) for name in ("score", *figures)))
+            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score", *figures)
             .where(F.col("rank") <= k)
         )
 
@@ -137,6 +206,72 @@ class InvertedFile:
         return np.bincount(self._vectors[posted], saved, minlength=self._n_vectors)
 
 
+class _Query(NamedTuple):
+    vec_id: int
+    vector: np.ndarray
+    unit: np.ndarray
+    permutation: np.ndarray
+
+    def cosines(self, pivots: Broadcast) -> np.ndarray:
+        return pivots.value @ self.unit
+
+
+class _Shard:
+    """One shard's entries in a task, in the order of their ids."""
+
+    def __init__(self, entries: pa.RecordBatch, pivots: Broadcast):
+        n_pivots, dimension = pivots.value.shape
+        permutations = _permutations(entries)
+        self.rows, self.ids, self.homes = np.arange(len(entries)), entries["vec_id"].to_numpy(), permutations[:, 0]
+        self._vectors = as_matrix(entries["embedding"], dimension)
+        self._postings = InvertedFile(permutations, n_pivots)
+        norms = (self._vectors * directions(self._vectors)).sum(axis=1)
+        # Closeness grows about as the squared cosine. Among vectors of one length, the footrule alone decides.
+        self._weights = _leading_bits(norms / norms.max()) ** 2
+
+    def promise(self, query: _Query) -> np.ndarray:
+        """For each row, a figure that grows with the inner product that its footrule distance suggests."""
+        return (self._postings.closeness(query.permutation) + len(query.permutation)) * self._weights
+
+    def best(self, query: _Query, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of some ascending rows, one for each of the ``k`` best ids other than the query's, and their scores."""
+        rows = rows[self.ids[rows] != query.vec_id]
+        # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
+        scores = (self._vectors[rows] * query.vector).sum(axis=1)
+        firsts = np.flatnonzero(run_starts(self.ids[rows]))
+        scores = np.maximum.reduceat(scores, firsts)
+        best = _largest(scores, k)
+        return rows[firsts[best]], scores[best]
+
+
+def _queries(rows: pa.RecordBatch, pivots: Broadcast) -> Iterator[_Query]:
+    vectors = as_matrix(rows["embedding"], pivots.value.shape[1])
+    return map(_Query, rows["vec_id"].to_numpy(), vectors, directions(vectors).astype(np.float32), _permutations(rows))
+
+
+def _by_task(rows: DataFrame) -> GroupedData:
+    # The two sides of a cogroup must not share a column, so each is named anew.
+    columns = ("shard", "block", "vec_id", "embedding", "permutation")
+    return rows.select(*columns).toDF(*columns).groupBy("shard", "block")
+
+
+def _by_id(rows: pa.Table) -> pa.RecordBatch:
+    return rows.sort_by("vec_id").combine_chunks().to_batches()[0]
+
+
+def _sample(vectors: DataFrame, size: int) -> DataFrame:
+    return vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(size)
+
+
+def _chained(pivots: np.ndarray) -> np.ndarray:
+    """Each pivot followed by the nearest of those left, so that the homes which a query probes share few shards."""
+    order, left = np.zeros(len(pivots), dtype=np.int64), np.ones(len(pivots), dtype=bool)
+    for step in range(1, len(pivots)):
+        left[order[step - 1]] = False
+        order[step] = np.where(left, pivots @ pivots[order[step - 1]], -np.inf).argmax()
+    return pivots[order]
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "embedding")
     return rows.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding")))
@@ -159,14 +294,15 @@ def _with_permutation(vectors: DataFrame, pivots: Broadcast, prefix: int) -> Dat
     return vectors.distinct().withColumn("permutation", nearest_pivots("embedding"))
 
 
-def _permutations(rows: pa.RecordBatch, prefix: int) -> np.ndarray:
-    return rows["permutation"].flatten().to_numpy().reshape(len(rows), prefix)
+def _permutations(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["permutation"].flatten().to_numpy().reshape(len(rows), -1)
 
 
-def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Deal rows into ``n_own`` parts, and copy each part for each of the other side's."""
-    dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), F.lit(n_own)))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """For each value, the least count at which :func:`_largest` takes it."""
+    ranks = np.empty(len(values), dtype=np.int64)
+    ranks[np.argsort(-values, kind="stable")] = np.arange(1, len(values) + 1)
+    return ranks
 
 
 def _leading_bits(values: np.ndarray) -> np.ndarray:

@@ -120,7 +120,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products found among all vectors, for each vector whose id is divisible by 20."""
     embeddings = read(spark, data_dir, "embeddings")
     asked = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
-    return PermutationIndex.build(embeddings).search(asked, N_NEIGHBOURS)
+    index = PermutationIndex.build(embeddings)
+    effort = index.tune(asked, N_NEIGHBOURS)
+    return index.search(asked, N_NEIGHBOURS, effort.candidates, effort.n_probes)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,28 @@ def test_recall_with_unequal_lengths_a_crowd_of_copies_and_several_shards_and_bl
     assert all(row.score == (vectors[row.query_id] * vectors[row.vec_id]).sum() for row in found.collect())
 
 
+def test_a_tuned_search_of_clustered_vectors_visits_few_shards(spark):
+    chance = np.random.default_rng(5)
+    vectors = units(chance.standard_normal((60, 32)).repeat(200, axis=0) + 0.4 * chance.standard_normal((12_000, 32)))
+    table = embeddings(spark, ((number, vector, None) for number, vector in enumerate(vectors.tolist())))
+    index, asked = PermutationIndex.build(table, shard_size=300), table.where("vec_id % 10 = 0")
+    effort = index.tune(asked, 10)
+    assert index.route(asked).where("size(shards) != 40").isEmpty()
+    assert index.route(asked, effort.n_probes).selectExpr("avg(size(shards))").first()[0] < 4
+    searched = index.search(asked, 10, effort.candidates, effort.n_probes)
+    found = {(row.query_id, row.vec_id) for row in searched.collect()}
+    exact = {(row[0], row[2]) for row in nearest_by_all_pairs(vectors, 10, 10)}
+    assert effort.recall >= 0.97 and len(found) == len(exact) and len(found & exact) >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("n_usable", [0, 1, 3])
+def test_the_search_query_on_tiny_tables(spark, tmp_path, n_usable):
+    rows = [(number, [1.0, float(number)], None) for number in range(n_usable)] * 2
+    rows += [(20, vector, None) for vector in UNUSABLE[: 2 * n_usable]]
+    embeddings(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert_same_rows(queries.nearest_neighbours(spark, str(tmp_path)), [(0, n, n, 1.0) for n in range(1, n_usable)])
+
+
 def test_ties_repeats_and_unusable_rows_in_a_search(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0]), (3, [-7.0, 1.0]), (2, [-1.0, 0.0])]
     rows += [(None, [9.0, 9.0]), *enumerate(UNUSABLE, 10)]
