@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blackspot.llm.batches import bounds_of, by_size, lists, ranges, row_bounds, run_starts, sorted_distinct
@@ -88,6 +88,20 @@ class PermutationIndex:
         entries = materialize(_with_permutation(vectors, shipped, prefix))
         return cls(entries, Layout.of(entries, len(pivots), shard_size), shipped, prefix)
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, in which it outlasts the application."""
+        pivots = self.pivots.value
+        shape = {"pivots": pivots.ravel(), "dimension": pivots.shape[1], "prefix": self.prefix} | vars(self.layout)
+        self.entries.write.parquet(f"{path}/entries")
+        self.entries.sparkSession.createDataFrame(pa.Table.from_pylist([shape])).write.parquet(f"{path}/shape")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PermutationIndex":
+        shape = spark.read.parquet(f"{path}/shape").first()
+        pivots = spark.sparkContext.broadcast(np.array(shape.pivots, dtype=np.float32).reshape(-1, shape.dimension))
+        layout = Layout(np.array(shape.bounds), shape.shard_size)
+        return cls(spark.read.parquet(f"{path}/entries"), layout, pivots, shape.prefix)
+
     def search(
         self, queries: DataFrame, k: int, candidates: int = 1024, n_probes: int | None = None, block_size: int = 16_384
     ) -> DataFrame:

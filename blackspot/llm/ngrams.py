@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -97,6 +97,17 @@ class NgramModel:
 
         return ngram_chance(fields)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new Parquet table of one row, so that later crawls are judged alike."""
+        row = vars(self.space) | {"features": self.features, "weights": self.weights, "intercept": self.intercept}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramModel":
+        row = spark.read.parquet(path).first()
+        space = NgramSpace(tuple(row.sizes), row.bits, row.n_fields)
+        return cls(space, np.array(row.features, dtype=np.int64), np.array(row.weights), row.intercept)
+
 
 def count_labels(examples: DataFrame) -> tuple[int, int]:
     """How many examples have label 1, and how many have 0."""

@@ -55,6 +55,14 @@ def test_dropping_keeps_clean_rows_whole_without_a_shuffle(spark, toxicity):
     assert score_toxicity(documents(spark, []), toxicity).collect() == []
 
 
+def test_saved_models_score_alike(spark, toxicity, tmp_path):
+    table = documents(spark, with_odd_rows([insulting(1001)]))
+    for name, model in {"fitted": toxicity, "blank": fit_toxicity(table, frame(spark, [], LABELS))}.items():
+        model.save(spark, str(tmp_path / name))
+        loaded = ngrams.NgramModel.load(spark, str(tmp_path / name))
+        assert_same_rows(score_toxicity(table, loaded), score_toxicity(table, model))
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([0, 0], 0), ([1, 1], 1), ([0, 1], 0.5)])
 def test_labels_that_teach_nothing(spark, labels, score):
     table = documents(spark, [(0, None), (1, "")])

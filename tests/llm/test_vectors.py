@@ -131,6 +131,15 @@ def test_the_search_query_on_tiny_tables(spark, tmp_path, n_usable):
     assert_same_rows(queries.nearest_neighbours(spark, str(tmp_path)), [(0, n, n, 1.0) for n in range(1, n_usable)])
 
 
+def test_a_saved_index_answers_alike(spark, tmp_path):
+    vectors = np.random.default_rng(6).standard_normal((300, 8)).tolist()
+    table = embeddings(spark, ((number, vector, None) for number, vector in enumerate(vectors)))
+    index = PermutationIndex.build(table, n_pivots=40, prefix=8, shard_size=50)
+    index.save(str(tmp_path / "index"))
+    loaded = PermutationIndex.load(spark, str(tmp_path / "index"))
+    assert_same_rows(*(each.search(table, 3, candidates=9, n_probes=2) for each in (loaded, index)))
+
+
 def test_ties_repeats_and_unusable_rows_in_a_search(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0]), (3, [-7.0, 1.0]), (2, [-1.0, 0.0])]
     rows += [(None, [9.0, 9.0]), *enumerate(UNUSABLE, 10)]
