@@ -115,7 +115,7 @@ class PermutationIndex:
         """
 
         def visit(shard: _Shard, query: _Query) -> tuple:
-            return shard.best(query, _largest(shard.promise(query), max(candidates, k + 1)), k)
+            return shard.best(query, _largest(shard.promise(query), max(candidates, k + 1 + shard.n_repeats)), k)
 
         return self._nearest(self.route(queries, n_probes), k, block_size, visit)
 
@@ -237,6 +237,7 @@ class _Shard:
         n_pivots, dimension = pivots.value.shape
         permutations = _permutations(entries)
         self.rows, self.ids, self.homes = np.arange(len(entries)), entries["vec_id"].to_numpy(), permutations[:, 0]
+        self.n_repeats = np.count_nonzero(~run_starts(self.ids))
         self._vectors = as_matrix(entries["embedding"], dimension)
         self._postings = InvertedFile(permutations, n_pivots)
         norms = (self._vectors * directions(self._vectors)).sum(axis=1)

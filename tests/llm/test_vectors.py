@@ -131,6 +131,13 @@ def test_the_search_query_on_tiny_tables(spark, tmp_path, n_usable):
     assert_same_rows(queries.nearest_neighbours(spark, str(tmp_path)), [(0, n, n, 1.0) for n in range(1, n_usable)])
 
 
+def test_the_vectors_of_one_id_crowd_out_no_other(spark):
+    rows = [(1, [1.0, number / 100]) for number in range(30)] + [(0, [1.0, 0.0]), (2, [0.5, 1.0]), (3, [-1.0, 0.0])]
+    table = embeddings(spark, [(*row, None) for row in rows])
+    found = PermutationIndex.build(table).search(table.where("vec_id = 0"), 3, candidates=4)
+    assert_same_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 0.5), (0, 3, 3, -1.0)])
+
+
 def test_a_saved_index_answers_alike(spark, tmp_path):
     vectors = np.random.default_rng(6).standard_normal((300, 8)).tolist()
     table = embeddings(spark, ((number, vector, None) for number, vector in enumerate(vectors)))
