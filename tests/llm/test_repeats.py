@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blackspot.llm import bwt, queries, repeats
+from blackspot.llm.joins import keyed_texts
 from blackspot.llm.repeats import cut_repeats, remove_repeats
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, outside, prose, repeated_spans, with_clashing_columns, with_odd_rows
@@ -62,6 +63,13 @@ def test_crowded_anchors_are_split_by_longer_ones(spark, monkeypatch):
     assert anchor_lengths == [8, 35, 40]
 
 
+def test_each_copy_of_a_crowded_segment_gets_one_run(spark):
+    passage = prose(20, 1)[:70]
+    texts = [f"{prose(9, number)}{passage}{prose(9, -number - 1)}" for number in range(60)] * 3
+    table = keyed_texts(documents(spark, enumerate(texts)))
+    assert repeats._repeated_windows(table, 40, [8, 40], 400).count() == repeats._segments(table, 40, 8).count()
+
+
 def test_cut_texts_are_valid_and_other_rows_and_columns_stay(spark):
     passage = prose(120, 1)
     rows = with_odd_rows([f"one é{passage}é end", f"two ĩ{passage}è fin", f" {passage}\n"])
