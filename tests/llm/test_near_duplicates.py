@@ -71,6 +71,14 @@ def test_crowded_buckets_lose_no_link_between_their_outsiders(spark, monkeypatch
     assert 0 < n_links[1] and sum(n_links) < 5 * len(rows)
 
 
+def test_a_crowd_is_not_sent_again_for_every_bucket_that_it_fills(spark, monkeypatch):
+    n_sent, tiled = [], near_duplicates.tiled
+    monkeypatch.setattr(near_duplicates, "tiled", lambda sent, size: n_sent.append(sent.count()) or tiled(sent, size))
+    rows = [(number, edited(prose(200, "crowd"), 1 if number % 10 else 9, number)) for number in range(200)]
+    assert_matches_all_pairs(near_duplicate_groups(documents(spark, rows)), rows)
+    assert 0 < n_sent[0] < 2 * len(rows)
+
+
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     first, second, third = (prose(100, seed) for seed in range(3))
     stay = [(3, first), (3, second), (None, third), (8, None), (9, None), (10, " ")]
