@@ -131,10 +131,13 @@ def tune(features: DataFrame, model_path: str) -> JobResult:
 def compare_models(features: DataFrame, output_dir: str) -> JobResult:
     """Train every model on one split, and write their test predictions, confusion matrices and metrics."""
     examples, keys = split_examples(features), ["task", "model"]
+    train_rows = {task: examples_for(examples, task).where("split = 'train'") for task in TASKS}
+    encodings = (partial(FeatureEncoder.fit, rows) for rows in train_rows.values())
+    encoders = dict(zip(TASKS, run_together(features.sparkSession, *encodings)))
 
     def assess(task: str, algorithm: str) -> DataFrame:
         rows, label, folder = examples_for(examples, task), TASKS[task].label, f"{output_dir}/{task}_{algorithm}"
-        model = RiskModel.fit(rows.where("split = 'train'"), task, algorithm)
+        model = RiskModel.fit(train_rows[task], task, algorithm, encoder=encoders[task])
         predictions = write_table(model.predict(rows.where("split = 'test'"), "id", label), f"{folder}/predictions")
         classified = predictions.selectExpr("*", f"{label} AS actual", "prediction AS predicted")
         matrix = evaluation.confusion_matrix(classified, TASKS[task].classes)

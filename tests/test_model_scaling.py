@@ -12,6 +12,7 @@ from blackspot.models.classifiers import RiskModel, split_examples
 from blackspot.models.encoding import FeatureEncoder
 from blackspot.operators.cleaning import clean
 from blackspot.operators.features import derive_features
+from blackspot.plans import training
 from blackspot.workspace import run_together
 from tests.building import accident, frame
 
@@ -49,3 +50,8 @@ def test_fits_that_fill_the_cluster_take_turns(spark, settings, monkeypatch):
     run_together(spark, *[partial(RiskModel.fit, examples, "high_risk", "forest")] * 2)
     (_, first_end), (second_start, _) = sorted(spans)
     assert first_end <= second_start
+
+
+def test_the_compared_models_of_a_task_share_its_encoding(spark, encoded_sizes, tmp_path):
+    compared = training.compare_models(many_features(spark, 200), str(tmp_path)).table.collect()
+    assert len(compared) == 5 and encoded_sizes == [200 - compared[0].n_test] * 2
