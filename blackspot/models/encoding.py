@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -24,6 +25,8 @@ _READINGS = tuple(name for name in NUMERIC_PREDICTORS if name in (*MEASURE_COLUM
 _SUM_UNIT = 2.0**64
 # A linear model sees a reading as at most this many spreads from the mean, so that its sums stay finite.
 _FARTHEST = 1e100
+# Spark compiles an aggregate into the scan's loop only while it is narrow, and each column takes four fields.
+_COLUMNS_AT_ONCE = 8
 
 
 def _finite(name: str) -> str:
@@ -64,15 +67,16 @@ class FeatureEncoder:
         are ``scaled`` to spreads from their mean, so that a constant one is exactly 0 and a huge one does no harm.
         """
         known = [name for name, values in self.categories.items() if values]
-        numbers = array_to_vector(self._numbers(scaled)).alias("_numbers", metadata=_sized(len(self.means)))
+        numbers = {f"_number_{name}": value for name, value in zip(self.means, self._numbers(scaled))}
+        named = (F.expr(f"{value} AS {name}") for name, value in numbers.items())
         places = [self._place(name, len(self.categories[name])) for name in known]
-        parts = self._with_places(rows).select(*keep, numbers, *places)
+        parts = self._with_places(rows).select(*keep, *named, *places)
         slots = [f"_slots_{name}" for name in known]
         if known:
             # The last place is that of unknown values, which the encoder leaves out.
             encoder = OneHotEncoder(inputCols=[f"_place_{name}" for name in known], outputCols=slots, dropLast=True)
             parts = encoder.fit(parts).transform(parts)
-        assembled = VectorAssembler(inputCols=["_numbers", *slots], outputCol="features").transform(parts)
+        assembled = VectorAssembler(inputCols=[*numbers, *slots], outputCol="features").transform(parts)
         return assembled.select(*keep, F.col("features").alias("features", metadata=_sized(len(self.slot_names))))
 
     def indexed(self, rows: DataFrame, *keep: str) -> DataFrame:
@@ -90,7 +94,8 @@ class FeatureEncoder:
         }
         described = {kind: slots for kind, slots in attributes.items() if slots}
         metadata = _sized(len(self.means) + len(self.categories), attrs=described)
-        features = array_to_vector(F.concat(self._numbers(), places)).alias("features", metadata=metadata)
+        numbers = F.expr(f"array({', '.join(self._numbers())})")
+        features = array_to_vector(F.concat(numbers, places)).alias("features", metadata=metadata)
         return self._with_places(rows).select(*keep, features)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -101,7 +106,7 @@ class FeatureEncoder:
         saved = json.loads(files.read_text(spark, path))
         return cls(saved["means"], saved["spreads"], saved["categories"], saved["n_repeated"])
 
-    def _numbers(self, scaled: bool = False) -> Column:
+    def _numbers(self, scaled: bool = False) -> list[str]:
         def filled(name: str, mean: float) -> str:
             value = f"coalesce({_finite(name)}, {mean}D)"
             if not scaled or name not in _READINGS:
@@ -109,7 +114,7 @@ class FeatureEncoder:
             from_mean = f"({value} / 2 - ({mean / 2}D)) / {self.spreads[name] or 1.0}D * 2"
             return f"greatest(-{_FARTHEST}D, least({_FARTHEST}D, {from_mean}))"
 
-        return F.expr(f"array({', '.join(filled(name, mean) for name, mean in self.means.items())})")
+        return [filled(name, mean) for name, mean in self.means.items()]
 
     def _with_places(self, rows: DataFrame) -> DataFrame:
         """Look each category up in a hash table. Null and unseen values come after all known ones."""
@@ -128,10 +133,12 @@ def _sized(n_slots: int, **details: dict) -> dict:
 
 
 def _describe_numbers(rows: DataFrame, names: Sequence[str]) -> tuple[dict[str, float], dict[str, float]]:
-    """Each column's mean and spread, from one row of aggregates. Both are finite, and 0 without finite values."""
+    """Each column's mean and spread, a few columns to a scan. Both are finite, and 0 without finite values."""
     figures = [f"array(avg({value} / {_SUM_UNIT}D), min({value}), max({value}))" for value in map(_finite, names)]
+    shares = (figures[start : start + _COLUMNS_AT_ONCE] for start in range(0, len(names), _COLUMNS_AT_ONCE))
+    described = run_together(rows.sparkSession, *(rows.selectExpr(*share).first for share in shares))
     means, spreads = {}, {}
-    for name, found in zip(names, rows.selectExpr(*figures).first()):
+    for name, found in zip(names, chain(*described)):
         in_units, low, high = (figure or 0.0 for figure in found)
         # The rounding error of a sum would make a constant reading vary once its gaps are filled.
         means[name], spreads[name] = min(max(in_units * _SUM_UNIT, low), high), high / 2 - low / 2

@@ -1,5 +1,6 @@
 """What keeps the work and the memory of training in bounds on large tables."""
 
+import re
 import time
 from functools import partial
 
@@ -55,3 +56,12 @@ def test_fits_that_fill_the_cluster_take_turns(spark, settings, monkeypatch):
 def test_the_compared_models_of_a_task_share_its_encoding(spark, encoded_sizes, tmp_path):
     compared = training.compare_models(many_features(spark, 200), str(tmp_path)).table.collect()
     assert len(compared) == 5 and encoded_sizes == [200 - compared[0].n_test] * 2
+
+
+def test_the_aggregates_of_an_encoding_are_compiled(spark, monkeypatch):
+    examples, asked = split_examples(many_features(spark, 70)), []
+    first = type(examples).first
+    monkeypatch.setattr(type(examples), "first", lambda rows: asked.append(rows) or first(rows))
+    assert FeatureEncoder.fit(examples).means["distance_mi"] == pytest.approx(1.1)
+    plans = "".join(rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString() for rows in asked)
+    assert 0 < plans.count("HashAggregate") == len(re.findall(r"\*\(\d+\) HashAggregate", plans))
