@@ -65,3 +65,18 @@ def test_the_aggregates_of_an_encoding_are_compiled(spark, monkeypatch):
     assert FeatureEncoder.fit(examples).means["distance_mi"] == pytest.approx(1.1)
     plans = "".join(rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString() for rows in asked)
     assert 0 < plans.count("HashAggregate") == len(re.findall(r"\*\(\d+\) HashAggregate", plans))
+
+
+def test_a_large_fit_gets_more_tasks_instead_of_larger_ones(spark, settings, monkeypatch):
+    settings({"spark.blackspot.trainingRowsPerTask": 400, "spark.sql.files.openCostInBytes": 1024})
+    n_rows, sizes = 2000 * spark.sparkContext.defaultParallelism, []
+
+    def counted(estimator, rows, fit=mllib.GBTClassifier.fit):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(mllib.GBTClassifier, "fit", counted)
+    features = many_features(spark, n_rows).withColumn("id", F.sha2("id", 512))
+    RiskModel.fit(split_examples(features), "high_risk", "boosted", maxIter=1)
+    assert sum(sizes) == n_rows and max(sizes) <= 2 * 400
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
