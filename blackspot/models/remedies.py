@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blackspot.models.classifiers import TASKS, RiskModel, examples_for
+from blackspot.models.encoding import FeatureEncoder
 from blackspot.models.evaluation import threshold_sweep
 from blackspot.operators.sampling import with_balanced_sample, with_class_weight
 
 REMEDIES = ("none", "weighted", "undersampled", "threshold")
 
 
-def fit_with_remedy(rows: DataFrame, task: str, algorithm: str, remedy: str) -> RiskModel:
-    """Fit as the rows are, with class weights, on a balanced sample, or (for high risk) with a tuned cut-off."""
+def fit_with_remedy(
+    rows: DataFrame, task: str, algorithm: str, remedy: str, encoder: FeatureEncoder | None = None
+) -> RiskModel:
+    """Fit as the rows are, with class weights, on a balanced sample, or (for high risk) with a tuned cut-off.
+
+    An ``encoder`` that was fitted on these rows saves fitting it again. A balanced sample always gets its own.
+    """
     if remedy not in REMEDIES or (remedy == "threshold" and task != "high_risk"):
         raise ValueError(f"the remedy must be one of {', '.join(REMEDIES)}, and the last needs the task high_risk")
     rows, label = examples_for(rows, task), F.col(TASKS[task].label)
     if remedy == "weighted":
-        model = RiskModel.fit(with_class_weight(rows, label), task, algorithm, weightCol="weight")
+        model = RiskModel.fit(with_class_weight(rows, label), task, algorithm, encoder=encoder, weightCol="weight")
     elif remedy == "undersampled":
         model = RiskModel.fit(with_balanced_sample(rows, label).where("sampled"), task, algorithm)
     else:
-        model = RiskModel.fit(rows, task, algorithm)
+        model = RiskModel.fit(rows, task, algorithm, encoder=encoder)
     return with_tuned_cutoff(model, rows) if remedy == "threshold" else replace(model, remedy=remedy)
 
 

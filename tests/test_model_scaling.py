@@ -80,3 +80,9 @@ def test_a_large_fit_gets_more_tasks_instead_of_larger_ones(spark, settings, mon
     RiskModel.fit(split_examples(features), "high_risk", "boosted", maxIter=1)
     assert sum(sizes) == n_rows and max(sizes) <= 2 * 400
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_only_the_balanced_sample_needs_an_encoding_of_its_own(spark, encoded_sizes):
+    examples = split_examples(many_features(spark, 400).where("high_risk = 0 OR n % 3 = 0"))
+    assert experiments.imbalance_comparison(examples).count() == 4
+    assert len(encoded_sizes) == 2 and encoded_sizes[1] < encoded_sizes[0] == examples.where("split = 'train'").count()
