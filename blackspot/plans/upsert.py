@@ -7,7 +7,9 @@ that has changed nothing for readers, and can be run again. Only one merge may r
 Files that the newest manifest doesn't list are never read again; :func:`retired_files` names them for clean-up.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blackspot.operators.revisions import latest_versions, supersedes, unversioned
@@ -23,7 +25,20 @@ from blackspot.sources.layers import (
     write_layer,
 )
 from blackspot.sources.manifests import commit_manifest, latest_manifest
-from blackspot.workspace import lookup_side, materialize, materialize_measuring, scratch_space
+from blackspot.workspace import broadcast_limit, lookup_side, materialize_measuring, scratch_space, total_bytes
+
+# The memory that an id takes in a broadcast, without and with its update_id.
+_ID_BYTES = "96 + 2 * octet_length(id)"
+_VERSION_BYTES = f"{_ID_BYTES} + 8"
+
+
+class _Changes(NamedTuple):
+    """The updates that are news, the ids whose stored version they replace, and the files that hold those."""
+
+    rows: DataFrame
+    n_rows: int
+    revised: DataFrame
+    touched: list[str]
 
 
 def store_accidents(spark: SparkSession, typed_path: str, layer_path: str) -> JobResult:
@@ -42,14 +57,10 @@ def merge_updates(spark: SparkSession, updates_path: str, layer_path: str) -> Jo
     version, manifest = latest_manifest(spark, layer_path)
 
     with scratch_space(spark):
-        changes, (n_changes, touched) = materialize_measuring(
-            _changes(spark.read.parquet(updates_path), layer_path, manifest["files"]),
-            F.expr("struct(count(*), collect_set(stored_in))"),
-        )
+        changes, n_changes, revised, touched = _changes(spark.read.parquet(updates_path), layer_path, manifest["files"])
         if n_changes:
-            revised = _ids(changes.where("stored_in IS NOT NULL"))
             kept = read_files(spark, layer_path, touched).join(revised, "id", "anti")
-            rows = as_stored(kept).unionByName(cluster_by_state(as_stored(changes.drop("stored_in"))))
+            rows = as_stored(kept).unionByName(cluster_by_state(as_stored(changes)))
             rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(layer_path)
             current = set(manifest["files"]).difference(touched) | (list_files(spark, layer_path) - present)
             commit_manifest(spark, layer_path, version + 1, {"files": sorted(current)})
@@ -63,16 +74,34 @@ def retired_files(spark: SparkSession, layer_path: str) -> JobResult:
     return finished("retired-files", read_layer(spark, layer_path), retired=sorted(retired))
 
 
-def _changes(updates: DataFrame, layer_path: str, file_names: list[str]) -> DataFrame:
-    """The updates that are news, each with the file that its former version is ``stored_in``."""
+def _changes(updates: DataFrame, layer_path: str, file_names: list[str]) -> _Changes:
+    """Compare a batch with the layer by ``id`` and ``update_id``. Its other columns are only needed for the write."""
+    spark = updates.sparkSession
     file_name = F.url_decode(F.substring_index("_metadata.file_path", "/", -2)).alias("stored_in")
-    stored = read_files(updates.sparkSession, layer_path, file_names, file_name)
-    latest = materialize(latest_versions(updates.select(*stored.drop("stored_in").columns)))
-    revised = stored.select("id", F.col("update_id").alias("stored_id"), "stored_in").join(_ids(latest), "id", "semi")
-    is_news = supersedes(F.col("stored_id"), F.isnotnull("stored_in"))
-    return latest.join(revised, "id", "left").where(is_news).drop("stored_id")
+    stored = read_files(spark, layer_path, file_names, file_name)
+    latest, (n_latest, n_bytes) = materialize_measuring(
+        latest_versions(updates.select(*stored.drop("stored_in").columns)),
+        F.struct(F.count("*"), total_bytes(F.expr(_VERSION_BYTES))),
+    )
+    versions = latest.select("id", "update_id").hint("broadcast" if n_bytes <= broadcast_limit(spark) else "merge")
+
+    compared, is_news = Observation(), F.col("is_news")
+    matches = (
+        stored.select("id", F.col("update_id").alias("stored_id"), "stored_in")
+        .join(versions, "id")
+        .withColumn("is_news", supersedes(F.col("stored_id"), is_stored=F.lit(True)))
+        .observe(
+            compared,
+            F.count_if(~is_news).alias("n_stale"),
+            F.collect_set(F.when(is_news, F.col("stored_in"))).alias("touched"),
+        )
+    )
+    known = _ids(matches, "is_news")
+    n_stale, touched = compared.get["n_stale"], compared.get["touched"]
+    news = latest.join(known.where(~is_news), "id", "anti") if n_stale else latest
+    return _Changes(news, n_latest - n_stale, known.where(is_news), touched)
 
 
-def _ids(accidents: DataFrame) -> DataFrame:
-    """Ids to look up in the layer, which isn't shuffled as long as they fit a broadcast."""
-    return lookup_side(accidents.select("id"), F.expr("96 + 2 * octet_length(id)"))
+def _ids(accidents: DataFrame, *more: str) -> DataFrame:
+    """Ids to look up among whole records, which aren't shuffled as long as the ids fit a broadcast."""
+    return lookup_side(accidents.select("id", *more), F.expr(_ID_BYTES))

@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from blackspot import workspace
 from blackspot.plans import upsert
 from blackspot.plans.running_reports import CountyRisk, HourlyRisk, refresh_county_report, start_county_report
 from blackspot.schema import UPDATE_SCHEMA
@@ -101,6 +102,46 @@ def test_any_state_label_survives_merges(spark, layer):
     assert len(list(layer.glob("state=*"))) == 4
 
 
+def test_a_merge_stores_its_batch_once_and_compares_only_ids(spark, layer, monkeypatch):
+    stored, store = [], workspace._store
+
+    def note_columns(rows, path):
+        stored.append(rows.columns)
+        return store(rows, path)
+
+    monkeypatch.setattr(workspace, "_store", note_columns)
+    assert_same_rows(merge(spark, layer, UPDATES), MERGED)
+    assert ["description" in columns for columns in stored] == [True, False]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_a_batch_of_new_revised_repeated_and_late_versions(spark, settings, layer, broadcast_limit):
+    def figures(updates: list) -> dict:
+        path = write_rows(layer.parent / "updates.parquet", updates, "accident_updates")
+        return upsert.merge_updates(spark, path, str(layer)).figures
+
+    settings({workspace.BROADCAST_LIMIT_SETTING: broadcast_limit})
+    assert figures([]) == {"n_changes": 0, "n_files_rewritten": 0}
+    assert figures(UPDATES[-1:]) == {"n_changes": 1, "n_files_rewritten": 0}
+    assert figures(UPDATES) == {"n_changes": 3, "n_files_rewritten": 3}
+
+    # The late version of A-1 must not take A-1 out of the file that is rewritten for A-4.
+    mixed = [update(11, 1, severity=1), update(15, 4, state=None), update(13, 5, state="07"), update(16, 7)]
+    assert figures(mixed * 2) == {"n_changes": 2, "n_files_rewritten": 1}
+    assert figures(mixed) == {"n_changes": 0, "n_files_rewritten": 0}
+    expected = [*(row for row in MERGED if row[0] != "A-4"), ("A-4", None, 2, 15), ("A-7", "SC", 2, 16)]
+    assert_same_rows(read_layer(spark, str(layer)).select("id", "state", "severity", "update_id"), expected)
+
+
+def test_updates_without_an_id_or_a_number_replace_nothing(spark, tmp_path):
+    layer, rows = tmp_path / "layer", [accident(1), accident(id=None), accident(id=None)]
+    upsert.store_accidents(spark, write_rows(tmp_path / "typed.parquet", rows, "accidents"), str(layer))
+    unnumbered = [update(0, number, severity=4) | {"update_id": None} for number in (1, 3)]
+    merged = merge(spark, layer, [*unnumbered, update(7, 2, id=None), update(8, 2, id=None)])
+    expected = [("A-1", "SC", 2, None), ("A-3", "SC", 4, None), (None, "SC", 2, None), (None, "SC", 2, 8)]
+    assert_same_rows(merged, expected)
+
+
 def test_keyed_table_through_changes_removals_and_merges(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], max_runs=3)
     assert table.read().collect() == [] and table.last_batch() is None
