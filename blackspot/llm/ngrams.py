toxicity: shuffle n-grams with equal counts as one row

Symptom: Fitting the toxicity model shuffled several times the 61 MB of examples that it learns from.
Evidence: On 0.51 GB of documents, 255 of 337 shuffled MB were the tasks' n-gram tallies: 23.9 million rows, one for each task and feature, each repeating the same few small counts.
Fix: A task sends one row for the features of a block that have equal counts, and Spark expands and sums them after the shuffle. Each summing task gets at most four blocks, so the smaller shuffle can't be merged into larger hash tables. The URL filter counts the same way; counts and scores are unchanged.
Effect: at 0.6 GB of input CPU 426 -> 357 s, shuffle 0.35 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 92 -> 47 MB; at 6 GB of input CPU 1128 -> 1076 s, shuffle 0.36 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 13.87 -> 13.87 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 321 -> 326 s, shuffle 0.23 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 14.05 -> 14.05 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 46 MB.

@@ -1,5 +1,6 @@
 """Linear classifiers over hashed character n-grams. A feature is 1 if its n-gram occurs at all, and else 0."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from blackspot.llm.batches import by_size, each, lists, releasing, sorted_distin
 
 _CHARS_AT_ONCE = 2**17
 _FEATURES_AT_ONCE = 2**18
+# Counts are summed by blocks of consecutive features. A feature's offset in its block fits a smallint.
+_BLOCK_SIZE = 2**15
+_MAX_BLOCKS_PER_TASK = 4
 # 2**32 divided by the golden ratio, the usual factor of multiplicative hashing.
 _FACTOR = np.uint32(0x9E3779B1)
 
@@ -115,7 +119,10 @@ def count_labels(examples: DataFrame) -> tuple[int, int]:
 
 
 def count_features(examples: DataFrame, space: NgramSpace) -> DataFrame:
-    """For each ``feature`` that occurs, the ``positives`` and ``negatives`` that hold it. Tasks tally first."""
+    """For each ``feature`` that occurs, the ``positives`` and ``negatives`` that hold it.
+
+    Tasks tally first. They see most features only once or twice, so a block's features with equal counts share a row.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, space.n_features), dtype=np.int32)
@@ -125,11 +132,31 @@ def count_features(examples: DataFrame, space: NgramSpace) -> DataFrame:
                     np.add.at(of_label, features, np.int32(1))
         for first in range(0, space.n_features, _FEATURES_AT_ONCE):
             seen = first + np.flatnonzero(counts[:, first : first + _FEATURES_AT_ONCE].any(axis=0))
-            yield pa.record_batch({"feature": seen, "positives": counts[1, seen], "negatives": counts[0, seen]})
-
-    tallies = examples.mapInArrow(releasing(tally), "feature bigint, positives int, negatives int")
-    # A task's features are distinct already, so a hash table before the shuffle would only take memory.
-    return tallies.repartition("feature").groupBy("feature").agg(*summed("positives", "negatives"))
+            blocks, offsets = np.divmod(seen.astype(np.int32), _BLOCK_SIZE)
+            shared = {"block": blocks, "positives": counts[1, seen], "negatives": counts[0, seen]}
+            rows = pa.table(shared | {"offset": offsets.astype(np.int16)})
+            yield from rows.group_by(list(shared), use_threads=False).aggregate([("offset", "list")]).to_batches()
+
+    feature = F.col("block").cast("bigint") * _BLOCK_SIZE + F.col("offset")
+    return (
+        examples.mapInArrow(releasing(tally), "block int, positives int, negatives int, offset_list array<smallint>")
+        # A task's features are distinct already, so a hash table before the shuffle would only take memory.
+        .repartitionById(_summing_tasks(examples.sparkSession, space), "block")
+        .withColumn("offset", F.explode("offset_list"))
+        .groupBy("block", "offset")
+        .agg(*summed("positives", "negatives"))
+        .select(feature.alias("feature"), "positives", "negatives")
+    )
+
+
+def _summing_tasks(spark: SparkSession, space: NgramSpace) -> int:
+    """The session's shuffle partitions, adjusted so that each gets a whole number of blocks, and at most a few.
+
+    Adaptive execution would size them by the few bytes that are shuffled, and not by the hash table that those fill.
+    """
+    n_blocks = math.ceil(space.n_features / _BLOCK_SIZE)
+    per_partition = max(1, n_blocks // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return math.ceil(n_blocks / min(per_partition, _MAX_BLOCKS_PER_TASK))
 
 
 def fit_logistic(examples: DataFrame, space: NgramSpace, vocabulary: DataFrame, penalty: float) -> NgramModel:

@@ -70,6 +70,19 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """The rows that each shuffle of a collected frame has written."""
+    counts, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(number) for number in range(node.children().size()))
+    return counts
+
+
 def roc_auc(outcomes: pd.Series, scores: pd.Series) -> float:
     """The chance that a positive scores above a negative, from ranks."""
     positive = outcomes.astype(bool)

@@ -2,16 +2,17 @@
 
 import random
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from blackspot.llm import ngrams, queries
-from blackspot.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from blackspot.llm.toxicity import SPACE, drop_toxic, fit_toxicity, score_toxicity
 from blackspot.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
 from tests.building import frame
-from tests.comparing import assert_same_rows, physical_plan, roc_auc
+from tests.comparing import assert_same_rows, physical_plan, roc_auc, shuffled_rows
 from tests.llm.corpora import documents, prose, with_clashing_columns, with_odd_rows
 
 LABELS = "doc_id bigint, toxic int"
@@ -38,6 +39,37 @@ def test_ngrams_stay_within_their_text_and_cover_all_of_it(monkeypatch):
     assert counts == [len({text[at : at + n] for n in (3, 5) for at in range(len(text) - n + 1)}) for text in padded]
 
 
+@pytest.mark.parametrize("space", [SPACE, ngrams.NgramSpace((3, 4), 16, n_fields=2), ngrams.NgramSpace((3,), 4)])
+def test_feature_counts_of_odd_and_repeated_texts_are_exact(spark, space):
+    rows = with_odd_rows([prose(40_000, 1), *[insulting(2)] * 50])
+    label = F.zeroifnull(F.pmod("doc_id", F.lit(2))).cast("int").alias("label")
+    examples = documents(spark, rows).select(label, ngrams.as_fields(*[F.col("text")] * space.n_fields))
+    expected = Counter()
+    for example in examples.collect():
+        ((_, _, features),) = space.occurrences(pa.array([example.fields]))
+        expected.update((feature, example.label) for feature in features.tolist())
+    features = sorted({feature for feature, _ in expected})
+    counted = ngrams.count_features(examples, space)
+    assert counted.dtypes == [("feature", "bigint"), ("positives", "bigint"), ("negatives", "bigint")]
+    assert sorted(counted.collect()) == [(feature, expected[feature, 1], expected[feature, 0]) for feature in features]
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_no_text_has_no_features(spark, texts):
+    examples = documents(spark, enumerate(texts)).select(F.lit(1).alias("label"), ngrams.as_fields(F.col("text")))
+    assert ngrams.count_features(examples, SPACE).collect() == []
+
+
+def test_feature_counts_are_shuffled_once_in_few_rows_and_summed_in_small_tasks(spark):
+    table = documents(spark, [(number, prose(500, number)) for number in range(30)])
+    examples = table.select(F.expr("int(doc_id % 2) AS label"), ngrams.as_fields(F.col("text")))
+    counted = ngrams.count_features(examples, SPACE).withColumn("task", F.spark_partition_id())
+    tasks = Counter(counted.toArrow()["task"].to_pylist())
+    (n_shuffled,) = shuffled_rows(counted)
+    assert 0 < n_shuffled < tasks.total() / 10
+    assert max(tasks.values()) < tasks.total() / 50
+
+
 def test_one_insult_is_found_at_the_end_of_a_long_text(spark, toxicity):
     long_text = " ".join([prose(50, 7)] * 2000)
     rows = with_odd_rows([f"{long_text} NINCOMPOOP", insulting(1001), long_text])
